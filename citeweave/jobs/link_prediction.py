@@ -1,0 +1,165 @@
+"""The three ways to predict citations, each as a whole job from delivered files to a score.
+
+A job writes its loaded tables, its quarantine, its predictions and, last of all, one row of
+``metrics`` into its output folder. Running it again replaces whatever an earlier run left there.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from citeweave.functions.sampling import pair_role
+from citeweave.jobs.ingest import Delivery
+from citeweave.operators import features, models
+from citeweave.operators.embeddings import embed, learn_word_vectors, sentences
+from citeweave.operators.evaluation import confusion, link_quality
+from citeweave.operators.link_graph import LinkGraph
+from citeweave.operators.links import title_candidates, within_eras
+from citeweave.operators.pairs import with_scoring_status
+from citeweave.operators.scaling import l1_scaled
+from citeweave.operators.titles import Method, TitleSets
+from citeweave.operators.years import ERAS, YearHistogram, mean_silhouette
+from citeweave.sources.storage import materialize, store
+from citeweave.sources.versioned import KeyedTable
+
+
+def run_content_job(
+    spark: SparkSession, paper_dir: str, pair_dir: str, output_dir: str
+) -> DataFrame:
+    """Learn citations from text and metadata, and score the forest on held-out pairs."""
+    return predict_from_content(Delivery(spark, output_dir, paper_dir, pair_dir), output_dir)
+
+
+def run_similarity_job(
+    spark: SparkSession, paper_dir: str, citation_dir: str, output_dir: str, method: Method = "exact"
+) -> DataFrame:
+    """Propose citations from similar titles of one era, and score them against the true ones."""
+    delivery = Delivery(spark, output_dir, paper_dir, citation_dir=citation_dir)
+    return predict_from_similarity(delivery, output_dir, method)
+
+
+def run_graph_job(
+    spark: SparkSession, paper_dir: str, pair_dir: str, output_dir: str, holdout: bool = False
+) -> DataFrame:
+    """Learn citations from text, title embeddings and the graph, and score the forest."""
+    return predict_from_graph(Delivery(spark, output_dir, paper_dir, pair_dir), output_dir, holdout)
+
+
+def predict_from_content(delivery: Delivery, output_dir: str) -> DataFrame:
+    """The content job on a loaded delivery."""
+    pairs = _scorable(_triage(delivery, output_dir))
+    pairs = pairs.withColumn("pair_role", pair_role(models.CONTENT_TRAIN_SHARE))
+    profiles, _ = features.content_profiles(delivery.papers)
+    rows = materialize(features.with_content_features(pairs, profiles))
+    train_rows, test_rows = models.by_role(rows)
+    forest = models.random_forest(models.CONTENT_TREES)
+    model = models.train(train_rows, features.CONTENT_FEATURES, forest)
+    return _report_fit(delivery, rows, models.predict(model, test_rows), output_dir)
+
+
+def predict_from_graph(delivery: Delivery, output_dir: str, holdout: bool = False) -> DataFrame:
+    """The graph job on a loaded delivery.
+
+    Without ``holdout`` the forest predicts the very pairs that it and the graph were built from,
+    which measures fit. With it, a fifth of the pairs is kept from both, which measures foresight.
+    """
+    triaged = _triage(delivery, output_dir)
+    pairs = _scorable(triaged)
+    if holdout:
+        pairs = pairs.withColumn("pair_role", pair_role(models.GRAPH_TRAIN_SHARE))
+        graph = LinkGraph.from_labels(models.by_role(pairs)[0])
+    else:
+        graph = LinkGraph.from_labels(triaged.where("status != 'unknown_paper'"))
+
+    titles = sentences(delivery.papers)
+    word_vectors = store(learn_word_vectors(titles), f"{output_dir}/word_vectors")
+    profiles = features.graph_profiles(delivery.papers, embed(titles, word_vectors))
+    rows = materialize(features.with_graph_features(pairs, profiles, graph, leak_free=holdout))
+    rows = l1_scaled(rows, features.GRAPH_FEATURES)
+
+    train_rows, test_rows = models.by_role(rows) if holdout else (rows, rows)
+    forest = models.random_forest(models.GRAPH_TREES)
+    model = models.train(train_rows, features.GRAPH_FEATURES, forest)
+    return _report_fit(delivery, rows, models.predict(model, test_rows), output_dir)
+
+
+def predict_from_similarity(
+    delivery: Delivery, output_dir: str, method: Method = "exact"
+) -> DataFrame:
+    """The similarity job on a loaded delivery. The true citations only serve to score it."""
+    papers = delivery.papers.select("paper_id", "pub_year", "title")
+    years, titles = YearHistogram.of(papers), TitleSets.of(papers)
+    links = store(within_eras(title_candidates(titles, method), years), f"{output_dir}/links")
+    cut_year, silhouette = (
+        years.describe(delivery.spark, ERAS)
+        .agg(F.expr("max(pub_year) FILTER (WHERE cluster_id = 0)"), mean_silhouette())
+        .first()
+    )
+    metrics = link_quality(links, delivery.citations).select(
+        F.lit(titles.weights.papers).cast("long").alias("papers"),
+        F.lit(cut_year).cast("int").alias("cut_year"),
+        F.lit(silhouette).cast("double").alias("silhouette"),
+        "*",
+    )
+    return store(metrics, f"{output_dir}/metrics")
+
+
+# For each job of the report: how to run it, the figures it reports and its measure of input size.
+REPORTED = {
+    "content": (predict_from_content, ["weighted_f1"], "pairs"),
+    "similarity": (predict_from_similarity, ["silhouette", "hits", "true_edges", "f1"], "papers"),
+    "graph": (predict_from_graph, ["weighted_f1"], "pairs"),
+}
+
+
+def run_report(
+    spark: SparkSession,
+    paper_dir: str,
+    pair_dir: str,
+    citation_dir: str,
+    output_dir: str,
+    jobs: Sequence[str] = tuple(REPORTED),
+) -> DataFrame:
+    """Run any or all of the three jobs on one delivery and keep their figures in one table.
+
+    The files are loaded once for all jobs. A job whose figures are in the table already is not run
+    again, so after a stop the same call picks up where it left off.
+    """
+    if unknown := set(jobs) - set(REPORTED):
+        raise ValueError(f"Unknown jobs {sorted(unknown)}; choose from {list(REPORTED)}.")
+    schema = "job string, metric string, metric_value double, input_rows bigint"
+    report = KeyedTable(spark, f"{output_dir}/report", schema, ["job", "metric"])
+    delivery = Delivery(spark, f"{output_dir}/loaded", paper_dir, pair_dir, citation_dir)
+    for job in jobs:
+        if report.read().where(F.col("job") == job).isEmpty():
+            run, figures, size = REPORTED[job]
+            metrics = run(delivery, f"{output_dir}/{job}").withColumnRenamed(size, "input_rows")
+            long_form = metrics.unpivot("input_rows", figures, "metric", "metric_value")
+            report.upsert(long_form.withColumn("job", F.lit(job)))
+    return report.read()
+
+
+def _triage(delivery: Delivery, output_dir: str) -> DataFrame:
+    """The pairs with their ``status``, after quarantining those that no model can judge."""
+    triaged = materialize(with_scoring_status(delivery.pairs, delivery.papers))
+    unusable = triaged.where("status != 'scored'").withColumnRenamed("status", "reason")
+    store(unusable, f"{output_dir}/quarantine/pairs")
+    return triaged
+
+
+def _scorable(triaged: DataFrame) -> DataFrame:
+    return triaged.where("status = 'scored'").drop("status")
+
+
+def _report_fit(
+    delivery: Delivery, rows: DataFrame, predictions: DataFrame, output_dir: str
+) -> DataFrame:
+    """Store the predictions, then the sizes of the input with the outcomes among them."""
+    predictions = store(predictions, f"{output_dir}/predictions")
+    counts = ["count(*) AS pairs", "count_if(label = 1) AS positives"]
+    if "pair_role" in rows.columns:
+        counts.append("count_if(pair_role = 'train') AS train_pairs")
+    sizes = {"papers": delivery.papers.count(), **rows.selectExpr(*counts).first().asDict()}
+    columns = [F.lit(size).cast("long").alias(name) for name, size in sizes.items()]
+    return store(confusion(predictions).select(*columns, "*"), f"{output_dir}/metrics")
