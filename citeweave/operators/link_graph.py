@@ -135,7 +135,8 @@ class LinkGraph:
 
     def _ends(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs with the degrees of both papers, 0 for a paper without links."""
-        return materialize(join_ends(pairs.select(PAIR).distinct(), self.degrees, "left").fillna(0))
+        distinct = pairs.select(PAIR).dropna().distinct()
+        return materialize(join_ends(distinct, self.degrees, "left").fillna(0))
 
     def _compare_lists(self, ends: DataFrame) -> DataFrame:
         """For each pair, every neighbor of its near end and how often both ends have it.
