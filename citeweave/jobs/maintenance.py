@@ -13,7 +13,7 @@ from citeweave.operators.link_graph import STRUCTURE_FEATURES, LinkGraph
 from citeweave.operators.pairs import join_ends
 from citeweave.operators.tfidf import ABSTRACT, TITLE, WEIGHTS_SCHEMA, Hashing, IdfWeights
 from citeweave.sources.catalog import PAIR, PAPER_FIELDS, SCHEMAS
-from citeweave.sources.storage import materialize, store
+from citeweave.sources.storage import materialize
 from citeweave.sources.versioned import AppendTable, KeyedTable
 
 EDGE_SCHEMA = "src_id bigint, dst_id bigint, is_new boolean, first_report_id bigint, reports bigint"
@@ -110,7 +110,7 @@ def merge_citations(citations: DataFrame, feed: DataFrame, output_dir: str) -> D
 
 
 def refresh_pair_features(pairs: DataFrame, found: DataFrame, output_dir: str) -> DataFrame:
-    """Update the stored graph features of labeled ``pairs`` for all citations ``found`` since.
+    """Update the stored graph features of labeled ``pairs`` for newly ``found`` citations.
 
     Both tables name known papers only. A pair's features can change only if a new link touches one
     of its papers, so no other pair is computed again. Returns the pairs whose features now differ
@@ -121,14 +121,16 @@ def refresh_pair_features(pairs: DataFrame, found: DataFrame, output_dir: str) -
     if not table.is_seeded():
         table.seed(LinkGraph.from_links(links).features(pairs))
 
-    added = store(found.select(PAIR).distinct().subtract(links.distinct()), f"{output_dir}/new_links")
+    added = materialize(found.select(PAIR).distinct().join(links.distinct(), PAIR, "left_anti"))
+    log = AppendTable(pairs.sparkSession, f"{output_dir}/added_links", SCHEMAS["citations"])
+    log.append_unseen(added, PAIR)
     touched = added.selectExpr("explode(array(src_id, dst_id)) AS paper_id", "true AS touched")
     stale = materialize(
         join_ends(table.read(), materialize(touched.distinct()), "left")
         .where("src_touched OR dst_touched")
         .select(*PAIR, *STRUCTURE_FEATURES)
     )
-    table.upsert_any(LinkGraph.from_links(links.union(added)).features(stale).subtract(stale))
+    table.upsert_any(LinkGraph.from_links(links.union(log.read())).features(stale).subtract(stale))
 
     old = table.read(0).toDF(*PAIR, "old_common_neighbors", "old_in_degree_gap")
     new = table.read().toDF(*PAIR, "new_common_neighbors", "new_in_degree_gap")

@@ -62,7 +62,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], fanout: int = 1) -> dict[int,
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    most = shuffle_partitions(spark)
+    # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+    most = 8 * shuffle_partitions(spark)
     return {key_hash: min(most, math.ceil(seen / seen_per_salt)) for key_hash, seen in frequent}
 
 

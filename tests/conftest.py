@@ -4,10 +4,9 @@ import os
 
 import pytest
 
-from citeweave.operators.skew import HOT_KEY_ROWS
 from citeweave.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import settings, write_catalog
+from tests.support import AS_IF_HUGE, settings, write_catalog
 
 
 @pytest.fixture(scope="session")
@@ -58,6 +57,6 @@ def awkward(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make the operators take the paths for large data: nothing fits a broadcast, keys run hot."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "40"}):
+    """Make the operators take their paths for large data."""
+    with settings(spark, AS_IF_HUGE):
         yield

@@ -1,6 +1,8 @@
 """Helpers to build small catalogs and to compare results."""
 
 import math
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import duckdb
@@ -11,9 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from citeweave.operators.skew import HOT_KEY_ROWS
 from citeweave.plans.text_sql import TFIDF_VECTORS
 from citeweave.sources.catalog import SCHEMAS
 
+# With these settings nothing fits a broadcast, and keys with a few dozen rows count as hot.
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "40"}
+
 
 def write_rows(path, table: str, rows) -> None:
     """Write tuples as one Parquet file with the schema of a catalog table."""
@@ -37,6 +43,12 @@ def query(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def run_together(runs: Mapping[object, Callable[[], DataFrame]]) -> dict[object, Future]:
+    """Compute several results side by side, since on small tables a Spark job mostly waits."""
+    with ThreadPoolExecutor(6) as pool:
+        return {key: pool.submit(lambda run=run: run().toArrow()) for key, run in runs.items()}
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows, in an order that does not depend on the last digits of doubles."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

@@ -2,26 +2,50 @@
 
 import importlib
 import importlib.util
+from functools import partial
 
 import pytest
 
 from citeweave.cli import plans
-from tests.support import assert_same_table, query
+from tests.support import AS_IF_HUGE, assert_same_table, query, run_together, settings
 
 
-def defined_plans():
-    for plan in plans():
-        if importlib.util.find_spec(f"{plan.__module__}_sql"):
-            definitions = importlib.import_module(f"{plan.__module__}_sql")
-            if sql := getattr(definitions, plan.__name__.upper(), None):
-                yield pytest.param(plan, sql, id=plan.__name__)
+def definition(plan) -> str | None:
+    module = f"{plan.__module__}_sql"
+    if importlib.util.find_spec(module):
+        return getattr(importlib.import_module(module), plan.__name__.upper(), None)
+    return None
 
 
-@pytest.mark.parametrize(("plan", "sql"), list(defined_plans()))
-def test_sample_catalog(spark, sample, plan, sql):
-    assert_same_table(plan(spark, sample), query(sample, sql))
+each_plan = pytest.mark.parametrize("plan", [plan for plan in plans() if definition(plan)])
 
 
-@pytest.mark.parametrize(("plan", "sql"), list(defined_plans()))
-def test_awkward_catalog_with_salted_joins(spark, awkward, as_if_huge, plan, sql):
-    assert_same_table(plan(spark, awkward), query(awkward, sql))
+def run_selected(request, spark, data_dir):
+    """The results of those plans whose tests were selected and use the requesting fixture."""
+    selected = (
+        item.callspec.params["plan"]
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    )
+    return run_together({plan: partial(plan, spark, data_dir) for plan in selected})
+
+
+@pytest.fixture(scope="module")
+def exact_on_sample(request, spark, sample):
+    return run_selected(request, spark, sample)
+
+
+@pytest.fixture(scope="module")
+def exact_on_awkward(request, spark, awkward):
+    with settings(spark, AS_IF_HUGE | {"spark.sql.session.timeZone": "Asia/Kolkata"}):
+        return run_selected(request, spark, awkward)
+
+
+@each_plan
+def test_sample_catalog(exact_on_sample, sample, plan):
+    assert_same_table(exact_on_sample[plan].result(), query(sample, definition(plan)))
+
+
+@each_plan
+def test_awkward_catalog_with_salted_joins(exact_on_awkward, awkward, plan):
+    assert_same_table(exact_on_awkward[plan].result(), query(awkward, definition(plan)))
