@@ -13,7 +13,8 @@ def shared_count(left: Column, right: Column) -> Column:
 
 def jaccard_distance(left: Column, right: Column) -> Column:
     """One minus intersection over union; two empty sets are at distance 0."""
-    similarity = F.try_divide(shared_count(left, right), F.size(F.array_union(left, right)))
+    shared = shared_count(left, right)
+    similarity = F.try_divide(shared, F.size(left) + F.size(right) - shared)
     return F.coalesce(1 - similarity, F.lit(0.0))
 
 

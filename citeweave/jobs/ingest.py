@@ -5,13 +5,14 @@ folder. Running it again replaces both, whether or not the last run finished.
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.operators.pairs import join_ends, pair_key
 from citeweave.operators.skew import lookup, widen
+from citeweave.session import together
 from citeweave.sources import delivery
 from citeweave.sources.catalog import PAIR
 from citeweave.sources.storage import materialize, store
@@ -87,30 +88,31 @@ def account_for_lines(
     return counts.agg(F.sum("count").alias("line_count")).where("line_count > 0")
 
 
-@dataclass
+@dataclass(frozen=True)
 class Delivery:
-    """The tables of one delivery, each loaded into ``output_dir`` when a job first needs it."""
+    """The loaded tables of one delivery. Pairs keep their repeats; citations are distinct."""
 
     spark: SparkSession
-    output_dir: str
-    paper_dir: str
-    pair_dir: str | None = None
-    citation_dir: str | None = None
-
-    @cached_property
-    def papers(self) -> DataFrame:
-        """One row per paper."""
-        return ingest_papers(self.spark, self.paper_dir, self.output_dir)
-
-    @cached_property
-    def pairs(self) -> DataFrame:
-        """The labeled pairs, repeats kept."""
-        return ingest_pairs(self.spark, self.pair_dir, self.output_dir).drop("pair_key")
-
-    @cached_property
-    def citations(self) -> DataFrame:
-        """The distinct true citations."""
-        return ingest_citations(self.spark, self.citation_dir, self.output_dir).drop("copies")
+    papers: DataFrame
+    pairs: DataFrame | None = None
+    citations: DataFrame | None = None
+
+    @classmethod
+    def load(
+        cls,
+        spark: SparkSession,
+        output_dir: str,
+        paper_dir: str,
+        pair_dir: str | None = None,
+        citation_dir: str | None = None,
+    ) -> Self:
+        """Ingest the papers, and the pairs and citations if their folders are given."""
+        steps = {"papers": lambda: ingest_papers(spark, paper_dir, output_dir)}
+        if pair_dir:
+            steps["pairs"] = lambda: ingest_pairs(spark, pair_dir, output_dir).drop("pair_key")
+        if citation_dir:
+            steps["citations"] = lambda: ingest_citations(spark, citation_dir, output_dir)
+        return cls(spark, **dict(zip(steps, together(spark, *steps.values()))))
 
 
 def _set_aside(lines: DataFrame, path: str) -> DataFrame:

@@ -5,6 +5,7 @@ A job writes its loaded tables, its quarantine, its predictions and, last of all
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,13 @@ from citeweave.jobs.ingest import Delivery
 from citeweave.operators import features, models
 from citeweave.operators.embeddings import embed, learn_word_vectors, sentences
 from citeweave.operators.evaluation import confusion, link_quality
-from citeweave.operators.link_graph import LinkGraph
+from citeweave.operators.link_graph import LinkGraph, split_with_graph_features
 from citeweave.operators.links import title_candidates, within_eras
 from citeweave.operators.pairs import with_scoring_status
 from citeweave.operators.scaling import l1_scaled
 from citeweave.operators.titles import Method, TitleSets
 from citeweave.operators.years import ERAS, YearHistogram, mean_silhouette
+from citeweave.session import together
 from citeweave.sources.storage import materialize, store
 from citeweave.sources.versioned import KeyedTable
 
@@ -28,14 +30,15 @@ def run_content_job(
     spark: SparkSession, paper_dir: str, pair_dir: str, output_dir: str
 ) -> DataFrame:
     """Learn citations from text and metadata, and score the forest on held-out pairs."""
-    return predict_from_content(Delivery(spark, output_dir, paper_dir, pair_dir), output_dir)
+    delivery = Delivery.load(spark, output_dir, paper_dir, pair_dir=pair_dir)
+    return predict_from_content(delivery, output_dir)
 
 
 def run_similarity_job(
     spark: SparkSession, paper_dir: str, citation_dir: str, output_dir: str, method: Method = "exact"
 ) -> DataFrame:
     """Propose citations from similar titles of one era, and score them against the true ones."""
-    delivery = Delivery(spark, output_dir, paper_dir, citation_dir=citation_dir)
+    delivery = Delivery.load(spark, output_dir, paper_dir, citation_dir=citation_dir)
     return predict_from_similarity(delivery, output_dir, method)
 
 
@@ -43,14 +46,18 @@ def run_graph_job(
     spark: SparkSession, paper_dir: str, pair_dir: str, output_dir: str, holdout: bool = False
 ) -> DataFrame:
     """Learn citations from text, title embeddings and the graph, and score the forest."""
-    return predict_from_graph(Delivery(spark, output_dir, paper_dir, pair_dir), output_dir, holdout)
+    delivery = Delivery.load(spark, output_dir, paper_dir, pair_dir=pair_dir)
+    return predict_from_graph(delivery, output_dir, holdout)
 
 
 def predict_from_content(delivery: Delivery, output_dir: str) -> DataFrame:
     """The content job on a loaded delivery."""
-    pairs = _scorable(_triage(delivery, output_dir))
-    pairs = pairs.withColumn("pair_role", pair_role(models.CONTENT_TRAIN_SHARE))
-    profiles, _ = features.content_profiles(delivery.papers)
+    triaged, profiles = together(
+        delivery.spark,
+        lambda: _triage(delivery, output_dir),
+        lambda: features.content_profiles(delivery.papers),
+    )
+    pairs = _scorable(triaged).withColumn("pair_role", pair_role(models.CONTENT_TRAIN_SHARE))
     rows = materialize(features.with_content_features(pairs, profiles))
     train_rows, test_rows = models.by_role(rows)
     forest = models.random_forest(models.CONTENT_TREES)
@@ -64,18 +71,21 @@ def predict_from_graph(delivery: Delivery, output_dir: str, holdout: bool = Fals
     Without ``holdout`` the forest predicts the very pairs that it and the graph were built from,
     which measures fit. With it, a fifth of the pairs is kept from both, which measures foresight.
     """
-    triaged = _triage(delivery, output_dir)
-    pairs = _scorable(triaged)
-    if holdout:
-        pairs = pairs.withColumn("pair_role", pair_role(models.GRAPH_TRAIN_SHARE))
-        graph = LinkGraph.from_labels(models.by_role(pairs)[0])
-    else:
+
+    def structure() -> DataFrame:
+        triaged = _triage(delivery, output_dir)
+        if holdout:
+            return split_with_graph_features(_scorable(triaged), models.GRAPH_TRAIN_SHARE)
         graph = LinkGraph.from_labels(triaged.where("status != 'unknown_paper'"))
+        return graph.with_features(_scorable(triaged), leak_free=False)
+
+    def embeddings() -> DataFrame:
+        titles = sentences(delivery.papers)
+        return embed(titles, store(learn_word_vectors(titles), f"{output_dir}/word_vectors"))
 
-    titles = sentences(delivery.papers)
-    word_vectors = store(learn_word_vectors(titles), f"{output_dir}/word_vectors")
-    profiles = features.graph_profiles(delivery.papers, embed(titles, word_vectors))
-    rows = materialize(features.with_graph_features(pairs, profiles, graph, leak_free=holdout))
+    profiles = partial(features.graph_profiles, delivery.papers)
+    parts = together(delivery.spark, structure, profiles, embeddings)
+    rows = materialize(features.with_graph_features(*parts))
     rows = l1_scaled(rows, features.GRAPH_FEATURES)
 
     train_rows, test_rows = models.by_role(rows) if holdout else (rows, rows)
@@ -130,13 +140,16 @@ def run_report(
         raise ValueError(f"Unknown jobs {sorted(unknown)}; choose from {list(REPORTED)}.")
     schema = "job string, metric string, metric_value double, input_rows bigint"
     report = KeyedTable(spark, f"{output_dir}/report", schema, ["job", "metric"])
-    delivery = Delivery(spark, f"{output_dir}/loaded", paper_dir, pair_dir, citation_dir)
-    for job in jobs:
-        if report.read().where(F.col("job") == job).isEmpty():
-            run, figures, size = REPORTED[job]
-            metrics = run(delivery, f"{output_dir}/{job}").withColumnRenamed(size, "input_rows")
-            long_form = metrics.unpivot("input_rows", figures, "metric", "metric_value")
-            report.upsert(long_form.withColumn("job", F.lit(job)))
+    pending = [job for job in jobs if report.read().where(F.col("job") == job).isEmpty()]
+    if not pending:
+        return report.read()
+
+    delivery = Delivery.load(spark, f"{output_dir}/loaded", paper_dir, pair_dir, citation_dir)
+    for job in pending:
+        run, figures, size = REPORTED[job]
+        metrics = run(delivery, f"{output_dir}/{job}").withColumnRenamed(size, "input_rows")
+        long_form = metrics.unpivot("input_rows", figures, "metric", "metric_value")
+        report.upsert(long_form.withColumn("job", F.lit(job)))
     return report.read()
 
 

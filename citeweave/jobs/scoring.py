@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from citeweave.operators import features, models
 from citeweave.operators.link_graph import LinkGraph
 from citeweave.operators.pairs import between_papers, with_scoring_status
+from citeweave.operators.profiles import Profiles
 from citeweave.operators.tfidf import IdfWeights
+from citeweave.session import together
 from citeweave.sources.catalog import PAPER_FIELDS, read_labeled_pairs, read_papers, read_requests
 from citeweave.sources.storage import is_complete, materialize, store
 
@@ -22,19 +24,6 @@ class LinkModel:
     weights: IdfWeights
     graph: LinkGraph | None
 
-    @classmethod
-    def train(
-        cls, profiles: DataFrame, weights: IdfWeights, labeled: DataFrame, *, use_graph: bool
-    ) -> Self:
-        """Learn from every labeled pair of dated papers, given the papers' content profiles."""
-        graph, names, trees = None, features.CONTENT_FEATURES, models.CONTENT_TREES
-        if use_graph:
-            labeled = materialize(between_papers(labeled, profiles))
-            graph = LinkGraph.from_labels(labeled)
-            names, trees = features.COMBINED_FEATURES, models.GRAPH_TREES
-        rows = materialize(_with_features(labeled, profiles, graph))
-        return cls(models.train(rows, names, models.random_forest(trees)), weights, graph)
-
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> Self:
         """Read a model that ``save`` has written completely."""
@@ -60,16 +49,40 @@ class LinkModel:
             store(self.graph.degrees, f"{model_dir}/degrees")
         store(self.weights.to_table(spark), f"{model_dir}/idf_weights")
 
-    def score(self, pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    def score(self, pairs: DataFrame, profiles: Profiles) -> DataFrame:
         """The pairs of dated papers with their features, ``probability`` and ``prediction``."""
-        return models.predict(self.forest, _with_features(pairs, profiles, self.graph))
+        if self.graph:
+            pairs = self.graph.with_features(pairs, leak_free=True)
+        return models.predict(self.forest, features.with_content_features(pairs, profiles.dated()))
+
+
+def fit_catalog(
+    spark: SparkSession, data_dir: str, use_graph: bool = True
+) -> tuple[LinkModel, Profiles]:
+    """A model of every labeled pair of dated papers, and the profiles that it was trained on."""
+
+    def pairs_and_graph() -> tuple[DataFrame, LinkGraph | None]:
+        pairs = read_labeled_pairs(spark, data_dir)
+        if not use_graph:
+            return pairs, None
+        pairs = materialize(between_papers(pairs, read_papers(spark, data_dir)))
+        graph = LinkGraph.from_labels(pairs)
+        return graph.with_features(pairs, leak_free=True), graph
+
+    papers = read_papers(spark, data_dir, *PAPER_FIELDS)
+    (pairs, graph), profiles = together(
+        spark, pairs_and_graph, lambda: features.content_profiles(papers)
+    )
+    rows = materialize(features.with_content_features(pairs, profiles.dated()))
+    names = features.COMBINED_FEATURES if use_graph else features.CONTENT_FEATURES
+    forest = models.random_forest(models.GRAPH_TREES if use_graph else models.CONTENT_TREES)
+    return LinkModel(models.train(rows, names, forest), profiles.weights, graph), profiles
 
 
 def train_model(spark: SparkSession, data_dir: str, model_dir: str, use_graph: bool = True) -> None:
     """Train on all labeled pairs of a catalog and save the model."""
-    profiles, weights = features.content_profiles(read_papers(spark, data_dir, *PAPER_FIELDS))
-    labeled = read_labeled_pairs(spark, data_dir)
-    LinkModel.train(profiles, weights, labeled, use_graph=use_graph).save(spark, model_dir)
+    model, _ = fit_catalog(spark, data_dir, use_graph)
+    model.save(spark, model_dir)
 
 
 def score_requests(
@@ -78,18 +91,11 @@ def score_requests(
     """Answer every score request of a catalog with a saved model, or say why there is no score."""
     model = LinkModel.load(spark, model_dir)
     papers = read_papers(spark, data_dir, *PAPER_FIELDS)
-    profiles, _ = features.content_profiles(papers, model.weights)
-    requests = materialize(with_scoring_status(read_requests(spark, data_dir), profiles))
+    profiles = features.content_profiles(papers, model.weights)
+    requests = materialize(with_scoring_status(read_requests(spark, data_dir), profiles.table))
     answers = (
         model.score(requests.where("status = 'scored'"), profiles)
         .select(*requests.columns, "probability", "prediction")
         .unionByName(requests.where("status != 'scored'"), allowMissingColumns=True)
     )
     return store(answers, f"{output_dir}/request_scores")
-
-
-def _with_features(pairs: DataFrame, profiles: DataFrame, graph: LinkGraph | None) -> DataFrame:
-    dated = profiles.where("pub_year IS NOT NULL")
-    if graph:
-        return features.with_combined_features(pairs, dated, graph)
-    return features.with_content_features(pairs, dated)

@@ -51,14 +51,15 @@ def _move(weighted: DataFrame, groups: DataFrame, volume: int, sweep: int) -> Da
     """
     neighbors = groups.selectExpr("paper_id AS dst_id", "group_id AS option")
     pulls = lookup(weighted.where("src_id != dst_id"), neighbors, ["dst_id"])
-    options = materialize(
+    options = (
         pulls.selectExpr("src_id AS paper_id", "option", "weight")
         .union(groups.selectExpr("paper_id", "group_id", "0L"))
         .groupBy("paper_id", "option")
         .agg(F.sum("weight").alias("weight"))
     )
     totals = groups.groupBy(F.col("group_id").alias("option")).agg(F.sum("degree").alias("total"))
-    rated = lookup(lookup(options, totals, ["option"]), groups, ["paper_id"], keys_from=options)
+    rated = lookup(options, totals, ["option"], keys_from=pulls)
+    rated = lookup(rated, groups, ["paper_id"], keys_from=weighted.selectExpr("src_id AS paper_id"))
 
     order, down = sweep // 2, sweep % 2 == 0
     allowed = f"(xxhash64({order}, option) < xxhash64({order}, group_id)) = {down}"

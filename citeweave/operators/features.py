@@ -1,10 +1,6 @@
-"""Features of pairs of papers.
+"""Features of pairs of papers. Every function keeps the pairs' own columns and their repeats."""
 
-Whatever can be worked out per paper is put into a profile first. A pair then costs one lookup of
-each paper's profile and some arithmetic.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,8 +9,9 @@ from citeweave.functions import vectors
 from citeweave.functions.scores import ratio
 from citeweave.functions.sets import jaccard_distance, shared_count
 from citeweave.functions.text import cleaned_authors, listed_authors
-from citeweave.operators.link_graph import STRUCTURE_FEATURES, LinkGraph
+from citeweave.operators.link_graph import STRUCTURE_FEATURES
 from citeweave.operators.pairs import both_ends, join_ends
+from citeweave.operators.profiles import Profiles
 from citeweave.operators.skew import lookup, widen
 from citeweave.operators.tfidf import ABSTRACT, TITLE, WIDE_ABSTRACT, Hashing, IdfWeights, vectorize
 from citeweave.sources.storage import materialize
@@ -34,24 +31,25 @@ def content_profiles(
     papers: DataFrame,
     weights: IdfWeights | None = None,
     settings: Sequence[Hashing] = (ABSTRACT, TITLE),
-) -> tuple[DataFrame, IdfWeights]:
-    """The profiles for ``with_content_features`` and the text weights behind them.
+) -> Profiles:
+    """The profiles for ``with_content_features``.
 
     Pass the ``weights`` of a trained model to describe papers the way that the model saw them.
     """
-    settings = settings if weights is None else list(weights.doc_freq)
-    return vectorize(_count_authors(papers), settings, weights)
+    if weights is None:
+        return Profiles.fit(_count_authors(papers), settings)
+    return Profiles.with_weights(_count_authors(papers), weights)
 
 
-def with_content_features(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+def with_content_features(pairs: DataFrame, profiles: Profiles) -> DataFrame:
     """The pairs of known papers with the ``CONTENT_FEATURES``; only ``year_gap`` can be null.
 
     Names and journals must be exactly equal, and a name listed twice counts twice.
     """
-    return join_ends(widen(pairs), profiles).select(
+    return profiles.attach(pairs).select(
         *pairs.columns,
-        vectors.dot(*both_ends("abstract_vector")).alias("abstract_dot"),
-        vectors.dot(*both_ends("title_vector")).alias("title_dot"),
+        profiles.dot("abstract").alias("abstract_dot"),
+        profiles.dot("title").alias("title_dot"),
         *_metadata_features(),
     )
 
@@ -61,72 +59,65 @@ def with_metadata_features(pairs: DataFrame, papers: DataFrame) -> DataFrame:
     return join_ends(pairs, _count_authors(papers)).select(*pairs.columns, *_metadata_features())
 
 
-def with_combined_features(pairs: DataFrame, profiles: DataFrame, graph: LinkGraph) -> DataFrame:
-    """The pairs with the ``COMBINED_FEATURES``: content features and leak-free graph features."""
-    structure = graph.with_features(pairs, leak_free=True)
-    return with_content_features(structure, profiles).select(*pairs.columns, *COMBINED_FEATURES)
-
-
-def graph_profiles(
-    papers: DataFrame, embeddings: DataFrame | None = None, abstract: Hashing = WIDE_ABSTRACT
-) -> DataFrame:
-    """The profiles for ``with_graph_features``, with title embeddings if there are any."""
-    profiles, _ = vectorize(papers.select("paper_id", "pub_year", "abstract"), [abstract])
-    profiles = profiles.withColumn("abstract_square", vectors.squared_norm(F.col(abstract.vector)))
-    if embeddings is None:
-        return profiles
-    square = vectors.sum_of_squares(F.col("embedding")).alias("title_square")
-    return materialize(profiles.join(embeddings.select("paper_id", "embedding", square), "paper_id"))
+def graph_profiles(papers: DataFrame, abstract: Hashing = WIDE_ABSTRACT) -> Profiles:
+    """The profiles for ``with_graph_features``."""
+    return Profiles.fit(papers.select("paper_id", "pub_year", "abstract"), [abstract]).with_squares()
 
 
 def with_graph_features(
-    pairs: DataFrame, profiles: DataFrame, graph: LinkGraph, *, leak_free: bool
+    structure: DataFrame, profiles: Profiles, embeddings: DataFrame | None = None
 ) -> DataFrame:
-    """The pairs with the ``GRAPH_FEATURES``, less ``title_similarity`` without embeddings.
+    """Complete the ``GRAPH_FEATURES`` of pairs that come from ``LinkGraph.with_features``.
 
     The two similarities divide a dot product by both *squared* lengths, so they favor short
-    texts; ``with_cosines`` gives measures that do not.
+    texts; ``with_cosines`` gives measures that do not. Without title ``embeddings`` there is no
+    ``title_similarity``.
     """
-
-    def similarity(product: Column, square: str) -> Column:
-        return ratio(product, F.col(f"src_{square}") * F.col(f"dst_{square}"))
-
-    abstract_dot = vectors.dot(*both_ends("abstract_vector"))
     added = {
-        "abstract_similarity": similarity(abstract_dot, "abstract_square"),
+        "abstract_similarity": ratio(profiles.dot("abstract"), _both_squares("abstract")),
         "year_gap": _year_gap(),
     }
-    if "embedding" in profiles.columns:
+    if embeddings is not None:
+        square = vectors.sum_of_squares(F.col("embedding")).alias("title_square")
+        profiles = profiles.joined(embeddings.select("paper_id", "embedding", square))
         title_dot = vectors.dense_dot(*both_ends("embedding"))
-        added["title_similarity"] = similarity(title_dot, "title_square")
-    structure = graph.with_features(pairs, leak_free=leak_free)
-    rows = join_ends(widen(structure), profiles).withColumns(added)
-    return rows.select(*pairs.columns, *(name for name in GRAPH_FEATURES if name in rows.columns))
+        added["title_similarity"] = ratio(title_dot, _both_squares("title"))
+    rows = profiles.attach(structure).withColumns(added)
+    others = [name for name in structure.columns if name not in GRAPH_FEATURES]
+    return rows.select(*others, *(name for name in GRAPH_FEATURES if name in rows.columns))
 
 
 def with_cosines(
     pairs: DataFrame, papers: DataFrame, settings: Sequence[Hashing] = (WIDE_ABSTRACT, TITLE)
 ) -> DataFrame:
     """Add ``<field>_cosine`` of the TF-IDF vectors, between 0 and 1, for each setting."""
+    profiles = Profiles.fit(papers, settings).with_squares()
 
-    def cosine(left: Column, right: Column) -> Column:
-        return F.least(F.coalesce(vectors.dot(left, right), F.lit(0.0)), F.lit(1.0))
+    def cosine(field: str) -> Column:
+        value = ratio(profiles.dot(field), F.sqrt(_both_squares(field)))
+        return F.least(value, F.lit(1.0)).alias(f"{field}_cosine")
 
-    return _compare_texts(pairs, papers, settings, "cosine", cosine, vectors.unit)
+    return profiles.attach(pairs).select(*pairs.columns, *(cosine(s.text_field) for s in settings))
 
 
 def with_euclidean_distances(
     pairs: DataFrame, papers: DataFrame, settings: Sequence[Hashing] = (WIDE_ABSTRACT, TITLE)
 ) -> DataFrame:
     """Add the Euclidean ``<field>_distance`` of the TF-IDF vectors for each setting."""
-    return _compare_texts(pairs, papers, settings, "distance", vectors.euclidean_distance)
+    profiles = Profiles.fit(papers, settings).with_squares()
+    distances = (profiles.distance(field).alias(f"{field}_distance") for field, _ in settings)
+    return profiles.attach(pairs).select(*pairs.columns, *distances)
 
 
 def with_jaccard_distances(
     pairs: DataFrame, papers: DataFrame, settings: Sequence[Hashing] = (ABSTRACT, TITLE)
 ) -> DataFrame:
     """Add the Jaccard ``<field>_distance`` of the buckets of nonzero weight for each setting."""
-    return _compare_texts(pairs, papers, settings, "distance", jaccard_distance, vectors.support)
+    sets = vectorize(papers, settings).select(
+        "paper_id", *(vectors.support(F.col(s.vector)).alias(s.text_field) for s in settings)
+    )
+    distances = (jaccard_distance(*both_ends(f)).alias(f"{f}_distance") for f, _ in settings)
+    return join_ends(widen(pairs), sets, keys_from=pairs).select(*pairs.columns, *distances)
 
 
 def with_author_overlap(pairs: DataFrame, papers: DataFrame) -> DataFrame:
@@ -192,16 +183,5 @@ def _year_gap() -> Column:
     return F.expr("abs(bigint(src_pub_year) - dst_pub_year) AS year_gap")
 
 
-def _compare_texts(
-    pairs: DataFrame,
-    papers: DataFrame,
-    settings: Sequence[Hashing],
-    suffix: str,
-    measure: Callable[[Column, Column], Column],
-    prepare: Callable[[Column], Column] | None = None,
-) -> DataFrame:
-    profiles, _ = vectorize(papers.select("paper_id", *(s.text_field for s in settings)), settings)
-    if prepare:
-        profiles = profiles.withColumns({s.vector: prepare(F.col(s.vector)) for s in settings})
-    measures = [measure(*both_ends(s.vector)).alias(f"{s.text_field}_{suffix}") for s in settings]
-    return join_ends(widen(pairs), profiles).select(*pairs.columns, *measures)
+def _both_squares(field: str) -> Column:
+    return F.expr(f"src_{field}_square * dst_{field}_square")

@@ -1,6 +1,7 @@
 """How much a paper matters in the directed citation graph. ``edges`` are distinct, without loops."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from citeweave.operators.skew import fits_broadcast, hot_keys, lookup, salted_jo
 from citeweave.sources.storage import materialize
 
 DAMPING = 0.85
-STEPS_PER_STORE = 8
+STEPS_PER_LEG = 8
 # Sketches have 2^11 registers, for a standard error of about 2.3%.
 SKETCH_BITS = 11
 
@@ -33,39 +34,24 @@ def pagerank(
     out_degrees = materialize(edges.groupBy("src_id").count())
     shares = lookup(edges, out_degrees, ["src_id"]).withColumn("share", damping / F.col("count"))
     shares = materialize(shares.drop("count"))
-    small = fits_broadcast(shares)
-    hot = {} if small else hot_keys(shares, ["src_id"])
-
-    def pass_on(amounts: DataFrame) -> DataFrame:
-        senders = amounts.withColumnRenamed("paper_id", "src_id")
-        sent = salted_join(F.broadcast(shares) if small else shares, senders, ["src_id"], hot)
-        return sent.selectExpr(
-            "dst_id AS paper_id", "share * earlier AS earlier", "share * latest AS latest"
-        )
 
-    count = papers.count()
-    # After this many stores, all that is still moving is less than the tolerance.
-    stores = 1 + math.log(tolerance / (count + 1), damping) / STEPS_PER_STORE
-    moving, received = papers.selectExpr("paper_id", "1D AS latest"), []
+    active = papers.count()
+    # After this many legs, all that still moves is less than the tolerance, whatever the graph.
+    most_legs = 1 + math.log(tolerance / (active + 1), damping) / STEPS_PER_LEG
+    moving, legs = papers.selectExpr("paper_id", "1D AS latest"), []
     while True:
-        # After each step, latest is what that step delivered and earlier is all before it.
-        start = moving.selectExpr("paper_id", "latest AS earlier", "0D AS latest")
-        amounts = moving.selectExpr("paper_id", "0D AS earlier", "latest")
-        for _ in range(STEPS_PER_STORE):
-            amounts = pass_on(amounts).union(start).groupBy("paper_id")
-            amounts = amounts.agg(F.expr("sum(earlier) earlier"), F.expr("sum(latest) latest"))
-        amounts = materialize(amounts)
-        received.append(amounts)
-        if amounts.where(F.col("latest") > 0.9 * tolerance).isEmpty():
+        legs.append(materialize(_pass_along(moving, shares, STEPS_PER_LEG)))
+        reached, largest = legs[-1].selectExpr("count(*)", "coalesce(max(latest), 0)").first()
+        if largest <= 0.9 * tolerance:
             break
-        moving = amounts.where(F.col("latest") > 0.1 * tolerance / stores)
+        moving = legs[-1].where(F.col("latest") > 0.1 * tolerance / most_legs)
+        if reached < active / 4 and (inner := _closed_part(shares, legs[-1])) is not None:
+            shares, active = inner, reached
 
-    totals = received[0]
-    for amounts in received[1:]:
-        totals = totals.union(amounts)
-    totals = materialize(totals.groupBy("paper_id").agg(F.sum("earlier").alias("total")))
-    whole = totals.agg(F.sum("total")).first()[0]
-    return totals.select("paper_id", (F.col("total") / F.lit(whole)).alias("pagerank"))
+    received = reduce(DataFrame.union, legs).groupBy("paper_id").agg(F.sum("earlier").alias("total"))
+    received = materialize(received)
+    whole = received.agg(F.sum("total")).first()[0]
+    return received.select("paper_id", (F.col("total") / F.lit(whole)).alias("pagerank"))
 
 
 def approximate_reach(edges: DataFrame, hops: int = 3) -> DataFrame:
@@ -93,3 +79,29 @@ def approximate_reach(edges: DataFrame, hops: int = 3) -> DataFrame:
         )
     estimate = "greatest(hll_sketch_estimate(sketch) - 1, in_degree) AS reach"
     return reached.selectExpr("paper_id", "in_degree", estimate)
+
+
+def _pass_along(moving: DataFrame, shares: DataFrame, steps: int) -> DataFrame:
+    """Where the amounts are after ``steps`` edges, as ``latest``, and all they added before that."""
+    if fits_broadcast(shares):
+        shares, hot = F.broadcast(shares), {}
+    else:
+        hot = hot_keys(shares, ["src_id"])
+    start = moving.selectExpr("paper_id", "latest AS earlier", "0D AS latest")
+    amounts = moving.selectExpr("paper_id", "0D AS earlier", "latest")
+    for _ in range(steps):
+        amounts = (
+            salted_join(shares, amounts.withColumnRenamed("paper_id", "src_id"), ["src_id"], hot)
+            .selectExpr("dst_id AS paper_id", "share * earlier AS earlier", "share * latest AS latest")
+            .union(start)
+            .groupBy("paper_id")
+            .agg(F.expr("sum(earlier) AS earlier"), F.expr("sum(latest) AS latest"))
+        )
+    return amounts
+
+
+def _closed_part(edges: DataFrame, papers: DataFrame) -> DataFrame | None:
+    """The edges that leave ``papers``, if all of them end among those papers too."""
+    leaving = materialize(lookup(edges, papers.selectExpr("paper_id AS src_id"), ["src_id"]))
+    escaping = lookup(leaving, papers.selectExpr("paper_id AS dst_id"), ["dst_id"], "left_anti")
+    return leaving if escaping.isEmpty() else None

@@ -10,6 +10,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeweave.functions.sampling import pair_role
 from citeweave.functions.scores import ratio
 from citeweave.operators.pairs import join_ends
 from citeweave.operators.skew import fanout_join, lookup
@@ -18,6 +19,8 @@ from citeweave.sources.storage import materialize
 
 STRUCTURE_FEATURES = ["common_neighbors", "in_degree_gap"]
 
+_NEIGHBOR_BIT = "shiftleft(1L, pmod(hash(neighbor_id), 64))"
+
 
 def neighbor_rows(links: DataFrame) -> DataFrame:
     """One row per paper and neighbor, counting the links that come from it and that go to it.
@@ -35,12 +38,16 @@ def neighbor_rows(links: DataFrame) -> DataFrame:
 
 
 def degree_rows(neighbors: DataFrame) -> DataFrame:
-    """Sum ``neighbor_rows`` per paper. ``loops`` is how often it stands on its own list."""
+    """Sum ``neighbor_rows`` per paper.
+
+    ``loops`` is how often it stands on its own list, and ``mask`` has one bit set for each neighbor.
+    """
     return neighbors.groupBy("paper_id").agg(
         F.expr("sum(incoming) AS in_degree"),
         F.expr("sum(multiplicity - incoming) AS out_degree"),
         F.expr("count(*) AS distinct_neighbors"),
         F.expr("sum(IF(neighbor_id = paper_id, multiplicity, 0)) AS loops"),
+        F.expr(f"bit_or({_NEIGHBOR_BIT}) AS mask"),
     )
 
 
@@ -103,9 +110,9 @@ class LinkGraph:
         )
 
     def with_features(self, pairs: DataFrame, *, leak_free: bool) -> DataFrame:
-        """Every row of ``pairs`` with its graph features, which copies of a pair share."""
+        """Every row of ``pairs`` that has both ids, stored with the features of its pair."""
         per_pair = self.leak_free_features(pairs) if leak_free else self.features(pairs)
-        return lookup(pairs, materialize(per_pair), PAIR)
+        return materialize(lookup(pairs, per_pair, PAIR))
 
     def neighborhood_scores(self, pairs: DataFrame) -> DataFrame:
         """The classic link scores of each distinct pair of different papers, on neighbor sets."""
@@ -135,14 +142,15 @@ class LinkGraph:
 
     def _ends(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs with the degrees of both papers, 0 for a paper without links."""
-        distinct = pairs.select(PAIR).dropna().distinct()
-        return materialize(join_ends(distinct, self.degrees, "left").fillna(0))
+        ends = join_ends(pairs.select(PAIR).dropna(), self.degrees, "left")
+        return materialize(ends.fillna(0).distinct())
 
     def _compare_lists(self, ends: DataFrame) -> DataFrame:
-        """For each pair, every neighbor of its near end and how often both ends have it.
+        """For each pair, neighbors of its near end and how often both ends have them.
 
         The near end is the one with the shorter list, so a pair costs the smaller of its two
-        degrees and a hub's list is only ever probed, by paper and neighbor together.
+        degrees and a hub's list is only ever probed, by paper and neighbor together. A neighbor
+        that the far end's mask rules out is dropped before that shuffle.
         """
         src_is_near = "src_distinct_neighbors <= dst_distinct_neighbors"
         oriented = ends.selectExpr(
@@ -150,6 +158,7 @@ class LinkGraph:
             f"IF({src_is_near}, src_id, dst_id) AS near_id",
             f"IF({src_is_near}, dst_id, src_id) AS far_id",
             f"IF({src_is_near}, dst_loops, src_loops) AS far_loops",
+            f"IF({src_is_near}, dst_mask, src_mask) AS far_mask",
         )
         near_lists = self.neighbors.withColumnRenamed("paper_id", "near_id")
         far_lists = self.neighbors.selectExpr(
@@ -161,7 +170,18 @@ class LinkGraph:
         on_far_list = F.expr("IF(neighbor_id = far_id, far_loops, coalesce(far_multiplicity, 0))")
         return (
             fanout_join(oriented, near_lists, ["near_id"])
+            .where(f"neighbor_id = far_id OR (far_mask & {_NEIGHBOR_BIT}) != 0")
             .withColumn("probe_id", probe_id)
             .join(far_lists, ["probe_id", "neighbor_id"], "left")
             .withColumn("shared", F.least("multiplicity", on_far_list))
         )
+
+
+def split_with_graph_features(pairs: DataFrame, train_share: float) -> DataFrame:
+    """Give labeled pairs a ``pair_role`` and leak-free features on the training pairs' graph.
+
+    No feature then depends on the label of a test pair.
+    """
+    split = pairs.withColumn("pair_role", pair_role(train_share))
+    graph = LinkGraph.from_labels(split.where("pair_role = 'train'"))
+    return graph.with_features(split, leak_free=True)

@@ -2,10 +2,9 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.scores import OUTCOMES, outcome_counts, weighted_f1
 from citeweave.operators.scaling import assembler
+from citeweave.session import together
 from citeweave.sources.catalog import PAIR
 from citeweave.sources.storage import small_table
 
@@ -25,7 +25,6 @@ GRAPH_TRAIN_SHARE = 0.8
 
 SEED = 18
 TREE_SHAPE = {"maxDepth": 5, "maxBins": 32, "impurity": "gini"}
-CONCURRENT_FITS = 4
 
 
 def random_forest(trees: int, seed: int = SEED) -> Estimator:
@@ -94,10 +93,7 @@ def by_role(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def run_trials(spark: SparkSession, trials: Mapping[tuple, Trial], key_schema: str) -> DataFrame:
-    """One row per trial: its key, ``pairs``, ``train_pairs``, its test outcomes and their F1.
-
-    Several trials are fitted at a time, since one fit leaves the cluster idle between its steps.
-    """
+    """One row per trial: its key, ``pairs``, ``train_pairs``, its test outcomes and their F1."""
 
     def run(key: tuple) -> tuple:
         classifier, features, train_rows, test_rows = trials[key]
@@ -105,8 +101,6 @@ def run_trials(spark: SparkSession, trials: Mapping[tuple, Trial], key_schema: s
         train_pairs, outcomes = train_rows.count(), tested.agg(*outcome_counts()).first()
         return (*key, train_pairs + sum(outcomes), train_pairs, *outcomes)
 
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(run), key) for key in trials]
-        rows = [trial.result() for trial in running]
+    rows = together(spark, *(partial(run, key) for key in trials))
     counts = ", ".join(f"{name} bigint" for name in ("pairs", "train_pairs", *OUTCOMES))
     return small_table(spark, rows, f"{key_schema}, {counts}").select("*", weighted_f1())

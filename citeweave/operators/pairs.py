@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.operators.skew import lookup
+from citeweave.operators.skew import fits_broadcast, hot_keys, salted_join
 from citeweave.sources.catalog import PAIR
 from citeweave.sources.storage import materialize
 
@@ -11,16 +11,27 @@ ENDS = ("src", "dst")
 
 
 def join_ends(
-    pairs: DataFrame, table: DataFrame, how: str = "inner", key: str = "paper_id"
+    pairs: DataFrame,
+    table: DataFrame,
+    how: str = "inner",
+    key: str = "paper_id",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Put every column ``x`` of ``table`` on each pair, as ``src_x`` and ``dst_x``.
 
     ``table`` has one row per ``key``. An inner join drops the pairs with an end that it lacks.
+    This is a ``lookup`` for each end. Both use the same salts, so that Spark can shuffle or
+    broadcast the table once for the two of them.
     """
+    if fits_broadcast(table):
+        table, hot = F.broadcast(table), {}
+    else:
+        counted = pairs if keys_from is None else keys_from
+        hot = hot_keys(counted.select(F.explode(F.array(*PAIR)).alias(key)), [key])
     joined = pairs
     for end in ENDS:
         side = table.toDF(*(f"{end}_{'id' if name == key else name}" for name in table.columns))
-        joined = lookup(joined, side, [f"{end}_id"], how, keys_from=pairs)
+        joined = salted_join(joined, side, [f"{end}_id"], hot, how)
     added = [f"{end}_{name}" for end in ENDS for name in table.columns if name != key]
     return joined.select(*pairs.columns, *added)
 
@@ -42,8 +53,8 @@ def between_papers(pairs: DataFrame, papers: DataFrame) -> DataFrame:
 
 def simple_edges(pairs: DataFrame, papers: DataFrame) -> DataFrame:
     """The distinct pairs of two different known papers, stored for repeated use."""
-    distinct = pairs.select(PAIR).where("src_id != dst_id").distinct()
-    return materialize(between_papers(distinct, papers))
+    known = between_papers(pairs.select(PAIR).where("src_id != dst_id"), papers)
+    return materialize(known.distinct())
 
 
 def with_edge_status(pairs: DataFrame, papers: DataFrame) -> DataFrame:

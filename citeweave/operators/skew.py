@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegralType
 
+from citeweave.session import together
 from citeweave.sources.storage import small_table
 
 # A key is salted once it has more rows than this setting.
@@ -105,8 +106,11 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     Use it directly for exploded rows, whose number the planner underestimates. The partitions
     are fixed, since adaptive execution would merge them by input size and not by output size.
     """
-    hot_left = hot_keys(left, keys, FANOUT_FACTOR)
-    hot_right = hot_keys(right, keys, FANOUT_FACTOR)
+    hot_left, hot_right = together(
+        left.sparkSession,
+        lambda: hot_keys(left, keys, FANOUT_FACTOR),
+        lambda: hot_keys(right, keys, FANOUT_FACTOR),
+    )
     left, right, tile_row = _salt(left, right, keys, hot_left, "_tile_row")
     right, left, tile_column = _salt(right, left, keys, hot_right, "_tile_column")
     on = [*keys, *tile_row, *tile_column]

@@ -120,19 +120,13 @@ def fit_term_counts(papers: DataFrame, settings: Sequence[Hashing]) -> tuple[Dat
     return counted, IdfWeights.count(counted, {s: F.map_keys(s.vector) for s in settings})
 
 
-def vectorize(
-    papers: DataFrame, settings: Sequence[Hashing], weights: IdfWeights | None = None
-) -> tuple[DataFrame, IdfWeights]:
-    """Replace each text column by its TF-IDF vector, fitting the weights unless they are given.
+def vectorize(papers: DataFrame, settings: Sequence[Hashing]) -> DataFrame:
+    """Replace each text column by its TF-IDF vector, with weights from these papers.
 
     Vectors are not normalized, and a bucket that every paper uses stays with weight 0.
     """
-    if weights is None:
-        counted, weights = fit_term_counts(papers, settings)
-    else:
-        counted = materialize(term_counts(papers, settings))
-    vectors = {s.vector: weights.weigh(F.col(s.vector), s) for s in settings}
-    return counted.withColumns(vectors), weights
+    counted, weights = fit_term_counts(papers, settings)
+    return counted.withColumns({s.vector: weights.weigh(F.col(s.vector), s) for s in settings})
 
 
 def unit_vectors(papers: DataFrame, setting: Hashing = ABSTRACT) -> DataFrame:
@@ -141,7 +135,7 @@ def unit_vectors(papers: DataFrame, setting: Hashing = ABSTRACT) -> DataFrame:
     Weights come from all papers. Missing texts are left out because they all look the same.
     """
     flagged = papers.withColumn("_blank", is_blank(F.col(setting.text_field)))
-    vectors, _ = vectorize(flagged, [setting])
+    vectors = vectorize(flagged, [setting])
     scaled = vectors.where("NOT _blank").withColumn("vector", unit(F.col(setting.vector)))
     return materialize(scaled.drop("_blank", setting.vector)).where("vector IS NOT NULL")
 

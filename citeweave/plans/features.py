@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeweave.operators import features, scaling
 from citeweave.operators.embeddings import embed_titles
-from citeweave.operators.link_graph import LinkGraph
+from citeweave.operators.link_graph import STRUCTURE_FEATURES
 from citeweave.operators.models import by_role
 from citeweave.operators.pairs import stack_roles
 from citeweave.plans import inputs
+from citeweave.session import together
 from citeweave.sources.catalog import PAIR, read_labeled_pairs, read_papers, read_requests
 from citeweave.sources.storage import materialize, output_folder, publish, store
 
@@ -25,17 +26,19 @@ def graph_pair_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the text, embedding and graph features of every labeled pair, own links included."""
-    papers = read_papers(spark, data_dir, "pub_year", "abstract")
-    profiles = features.graph_profiles(papers, embed_titles(read_papers(spark, data_dir, "title")))
-    pairs, graph = read_labeled_pairs(spark, data_dir), inputs.labeled_graph(spark, data_dir)
-    rows = features.with_graph_features(pairs, profiles, graph, leak_free=False)
+    structure, profiles, embeddings = together(
+        spark,
+        lambda: inputs.structure_rows(spark, data_dir, leak_free=False),
+        lambda: inputs.graph_profiles(spark, data_dir),
+        lambda: embed_titles(read_papers(spark, data_dir, "title")),
+    )
+    rows = features.with_graph_features(structure, profiles, embeddings)
     return publish(rows, output_dir, "graph_features")
 
 
 def leak_free_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph features of every labeled pair, with the links between its own papers hidden."""
-    pairs = inputs.usable_pairs(spark, data_dir)
-    return LinkGraph.from_labels(pairs).with_features(pairs, leak_free=True)
+    return inputs.structure_rows(spark, data_dir, leak_free=True)
 
 
 def train_and_score_features(
@@ -101,7 +104,10 @@ def _pairs_and_texts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 def _rows_of_both_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = stack_roles(read_labeled_pairs(spark, data_dir), read_requests(spark, data_dir))
-    pairs = materialize(pairs.select(ROLE_COLUMNS))
-    profiles = features.graph_profiles(read_papers(spark, data_dir, "pub_year", "abstract"))
-    graph = inputs.labeled_graph(spark, data_dir)
-    return materialize(features.with_graph_features(pairs, profiles, graph, leak_free=False))
+    structure, profiles = together(
+        spark,
+        lambda: inputs.labeled_graph(spark, data_dir).with_features(pairs, leak_free=False),
+        lambda: inputs.graph_profiles(spark, data_dir),
+    )
+    ordered = structure.select(*ROLE_COLUMNS, *STRUCTURE_FEATURES)
+    return materialize(features.with_graph_features(ordered, profiles))

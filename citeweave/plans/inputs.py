@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from citeweave.operators import features
 from citeweave.operators.link_graph import LinkGraph
 from citeweave.operators.pairs import between_papers, simple_edges
-from citeweave.operators.tfidf import IdfWeights
+from citeweave.operators.profiles import Profiles
+from citeweave.session import together
 from citeweave.sources.catalog import PAPER_FIELDS, read_labeled_pairs, read_papers, read_table
 from citeweave.sources.storage import materialize
 
@@ -37,14 +38,19 @@ def requested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return simple_edges(read_table(spark, data_dir, "score_requests"), read_papers(spark, data_dir))
 
 
-def content_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, IdfWeights]:
-    """The content profiles of all papers, with their text weights."""
+def content_profiles(spark: SparkSession, data_dir: str) -> Profiles:
+    """The content profiles of all papers."""
     return features.content_profiles(read_papers(spark, data_dir, *PAPER_FIELDS))
 
 
+def graph_profiles(spark: SparkSession, data_dir: str) -> Profiles:
+    """The graph model's profiles of all papers."""
+    return features.graph_profiles(read_papers(spark, data_dir, "pub_year", "abstract"))
+
+
 def content_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``usable_pairs`` with their content features."""
-    profiles, _ = content_profiles(spark, data_dir)
+    profiles = content_profiles(spark, data_dir)
     return features.with_content_features(read_labeled_pairs(spark, data_dir), profiles)
 
 
@@ -53,8 +59,17 @@ def dated_content_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(content_rows(spark, data_dir)).where("year_gap IS NOT NULL")
 
 
+def structure_rows(spark: SparkSession, data_dir: str, *, leak_free: bool) -> DataFrame:
+    """The ``usable_pairs`` with the features of the graph that their links form."""
+    pairs = usable_pairs(spark, data_dir)
+    return LinkGraph.from_labels(pairs).with_features(pairs, leak_free=leak_free)
+
+
 def combined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``usable_pairs`` with their content features and leak-free graph features."""
-    profiles, _ = content_profiles(spark, data_dir)
-    pairs, graph = read_labeled_pairs(spark, data_dir), labeled_graph(spark, data_dir)
-    return features.with_combined_features(pairs, profiles, graph)
+    structure, profiles = together(
+        spark,
+        lambda: structure_rows(spark, data_dir, leak_free=True),
+        lambda: content_profiles(spark, data_dir),
+    )
+    return features.with_content_features(structure, profiles)

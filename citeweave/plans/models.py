@@ -1,7 +1,7 @@
 """Training classifiers on the labeled pairs, comparing them and putting them to use."""
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.functions.sampling import pair_fold, pair_role
@@ -11,7 +11,7 @@ from citeweave.operators import features, models, scaling
 from citeweave.operators.embeddings import embed_titles
 from citeweave.operators.evaluation import confusion
 from citeweave.operators.features import COMBINED_FEATURES, CONTENT_FEATURES, GRAPH_FEATURES
-from citeweave.operators.link_graph import STRUCTURE_FEATURES, LinkGraph
+from citeweave.operators.link_graph import STRUCTURE_FEATURES, split_with_graph_features
 from citeweave.operators.links import title_candidates
 from citeweave.operators.models import CONTENT_TREES, GRAPH_TREES, Trial, by_role, random_forest
 from citeweave.operators.pairs import between_papers
@@ -19,6 +19,7 @@ from citeweave.operators.ranking import running_totals
 from citeweave.operators.skew import lookup
 from citeweave.operators.titles import TitleSets
 from citeweave.plans import inputs
+from citeweave.session import together
 from citeweave.sources.catalog import PAIR, read_labeled_pairs, read_papers, read_table
 from citeweave.sources.storage import materialize, output_folder, small_table, store
 
@@ -61,9 +62,12 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the graph adds: one forest on content features, on graph features and on both."""
-    profiles, _ = inputs.content_profiles(spark, data_dir)
-    pairs, graph = _held_out_from_graph(spark, data_dir, profiles)
-    split = by_role(materialize(features.with_combined_features(pairs, profiles, graph)))
+    structure, profiles = together(
+        spark,
+        lambda: _held_out_structure(spark, data_dir),
+        lambda: inputs.content_profiles(spark, data_dir),
+    )
+    split = by_role(materialize(features.with_content_features(structure, profiles)))
     choices = {"content": CONTENT_FEATURES, "graph": STRUCTURE_FEATURES, "both": COMBINED_FEATURES}
     trials = {
         (name,): Trial(random_forest(GRAPH_TREES), chosen, *split)
@@ -74,10 +78,13 @@ def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaler_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether scaling helps the graph forest: none, by row, or by each feature's range."""
-    papers = read_papers(spark, data_dir, "pub_year", "abstract")
-    profiles = features.graph_profiles(papers, embed_titles(read_papers(spark, data_dir, "title")))
-    pairs, graph = _held_out_from_graph(spark, data_dir, profiles)
-    rows = materialize(features.with_graph_features(pairs, profiles, graph, leak_free=True))
+    structure, profiles, embeddings = together(
+        spark,
+        lambda: _held_out_structure(spark, data_dir),
+        lambda: inputs.graph_profiles(spark, data_dir),
+        lambda: embed_titles(read_papers(spark, data_dir, "title")),
+    )
+    rows = materialize(features.with_graph_features(structure, profiles, embeddings))
     ranges = scaling.feature_ranges(by_role(rows)[0], GRAPH_FEATURES)
     versions = {
         "none": rows,
@@ -131,7 +138,7 @@ def recent_years_backtest(spark: SparkSession, data_dir: str, years: int = 3) ->
 
 def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's share of the impurity that the scoring forest removes, greatest first."""
-    model, _ = _scoring_model(spark, data_dir)
+    model, _ = scoring.fit_catalog(spark, data_dir)
     shares = zip(COMBINED_FEATURES, model.forest.stages[-1].featureImportances.toArray())
     rows = [
         (name, "content" if name in CONTENT_FEATURES else "graph", share, place)
@@ -151,10 +158,11 @@ def score_requested_pairs(
 
 def rank_missing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlabeled pairs with similar titles, ranked for each citing paper by the scoring forest."""
-    model, profiles = _scoring_model(spark, data_dir)
-    similar = title_candidates(TitleSets.of(read_papers(spark, data_dir, "pub_year", "title")))
-    labeled = read_table(spark, data_dir, "labeled_pairs").select(PAIR).distinct()
-    candidates = materialize(similar.select(*PAIR, "distance").join(labeled, PAIR, "left_anti"))
+    (model, profiles), candidates = together(
+        spark,
+        lambda: scoring.fit_catalog(spark, data_dir),
+        lambda: _unlabeled_title_links(spark, data_dir),
+    )
     scored = model.score(candidates, profiles).select(*candidates.columns, "probability")
     best_first = [F.desc("probability"), "dst_id"]
     ranked = running_totals(scored, ["src_id"], best_first, {"place": F.lit(1)})
@@ -174,16 +182,13 @@ def _content_predictions(
     return model, models.predict(model, rows)
 
 
-def _held_out_from_graph(
-    spark: SparkSession, data_dir: str, papers: DataFrame
-) -> tuple[DataFrame, LinkGraph]:
-    """The split pairs of dated papers, and the graph of the training pairs alone."""
-    dated = between_papers(read_labeled_pairs(spark, data_dir), papers.where("pub_year IS NOT NULL"))
-    pairs = materialize(dated.withColumn("pair_role", pair_role(models.GRAPH_TRAIN_SHARE)))
-    return pairs, LinkGraph.from_labels(by_role(pairs)[0])
+def _held_out_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    dated = read_papers(spark, data_dir, "pub_year").dropna()
+    pairs = materialize(between_papers(read_labeled_pairs(spark, data_dir), dated))
+    return split_with_graph_features(pairs, models.GRAPH_TRAIN_SHARE)
 
 
-def _scoring_model(spark: SparkSession, data_dir: str) -> tuple[scoring.LinkModel, DataFrame]:
-    profiles, weights = inputs.content_profiles(spark, data_dir)
-    labeled = read_labeled_pairs(spark, data_dir)
-    return scoring.LinkModel.train(profiles, weights, labeled, use_graph=True), profiles
+def _unlabeled_title_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    similar = title_candidates(TitleSets.of(read_papers(spark, data_dir, "pub_year", "title")))
+    labeled = read_table(spark, data_dir, "labeled_pairs").select(PAIR).distinct()
+    return materialize(similar.select(*PAIR, "distance").join(labeled, PAIR, "left_anti"))

@@ -44,7 +44,7 @@ def paper_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labeled links to and from every paper that stands in a labeled pair."""
     pairs = inputs.usable_pairs(spark, data_dir)
     seen = pairs.select(F.explode(F.array(*PAIR)).alias("paper_id")).distinct()
-    degrees = degree_rows(neighbor_rows(pairs.where("label = 1"))).drop("loops")
+    degrees = degree_rows(neighbor_rows(pairs.where("label = 1"))).drop("loops", "mask")
     return seen.join(degrees, "paper_id", "left").fillna(0)
 
 

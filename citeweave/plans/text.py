@@ -118,6 +118,6 @@ def title_minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_projection_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title vector's length and its bucket along one random direction."""
-    titles, _ = tfidf.vectorize(widen(read_papers(spark, data_dir, "title")), [TITLE])
+    titles = tfidf.vectorize(widen(read_papers(spark, data_dir, "title")), [TITLE])
     norm = F.sqrt(squared_norm(F.col(TITLE.vector))).alias("norm")
     return with_projection(titles, TITLE).select("paper_id", norm, "projection", "bucket")

@@ -1,9 +1,13 @@
-"""A Spark session with the settings that suit the jobs of this package."""
+"""Starting a Spark session, and keeping it busy with independent steps."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CONCURRENT_STEPS = 4
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -22,3 +26,13 @@ SETTINGS = {
 def build_session(name: str = "citeweave", extra: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Results never depend on these settings; any session will do."""
     return SparkSession.builder.appName(name).config(map=SETTINGS | dict(extra or {})).getOrCreate()
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Submit independent steps side by side and return their results in order.
+
+    A single step leaves most executors idle between its stages and while a model is fitted.
+    """
+    with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

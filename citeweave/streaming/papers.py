@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from citeweave.jobs.maintenance import winning_updates
 from citeweave.operators.set_join import JaccardJoin, key_size_for
-from citeweave.operators.skew import fanout_join
+from citeweave.operators.skew import fanout_join, lookup
 from citeweave.operators.tfidf import TITLE, term_counts
 from citeweave.operators.titles import TitleSets, bucket_sets
 from citeweave.sources.catalog import PAPER_FIELDS, SCHEMAS
@@ -42,7 +42,7 @@ def link_new_papers(updates: DataFrame, papers: DataFrame, output_dir: str) -> D
     links = AppendTable(updates.sparkSession, f"{output_dir}/proposed_links", LINK_SCHEMA)
 
     def propose(batch: DataFrame, commit: int) -> None:
-        arrivals = term_counts(batch.join(known, "paper_id", "left_anti"), [TITLE])
+        arrivals = term_counts(lookup(batch, known, ["paper_id"], "left_anti"), [TITLE])
         arrivals = bucket_sets(arrivals, catalog.weights)
         sets = arrivals.select("fingerprint", "members").distinct()
         matches = materialize(matcher.probe(sets, catalog.sets, index))

@@ -28,14 +28,15 @@ def answer_requests(
     """Score each request once with a saved model; those it cannot judge are quarantined."""
     spark = requests.sparkSession
     model = LinkModel.load(spark, model_dir)
-    profiles, _ = content_profiles(papers, model.weights)
+    profiles = content_profiles(papers, model.weights)
     answers = AppendTable(spark, f"{output_dir}/answers", ANSWER_SCHEMA)
     quarantine = AppendTable(
         spark, f"{output_dir}/quarantine/requests", f"{SCHEMAS['score_requests']}, status string"
     )
 
     def answer(batch: DataFrame, commit: int) -> None:
-        quarantine.append(with_scoring_status(batch, profiles).where("status != 'scored'"), commit)
+        unfit = with_scoring_status(batch, profiles.table).where("status != 'scored'")
+        quarantine.append(unfit, commit)
         answers.append(model.score(batch, profiles), commit)
 
     catch_up(requests.dropDuplicates(["request_id"]), output_dir, answer)
@@ -80,16 +81,20 @@ def first_confirmations(events: DataFrame, patience_days: int) -> DataFrame:
     """For each request among distinct events, the next report of its pair if that is soon enough.
 
     Joining requests to reports would multiply them for a popular pair. They are sorted instead,
-    one pair and day at a time, and each day's first report is also shown to the days before it.
+    one pair and minute at a time, and each minute is shown the first report that comes after it.
     """
     report = F.when(F.col("report_id").isNotNull(), F.struct("micros", "report_id"))
+    events = events.withColumn("minute", F.expr("micros DIV 60000000"))
+    later_minutes = Window.partitionBy(*PAIR).orderBy(F.desc("minute"))
+    later_minutes = later_minutes.rowsBetween(Window.unboundedPreceding, -1)
     shown_earlier = (
-        events.where("report_id IS NOT NULL")
-        .groupBy(*PAIR, "day")
+        events.groupBy(*PAIR, "minute")
         .agg(F.min(report).alias("first"))
-        .selectExpr(*PAIR, f"explode(sequence(day - {patience_days}, day)) AS day", "first.*")
+        .withColumn("first", F.min("first").over(later_minutes))
+        .where("first IS NOT NULL")
+        .select(*PAIR, "minute", "first.*")
     )
-    from_then_on = Window.partitionBy(*PAIR, "day").orderBy(F.desc("micros"))
+    from_then_on = Window.partitionBy(*PAIR, "minute").orderBy(F.desc("micros"))
     in_time = f"next.micros - micros <= {patience_days} * 86400 * 1000000L"
     return (
         events.unionByName(shown_earlier, allowMissingColumns=True)
