@@ -2,7 +2,9 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import is_dataclass
+from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -69,7 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
             function.__name__.replace("_", "-"), help=about.splitlines()[0], description=about
         )
         command.set_defaults(function=function)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
+        for parameter in _parameters(function):
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--save-as", help="a new folder to write the returned table to")
     return parser
@@ -80,7 +82,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     function, save_as = options.pop("function"), options.pop("save_as")
     spark = build_session(f"citeweave {function.__name__}")
-    result = function(spark, **options)
+    result = _call(function, options | {"spark": spark})
     if result is None:
         return
     if save_as:
@@ -89,15 +91,31 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(truncate=40)
 
 
+def _parameters(function: Callable) -> Iterator[inspect.Parameter]:
+    """The parameters besides the session, with a dataclass of settings replaced by its fields."""
+    for parameter in inspect.signature(function).parameters.values():
+        if is_dataclass(parameter.annotation):
+            yield from _parameters(parameter.annotation)
+        elif parameter.name != "spark":
+            yield parameter
+
+
+def _call(function: Callable, values: dict):
+    arguments = {
+        name: _call(p.annotation, values) if is_dataclass(p.annotation) else values[name]
+        for name, p in inspect.signature(function).parameters.items()
+    }
+    return function(**arguments)
+
+
 def _option(parameter: inspect.Parameter) -> dict:
-    default = parameter.default
-    if default is parameter.empty:
+    if parameter.default is parameter.empty:
         return {"required": True}
-    if default is None:
-        return {}
-    described = {"default": default, "help": "default: %(default)s"}
-    if isinstance(default, bool):
-        return described | {"action": argparse.BooleanOptionalAction}
-    if isinstance(default, tuple):
-        return described | {"nargs": "+", "type": type(default[0])}
-    return described | {"type": type(default)}
+    kind, option = parameter.annotation, {"default": parameter.default, "help": "[%(default)s]"}
+    if kind is bool:
+        return option | {"action": argparse.BooleanOptionalAction}
+    if get_origin(kind) is Literal:
+        return option | {"choices": get_args(kind)}
+    if get_origin(kind) is Sequence:
+        option["nargs"] = "+"
+    return option | {"type": get_args(kind)[0] if get_args(kind) else kind}

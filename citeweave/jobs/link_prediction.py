@@ -5,7 +5,10 @@ A job writes its loaded tables, its quarantine, its predictions and, last of all
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +21,9 @@ from citeweave.operators.evaluation import confusion, link_quality
 from citeweave.operators.link_graph import LinkGraph, split_with_graph_features
 from citeweave.operators.links import title_candidates, within_eras
 from citeweave.operators.pairs import with_scoring_status
-from citeweave.operators.scaling import l1_scaled
+from citeweave.operators.scaling import Scaler, scaled
+from citeweave.operators.set_join import MAX_DISTANCE
+from citeweave.operators.tfidf import TEXT_FIELDS, TITLE, WIDE_ABSTRACT, Hashing
 from citeweave.operators.titles import Method, TitleSets
 from citeweave.operators.years import ERAS, YearHistogram, mean_silhouette
 from citeweave.session import together
@@ -26,101 +31,130 @@ from citeweave.sources.storage import materialize, store
 from citeweave.sources.versioned import KeyedTable
 
 
-def run_content_job(
-    spark: SparkSession, paper_dir: str, pair_dir: str, output_dir: str
-) -> DataFrame:
-    """Learn citations from text and metadata, and score the forest on held-out pairs."""
-    delivery = Delivery.load(spark, output_dir, paper_dir, pair_dir=pair_dir)
-    return predict_from_content(delivery, output_dir)
+@dataclass(frozen=True)
+class ContentJob:
+    """Learns citations from text and metadata, and is scored on held-out pairs."""
 
+    classifier: models.Kind = "forest"
+    trees: int = models.CONTENT_TREES
+    scaler: Scaler = "none"
+    train_share: float = models.CONTENT_TRAIN_SHARE
+    width: int = TITLE.width
 
-def run_similarity_job(
-    spark: SparkSession, paper_dir: str, citation_dir: str, output_dir: str, method: Method = "exact"
-) -> DataFrame:
-    """Propose citations from similar titles of one era, and score them against the true ones."""
-    delivery = Delivery.load(spark, output_dir, paper_dir, citation_dir=citation_dir)
-    return predict_from_similarity(delivery, output_dir, method)
+    def run(self, delivery: Delivery, output_dir: str) -> DataFrame:
+        """Store the test predictions and return the stored metrics."""
+        settings = [Hashing(field, self.width) for field in TEXT_FIELDS]
+        triaged, profiles = together(
+            delivery.spark,
+            lambda: _triage(delivery, output_dir),
+            lambda: features.content_profiles(delivery.papers, settings=settings),
+        )
+        pairs = _scorable(triaged).withColumn("pair_role", pair_role(self.train_share))
+        rows = features.with_content_features(pairs, profiles)
+        return _fit_and_report(self, rows, features.CONTENT_FEATURES, delivery, output_dir)
 
 
-def run_graph_job(
-    spark: SparkSession, paper_dir: str, pair_dir: str, output_dir: str, holdout: bool = False
-) -> DataFrame:
-    """Learn citations from text, title embeddings and the graph, and score the forest."""
-    delivery = Delivery.load(spark, output_dir, paper_dir, pair_dir=pair_dir)
-    return predict_from_graph(delivery, output_dir, holdout)
-
-
-def predict_from_content(delivery: Delivery, output_dir: str) -> DataFrame:
-    """The content job on a loaded delivery."""
-    triaged, profiles = together(
-        delivery.spark,
-        lambda: _triage(delivery, output_dir),
-        lambda: features.content_profiles(delivery.papers),
-    )
-    pairs = _scorable(triaged).withColumn("pair_role", pair_role(models.CONTENT_TRAIN_SHARE))
-    rows = materialize(features.with_content_features(pairs, profiles))
-    train_rows, test_rows = models.by_role(rows)
-    forest = models.random_forest(models.CONTENT_TREES)
-    model = models.train(train_rows, features.CONTENT_FEATURES, forest)
-    return _report_fit(delivery, rows, models.predict(model, test_rows), output_dir)
-
-
-def predict_from_graph(delivery: Delivery, output_dir: str, holdout: bool = False) -> DataFrame:
-    """The graph job on a loaded delivery.
-
-    Without ``holdout`` the forest predicts the very pairs that it and the graph were built from,
-    which measures fit. With it, a fifth of the pairs is kept from both, which measures foresight.
+@dataclass(frozen=True)
+class GraphJob:
+    """Learns citations from abstracts, title embeddings and the graph of labeled links.
+
+    Without ``holdout`` the model predicts the very pairs that it and the graph were built from,
+    which measures fit. With it, only ``train_share`` of them are used, which measures foresight.
     """
 
-    def structure() -> DataFrame:
-        triaged = _triage(delivery, output_dir)
-        if holdout:
-            return split_with_graph_features(_scorable(triaged), models.GRAPH_TRAIN_SHARE)
-        graph = LinkGraph.from_labels(triaged.where("status != 'unknown_paper'"))
-        return graph.with_features(_scorable(triaged), leak_free=False)
+    holdout: bool = False
+    classifier: models.Kind = "forest"
+    trees: int = models.GRAPH_TREES
+    scaler: Scaler = "l1"
+    train_share: float = models.GRAPH_TRAIN_SHARE
+    width: int = WIDE_ABSTRACT.width
+
+    def run(self, delivery: Delivery, output_dir: str) -> DataFrame:
+        """Store the word vectors and the predictions, and return the stored metrics."""
+
+        def structure() -> DataFrame:
+            triaged = _triage(delivery, output_dir)
+            if self.holdout:
+                return split_with_graph_features(_scorable(triaged), self.train_share)
+            graph = LinkGraph.from_labels(triaged.where("status != 'unknown_paper'"))
+            return graph.with_features(_scorable(triaged), leak_free=False)
+
+        def embeddings() -> DataFrame:
+            titles = sentences(delivery.papers)
+            return embed(titles, store(learn_word_vectors(titles), f"{output_dir}/word_vectors"))
+
+        profiles = partial(features.graph_profiles, delivery.papers, self.width)
+        parts = together(delivery.spark, structure, profiles, embeddings)
+        rows = features.with_graph_features(*parts)
+        return _fit_and_report(self, rows, features.GRAPH_FEATURES, delivery, output_dir)
+
+
+@dataclass(frozen=True)
+class SimilarityJob:
+    """Links papers of one era that have similar titles. True citations serve only to score it."""
+
+    method: Method = "exact"
+    max_distance: Fraction = MAX_DISTANCE
+    eras: int = ERAS
+    max_year_gap: int | None = None
+    width: int = TITLE.width
+
+    def run(self, delivery: Delivery, output_dir: str) -> DataFrame:
+        """Store the proposed links and return the stored metrics."""
+        papers = delivery.papers.select("paper_id", "pub_year", "title")
+        years, titles = YearHistogram.of(papers), TitleSets.of(papers, Hashing("title", self.width))
+        candidates = title_candidates(titles, self.method, self.max_distance)
+        links = within_eras(candidates, years, self.eras, self.max_year_gap)
+        cut_year, silhouette = (
+            years.describe(delivery.spark, self.eras)
+            .agg(F.expr("max(pub_year) FILTER (WHERE cluster_id = 0)"), mean_silhouette())
+            .first()
+        )
+        metrics = link_quality(store(links, f"{output_dir}/links"), delivery.citations).select(
+            F.lit(titles.weights.papers).cast("long").alias("papers"),
+            F.lit(cut_year).cast("int").alias("cut_year"),
+            F.lit(silhouette).cast("double").alias("silhouette"),
+            "*",
+        )
+        return store(metrics, f"{output_dir}/metrics")
+
+
+# For each job of the report: its settings, the figures it reports and its measure of input size.
+REPORTED = {
+    "content": (ContentJob(), ["weighted_f1"], "pairs"),
+    "similarity": (SimilarityJob(), ["silhouette", "hits", "true_edges", "f1"], "papers"),
+    "graph": (GraphJob(), ["weighted_f1"], "pairs"),
+}
 
-    def embeddings() -> DataFrame:
-        titles = sentences(delivery.papers)
-        return embed(titles, store(learn_word_vectors(titles), f"{output_dir}/word_vectors"))
 
-    profiles = partial(features.graph_profiles, delivery.papers)
-    parts = together(delivery.spark, structure, profiles, embeddings)
-    rows = materialize(features.with_graph_features(*parts))
-    rows = l1_scaled(rows, features.GRAPH_FEATURES)
+def run_content_job(
+    spark: SparkSession,
+    paper_dir: str,
+    pair_dir: str,
+    output_dir: str,
+    job: ContentJob = ContentJob(),
+) -> DataFrame:
+    """Load paper and pair files, learn citations from text and metadata, and report the F1."""
+    return job.run(Delivery.load(spark, output_dir, paper_dir, pair_dir), output_dir)
 
-    train_rows, test_rows = models.by_role(rows) if holdout else (rows, rows)
-    forest = models.random_forest(models.GRAPH_TREES)
-    model = models.train(train_rows, features.GRAPH_FEATURES, forest)
-    return _report_fit(delivery, rows, models.predict(model, test_rows), output_dir)
+
+def run_graph_job(
+    spark: SparkSession, paper_dir: str, pair_dir: str, output_dir: str, job: GraphJob = GraphJob()
+) -> DataFrame:
+    """Load paper and pair files, learn citations from text and the graph, and report the F1."""
+    return job.run(Delivery.load(spark, output_dir, paper_dir, pair_dir), output_dir)
 
 
-def predict_from_similarity(
-    delivery: Delivery, output_dir: str, method: Method = "exact"
+def run_similarity_job(
+    spark: SparkSession,
+    paper_dir: str,
+    citation_dir: str,
+    output_dir: str,
+    job: SimilarityJob = SimilarityJob(),
 ) -> DataFrame:
-    """The similarity job on a loaded delivery. The true citations only serve to score it."""
-    papers = delivery.papers.select("paper_id", "pub_year", "title")
-    years, titles = YearHistogram.of(papers), TitleSets.of(papers)
-    links = store(within_eras(title_candidates(titles, method), years), f"{output_dir}/links")
-    cut_year, silhouette = (
-        years.describe(delivery.spark, ERAS)
-        .agg(F.expr("max(pub_year) FILTER (WHERE cluster_id = 0)"), mean_silhouette())
-        .first()
-    )
-    metrics = link_quality(links, delivery.citations).select(
-        F.lit(titles.weights.papers).cast("long").alias("papers"),
-        F.lit(cut_year).cast("int").alias("cut_year"),
-        F.lit(silhouette).cast("double").alias("silhouette"),
-        "*",
-    )
-    return store(metrics, f"{output_dir}/metrics")
-
-
-# For each job of the report: how to run it, the figures it reports and its measure of input size.
-REPORTED = {
-    "content": (predict_from_content, ["weighted_f1"], "pairs"),
-    "similarity": (predict_from_similarity, ["silhouette", "hits", "true_edges", "f1"], "papers"),
-    "graph": (predict_from_graph, ["weighted_f1"], "pairs"),
-}
+    """Load paper and citation files, link similar titles, and report precision and recall."""
+    delivery = Delivery.load(spark, output_dir, paper_dir, citation_dir=citation_dir)
+    return job.run(delivery, output_dir)
 
 
 def run_report(
@@ -133,23 +167,28 @@ def run_report(
 ) -> DataFrame:
     """Run any or all of the three jobs on one delivery and keep their figures in one table.
 
-    The files are loaded once for all jobs. A job whose figures are in the table already is not run
-    again, so after a stop the same call picks up where it left off.
+    The files are loaded once and the jobs run side by side. A job whose figures are in the table
+    already is not run again, so after a stop the same call picks up where it left off.
     """
     if unknown := set(jobs) - set(REPORTED):
         raise ValueError(f"Unknown jobs {sorted(unknown)}; choose from {list(REPORTED)}.")
     schema = "job string, metric string, metric_value double, input_rows bigint"
     report = KeyedTable(spark, f"{output_dir}/report", schema, ["job", "metric"])
-    pending = [job for job in jobs if report.read().where(F.col("job") == job).isEmpty()]
+    pending = set(jobs) - {row.job for row in report.read().select("job").distinct().collect()}
     if not pending:
         return report.read()
 
     delivery = Delivery.load(spark, f"{output_dir}/loaded", paper_dir, pair_dir, citation_dir)
-    for job in pending:
-        run, figures, size = REPORTED[job]
-        metrics = run(delivery, f"{output_dir}/{job}").withColumnRenamed(size, "input_rows")
+    one_writer = Lock()
+
+    def run_and_record(name: str) -> None:
+        job, figures, size = REPORTED[name]
+        metrics = job.run(delivery, f"{output_dir}/{name}").withColumnRenamed(size, "input_rows")
         long_form = metrics.unpivot("input_rows", figures, "metric", "metric_value")
-        report.upsert(long_form.withColumn("job", F.lit(job)))
+        with one_writer:
+            report.upsert(long_form.withColumn("job", F.lit(name)))
+
+    together(spark, *(partial(run_and_record, name) for name in sorted(pending)))
     return report.read()
 
 
@@ -165,13 +204,26 @@ def _scorable(triaged: DataFrame) -> DataFrame:
     return triaged.where("status = 'scored'").drop("status")
 
 
-def _report_fit(
-    delivery: Delivery, rows: DataFrame, predictions: DataFrame, output_dir: str
+def _fit_and_report(
+    job: ContentJob | GraphJob,
+    rows: DataFrame,
+    names: Sequence[str],
+    delivery: Delivery,
+    output_dir: str,
 ) -> DataFrame:
-    """Store the predictions, then the sizes of the input with the outcomes among them."""
-    predictions = store(predictions, f"{output_dir}/predictions")
+    """Train and test by ``pair_role``, or both on all rows if they have none; store the results."""
+    has_roles = "pair_role" in rows.columns
+
+    def split(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return models.by_role(table) if has_roles else (table, table)
+
+    rows = materialize(rows)
+    train_rows, test_rows = split(scaled(rows, names, job.scaler, split(rows)[0]))
+    model = models.train(train_rows, names, models.classifier_of(job.classifier, job.trees))
+    predictions = store(models.predict(model, test_rows), f"{output_dir}/predictions")
+
     counts = ["count(*) AS pairs", "count_if(label = 1) AS positives"]
-    if "pair_role" in rows.columns:
+    if has_roles:
         counts.append("count_if(pair_role = 'train') AS train_pairs")
     sizes = {"papers": delivery.papers.count(), **rows.selectExpr(*counts).first().asDict()}
     columns = [F.lit(size).cast("long").alias(name) for name, size in sizes.items()]

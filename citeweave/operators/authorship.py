@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.sets import shared_count
 from citeweave.functions.text import cleaned_authors
+from citeweave.functions.vectors import fingerprint
+from citeweave.operators.copies import member_pairs
 from citeweave.operators.pairs import both_ends, join_ends
 from citeweave.operators.skew import lookup, tiled_join, widen
 from citeweave.sources.catalog import PAIR
@@ -16,51 +18,49 @@ LONG_LIST = 32
 def coauthored_pairs(papers: DataFrame, long_list: int = LONG_LIST) -> DataFrame:
     """Each pair of dated papers that share two cleaned names or more, once, with its years.
 
-    Papers meet on pairs of names, so every meeting is a match and one prolific author brings no
+    Lists meet on pairs of names, so every meeting is a match and one prolific author brings no
     papers together. A list of more than ``long_list`` names would have too many such pairs, so it
     meets the others on single names instead. It can skip its most common name, because a match
     has a second one. The result is exact either way.
     """
-    names = cleaned_authors(F.col("authors")).alias("names")
-    dated = widen(papers.where("pub_year IS NOT NULL"))
-    lists = materialize(dated.select("paper_id", F.col("pub_year").alias("year"), names))
-    lists = lists.where("size(names) >= 2")
+    bylines = materialize(
+        widen(papers.where("pub_year IS NOT NULL"))
+        .withColumn("names", F.sort_array(cleaned_authors(F.col("authors"))))
+        .withColumn("fingerprint", fingerprint(F.col("names")))
+        .selectExpr("fingerprint", "names", "paper_id", "pub_year AS year")
+    ).where("size(names) >= 2")
+    lists = materialize(bylines.select("fingerprint", "names").distinct())
 
-    short = lists.where(F.size("names") <= long_list)
     name_pairs = (
-        short.selectExpr("paper_id", "names", "explode(names) AS first")
-        .selectExpr("paper_id", "first", "explode(names) AS second")
+        lists.where(F.size("names") <= long_list)
+        .selectExpr("fingerprint", "names", "explode(names) AS first")
+        .selectExpr("fingerprint", "first", "explode(names) AS second")
         .where("first < second")
-        .selectExpr("paper_id", "xxhash64(first, second) AS key")
+        .selectExpr("fingerprint", "xxhash64(first, second) AS key")
     )
-
     all_names = _single_names(lists)
     long_names = _single_names(lists.where(F.size("names") > long_list))
-    counts = materialize(all_names.groupBy("key").count())
-    rarer_names = (
-        lookup(long_names, counts, ["key"])
-        .groupBy("paper_id")
+    rarer_names = materialize(
+        lookup(long_names, materialize(all_names.groupBy("key").count()), ["key"])
+        .groupBy("fingerprint")
         .agg(F.expr("sort_array(collect_list(struct(count, key))).key AS keys"))
-        .selectExpr("paper_id", "explode(slice(keys, 1, size(keys) - 1)) AS key")
+        .selectExpr("fingerprint", "explode(slice(keys, 1, size(keys) - 1)) AS key")
     )
 
-    candidates = _meet(name_pairs, name_pairs).union(_meet(materialize(rarer_names), all_names))
-    shared = shared_count(*both_ends("names")).alias("shared_names")
-    return (
-        join_ends(materialize(candidates.distinct()), lists)
-        .select(*PAIR, "src_year", "dst_year", shared)
+    candidates = _meet(name_pairs, name_pairs).union(_meet(rarer_names, all_names))
+    matches = (
+        join_ends(materialize(candidates.distinct()), lists, key="fingerprint")
+        .select(*PAIR, shared_count(*both_ends("names")).alias("shared_names"))
         .where("shared_names >= 2")
     )
+    return member_pairs(matches, bylines.drop("names"))
 
 
 def _single_names(lists: DataFrame) -> DataFrame:
-    names = lists.selectExpr("paper_id", "explode(names) AS name")
-    return names.selectExpr("paper_id", "xxhash64(name) AS key")
+    names = lists.selectExpr("fingerprint", "explode(names) AS name")
+    return names.selectExpr("fingerprint", "xxhash64(name) AS key")
 
 
 def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
-    return (
-        tiled_join(left.toDF("one", "key"), right.toDF("other", "key"), ["key"])
-        .where("one != other")
-        .selectExpr("least(one, other) AS src_id", "greatest(one, other) AS dst_id")
-    )
+    met = tiled_join(left.toDF("one", "key"), right.toDF("other", "key"), ["key"])
+    return met.selectExpr("least(one, other) AS src_id", "greatest(one, other) AS dst_id")

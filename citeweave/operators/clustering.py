@@ -14,6 +14,8 @@ from citeweave.functions import vectors
 from citeweave.sources.storage import materialize
 
 SEED = 1
+# Once in a while k-means leaves a cluster empty. It then starts over with the next seed.
+ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -30,16 +32,20 @@ def kmeans(papers: DataFrame, width: int, k: int, seed: int = SEED) -> Clusterin
     Clusters are numbered in the order of their lowest ``paper_id``. Distances are to the mean of
     the cluster's own vectors, and the silhouette uses squared Euclidean distance.
     """
-    if papers.isEmpty():
-        nothing = papers.selectExpr("paper_id", "0 AS cluster_id", "0D AS squared_distance")
-        return Clustering(nothing, 0.0)
-    points = _with_ml_vector(papers, width).checkpoint()
-    model = KMeans(k=k, seed=seed).fit(points)
-    assigned = materialize(model.transform(points))
-
-    clusters = assigned.groupBy("prediction").agg(F.count("*"), F.min("paper_id").alias("lowest"))
+    digest = F.xxhash64(F.map_entries("vector"))
+    if not papers.agg(F.min(digest) < F.max(digest)).first()[0]:
+        all_alike = papers.selectExpr("paper_id", "0 AS cluster_id", "0D AS squared_distance")
+        return Clustering(all_alike, 0.0)
+    points = _with_ml_vector(papers, width)
+    for attempt in range(ATTEMPTS):
+        model = KMeans(k=k, seed=seed + attempt).fit(points)
+        assigned = materialize(model.transform(points))
+        clusters = assigned.groupBy("prediction").agg(F.count("*"), F.min("paper_id").alias("first"))
+        found = clusters.orderBy("first").take(k)
+        if len(found) == len(model.clusterCenters()):
+            break
+
     sizes, numbers = np.ones(k), np.zeros(k, int)
-    found = clusters.orderBy("lowest").take(k)
     for number, (cluster, size, _) in enumerate(found):
         sizes[cluster], numbers[cluster] = size, number
 

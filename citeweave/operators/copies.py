@@ -1,4 +1,4 @@
-"""Papers whose texts hash to the same set or vector.
+"""Papers that have the same set of words, vector or list of authors.
 
 The similarity joins work on one row per ``fingerprint``, so that any number of copies costs as
 much as one paper. Pairs of papers are only spelled out at the end, and only if they are the result.
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from citeweave.operators.pairs import ENDS
 from citeweave.operators.skew import fanout_join
+from citeweave.sources.catalog import PAIR
 from citeweave.sources.storage import materialize
 
 
@@ -22,18 +23,22 @@ def join_members(matches: DataFrame, members: DataFrame) -> DataFrame:
     return matches
 
 
-def paper_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs ``id_a < id_b`` behind matches of fingerprints, with the matches' other columns.
+def member_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
+    """Like ``join_members``, but each pair of papers once, with their ids in place of fingerprints.
 
     A fingerprint that matches itself stands for the pairs among its own papers.
     """
-    measures = [name for name in matches.columns if name not in ("src_id", "dst_id")]
     return (
-        join_members(matches, members.select("fingerprint", "paper_id"))
+        join_members(matches, members)
         .where("src_id != dst_id OR src_paper_id < dst_paper_id")
-        .selectExpr(
-            "least(src_paper_id, dst_paper_id) AS id_a",
-            "greatest(src_paper_id, dst_paper_id) AS id_b",
-            *measures,
-        )
+        .drop(*PAIR)
+        .withColumnsRenamed({"src_paper_id": "src_id", "dst_paper_id": "dst_id"})
+    )
+
+
+def paper_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``member_pairs`` as ``id_a < id_b``, with the other columns of the matches."""
+    measures = [name for name in matches.columns if name not in PAIR]
+    return member_pairs(matches, members.select("fingerprint", "paper_id")).selectExpr(
+        "least(src_id, dst_id) AS id_a", "greatest(src_id, dst_id) AS id_b", *measures
     )

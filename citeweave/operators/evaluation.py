@@ -9,6 +9,7 @@ from citeweave.functions.scores import link_scores, outcome_counts, weighted_f1
 from citeweave.operators.ranking import running_totals
 from citeweave.operators.scaling import feature_values
 from citeweave.sources.catalog import PAIR
+from citeweave.sources.storage import small_table
 
 
 def confusion(predictions: DataFrame, *group: str) -> DataFrame:
@@ -41,8 +42,10 @@ def feature_auc(rows: DataFrame, features: Sequence[str], decimals: int = 6) ->
 
     Values are rounded first, so that floating-point noise does not break ties.
     """
+    every_feature = small_table(rows.sparkSession, [(name,) for name in features], "feature string")
     levels = (
         feature_values(rows, features, "label")
+        .unionByName(every_feature, allowMissingColumns=True)
         .groupBy("feature", F.round("value", decimals).alias("value"))
         .agg(
             F.expr("count_if(label = 1 AND value IS NOT NULL) AS positives"),

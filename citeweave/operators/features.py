@@ -59,9 +59,10 @@ def with_metadata_features(pairs: DataFrame, papers: DataFrame) -> DataFrame:
     return join_ends(pairs, _count_authors(papers)).select(*pairs.columns, *_metadata_features())
 
 
-def graph_profiles(papers: DataFrame, abstract: Hashing = WIDE_ABSTRACT) -> Profiles:
+def graph_profiles(papers: DataFrame, width: int = WIDE_ABSTRACT.width) -> Profiles:
     """The profiles for ``with_graph_features``."""
-    return Profiles.fit(papers.select("paper_id", "pub_year", "abstract"), [abstract]).with_squares()
+    abstracts = papers.select("paper_id", "pub_year", "abstract")
+    return Profiles.fit(abstracts, [Hashing("abstract", width)]).with_squares()
 
 
 def with_graph_features(

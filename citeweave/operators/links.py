@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.scores import link_scores
-from citeweave.operators.copies import join_members
+from citeweave.operators.copies import join_members, member_pairs
 from citeweave.operators.pairs import both_ends, join_ends
 from citeweave.operators.set_join import MAX_DISTANCE, with_overlap
 from citeweave.operators.titles import Method, TitleSets
-from citeweave.operators.years import YearHistogram
+from citeweave.operators.years import ERAS, YearHistogram
+from citeweave.sources.catalog import PAIR
 from citeweave.sources.storage import materialize, small_table
 
 # When two similar papers count as linked, in terms of their eras and the years between them.
@@ -40,28 +41,25 @@ def title_candidates(
 ) -> DataFrame:
     """Links between dated papers with similar titles, with both years and the ``distance``."""
     dated = titles.papers.selectExpr("fingerprint", "paper_id", "pub_year AS year").dropna()
-    pairs = (
-        join_members(titles.matches(method, max_distance), dated)
-        .where("src_id != dst_id OR src_paper_id < dst_paper_id")
-        .selectExpr(
-            "src_paper_id AS src_id", "dst_paper_id AS dst_id", "src_year", "dst_year", "distance"
-        )
-    )
-    return newer_to_older(pairs)
+    matches = titles.matches(method, max_distance).select(*PAIR, "distance")
+    return newer_to_older(member_pairs(matches, dated))
 
 
-def same_cluster(years: YearHistogram, year_column: str = "year") -> Column:
-    """Whether both papers of a pair belong to the same era."""
-    src_year, dst_year = both_ends(year_column)
-    return (years.cluster_id(src_year) == years.cluster_id(dst_year)).alias("same_cluster")
+def same_cluster(years: YearHistogram, eras: int = ERAS) -> Column:
+    """Whether ``src_year`` and ``dst_year`` belong to the same era."""
+    src_era, dst_era = (years.cluster_id(year, eras) for year in both_ends("year"))
+    return (src_era == dst_era).alias("same_cluster")
 
 
-def within_eras(candidates: DataFrame, years: YearHistogram) -> DataFrame:
-    """The ``title_candidates`` that stay inside one era, with its ``cluster_id``."""
-    cluster_id = years.cluster_id(F.col("src_year")).alias("cluster_id")
-    return candidates.where(same_cluster(years)).select(
-        "src_id", "dst_id", "src_year", "dst_year", cluster_id, "distance"
-    )
+def within_eras(
+    candidates: DataFrame, years: YearHistogram, eras: int = ERAS, max_year_gap: int | None = None
+) -> DataFrame:
+    """The ``title_candidates`` inside one era and not too far apart, with their ``cluster_id``."""
+    kept = candidates.where(same_cluster(years, eras))
+    if max_year_gap is not None:
+        kept = kept.where(F.expr("bigint(src_year) - dst_year") <= max_year_gap)
+    cluster_id = years.cluster_id(F.col("src_year"), eras).alias("cluster_id")
+    return kept.select(*PAIR, "src_year", "dst_year", cluster_id, "distance")
 
 
 def rule_sweep(titles: TitleSets, years: YearHistogram, citations: DataFrame) -> DataFrame:

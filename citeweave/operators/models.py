@@ -3,15 +3,20 @@
 import math
 from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    LinearSVC,
+    LinearSVCModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.functions.scores import OUTCOMES, outcome_counts, weighted_f1
+from citeweave.functions.scores import OUTCOMES, outcome_counts, ratio, weighted_f1
 from citeweave.operators.scaling import assembler
 from citeweave.session import together
 from citeweave.sources.catalog import PAIR
@@ -24,17 +29,26 @@ GRAPH_TREES = 10
 GRAPH_TRAIN_SHARE = 0.8
 
 SEED = 18
-TREE_SHAPE = {"maxDepth": 5, "maxBins": 32, "impurity": "gini"}
+TREE_SETTINGS = {
+    "maxDepth": 5,
+    "maxBins": 32,
+    "impurity": "gini",
+    "weightCol": "copies",
+    # MLlib's probability fails if no tree has drawn a row, so predict() works it out from the votes.
+    "probabilityCol": "",
+}
+
+Kind = Literal["forest", "tree", "svm"]
 
 
 def random_forest(trees: int, seed: int = SEED) -> Estimator:
     """A forest of shallow trees. Its verdict comes with a ``probability``."""
-    return RandomForestClassifier(numTrees=trees, seed=seed, weightCol="copies", **TREE_SHAPE)
+    return RandomForestClassifier(numTrees=trees, seed=seed, **TREE_SETTINGS)
 
 
 def decision_tree(seed: int = SEED) -> Estimator:
     """One readable tree. Its verdict comes with a ``leaf_id`` and a ``probability``."""
-    return DecisionTreeClassifier(seed=seed, weightCol="copies", leafCol="leaf_id", **TREE_SHAPE)
+    return DecisionTreeClassifier(seed=seed, leafCol="leaf_id", **TREE_SETTINGS)
 
 
 def linear_svm(penalty: float = 0.1, iterations: int = 10) -> Estimator:
@@ -42,6 +56,14 @@ def linear_svm(penalty: float = 0.1, iterations: int = 10) -> Estimator:
     return LinearSVC(regParam=penalty, maxIter=iterations, weightCol="copies")
 
 
+def classifier_of(kind: Kind, trees: int) -> Estimator:
+    """One of the classifiers by name; ``trees`` is the size of a forest."""
+    makers = {"forest": partial(random_forest, trees), "tree": decision_tree, "svm": linear_svm}
+    if kind not in makers:
+        raise ValueError(f"Unknown classifier {kind!r}; choose from {list(makers)}.")
+    return makers[kind]()
+
+
 def train(rows: DataFrame, features: Sequence[str], classifier: Estimator) -> PipelineModel:
     """Learn ``label`` from the named columns of stored pair rows.
 
@@ -69,10 +91,11 @@ def train(rows: DataFrame, features: Sequence[str], classifier: Estimator) -> Pi
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the model's evidence for label 1 and its ``prediction``, 0 or 1, to every row."""
     scored = model.transform(rows)
-    if "probability" in scored.columns:
-        evidence, name, threshold = vector_to_array("probability")[1], "probability", 0.5
+    votes = vector_to_array("rawPrediction")
+    if isinstance(model.stages[-1], LinearSVCModel):
+        evidence, name, threshold = votes[1], "margin", 0.0
     else:
-        evidence, name, threshold = vector_to_array("rawPrediction")[1], "margin", 0.0
+        evidence, name, threshold = ratio(votes[1], votes[0] + votes[1]), "probability", 0.5
     leaf = [F.col("leaf_id").cast("int")] if "leaf_id" in scored.columns else []
     judged = scored.select(*rows.columns, *leaf, evidence.alias(name))
     return judged.withColumn("prediction", (F.col(name) > threshold).cast("int"))

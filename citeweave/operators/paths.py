@@ -1,5 +1,7 @@
 """Short directed paths in the citation graph. ``edges`` are distinct, without loops."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,38 +18,37 @@ LONG_LIST = 500
 def two_hop_candidates(edges: DataFrame, k: int = 10, long_list: int = LONG_LIST) -> DataFrame:
     """For each paper, the ``k`` papers that it does not cite but most of its references do.
 
-    A much-cited paper with a huge reference list would multiply the two. So an ordinary paper
-    walks only the first ``long_list`` ids of its longest such list, and looks up the rest just for
-    the candidates that it finds in other ways. The result is exact: what it never sees has a
-    single path and loses the tie to at least ``k`` lower ids.
+    A much-cited paper with a huge reference list would multiply the two. So an ordinary paper does
+    not walk the longest of its references' lists if that has over ``long_list`` entries. It takes
+    the lowest few ids from it, and otherwise only looks up there what it has found in other ways.
+    The result is exact: what it never sees has a single path and loses the tie to ``k`` lower ids.
     """
     lengths = materialize(edges.groupBy(F.col("src_id").alias("paper_id")).count())
-    onward = edges.selectExpr("src_id AS via_id", "dst_id")
     first_steps = edges.selectExpr("src_id", "dst_id AS via_id")
+    onward = edges.selectExpr("src_id AS via_id", "dst_id", "1 AS paths")
     long_lists = lengths.where(F.col("count") > long_list).selectExpr("paper_id AS via_id")
-
+    best = partial(top_k, group=["src_id"], order=[F.desc("paths"), "dst_id"], k=k)
     if long_lists.isEmpty():
-        counted = _count_paths(fanout_join(first_steps, onward, ["via_id"]), edges)
-    else:
-        shortcuts = materialize(
-            join_ends(edges, lengths)
-            .where(f"dst_count > {long_list} AND src_count <= {long_list - k}")
-            .groupBy("src_id")
-            .agg(F.expr("max_by(dst_id, struct(dst_count, dst_id)) AS via_id"))
-        )
-        listed = lookup(onward, long_lists, ["via_id"])
-        heads = materialize(top_k(listed, ["via_id"], ["dst_id"], long_list).drop("place"))
-        tails = listed.join(heads, ["via_id", "dst_id"], "left_anti").withColumn("extra", F.lit(1))
-        other_steps = materialize(first_steps.join(shortcuts, ["src_id", "via_id"], "left_anti"))
-        walked = fanout_join(other_steps, onward, ["via_id"]).unionByName(
-            fanout_join(shortcuts, heads, ["via_id"])
-        )
-        seen = materialize(_count_paths(walked, edges))
-        seen = materialize(lookup(seen, shortcuts, ["src_id"], "left"))
-        counted = lookup(seen, materialize(tails), ["via_id", "dst_id"], "left").selectExpr(
-            *PAIR, "paths + coalesce(extra, 0) AS paths"
-        )
-    return top_k(counted, ["src_id"], [F.desc("paths"), "dst_id"], k)
+        return best(_sum_paths(fanout_join(first_steps, onward, ["via_id"]), edges))
+
+    skipped = materialize(
+        join_ends(edges, lengths)
+        .where(f"dst_count > {long_list} AND src_count + {k} <= {long_list}")
+        .groupBy("src_id", F.expr(f"int(src_count + {k}) AS enough"))
+        .agg(F.expr("max_by(dst_id, struct(dst_count, dst_id)) AS via_id"))
+    )
+    listed = materialize(lookup(onward, long_lists, ["via_id"]))
+    heads = top_k(listed, ["via_id"], ["dst_id"], long_list).groupBy("via_id")
+    heads = heads.agg(F.sort_array(F.collect_list("dst_id")).alias("head"))
+    lowest = lookup(skipped, heads, ["via_id"]).selectExpr(
+        "via_id", "src_id", "explode(slice(head, 1, enough)) AS dst_id", "0 AS paths"
+    )
+    other_steps = materialize(first_steps.join(skipped, ["src_id", "via_id"], "left_anti"))
+    walked = fanout_join(other_steps, onward, ["via_id"]).unionByName(lowest)
+    seen = materialize(_sum_paths(walked, edges))
+    seen = materialize(lookup(seen, skipped.drop("enough"), ["src_id"], "left"))
+    looked_up = lookup(seen, listed.withColumnRenamed("paths", "more"), ["via_id", "dst_id"], "left")
+    return best(looked_up.selectExpr(*PAIR, "paths + coalesce(more, 0) AS paths"))
 
 
 def shortest_detours(pairs: DataFrame, edges: DataFrame) -> DataFrame:
@@ -117,13 +118,13 @@ def count_walks(pairs: DataFrame, edges: DataFrame, longest: int) -> DataFrame:
     return direct.union(solve(pairs, longest)) if longest > 1 else direct
 
 
-def _count_paths(walked: DataFrame, edges: DataFrame) -> DataFrame:
+def _sum_paths(walked: DataFrame, edges: DataFrame) -> DataFrame:
     """Paths per pair, for the pairs of different papers that have no edge of their own."""
-    steps = walked.where("src_id != dst_id").selectExpr(*PAIR, "false AS cited")
+    steps = walked.where("src_id != dst_id").selectExpr(*PAIR, "paths", "false AS cited")
     return (
-        steps.union(edges.selectExpr(*PAIR, "true"))
+        steps.union(edges.selectExpr(*PAIR, "0 AS paths", "true AS cited"))
         .groupBy(PAIR)
-        .agg(F.count("*").alias("paths"), F.bool_or("cited").alias("cited"))
+        .agg(F.sum("paths").alias("paths"), F.bool_or("cited").alias("cited"))
         .where("NOT cited")
         .drop("cited")
     )

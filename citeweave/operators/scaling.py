@@ -1,6 +1,7 @@
 """Rescaling named feature columns, and packing them into an MLlib vector."""
 
 from collections.abc import Sequence
+from typing import Literal, get_args
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.scores import ratio
 
+Scaler = Literal["none", "l1", "minmax"]
+
 
 def assembler(features: Sequence[str], handle_invalid: str = "error") -> VectorAssembler:
     """The step that packs the columns, in the given order, into the vector ``features``."""
@@ -46,3 +49,17 @@ def minmax_scaled(rows: DataFrame, features: Sequence[str], ranges: DataFrame) -
     if not scaled:
         return rows.withColumns({name: F.col(name).cast("double") for name in features}).limit(0)
     return rows.withColumns({name: scaled[name] for name in features})
+
+
+def scaled(
+    rows: DataFrame, features: Sequence[str], scaler: Scaler, train_rows: DataFrame
+) -> DataFrame:
+    """Apply one of the scalers by name. Ranges are taken from ``train_rows`` alone."""
+    match scaler:
+        case "none":
+            return rows
+        case "l1":
+            return l1_scaled(rows, features)
+        case "minmax":
+            return minmax_scaled(rows, features, feature_ranges(train_rows, features))
+    raise ValueError(f"Unknown scaler {scaler!r}; choose from {get_args(Scaler)}.")

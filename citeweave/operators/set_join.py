@@ -7,6 +7,7 @@ prefixes (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). A bitma
 join (Sandes, Teodoro and Melo, "Bitmap filter", 2017) stops chance meetings from leaving it.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.sets import bitmap_word, minhash_winners, shared_count
 from citeweave.operators.pairs import both_ends, join_ends
-from citeweave.operators.skew import lookup, tiled_join, widen
+from citeweave.operators.skew import fanout_join, lookup, tiled_join, widen
 from citeweave.sources.catalog import PAIR
 from citeweave.sources.storage import materialize
 
@@ -70,11 +71,15 @@ class JaccardJoin:
         partner = self._smallest_partner()
         return self._keys(sets, "members", self._prefix(partner), partner)
 
-    def probe(self, sets: DataFrame, indexed_sets: DataFrame, index: DataFrame) -> DataFrame:
-        """Every match from ``sets`` to ``indexed_sets``, given the stored ``index`` of those."""
-        candidates = materialize(self._meet(self.index(sets), index).select(PAIR).distinct())
-        left = sets.selectExpr("fingerprint AS src_id", "members AS src_members")
-        right = indexed_sets.selectExpr("fingerprint AS dst_id", "members AS dst_members")
+    def probe(self, index: DataFrame, indexed_sets: DataFrame, sets: DataFrame) -> DataFrame:
+        """Every match from ``indexed_sets`` to ``sets``, given the stored ``index`` of the former.
+
+        If the keys of ``sets`` are few enough to broadcast, the index is scanned but not shuffled.
+        """
+        met = self._meet(index, materialize(self.index(sets)), fanout_join)
+        candidates = materialize(met.select(PAIR).distinct())
+        left = indexed_sets.selectExpr("fingerprint AS src_id", "members AS src_members")
+        right = sets.selectExpr("fingerprint AS dst_id", "members AS dst_members")
         with_left = lookup(candidates, left, ["src_id"])
         return self._verify(lookup(with_left, right, ["dst_id"], keys_from=candidates))
 
@@ -123,18 +128,18 @@ class JaccardJoin:
             )
         return keys.select("key", *described)
 
-    def _meet(self, left: DataFrame, right: DataFrame) -> DataFrame:
+    def _meet(self, left: DataFrame, right: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
         """Pairs that share a key and whose sizes and bitmaps leave room for a match."""
         left = left.toDF("key", "src_id", "src_size", "src_low", "src_high")
         right = right.toDF("key", "dst_id", "dst_size", "dst_low", "dst_high")
         differing = "bit_count(src_low ^ dst_low) + bit_count(src_high ^ dst_high)"
         most_shared = f"least(src_size, dst_size, (src_size + dst_size - ({differing})) DIV 2)"
         needed = self._needed("src_size", "dst_size")
-        return tiled_join(left, right, ["key"]).where(f"{most_shared} >= {needed}")
+        return join(left, right, ["key"]).where(f"{most_shared} >= {needed}")
 
     def _self_join(self, sets: DataFrame, smaller: DataFrame, larger: DataFrame) -> DataFrame:
         in_order = "src_size < dst_size OR (src_size = dst_size AND src_id < dst_id)"
-        candidates = self._meet(smaller, larger).where(in_order).select(PAIR).distinct()
+        candidates = self._meet(smaller, larger, tiled_join).where(in_order).select(PAIR).distinct()
         members = sets.select("fingerprint", "members")
         return self._verify(join_ends(materialize(candidates), members, key="fingerprint"))
 

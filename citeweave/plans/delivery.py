@@ -67,7 +67,7 @@ def graph_link_holdout_job(
 ) -> DataFrame:
     """The graph job, scored on pairs that are kept out of both the graph and the training."""
     folders = _folders(spark, data_dir, output_dir, PAPERS, PAIRS)
-    return link_prediction.run_graph_job(spark, *folders, holdout=True)
+    return link_prediction.run_graph_job(spark, *folders, link_prediction.GraphJob(holdout=True))
 
 
 def metrics_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

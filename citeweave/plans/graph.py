@@ -12,17 +12,19 @@ from citeweave.operators.pairs import join_ends
 from citeweave.operators.ranking import top_k
 from citeweave.operators.years import YearHistogram
 from citeweave.plans import inputs
-from citeweave.sources.catalog import PAIR, read_citations, read_papers
+from citeweave.sources.catalog import PAIR, read_papers, read_table
 from citeweave.sources.storage import materialize
 
 
 def citation_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """True citations by the years between their papers: how many could the year rules find?"""
     dated = materialize(read_papers(spark, data_dir, "pub_year").dropna())
-    in_one_era = same_cluster(YearHistogram.of(dated), "pub_year")
+    in_one_era = same_cluster(YearHistogram.of(dated))
+    citations = read_table(spark, data_dir, "citations").where("src_id != dst_id")
     gaps = (
-        join_ends(read_citations(spark, data_dir).where("src_id != dst_id"), dated)
-        .select(F.expr("bigint(src_pub_year) - dst_pub_year AS signed_gap"), in_one_era)
+        join_ends(citations, dated.withColumnRenamed("pub_year", "year"))
+        .distinct()
+        .select(F.expr("bigint(src_year) - dst_year AS signed_gap"), in_one_era)
         .groupBy("signed_gap")
         .agg(F.count("*").alias("edges"), F.count_if("same_cluster").alias("same_cluster_edges"))
     )

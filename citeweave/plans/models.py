@@ -1,5 +1,7 @@
 """Training classifiers on the labeled pairs, comparing them and putting them to use."""
 
+from typing import get_args
+
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,15 +87,13 @@ def scaler_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: embed_titles(read_papers(spark, data_dir, "title")),
     )
     rows = materialize(features.with_graph_features(structure, profiles, embeddings))
-    ranges = scaling.feature_ranges(by_role(rows)[0], GRAPH_FEATURES)
-    versions = {
-        "none": rows,
-        "l1": scaling.l1_scaled(rows, GRAPH_FEATURES),
-        "minmax": scaling.minmax_scaled(rows, GRAPH_FEATURES, ranges),
-    }
     trials = {
-        (name,): Trial(random_forest(GRAPH_TREES), GRAPH_FEATURES, *by_role(scaled))
-        for name, scaled in versions.items()
+        (scaler,): Trial(
+            random_forest(GRAPH_TREES),
+            GRAPH_FEATURES,
+            *by_role(scaling.scaled(rows, GRAPH_FEATURES, scaler, by_role(rows)[0])),
+        )
+        for scaler in get_args(scaling.Scaler)
     }
     return models.run_trials(spark, trials, "scaler string")
 
@@ -156,6 +156,16 @@ def score_requested_pairs(
     return scoring.score_requests(spark, data_dir, f"{output}/model", output)
 
 
+def attach_true_labels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every scored request beside its ``label``: whether the citation is known or was reported."""
+    answers = score_requested_pairs(spark, data_dir, output_dir).where("status = 'scored'")
+    known, reported = (read_table(spark, data_dir, t) for t in ("citations", "citation_feed"))
+    true_links = known.union(reported.select(PAIR)).distinct().withColumn("label", F.lit(1))
+    return lookup(answers.drop("status"), true_links, PAIR, "left").fillna({"label": 0})
+
+
 def rank_missing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlabeled pairs with similar titles, ranked for each citing paper by the scoring forest."""
     (model, profiles), candidates = together(

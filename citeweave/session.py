@@ -13,7 +13,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where the next step could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column expression slows down plan building.
+    # The iterative jobs run the same few stages many times. Compile each once, and spend little
+    # on describing them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams accept rows of any age, so their state must not be limited by the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -37,7 +37,7 @@ def link_new_papers(updates: DataFrame, papers: DataFrame, output_dir: str) -> D
     index = materialize(matcher.index(catalog.sets))
     known = materialize(papers.select("paper_id"))
     catalog_papers = catalog.papers.selectExpr(
-        "fingerprint AS dst_id", "paper_id AS catalog_id", "pub_year AS catalog_year"
+        "fingerprint AS src_id", "paper_id AS catalog_id", "pub_year AS catalog_year"
     ).dropna()
     links = AppendTable(updates.sparkSession, f"{output_dir}/proposed_links", LINK_SCHEMA)
 
@@ -45,10 +45,10 @@ def link_new_papers(updates: DataFrame, papers: DataFrame, output_dir: str) -> D
         arrivals = term_counts(lookup(batch, known, ["paper_id"], "left_anti"), [TITLE])
         arrivals = bucket_sets(arrivals, catalog.weights)
         sets = arrivals.select("fingerprint", "members").distinct()
-        matches = materialize(matcher.probe(sets, catalog.sets, index))
-        new = arrivals.selectExpr("fingerprint AS src_id", "update_id", "paper_id", "pub_year")
-        matched = materialize(fanout_join(matches, new, ["src_id"]))
-        proposed = fanout_join(matched, catalog_papers, ["dst_id"]).selectExpr(
+        matches = materialize(matcher.probe(index, catalog.sets, sets))
+        new = arrivals.selectExpr("fingerprint AS dst_id", "update_id", "paper_id", "pub_year")
+        matched = materialize(fanout_join(matches, new, ["dst_id"]))
+        proposed = fanout_join(matched, catalog_papers, ["src_id"]).selectExpr(
             "update_id",
             "catalog_id",
             "IF(pub_year >= catalog_year, paper_id, catalog_id) AS src_id",

@@ -55,6 +55,7 @@ def test_one_year_is_one_cluster(spark, tmp_path):
     data_dir = catalog_of_years(tmp_path, [2001, 2001, None])
     assert tuples(clusters.year_clusters(spark, data_dir)) == [(n, 2001, 0, 2001, 0) for n in (0, 1)]
     assert tuples(clusters.year_cluster_k_sweep(spark, data_dir)) == []
+    assert tuples(clusters.kmeans_clusters(spark, data_dir)) == [(0, 0, 0), (1, 0, 0)]
 
 
 def test_kmeans_on_years(spark, tmp_path):

@@ -1,14 +1,17 @@
 """The whole jobs, from delivered files to their stored metrics."""
 
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from citeweave import cli
 from citeweave.functions.sampling import pair_role
 from citeweave.jobs import link_prediction
 from citeweave.operators.evaluation import confusion
 from citeweave.plans import delivery, delivery_sql
+from citeweave.sources.delivery import unpack_lines
 from tests.support import assert_same_table, query, run_together, tuples, write_catalog
 
 INPUT_SIZES = f"""
@@ -68,12 +71,12 @@ def test_held_out_labels_reach_neither_the_graph_nor_the_forest(spark, awkward,
 
 def test_the_report_resumes_without_repeating_finished_jobs(spark, tiny, tmp_path, monkeypatch):
     def stop(*_):
-        raise KeyboardInterrupt
+        raise ConnectionError
 
     def break_job(patch, name):
-        patch.setitem(link_prediction.REPORTED, name, (stop, [], ""))
+        patch.setitem(link_prediction.REPORTED, name, (SimpleNamespace(run=stop), [], ""))
 
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         break_job(patch, "graph")
         delivery.metrics_report(spark, tiny, str(tmp_path))
     break_job(monkeypatch, "content")
@@ -87,3 +90,23 @@ def test_the_report_resumes_without_repeating_finished_jobs(spark, tiny, tmp_pat
         stored = spark.read.parquet(str(tmp_path / job / "metrics")).first()
         assert value == stored[metric]
         assert input_rows == stored["papers" if job == "similarity" else "pairs"]
+
+
+def test_job_settings_from_the_command_line(spark, sample, tmp_path):
+    papers, pairs, citations = (
+        unpack_lines(spark, sample, f"{kind}_lines", str(tmp_path))
+        for kind in ("paper", "pair", "citation")
+    )
+    common = f"--paper-dir {papers} --output-dir {tmp_path}/out --width 65536"
+
+    cli.main(f"run-content-job {common} --pair-dir {pairs} --classifier svm --scaler minmax".split())
+    predictions = spark.read.parquet(f"{tmp_path}/out/predictions").toPandas()
+    assert (predictions.prediction == (predictions.margin > 0)).all()
+    assert (predictions.prediction == predictions.label).mean() > 0.62
+    assert predictions.abstract_dot.quantile(0.99) < 1
+
+    narrow = "--method minhash --max-distance 0.5 --eras 3 --max-year-gap 1"
+    cli.main(f"run-similarity-job {common} --citation-dir {citations} {narrow}".split())
+    links = spark.read.parquet(f"{tmp_path}/out/links").toPandas()
+    assert links.distance.max() < 0.5 and set(links.cluster_id) == {0, 1, 2}
+    assert set(links.src_year - links.dst_year) == {0, 1}

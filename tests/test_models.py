@@ -40,6 +40,7 @@ def result(spark, sample, output):
     plans = (
         models.forest_cross_validation,
         models.score_requested_pairs,
+        models.attach_true_labels,
         models.rank_missing_links,
         streams.stream_request_scores,
         models.scaler_comparison,
@@ -172,6 +173,13 @@ def test_every_request_is_answered_from_the_saved_model(result, sample):
     assert share_right(sample, rows[rows.status == "scored"]) >= 0.72
 
 
+def test_true_labels_are_attached_once_to_each_scored_request(result, sample):
+    answers = result(models.score_requested_pairs).to_pandas().dropna()
+    labeled = result(models.attach_true_labels).to_pandas()
+    assert sorted(labeled.request_id) == sorted(answers.request_id)
+    assert (labeled.label == labeled.prediction).mean() == share_right(sample, answers)
+
+
 def test_streamed_requests_get_the_content_features_and_good_answers(result, sample):
     answers = result(streams.stream_request_scores)
     expected = f"""
@@ -223,6 +231,11 @@ def test_training_on_one_label_or_none(spark, classifier, labels, expected):
     assert predict(model, small_table(spark, [(7, 8, 0, 0.5)], schema)).first().prediction == expected
 
 
+def test_a_forest_that_drew_no_row_predicts_no_link(spark):
+    row = small_table(spark, [(1, 2, 1, 0.5)], "src_id bigint, dst_id bigint, label int, x double")
+    assert predict(train(row, ["x"], random_forest(3)), row).first().probability == 0
+
+
 def test_weighted_f1_equals_that_of_mllib(spark):
     rows = spark.range(500).selectExpr("double(id % 3 = 0) label", "double(id % 6 < 2) prediction")
     expected = MulticlassClassificationEvaluator(metricName="f1").evaluate(rows)

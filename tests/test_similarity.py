@@ -177,4 +177,5 @@ def test_titles_that_differ_only_in_common_words_are_close(spark, tmp_path):
 def test_long_author_lists_find_the_same_pairs(spark, awkward):
     found = coauthored_pairs(read_papers(spark, awkward, "pub_year", "authors"), long_list=2)
     expected = {(*sorted(row[:2]), row[2]) for row in tuples(query(awkward, SHARED_AUTHOR_LINKS))}
-    assert tuples(found.select("src_id", "dst_id", "shared_names")) == sorted(expected)
+    ends = ("least(src_id, dst_id)", "greatest(src_id, dst_id)")
+    assert tuples(found.selectExpr(*ends, "shared_names")) == sorted(expected)

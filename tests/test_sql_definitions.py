@@ -7,7 +7,14 @@ from functools import partial
 import pytest
 
 from citeweave.cli import plans
-from tests.support import AS_IF_HUGE, assert_same_table, query, run_together, settings
+from tests.support import (
+    AS_IF_HUGE,
+    assert_same_table,
+    query,
+    run_together,
+    settings,
+    write_catalog,
+)
 
 
 def definition(plan) -> str | None:
@@ -41,6 +48,16 @@ def exact_on_awkward(request, spark, awkward):
         return run_selected(request, spark, awkward)
 
 
+@pytest.fixture(scope="module")
+def empty(spark, tmp_path_factory):
+    return write_catalog(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def exact_on_empty(request, spark, empty):
+    return run_selected(request, spark, empty)
+
+
 @each_plan
 def test_sample_catalog(exact_on_sample, sample, plan):
     assert_same_table(exact_on_sample[plan].result(), query(sample, definition(plan)))
@@ -49,3 +66,8 @@ def test_sample_catalog(exact_on_sample, sample, plan):
 @each_plan
 def test_awkward_catalog_with_salted_joins(exact_on_awkward, awkward, plan):
     assert_same_table(exact_on_awkward[plan].result(), query(awkward, definition(plan)))
+
+
+@each_plan
+def test_empty_catalog(exact_on_empty, empty, plan):
+    assert_same_table(exact_on_empty[plan].result(), query(empty, definition(plan)))
