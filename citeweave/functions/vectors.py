@@ -36,6 +36,11 @@ def count_vector(values: Column) -> Column:
     return bind(F.sort_array(values), run_lengths)
 
 
+def as_sparse(values: Column) -> Column:
+    """A dense vector as a sparse one, keyed by position."""
+    return F.map_from_arrays(F.transform(values, lambda _, place: place), values)
+
+
 def support(vector: Column) -> Column:
     """The keys at which a sparse vector is not zero."""
     return F.map_keys(F.map_filter(vector, lambda _, weight: weight != 0))
@@ -82,6 +87,12 @@ def euclidean_distance(left: Column, right: Column) -> Column:
     return F.sqrt(sum_of_squares(F.sort_array(F.map_values(gaps))))
 
 
-def fingerprint(value: Column) -> Column:
-    """A 128-bit digest that stands in for a set or vector as a grouping and join key."""
-    return F.unhex(F.md5(value.cast("string")))
+def fingerprint(*arrays: Column) -> Column:
+    """A 128-bit digest that stands in for the arrays as a grouping and join key."""
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), *arrays)), 16, "0") for seed in (1, 2))
+    return F.unhex(F.concat(*halves))
+
+
+def vector_fingerprint(vector: Column) -> Column:
+    """The ``fingerprint`` of a sparse vector."""
+    return fingerprint(F.map_keys(vector), F.map_values(vector))

@@ -37,7 +37,7 @@ def close_vector_pairs(
     And their projections fall into the same bucket or into neighboring ones.
     """
     counted, weights = fit_term_counts(widen(papers), [setting])
-    members = counted.withColumn("fingerprint", vectors.fingerprint(F.col(setting.vector)))
+    members = counted.withColumn("fingerprint", vectors.vector_fingerprint(F.col(setting.vector)))
     light = np.flatnonzero(weights.idf(setting) < max_distance).tolist()
     heavy_counts = F.map_filter("counts", lambda bucket, _: ~bucket.isin(light))
     distinct = (

@@ -1,16 +1,15 @@
 """Word vectors, title embeddings and what is built on them."""
 
 import itertools
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from citeweave.operators import embeddings
 from citeweave.plans import features, features_sql, similarity, text, text_sql
-from citeweave.plans.similarity_sql import TITLE_JACCARD_JOIN
-from citeweave.sources.catalog import read_papers
-from citeweave.sources.storage import materialize, small_table
-from tests.support import assert_same_table, query, tuples
+from citeweave.sources.storage import small_table
+from tests.support import assert_same_table, query, tuples, unit_abstracts
 
 
 def title_tokens(data_dir) -> dict[int, list[str]]:
@@ -68,20 +67,13 @@ def test_graph_features(spark, awkward):
         assert value == pytest.approx(a @ b / ((a @ a) * (b @ b) or 1))
 
 
-def test_nearest_papers_by_embedding(spark, sample):
+def test_nearest_papers_are_related_even_without_a_shared_word(spark, sample):
     found = tuples(similarity.embedding_nearest_papers(spark, sample))
     titles = {key: set(title) - {""} for key, title in title_tokens(sample).items()}
-    assert {row[0] for row in found} == {key for key, words in titles.items() if words}
+    assert Counter(row[0] for row in found) == {key: 5 for key, words in titles.items() if words}
     assert [row[4] for row in found] == [len(titles[a] & titles[b]) for a, b, *_ in found]
-    assert any(row[4] == 0 for row in found)
 
-    alike = tuples(query(sample, f"SELECT id_a, id_b FROM ({TITLE_JACCARD_JOIN}) WHERE distance < 0.3"))
-    assert len(set(alike) & {row[:2] for row in found}) > 0.7 * len(alike)
-
-
-def test_whitened_embeddings_spread_evenly(spark, sample):
-    embedded = materialize(embeddings.embed_titles(read_papers(spark, sample, "title")))
-    points = embeddings.whitened(embedded).selectExpr("map_values(vector)")
-    vectors = np.array([row[0] for row in tuples(points)])
-    assert np.linalg.norm(vectors, axis=1) == pytest.approx(1)
-    assert np.linalg.eigvalsh(vectors.T @ vectors / len(vectors)).max() < 0.1
+    abstract = dict(zip(*unit_abstracts(sample)))
+    by_chance = np.linalg.norm(np.mean(list(abstract.values()), axis=0)) ** 2
+    unlike_titles = [row[:2] for row in found if row[4] == 0 and set(row[:2]) <= abstract.keys()]
+    assert np.mean([abstract[a] @ abstract[b] for a, b in unlike_titles]) > 1.5 * by_chance

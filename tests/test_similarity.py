@@ -138,11 +138,23 @@ def test_tiles_of_a_crowded_bucket_lose_no_pair(spark, as_if_huge):
     rows = list(zip(ids, levels, (dict(enumerate(vector)) for vector in vectors)))
     papers = small_table(spark, rows, "paper_id bigint, level int, vector map<int, double>")
 
-    found = cosine_search.nearest_neighbors(papers, lambda *_: F.lit([0]), 3, 0.2, tile_rows=16)
+    found = cosine_search.nearest_neighbors(papers, lambda _: F.lit([0]), 3, 0.2, tile_rows=16)
     expected = best_partners(ids, vectors, levels, 3, 0.2)
     assert np.array(tuples(found)) == pytest.approx(np.array(expected))
 
 
+def test_hyperplanes_find_most_of_the_nearest_dense_vectors(spark):
+    rng = np.random.default_rng(8)
+    vectors = 1 + np.repeat(rng.standard_normal((60, 20)), 25, axis=0) + rng.normal(0, 0.5, (1500, 20))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = [(number, 0, dict(enumerate(vector))) for number, vector in enumerate(vectors)]
+    papers = small_table(spark, rows, "paper_id bigint, level int, vector map<int, double>")
+
+    found = cosine_search.nearest_neighbors(papers, cosine_search.dense_buckets(20), 5, 0.7)
+    expected = {row[:2] for row in best_partners(np.arange(1500), vectors, np.zeros(1500), 5, 0.7)}
+    assert len(expected & {row[:2] for row in tuples(found)}) > 0.95 * len(expected)
+
+
 @pytest.mark.parametrize(
     "join", [JaccardJoin(key_size=1), JaccardJoin(key_size=3), JaccardJoin(Fraction(2, 5))], ids=str
 )
