@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import is_dataclass
 from typing import Literal, get_args, get_origin
@@ -81,6 +82,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     options = vars(build_parser().parse_args(argv))
     function, save_as = options.pop("function"), options.pop("save_as")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("citeweave").setLevel(logging.INFO)
     spark = build_session(f"citeweave {function.__name__}")
     result = _call(function, options | {"spark": spark})
     if result is None:

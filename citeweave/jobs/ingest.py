@@ -31,8 +31,9 @@ def ingest_papers(spark: SparkSession, paper_dir: str, output_dir: str) -> DataF
         .groupBy("paper_id")
         .agg(F.expr("max(struct(length(line_text), line_text, file_name, line_no)).line_no winner"))
     )
-    outcome = F.expr("IF(outcome = 'ok' AND line_no != winner, 'superseded', outcome)")
-    judged = lookup(lines, materialize(winners), ["paper_id"], "left").withColumn("outcome", outcome)
+    judged = lookup(lines, materialize(winners), ["paper_id"], "left").withColumn(
+        "outcome", F.expr("IF(outcome = 'ok' AND line_no != winner, 'superseded', outcome)")
+    )
 
     accepted = _set_aside(judged, f"{output_dir}/quarantine/paper_lines")
     return store(accepted.select(delivery.PAPER_COLUMNS), f"{output_dir}/papers")

@@ -10,10 +10,11 @@ from citeweave.operators import features, models
 from citeweave.operators.link_graph import LinkGraph
 from citeweave.operators.pairs import between_papers, with_scoring_status
 from citeweave.operators.profiles import Profiles
-from citeweave.operators.tfidf import IdfWeights
+from citeweave.operators.tfidf import WEIGHTS_SCHEMA, IdfWeights
 from citeweave.session import together
 from citeweave.sources.catalog import PAPER_FIELDS, read_labeled_pairs, read_papers, read_requests
-from citeweave.sources.storage import is_complete, materialize, store
+from citeweave.sources.storage import materialize, store
+from citeweave.sources.versioned import AppendTable
 
 
 @dataclass(frozen=True)
@@ -24,30 +25,33 @@ class LinkModel:
     weights: IdfWeights
     graph: LinkGraph | None
 
+    @staticmethod
+    def versions(spark: SparkSession, model_dir: str) -> list[int]:
+        """The completely saved versions. The weights are written last and vouch for the rest."""
+        return _saved_weights(spark, model_dir).commits()
+
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> Self:
-        """Read a model that ``save`` has written completely."""
-        if not cls.is_saved(spark, model_dir):
+        """Read the latest version."""
+        if not (versions := cls.versions(spark, model_dir)):
             raise FileNotFoundError(f"No completely saved model in {model_dir}.")
-        forest, graph = PipelineModel.load(f"{model_dir}/forest"), None
+        folder = f"{model_dir}/version={versions[-1]}"
+        forest, graph = PipelineModel.load(f"{folder}/forest"), None
         if "common_neighbors" in forest.stages[0].getInputCols():
-            tables = (spark.read.parquet(f"{model_dir}/{name}") for name in ("neighbors", "degrees"))
-            graph = LinkGraph(*tables)
-        weights = IdfWeights.from_table(spark.read.parquet(f"{model_dir}/idf_weights"))
-        return cls(forest, weights, graph)
-
-    @staticmethod
-    def is_saved(spark: SparkSession, model_dir: str) -> bool:
-        """Whether ``save`` got as far as the weights, which it writes last."""
-        return is_complete(spark, f"{model_dir}/idf_weights")
+            read = spark.read.parquet
+            graph = LinkGraph(read(f"{folder}/neighbors"), read(f"{folder}/degrees"))
+        weights = _saved_weights(spark, model_dir).read_commits(versions[-1:])
+        return cls(forest, IdfWeights.from_table(weights), graph)
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
-        """Write everything that scoring needs besides the papers."""
-        self.forest.write().overwrite().save(f"{model_dir}/forest")
+        """Write all that scoring needs besides the papers, as a new version beside the old ones."""
+        version = max(self.versions(spark, model_dir), default=0) + 1
+        folder = f"{model_dir}/version={version}"
+        self.forest.write().overwrite().save(f"{folder}/forest")
         if self.graph:
-            store(self.graph.neighbors, f"{model_dir}/neighbors")
-            store(self.graph.degrees, f"{model_dir}/degrees")
-        store(self.weights.to_table(spark), f"{model_dir}/idf_weights")
+            store(self.graph.neighbors, f"{folder}/neighbors")
+            store(self.graph.degrees, f"{folder}/degrees")
+        _saved_weights(spark, model_dir).append(self.weights.to_table(spark), version)
 
     def score(self, pairs: DataFrame, profiles: Profiles) -> DataFrame:
         """The pairs of dated papers with their features, ``probability`` and ``prediction``."""
@@ -99,3 +103,7 @@ def score_requests(
         .unionByName(requests.where("status != 'scored'"), allowMissingColumns=True)
     )
     return store(answers, f"{output_dir}/request_scores")
+
+
+def _saved_weights(spark: SparkSession, model_dir: str) -> AppendTable:
+    return AppendTable(spark, f"{model_dir}/idf_weights", WEIGHTS_SCHEMA)

@@ -40,8 +40,8 @@ def kmeans(papers: DataFrame, width: int, k: int, seed: int = SEED) -> Clusterin
     for attempt in range(ATTEMPTS):
         model = KMeans(k=k, seed=seed + attempt).fit(points)
         assigned = materialize(model.transform(points))
-        clusters = assigned.groupBy("prediction").agg(F.count("*"), F.min("paper_id").alias("first"))
-        found = clusters.orderBy("first").take(k)
+        clusters = assigned.groupBy("prediction").agg(F.count("*"), F.min("paper_id").alias("id"))
+        found = clusters.orderBy("id").take(k)
         if len(found) == len(model.clusterCenters()):
             break
 
@@ -51,7 +51,7 @@ def kmeans(papers: DataFrame, width: int, k: int, seed: int = SEED) -> Clusterin
 
     entries = assigned.select("prediction", F.explode("vector"))
     centers = np.zeros((k, width))
-    for cluster, key, total in entries.groupBy("prediction", "key").sum("value").collect():
+    for cluster, key, total in entries.groupBy("prediction", "key").sum("value").take(k * width):
         centers[cluster, key] = total / sizes[cluster]
 
     cluster = F.col("prediction")
@@ -66,7 +66,7 @@ def kmeans(papers: DataFrame, width: int, k: int, seed: int = SEED) -> Clusterin
         F.get(vectors.constant_array(numbers, "int"), cluster).alias("cluster_id"),
         F.greatest(squared_distance, F.lit(0.0)).alias("squared_distance"),
     )
-    return Clustering(described, ClusteringEvaluator().evaluate(assigned) if len(found) > 1 else 0.0)
+    return Clustering(described, ClusteringEvaluator().evaluate(assigned))
 
 
 def _with_ml_vector(papers: DataFrame, width: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008)."""
+"""Communities of high modularity, by a parallel Louvain method (Blondel et al., 2008)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,9 @@ SWEEPS = 4
 MIN_GAIN = 0.1
 
 
-def find_communities(edges: DataFrame, sweeps: int = SWEEPS, min_gain: float = MIN_GAIN) -> DataFrame:
+def find_communities(
+    edges: DataFrame, sweeps: int = SWEEPS, min_gain: float = MIN_GAIN
+) -> DataFrame:
     """Each ``paper_id`` that has an edge, with its community as ``group_id``.
 
     Vertices move to the neighboring group that raises modularity most, then each group becomes one

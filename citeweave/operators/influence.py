@@ -1,4 +1,4 @@
-"""How much a paper matters in the directed citation graph. ``edges`` are distinct, without loops."""
+"""How much a paper matters in the citation graph. ``edges`` are distinct, without loops."""
 
 import math
 from functools import reduce
@@ -48,8 +48,8 @@ def pagerank(
         if reached < active / 4 and (inner := _closed_part(shares, legs[-1])) is not None:
             shares, active = inner, reached
 
-    received = reduce(DataFrame.union, legs).groupBy("paper_id").agg(F.sum("earlier").alias("total"))
-    received = materialize(received)
+    per_paper = reduce(DataFrame.union, legs).groupBy("paper_id")
+    received = materialize(per_paper.agg(F.sum("earlier").alias("total")))
     whole = received.agg(F.sum("total")).first()[0]
     return received.select("paper_id", (F.col("total") / F.lit(whole)).alias("pagerank"))
 
@@ -82,7 +82,7 @@ def approximate_reach(edges: DataFrame, hops: int = 3) -> DataFrame:
 
 
 def _pass_along(moving: DataFrame, shares: DataFrame, steps: int) -> DataFrame:
-    """Where the amounts are after ``steps`` edges, as ``latest``, and all they added before that."""
+    """What each paper holds after ``steps`` edges, ``latest``, and all it held ``earlier``."""
     if fits_broadcast(shares):
         shares, hot = F.broadcast(shares), {}
     else:
@@ -92,7 +92,7 @@ def _pass_along(moving: DataFrame, shares: DataFrame, steps: int) -> DataFrame:
     for _ in range(steps):
         amounts = (
             salted_join(shares, amounts.withColumnRenamed("paper_id", "src_id"), ["src_id"], hot)
-            .selectExpr("dst_id AS paper_id", "share * earlier AS earlier", "share * latest AS latest")
+            .selectExpr("dst_id paper_id", "share * earlier earlier", "share * latest latest")
             .union(start)
             .groupBy("paper_id")
             .agg(F.expr("sum(earlier) AS earlier"), F.expr("sum(latest) AS latest"))

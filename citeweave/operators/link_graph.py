@@ -40,7 +40,7 @@ def neighbor_rows(links: DataFrame) -> DataFrame:
 def degree_rows(neighbors: DataFrame) -> DataFrame:
     """Sum ``neighbor_rows`` per paper.
 
-    ``loops`` is how often it stands on its own list, and ``mask`` has one bit set for each neighbor.
+    ``loops`` is how often it stands on its own list, and ``mask`` has a bit set for each neighbor.
     """
     return neighbors.groupBy("paper_id").agg(
         F.expr("sum(incoming) AS in_degree"),

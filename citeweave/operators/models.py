@@ -34,7 +34,7 @@ TREE_SETTINGS = {
     "maxBins": 32,
     "impurity": "gini",
     "weightCol": "copies",
-    # MLlib's probability fails if no tree has drawn a row, so predict() works it out from the votes.
+    # MLlib's probability fails if no tree has drawn a row, so predict() uses the raw votes.
     "probabilityCol": "",
 }
 

@@ -47,7 +47,8 @@ def two_hop_candidates(edges: DataFrame, k: int = 10, long_list: int = LONG_LIST
     walked = fanout_join(other_steps, onward, ["via_id"]).unionByName(lowest)
     seen = materialize(_sum_paths(walked, edges))
     seen = materialize(lookup(seen, skipped.drop("enough"), ["src_id"], "left"))
-    looked_up = lookup(seen, listed.withColumnRenamed("paths", "more"), ["via_id", "dst_id"], "left")
+    more_paths = listed.withColumnRenamed("paths", "more")
+    looked_up = lookup(seen, more_paths, ["via_id", "dst_id"], "left")
     return best(looked_up.selectExpr(*PAIR, "paths + coalesce(more, 0) AS paths"))
 
 

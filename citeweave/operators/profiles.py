@@ -91,7 +91,10 @@ class Profiles:
             lambda quick: F.sqrt(F.when(quick > squares / 100, quick).otherwise(careful)),
         )
 
-    def _weighted_sum(self, field: str, buckets: Column, term: Callable[[Column], Column]) -> Column:
+    def _weighted_sum(
+        self, field: str, buckets: Column, term: Callable[[Column], Column]
+    ) -> Column:
+        """The sum over ``buckets`` of ``term(bucket)`` times the bucket's squared weight."""
         [setting] = (s for s in self.weights.doc_freq if s.text_field == field)
         squared_idf = constant_array(self.weights.idf(setting) ** 2)
         return F.aggregate(

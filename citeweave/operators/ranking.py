@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from citeweave.sources.storage import materialize
 
 
-def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_k(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
+) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
 
     Spark applies the limit in every input partition before it shuffles, so a huge group arrives

@@ -25,7 +25,8 @@ FANOUT_FACTOR = 20
 MAX_HOT_KEYS = 1_000
 # Keys are counted in a sample that sees every hot key about this often or more.
 SIGHTINGS = 100
-BYTES_PER_TASK = 16 << 20
+# Spark gives every core a part of a scan once there is this much for each.
+BYTES_PER_TASK = 4 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -97,6 +98,8 @@ def fanout_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     """Many-to-many inner join of two stored tables, either of which may have hot keys."""
     if fits_broadcast(right):
         return widen(left).join(F.broadcast(right), list(keys))
+    if fits_broadcast(left):
+        return F.broadcast(left).join(widen(right), list(keys))
     return tiled_join(left, right, keys)
 
 

@@ -1,7 +1,7 @@
 """Ready-made analyses of a catalog folder.
 
-Every plan is a function of ``(spark, data_dir)`` that returns a DataFrame. A plan that stores tables
-also takes ``output_dir``; without it, they go to a new folder under ``spark.checkpoint.dir``.
+Every plan is a function of ``(spark, data_dir)`` that returns a DataFrame. A plan that stores
+tables also takes ``output_dir``; without it, they go to a new folder in ``spark.checkpoint.dir``.
 
 Beside each module, ``<module>_sql.py`` states the plans with an exact result in plain DuckDB SQL.
 That is their readable definition, and the tests hold the Spark code to it.

@@ -25,7 +25,9 @@ _OUTCOMES = """
 
 _POSITIVE_F1 = ratio("2 * tp", "2 * tp + fp + fn")
 _NEGATIVE_F1 = ratio("2 * tn", "2 * tn + fp + fn")
-_WEIGHTED_F1 = ratio(f"{_POSITIVE_F1} * (tp + fn) + {_NEGATIVE_F1} * (tn + fp)", "tp + fp + fn + tn")
+_WEIGHTED_F1 = ratio(
+    f"{_POSITIVE_F1} * (tp + fn) + {_NEGATIVE_F1} * (tn + fp)", "tp + fp + fn + tn"
+)
 
 RULE_BASELINE_METRICS = f"""
 WITH {_COMBINED},

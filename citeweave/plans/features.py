@@ -81,7 +81,7 @@ def pair_prior_citations(spark: SparkSession, data_dir: str) -> DataFrame:
 def l1_scaled_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Content features scaled to a sum of 1 per pair; the stored table also has them as a vector."""
+    """Content features scaled to a sum of 1 per pair, stored as columns and as one vector."""
     names = features.CONTENT_FEATURES
     scaled = scaling.l1_scaled(inputs.dated_content_rows(spark, data_dir), names)
     assembled = scaling.assembler(names).transform(scaled)

@@ -60,7 +60,8 @@ SELECT * FROM usable JOIN (
 
 def _jaccard(field: str) -> str:
     both, either = (
-        f"count(*) FILTER (text_field = '{field}' AND (a > 0 {link} b > 0))" for link in ("AND", "OR")
+        f"count(*) FILTER (text_field = '{field}' AND (a > 0 {link} b > 0))"
+        for link in ("AND", "OR")
     )
     return f"coalesce(1 - {both} / nullif({either}, 0), 0) AS {field}_distance"
 

@@ -49,7 +49,8 @@ def citation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def citation_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paper's in-degree and its PageRank, which also weighs who the citers are."""
-    papers, edges = materialize(read_papers(spark, data_dir)), inputs.citation_edges(spark, data_dir)
+    papers = materialize(read_papers(spark, data_dir))
+    edges = inputs.citation_edges(spark, data_dir)
     ranks = influence.pagerank(papers, edges).join(influence.in_degrees(edges), "paper_id", "left")
     return ranks.select("paper_id", "in_degree", "pagerank").fillna({"in_degree": 0})
 
@@ -64,7 +65,8 @@ def most_cited_per_year(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     """The most cited papers of each year: the hubs that dominate the graph features."""
     degrees = influence.in_degrees(inputs.citation_edges(spark, data_dir))
     dated = read_papers(spark, data_dir, "pub_year", "title").where("pub_year IS NOT NULL")
-    best = top_k(dated.join(degrees, "paper_id"), ["pub_year"], [F.desc("in_degree"), "paper_id"], k)
+    most_first = [F.desc("in_degree"), "paper_id"]
+    best = top_k(dated.join(degrees, "paper_id"), ["pub_year"], most_first, k)
     return best.select("pub_year", "place", "paper_id", "in_degree", "title")
 
 

@@ -10,7 +10,8 @@ gaps AS (
     SELECT s.pub_year::BIGINT - d.pub_year AS signed_gap, count(*) AS edges,
            count(*) FILTER (s.cluster_id = d.cluster_id) AS same_cluster_edges
     FROM edges JOIN eras s ON s.paper_id = src_id JOIN eras d ON d.paper_id = dst_id GROUP BY ALL)
-SELECT *, sum(edges) OVER (ORDER BY signed_gap) / sum(edges) OVER () AS cumulative_share FROM gaps"""
+SELECT *, sum(edges) OVER (ORDER BY signed_gap) / sum(edges) OVER () AS cumulative_share
+FROM gaps"""
 
 CITATION_COMPONENTS = f"""
 WITH RECURSIVE {_CITATION_GRAPH},
@@ -29,7 +30,8 @@ WITH {_CITATION_GRAPH}
 SELECT pub_year,
        row_number() OVER (PARTITION BY pub_year ORDER BY in_degree DESC, paper_id)::INT AS place,
        paper_id, in_degree, title
-FROM catalog JOIN (SELECT dst_id, count(*) AS in_degree FROM edges GROUP BY ALL) ON paper_id = dst_id
+FROM catalog
+JOIN (SELECT dst_id, count(*) AS in_degree FROM edges GROUP BY ALL) ON paper_id = dst_id
 WHERE pub_year IS NOT NULL QUALIFY place <= 10"""
 
 TWO_HOP_LINK_CANDIDATES = f"""

@@ -144,7 +144,8 @@ def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
         (name, "content" if name in CONTENT_FEATURES else "graph", share, place)
         for place, (name, share) in enumerate(sorted(shares, key=lambda item: -item[1]), start=1)
     ]
-    return small_table(spark, rows, "feature string, feature_set string, importance double, place int")
+    schema = "feature string, feature_set string, importance double, place int"
+    return small_table(spark, rows, schema)
 
 
 def score_requested_pairs(

@@ -23,7 +23,7 @@ from citeweave.sources.storage import materialize, output_folder, publish, store
 def pair_graph_edges(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the graph of papers and labeled pairs, and say of each pair whether it is part of it."""
+    """Store the graph of papers and labeled pairs, and say why a pair is not part of it."""
     output = output_folder(spark, output_dir)
     vertices = store(read_papers(spark, data_dir, *PAPER_FIELDS), f"{output}/vertices")
     pairs = read_table(spark, data_dir, "labeled_pairs")

@@ -3,7 +3,8 @@
 # catalog: one row per paper.
 CATALOG = "catalog AS (SELECT DISTINCT * FROM papers)"
 
-_BOTH_KNOWN = "src_id IN (SELECT paper_id FROM catalog) AND dst_id IN (SELECT paper_id FROM catalog)"
+_BOTH_KNOWN = """src_id IN (SELECT paper_id FROM catalog)
+    AND dst_id IN (SELECT paper_id FROM catalog)"""
 
 # usable: the labeled pairs of known papers. links: those with label 1.
 USABLE_PAIRS = f"""
@@ -25,8 +26,7 @@ texts AS (
 token_lists AS (
     SELECT paper_id, text_field,
            CASE WHEN regexp_full_match(body, '[\t-\r ]+') THEN []::VARCHAR[]
-                ELSE string_split(
-                    regexp_replace(regexp_replace(lower(body), '[\t-\r]', ' ', 'g'), ' +$', ''), ' ')
+                ELSE string_split(rtrim(regexp_replace(lower(body), '[\t-\r]', ' ', 'g'), ' '), ' ')
            END AS tokens
     FROM texts)"""
 
@@ -140,7 +140,9 @@ named AS (
     FROM catalog)"""
 
 
-def structure(name: str, pairs: str = "usable", links: str = "links", hide_own: bool = False) -> str:
+def structure(
+    name: str, pairs: str = "usable", links: str = "links", hide_own: bool = False
+) -> str:
     """``name``: the graph features of each distinct pair, from both full neighbor lists."""
     own_link = "neighbor_id = IF(paper_id = src_id, dst_id, src_id)" if hide_own else "false"
     return f"""
@@ -157,7 +159,8 @@ def structure(name: str, pairs: str = "usable", links: str = "links", hide_own:
         FROM (
             SELECT *, neighbor_id IS NOT NULL AND NOT ({own_link}) AS kept
             FROM (SELECT DISTINCT src_id, dst_id, unnest([src_id, dst_id]) AS paper_id FROM {pairs})
-            LEFT JOIN (SELECT src_id AS paper_id, dst_id AS neighbor_id, false AS inward FROM {links}
+            LEFT JOIN (SELECT src_id AS paper_id, dst_id AS neighbor_id, false AS inward
+                       FROM {links}
                        UNION ALL SELECT dst_id, src_id, true FROM {links}) USING (paper_id))
         GROUP BY ALL)
     GROUP BY ALL)"""

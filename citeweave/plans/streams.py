@@ -53,7 +53,7 @@ def stream_request_scores(
     """Answers to arriving requests, from a content forest that is trained and saved once."""
     output, arriving = _open(spark, data_dir, output_dir, feed_dir, "score_requests")
     model_dir = f"{output}/model"
-    if not LinkModel.is_saved(spark, model_dir):
+    if not LinkModel.versions(spark, model_dir):
         train_model(spark, data_dir, model_dir, use_graph=False)
     catalog = read_papers(spark, data_dir, *PAPER_FIELDS)
     return requests.answer_requests(arriving, catalog, model_dir, output)

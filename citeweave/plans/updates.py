@@ -27,7 +27,7 @@ def merge_citation_feed(
 def refresh_idf_weights(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The stored IDF weights before and after the updates, adjusted from the changed papers only."""
+    """The stored IDF weights before and after the updates, adjusted from changed papers only."""
     history = _updated_catalog(spark, data_dir, output_dir).weights()
     old = history.read(0).selectExpr("text_field", "bucket", "doc_freq AS old_doc_freq")
     new = history.read_commits(history.commits()[-1:])

@@ -36,7 +36,8 @@ more_links AS (
         EXCEPT FROM links)),
 {structure("before")}, {structure("after", links="more_links")}
 SELECT src_id, dst_id,
-       before.common_neighbors AS old_common_neighbors, after.common_neighbors AS new_common_neighbors,
+       before.common_neighbors AS old_common_neighbors,
+       after.common_neighbors AS new_common_neighbors,
        before.in_degree_gap AS old_in_degree_gap, after.in_degree_gap AS new_in_degree_gap
 FROM before JOIN after USING (src_id, dst_id)
 WHERE old_common_neighbors != new_common_neighbors OR old_in_degree_gap != new_in_degree_gap"""

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.sources.catalog import read_table
-from citeweave.sources.storage import is_complete
 
 # Lines with these outcomes are no mistakes, so they are not quarantined.
 SKIPPED = ["blank", "comment"]
@@ -44,10 +43,8 @@ def unpack_lines(spark: SparkSession, data_dir: str, table: str, folder: str) ->
 
     Each file becomes a sub-folder of parts, so that a large one is written and read in parallel.
     """
-    path = f"{folder}/{table}"
-    if not is_complete(spark, path):
-        lines = read_table(spark, data_dir, table)
-        lines.write.mode("overwrite").partitionBy("file_name").text(path, lineSep="\n")
+    path, lines = f"{folder}/{table}", read_table(spark, data_dir, table)
+    lines.write.mode("overwrite").partitionBy("file_name").text(path, lineSep="\n")
     return path
 
 

@@ -1,5 +1,6 @@
 """Parquet tables on storage that every executor can reach."""
 
+import logging
 import tempfile
 import uuid
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -30,6 +33,7 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the table at ``path``, in place of any earlier one, and read it back."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.mode("overwrite").parquet(path)
+    log.info("Stored %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

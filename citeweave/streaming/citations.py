@@ -22,8 +22,8 @@ def track_in_degrees(reports: DataFrame, citations: DataFrame, output_dir: str)
     A citation counts once however much later it is reported again, so the stream remembers every
     pair that it has seen. Each batch rewrites only the papers that gained a citer.
     """
-    known = materialize(citations.where("src_id != dst_id"))
-    degrees = KeyedTable(known.sparkSession, f"{output_dir}/in_degrees", DEGREE_SCHEMA, ["paper_id"])
+    spark, known = reports.sparkSession, materialize(citations.where("src_id != dst_id"))
+    degrees = KeyedTable(spark, f"{output_dir}/in_degrees", DEGREE_SCHEMA, ["paper_id"])
     degrees.seed(in_degrees(known).withColumn("gained", F.lit(0)))
 
     def add_citers(first_seen: DataFrame, commit: int) -> None:
@@ -32,7 +32,8 @@ def track_in_degrees(reports: DataFrame, citations: DataFrame, output_dir: str)
         sums = ("in_degree + gain AS in_degree", "gained + gain AS gained")
         degrees.upsert(raised.selectExpr("paper_id", *sums), commit)
 
-    catch_up(reports.select(PAIR).where("src_id != dst_id").dropDuplicates(), output_dir, add_citers)
+    reported_pairs = reports.select(PAIR).where("src_id != dst_id").dropDuplicates()
+    catch_up(reported_pairs, output_dir, add_citers)
     return degrees.read()
 
 

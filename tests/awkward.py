@@ -73,7 +73,9 @@ def awkward_tables(seed: int = 5) -> dict[str, list[tuple]]:
         )
 
     def paper():
-        return HUB if rng.random() < 1 / 3 else maybe(rng.choice(PAPER_IDS[:62] + UNKNOWN_IDS), 0.03)
+        if rng.random() < 1 / 3:
+            return HUB
+        return maybe(rng.choice(PAPER_IDS[:62] + UNKNOWN_IDS), 0.03)
 
     def pair():
         return (7, HUB) if rng.random() < 0.15 else (paper(), paper())

@@ -53,7 +53,8 @@ def test_equally_good_cuts_go_to_the_earliest():
 
 def test_one_year_is_one_cluster(spark, tmp_path):
     data_dir = catalog_of_years(tmp_path, [2001, 2001, None])
-    assert tuples(clusters.year_clusters(spark, data_dir)) == [(n, 2001, 0, 2001, 0) for n in (0, 1)]
+    one_era = [(0, 2001, 0, 2001, 0), (1, 2001, 0, 2001, 0)]
+    assert tuples(clusters.year_clusters(spark, data_dir)) == one_era
     assert tuples(clusters.year_cluster_k_sweep(spark, data_dir)) == []
     assert tuples(clusters.kmeans_clusters(spark, data_dir)) == [(0, 0, 0), (1, 0, 0)]
 

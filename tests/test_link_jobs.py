@@ -99,7 +99,8 @@ def test_job_settings_from_the_command_line(spark, sample, tmp_path):
     )
     common = f"--paper-dir {papers} --output-dir {tmp_path}/out --width 65536"
 
-    cli.main(f"run-content-job {common} --pair-dir {pairs} --classifier svm --scaler minmax".split())
+    linear = "--classifier svm --scaler minmax"
+    cli.main(f"run-content-job {common} --pair-dir {pairs} {linear}".split())
     predictions = spark.read.parquet(f"{tmp_path}/out/predictions").toPandas()
     assert (predictions.prediction == (predictions.margin > 0)).all()
     assert (predictions.prediction == predictions.label).mean() > 0.62

@@ -1,6 +1,7 @@
 """Models are judged on pairs that they have not seen, and their bookkeeping must add up."""
 
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pytest
@@ -203,7 +204,7 @@ def test_missing_links_are_ranked(result, sample):
 def test_bin_edges_are_quantiles(result, sample):
     content = query(sample, CONTENT_PAIR_FEATURES).to_pandas()
     edges = tuples(result(evaluation.feature_bin_edges))
-    assert [e[:2] for e in edges] == [(f, n) for f in sorted(CONTENT_FEATURES) for n in range(1, 32)]
+    assert [e[:2] for e in edges] == sorted(product(CONTENT_FEATURES, range(1, 32)))
     for feature, edge_no, count, edge in edges:
         values = content[feature].dropna()
         assert count == len(values) and np.isclose(values, edge).any()
@@ -218,8 +219,8 @@ def test_test_labels_and_row_order_affect_no_prediction(spark, awkward, tmp_path
         papers=tuples(query(awkward, "FROM papers")),
         labeled_pairs=tuples(read_labeled_pairs(spark, awkward).withColumn("label", flip)),
     )
-    one, other = (models.forest_pair_predictions(spark, d).drop("label") for d in (awkward, flipped))
-    assert tuples(one) == tuples(other)
+    one, other = (models.forest_pair_predictions(spark, folder) for folder in (awkward, flipped))
+    assert tuples(one.drop("label")) == tuples(other.drop("label"))
 
 
 @pytest.mark.parametrize("classifier", [partial(random_forest, 3), decision_tree, linear_svm])
@@ -227,8 +228,8 @@ def test_test_labels_and_row_order_affect_no_prediction(spark, awkward, tmp_path
 def test_training_on_one_label_or_none(spark, classifier, labels, expected):
     schema = "src_id bigint, dst_id bigint, label int, x double"
     rows = small_table(spark, [(n, n, label, 1.0 * n) for n, label in enumerate(labels)], schema)
-    model = train(rows, ["x"], classifier())
-    assert predict(model, small_table(spark, [(7, 8, 0, 0.5)], schema)).first().prediction == expected
+    unseen = small_table(spark, [(7, 8, 0, 0.5)], schema)
+    assert predict(train(rows, ["x"], classifier()), unseen).first().prediction == expected
 
 
 def test_a_forest_that_drew_no_row_predicts_no_link(spark):

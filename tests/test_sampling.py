@@ -13,7 +13,7 @@ def test_split_is_fair_and_keeps_copies_together(spark, sample, tmp_path):
     split = pairs.train_test_split(spark, sample, str(tmp_path))
     usable = "FROM labeled_pairs WHERE label IN (0, 1) AND src_id + dst_id IS NOT NULL"
     assert_same_table(split.drop("pair_role"), query(sample, usable))
-    assert_same_table(spark.read.parquet(str(tmp_path / "train")), split.where("pair_role = 'train'"))
+    assert_same_table(spark.read.parquet(f"{tmp_path}/train"), split.where("pair_role = 'train'"))
 
     rows = split.toPandas().drop_duplicates()
     assert rows.groupby(["src_id", "dst_id"]).pair_role.nunique().max() == 1
@@ -24,7 +24,7 @@ def test_split_is_fair_and_keeps_copies_together(spark, sample, tmp_path):
 
 def test_split_ignores_row_order(spark, awkward, tmp_path):
     reordered = write_catalog(tmp_path, labeled_pairs=tuples(query(awkward, "FROM labeled_pairs")))
-    assert_same_table(pairs.train_test_split(spark, reordered), pairs.train_test_split(spark, awkward))
+    assert_same_table(*(pairs.train_test_split(spark, folder) for folder in (reordered, awkward)))
 
 
 def test_paper_sample_is_a_catalog_of_its_own(spark, sample, tmp_path):

@@ -108,8 +108,8 @@ def test_abstract_euclidean_join(rows_of, data_dir):
 def best_partners(ids, vectors, levels, k, min_cosine) -> list[tuple]:
     cosines, rows = vectors @ vectors.T, []
     for i, src_id in enumerate(ids):
-        allowed = np.flatnonzero((cosines[i] >= min_cosine) & (levels <= levels[i]) & (ids != src_id))
-        best = sorted(allowed, key=lambda j: (-round(cosines[i, j], 9), ids[j]))[:k]
+        allowed = (cosines[i] >= min_cosine) & (levels <= levels[i]) & (ids != src_id)
+        best = sorted(np.flatnonzero(allowed), key=lambda j: (-round(cosines[i, j], 9), ids[j]))[:k]
         rows += [(src_id, ids[j], cosines[i, j], place) for place, j in enumerate(best, 1)]
     return sorted(rows)
 
@@ -145,7 +145,7 @@ def test_tiles_of_a_crowded_bucket_lose_no_pair(spark, as_if_huge):
 
 def test_hyperplanes_find_most_of_the_nearest_dense_vectors(spark):
     rng = np.random.default_rng(8)
-    vectors = 1 + np.repeat(rng.standard_normal((60, 20)), 25, axis=0) + rng.normal(0, 0.5, (1500, 20))
+    vectors = rng.normal(np.repeat(rng.normal(1, 1, (60, 20)), 25, axis=0), 0.5)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     rows = [(number, 0, dict(enumerate(vector))) for number, vector in enumerate(vectors)]
     papers = small_table(spark, rows, "paper_id bigint, level int, vector map<int, double>")
@@ -175,7 +175,8 @@ def test_titles_that_differ_only_in_common_words_are_close(spark, tmp_path):
     rng = random.Random(4)
 
     def title():
-        common = ["all"] * rng.randint(1, 2) + ["of"] * rng.randint(0, 6) + ["a"] * rng.randint(0, 2)
+        common = ["all"] * rng.randint(1, 2) + ["of"] * rng.randint(0, 6)
+        common += ["a"] * rng.randint(0, 2)
         return " ".join(common + rng.sample(["x", "y", "z"], rng.randint(0, 1)))
 
     data_dir = write_catalog(tmp_path, papers=[(n, 2000, title()) for n in range(80)])
