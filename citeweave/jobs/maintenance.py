@@ -94,7 +94,8 @@ def merge_citations(citations: DataFrame, feed: DataFrame, output_dir: str) -> D
     """
     spark = citations.sparkSession
     edges = KeyedTable(spark, f"{output_dir}/edges", EDGE_SCHEMA, PAIR)
-    edges.seed(citations.selectExpr("*", "false is_new", "NULL first_report_id", "0 reports"))
+    unreported = ("false AS is_new", "NULL AS first_report_id", "0 AS reports")
+    edges.seed(citations.selectExpr("*", *unreported))
 
     feed = feed.dropna(subset=PAIR)
     log = AppendTable(spark, f"{output_dir}/reports", REPORT_SCHEMA)

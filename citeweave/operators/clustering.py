@@ -36,23 +36,12 @@ def kmeans(papers: DataFrame, width: int, k: int, seed: int = SEED) -> Clusterin
     if not papers.agg(F.min(digest) < F.max(digest)).first()[0]:
         all_alike = papers.selectExpr("paper_id", "0 AS cluster_id", "0D AS squared_distance")
         return Clustering(all_alike, 0.0)
-    points = _with_ml_vector(papers, width)
-    for attempt in range(ATTEMPTS):
-        model = KMeans(k=k, seed=seed + attempt).fit(points)
-        assigned = materialize(model.transform(points))
-        clusters = assigned.groupBy("prediction").agg(F.count("*"), F.min("paper_id").alias("id"))
-        found = clusters.orderBy("id").take(k)
-        if len(found) == len(model.clusterCenters()):
-            break
-
-    sizes, numbers = np.ones(k), np.zeros(k, int)
-    for number, (cluster, size, _) in enumerate(found):
-        sizes[cluster], numbers[cluster] = size, number
-
-    entries = assigned.select("prediction", F.explode("vector"))
-    centers = np.zeros((k, width))
-    for cluster, key, total in entries.groupBy("prediction", "key").sum("value").take(k * width):
-        centers[cluster, key] = total / sizes[cluster]
+    assigned, sizes = _assign(_with_ml_vector(papers, width), k, seed)
+    numbers, centers = np.zeros(k, int), np.zeros((k, width))
+    numbers[list(sizes)] = range(len(sizes))
+    totals = assigned.select("prediction", F.explode("vector")).groupBy("prediction", "key")
+    for prediction, key, total in totals.sum("value").take(k * width):
+        centers[prediction, key] = total / sizes[prediction]
 
     cluster = F.col("prediction")
     in_own_center = F.transform_keys("vector", lambda key, _: cluster * width + key)
@@ -69,6 +58,18 @@ def kmeans(papers: DataFrame, width: int, k: int, seed: int = SEED) -> Clusterin
     return Clustering(described, ClusteringEvaluator().evaluate(assigned))
 
 
+def _assign(points: DataFrame, k: int, seed: int) -> tuple[DataFrame, dict[int, int]]:
+    """The points with their ``prediction``, and the cluster sizes in order of the lowest ids."""
+    for attempt in range(ATTEMPTS):
+        model = KMeans(k=k, seed=seed + attempt).fit(points)
+        assigned = materialize(model.transform(points))
+        clusters = assigned.groupBy("prediction").agg(F.count("*"), F.min("paper_id").alias("id"))
+        sizes = {prediction: size for prediction, size, _ in clusters.orderBy("id").take(k)}
+        if len(sizes) == len(model.clusterCenters()):
+            break
+    return assigned, sizes
+
+
 def _with_ml_vector(papers: DataFrame, width: int) -> DataFrame:
     """Add ``vector`` as the sparse MLlib vector ``features``.
 

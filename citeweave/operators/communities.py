@@ -27,7 +27,8 @@ def find_communities(
     levels, modularity = [], -1.0
     while True:
         degrees = weighted.groupBy("src_id").agg(F.sum("weight").alias("degree"))
-        groups = materialize(degrees.selectExpr("src_id paper_id", "src_id group_id", "degree"))
+        alone = degrees.selectExpr("src_id AS paper_id", "src_id AS group_id", "degree")
+        groups = materialize(alone)
         if not volume:
             return groups.drop("degree")
         for sweep in range(sweeps):

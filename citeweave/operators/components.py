@@ -44,10 +44,12 @@ def name_groups(papers: DataFrame, groups: DataFrame, kind: str) -> DataFrame:
 
     A paper that ``groups`` lacks is alone.
     """
-    named = groups.groupBy("group_id").agg(F.expr("min(paper_id) lowest"), F.expr("count(*) n"))
+    named = groups.groupBy("group_id").agg(
+        F.min("paper_id").alias("lowest"), F.count("*").alias("size")
+    )
     described = lookup(groups, named, ["group_id"])
     return papers.join(described, "paper_id", "left").selectExpr(
-        "paper_id", f"coalesce(lowest, paper_id) AS {kind}_id", f"coalesce(n, 1) AS {kind}_size"
+        "paper_id", f"coalesce(lowest, paper_id) AS {kind}_id", f"coalesce(size, 1) AS {kind}_size"
     )
 
 

@@ -10,6 +10,7 @@ from citeweave.operators.skew import fits_broadcast, hot_keys, lookup, salted_jo
 from citeweave.sources.storage import materialize
 
 DAMPING = 0.85
+# PageRank runs in legs of this many steps. Each leg is one Spark query and is stored.
 STEPS_PER_LEG = 8
 # Sketches have 2^11 registers, for a standard error of about 2.3%.
 SKETCH_BITS = 11
@@ -38,13 +39,14 @@ def pagerank(
     active = papers.count()
     # After this many legs, all that still moves is less than the tolerance, whatever the graph.
     most_legs = 1 + math.log(tolerance / (active + 1), damping) / STEPS_PER_LEG
+    left_at_end, left_per_leg = 0.9 * tolerance, 0.1 * tolerance / most_legs
     moving, legs = papers.selectExpr("paper_id", "1D AS latest"), []
     while True:
         legs.append(materialize(_pass_along(moving, shares, STEPS_PER_LEG)))
         reached, largest = legs[-1].selectExpr("count(*)", "coalesce(max(latest), 0)").first()
-        if largest <= 0.9 * tolerance:
+        if largest <= left_at_end:
             break
-        moving = legs[-1].where(F.col("latest") > 0.1 * tolerance / most_legs)
+        moving = legs[-1].where(F.col("latest") > left_per_leg)
         if reached < active / 4 and (inner := _closed_part(shares, legs[-1])) is not None:
             shares, active = inner, reached
 
@@ -89,10 +91,11 @@ def _pass_along(moving: DataFrame, shares: DataFrame, steps: int) -> DataFrame:
         hot = hot_keys(shares, ["src_id"])
     start = moving.selectExpr("paper_id", "latest AS earlier", "0D AS latest")
     amounts = moving.selectExpr("paper_id", "0D AS earlier", "latest")
+    passed_on = ("share * earlier AS earlier", "share * latest AS latest")
     for _ in range(steps):
         amounts = (
             salted_join(shares, amounts.withColumnRenamed("paper_id", "src_id"), ["src_id"], hot)
-            .selectExpr("dst_id paper_id", "share * earlier earlier", "share * latest latest")
+            .selectExpr("dst_id AS paper_id", *passed_on)
             .union(start)
             .groupBy("paper_id")
             .agg(F.expr("sum(earlier) AS earlier"), F.expr("sum(latest) AS latest"))

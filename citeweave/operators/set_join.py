@@ -23,6 +23,8 @@ from citeweave.sources.storage import materialize
 MAX_DISTANCE = Fraction(7, 10)
 # Two of 24 min-hashes agree for 99.8% of the pairs at distance 0.7; one of 15 does for 99.5%.
 MINHASH_SAMPLES = 24
+# Two sets that both have more members than this meet on single members.
+LONG_SET = 48
 
 
 def with_overlap(pairs: DataFrame) -> DataFrame:
@@ -89,22 +91,24 @@ class JaccardJoin:
         return f"int({shared} * ({size} + {other_size}) DIV {shared + union} + 1)"
 
     def _smallest_partner(self) -> str:
+        """SQL for the size of the smallest set that can match one of ``set_size``."""
         shared, union = (1 - self.max_distance).as_integer_ratio()
         return f"int({shared} * set_size DIV {union} + 1)"
 
     def _prefix(self, partner_size: str) -> str:
+        """SQL for how many first members hold a key shared with any match of that size or more."""
         return f"set_size - {self._needed('set_size', partner_size)} + key_size"
 
     def _keys(self, sets: DataFrame, pool: str, prefix: str, smallest_partner: str) -> DataFrame:
         """One row per set and subset of the first ``prefix`` elements of its column ``pool``.
 
-        Tiny sets can match on fewer members than a key has. The smaller set of a pair therefore
-        decides the key size, and a set gets keys of every size that its partners may use.
+        Tiny sets can match on fewer members than a key has, and long ones have too many subsets.
+        The smaller set of a pair therefore decides the key size, and a set gets keys of every size
+        that it may have to use.
         """
-        shortest, longest = (
-            f"least({self.key_size}, {self._needed(size, size)})"
-            for size in (smallest_partner, "set_size")
-        )
+        key_sizes = f"""array_distinct(transform(
+            sequence({smallest_partner}, set_size),
+            n -> IF(n > {LONG_SET}, 1, least({self.key_size}, {self._needed("n", "n")}))))"""
         described = ["fingerprint", "set_size", "low_bits", "high_bits"]
         keys = (
             widen(sets)
@@ -115,7 +119,7 @@ class JaccardJoin:
                 bitmap_word(F.col("members"), 0, 2).alias("low_bits"),
                 bitmap_word(F.col("members"), 1, 2).alias("high_bits"),
             )
-            .selectExpr("*", f"explode(sequence({shortest}, {longest})) AS key_size")
+            .selectExpr("*", f"explode({key_sizes}) AS key_size")
             .selectExpr(*described, "key_size", f"slice({pool}, 1, {prefix}) AS rest", "0L AS key")
         )
         for chosen in range(self.key_size):

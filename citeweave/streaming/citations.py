@@ -65,7 +65,9 @@ def count_daily_citations(
             sightings.read(commit)
             .where(F.col("day").between(first_day, last_day))
             .groupBy("day", "dst_id")
-            .agg(F.expr("sum(reports) reports"), F.expr("count(DISTINCT src_id) citing_papers"))
+            .agg(
+                F.sum("reports").alias("reports"), F.count_distinct("src_id").alias("citing_papers")
+            )
             .join(fresh.select("day", "dst_id").distinct(), ["day", "dst_id"])
         )
         daily.upsert(counts.withColumn("found_day", F.date_from_unix_date("day")), commit)

@@ -156,11 +156,18 @@ def test_hyperplanes_find_most_of_the_nearest_dense_vectors(spark):
 
 
 @pytest.mark.parametrize(
-    "join", [JaccardJoin(key_size=1), JaccardJoin(key_size=3), JaccardJoin(Fraction(2, 5))], ids=str
+    ("join", "longest"),
+    [
+        (JaccardJoin(key_size=1), 24),
+        (JaccardJoin(key_size=3), 24),
+        (JaccardJoin(Fraction(2, 5)), 24),
+        (JaccardJoin(), 120),
+    ],
+    ids=str,
 )
-def test_set_join_is_exact_for_any_key_size_and_limit(spark, join):
-    rng = random.Random(2)
-    sets = list({frozenset(rng.sample(range(0, 360, 9), rng.randint(1, 24))) for _ in range(150)})
+def test_set_join_is_exact_for_any_key_size_limit_and_length(spark, join, longest):
+    rng, universe = random.Random(2), range(0, 15 * longest, 9)
+    sets = list({frozenset(rng.sample(universe, rng.randint(1, longest))) for _ in range(150)})
     rows = [(number, sorted(members)) for number, members in enumerate(sets)]
     found = join.exact(materialize(small_table(spark, rows, "fingerprint int, members array<int>")))
     expected = [
