@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.operators.skew import fits_broadcast, hot_keys, lookup, salted_join
+from citeweave.sources.catalog import PAIR
 from citeweave.sources.storage import materialize
 
 DAMPING = 0.85
@@ -32,11 +33,7 @@ def pagerank(
     each result at most the share ``x``. So small amounts are left where they are, within a budget
     of ``tolerance``, and the work shrinks to the few papers on cycles.
     """
-    out_degrees = materialize(edges.groupBy("src_id").count())
-    shares = lookup(edges, out_degrees, ["src_id"]).withColumn("share", damping / F.col("count"))
-    shares = materialize(shares.drop("count"))
-
-    active = papers.count()
+    shares, active = _shares(papers, edges, damping), papers.count()
     # After this many legs, all that still moves is less than the tolerance, whatever the graph.
     most_legs = 1 + math.log(tolerance / (active + 1), damping) / STEPS_PER_LEG
     left_at_end, left_per_leg = 0.9 * tolerance, 0.1 * tolerance / most_legs
@@ -83,23 +80,26 @@ def approximate_reach(edges: DataFrame, hops: int = 3) -> DataFrame:
     return reached.selectExpr("paper_id", "in_degree", estimate)
 
 
+def _shares(papers: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """Each edge with the ``share`` that it passes on, and a loop on which a paper keeps its sum."""
+    out_degrees = materialize(edges.groupBy("src_id").count())
+    passing = lookup(edges, out_degrees, ["src_id"]).select(*PAIR, damping / F.col("count"))
+    keeping = papers.selectExpr("paper_id AS src_id", "paper_id AS dst_id", "0D AS share")
+    return materialize(keeping.union(passing))
+
+
 def _pass_along(moving: DataFrame, shares: DataFrame, steps: int) -> DataFrame:
     """What each paper holds after ``steps`` edges, ``latest``, and all it held ``earlier``."""
     if fits_broadcast(shares):
         shares, hot = F.broadcast(shares), {}
     else:
         hot = hot_keys(shares, ["src_id"])
-    start = moving.selectExpr("paper_id", "latest AS earlier", "0D AS latest")
+    earlier = F.expr("sum(IF(src_id = dst_id, earlier + latest, 0)) AS earlier")
+    latest = F.expr("sum(share * latest) AS latest")
     amounts = moving.selectExpr("paper_id", "0D AS earlier", "latest")
-    passed_on = ("share * earlier AS earlier", "share * latest AS latest")
     for _ in range(steps):
-        amounts = (
-            salted_join(shares, amounts.withColumnRenamed("paper_id", "src_id"), ["src_id"], hot)
-            .selectExpr("dst_id AS paper_id", *passed_on)
-            .union(start)
-            .groupBy("paper_id")
-            .agg(F.expr("sum(earlier) AS earlier"), F.expr("sum(latest) AS latest"))
-        )
+        sent = salted_join(shares, amounts.withColumnRenamed("paper_id", "src_id"), ["src_id"], hot)
+        amounts = sent.groupBy(F.col("dst_id").alias("paper_id")).agg(earlier, latest)
     return amounts
 
 

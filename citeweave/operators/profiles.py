@@ -2,7 +2,7 @@
 
 Carrying one paper's profile to the other is the largest shuffle of the feature jobs. So a text does
 not travel as TF-IDF weights but as its list of buckets and the counts of the few that it repeats,
-which is a third of the bytes. Weights are applied only to the buckets that a pair shares.
+which halves that shuffle. Weights are applied only to the buckets that a pair shares.
 """
 
 from collections.abc import Callable, Sequence
@@ -48,12 +48,11 @@ class Profiles:
 
     def with_squares(self) -> Self:
         """Add each vector's squared length as ``<field>_square``."""
-        squares = {
-            f"{field}_square": self._weighted_sum(
-                field, F.col(f"{field}_buckets"), _count_product(*[F.col(f"{field}_repeats")] * 2)
-            )
-            for field, _ in self.weights.doc_freq
-        }
+        squares = {}
+        for field, _ in self.weights.doc_freq:
+            buckets, repeats = F.col(f"{field}_buckets"), F.col(f"{field}_repeats")
+            with_itself = _count_product(repeats, repeats)
+            squares[f"{field}_square"] = self._weighted_sum(field, buckets, with_itself)
         return replace(self, table=self.table.withColumns(squares))
 
     def joined(self, more: DataFrame) -> Self:
@@ -105,12 +104,10 @@ class Profiles:
 def _pack(papers: DataFrame, settings: Sequence[Hashing]) -> DataFrame:
     packed = {}
     for setting in settings:
-        key_type = "smallint" if setting.width <= 2**15 else "int"
+        field, key_type = setting.text_field, "smallint" if setting.width <= 2**15 else "int"
         repeats = F.map_filter(setting.vector, lambda _, count: count > 1)
-        packed[f"{setting.text_field}_buckets"] = F.map_keys(setting.vector).cast(
-            f"array<{key_type}>"
-        )
-        packed[f"{setting.text_field}_repeats"] = repeats.cast(f"map<{key_type}, int>")
+        packed[f"{field}_buckets"] = F.map_keys(setting.vector).cast(f"array<{key_type}>")
+        packed[f"{field}_repeats"] = repeats.cast(f"map<{key_type}, int>")
     counted = term_counts(papers, settings).withColumns(packed)
     return materialize(counted.drop(*(setting.vector for setting in settings)))
 

@@ -18,6 +18,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # The tables are tiny, so starting up quickly matters more than running at full speed.
+            "spark.default.parallelism": "3",
             "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": (
@@ -55,6 +56,12 @@ def awkward(spark, tmp_path_factory) -> str:
     return write_catalog(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def data_dir(request) -> str:
+    """Each of the sample and the awkward catalog in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Make the operators take their paths for large data."""

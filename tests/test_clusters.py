@@ -68,9 +68,7 @@ def test_kmeans_on_years(spark, tmp_path):
     assert reported == pytest.approx(0.950475, abs=1e-6)
 
 
-@pytest.mark.parametrize("catalog", ["sample", "awkward"])
-def test_abstract_clusters(spark, request, catalog, tmp_path):
-    data_dir = request.getfixturevalue(catalog)
+def test_abstract_clusters(spark, data_dir, tmp_path):
     rows = clusters.abstract_clusters(spark, data_dir, str(tmp_path)).orderBy("paper_id").toPandas()
     ids, vectors = unit_abstracts(data_dir)
     labels = rows.cluster_id.to_numpy()

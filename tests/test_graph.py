@@ -24,11 +24,6 @@ from tests.support import (
 )
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(scope="module")
 def rows_of(spark, data_dir, awkward):
     plans = {

@@ -1,6 +1,6 @@
 """Models are judged on pairs that they have not seen, and their bookkeeping must add up."""
 
-from functools import partial
+from functools import cache, partial
 from itertools import product
 
 import numpy as np
@@ -20,6 +20,31 @@ from citeweave.sources.catalog import read_labeled_pairs
 from citeweave.sources.storage import small_table
 from tests.support import assert_same_table, query, run_together, tuples, write_catalog
 
+PLANS = (
+    models.forest_cross_validation,
+    models.score_requested_pairs,
+    models.attach_true_labels,
+    models.rank_missing_links,
+    streams.stream_request_scores,
+    models.scaler_comparison,
+    models.feature_set_comparison,
+    models.classifier_comparison,
+    models.recent_years_backtest,
+    models.forest_feature_importances,
+    models.forest_pair_predictions,
+    models.decision_tree_pair_predictions,
+    evaluation.feature_bin_edges,
+)
+LEAST_F1 = {
+    models.classifier_comparison: {
+        "forest_3": 0.7,
+        "forest_10": 0.7,
+        "decision_tree": 0.7,
+        "linear_svm": 0.6,
+    },
+    models.feature_set_comparison: {"content": 0.7, "graph": 0.7, "both": 0.8},
+    models.scaler_comparison: {"none": 0.75, "l1": 0.75, "minmax": 0.75},
+}
 DATED_ROWS = f"FROM ({CONTENT_PAIR_FEATURES}) WHERE year_gap IS NOT NULL"
 REQUEST_STATUS = """
     WITH catalog AS (SELECT DISTINCT * FROM papers)
@@ -32,37 +57,39 @@ REQUEST_STATUS = """
 
 
 @pytest.fixture(scope="module")
-def output(tmp_path_factory):
-    return str(tmp_path_factory.mktemp("models"))
+def run_plans(spark, tmp_path_factory):
+    """For a catalog, the results of all plans and the folder of their reports, computed once."""
 
+    @cache
+    def run(folder):
+        output = str(tmp_path_factory.mktemp("models"))
+        runs = {plan: partial(plan, spark, folder) for plan in PLANS}
+        for plan in (models.linear_svm_pair_predictions, features.l1_scaled_features):
+            runs[plan] = partial(plan, spark, folder, output)
+        return run_together(runs), output
 
-@pytest.fixture(scope="module")
-def result(spark, sample, output):
-    plans = (
-        models.forest_cross_validation,
-        models.score_requested_pairs,
-        models.attach_true_labels,
-        models.rank_missing_links,
-        streams.stream_request_scores,
-        models.scaler_comparison,
-        models.feature_set_comparison,
-        models.classifier_comparison,
-        models.recent_years_backtest,
-        models.forest_feature_importances,
-        models.forest_pair_predictions,
-        models.decision_tree_pair_predictions,
-        evaluation.feature_bin_edges,
-    )
-    runs = {plan: partial(plan, spark, sample) for plan in plans}
-    for plan in (models.linear_svm_pair_predictions, features.l1_scaled_features):
-        runs[plan] = partial(plan, spark, sample, output)
-    results = run_together(runs)
-    return lambda plan: results[plan].result()
+    return run
+
+
+@pytest.fixture
+def result(run_plans, data_dir):
+    return lambda plan: run_plans(data_dir)[0][plan].result()
+
+
+@pytest.fixture
+def output(run_plans, data_dir):
+    return run_plans(data_dir)[1]
+
+
+@pytest.fixture
+def on_sample(run_plans, sample):
+    """Results on the catalog that has something to learn; the awkward one has random labels."""
+    return lambda plan: run_plans(sample)[0][plan].result().to_pandas()
 
 
 @pytest.fixture(scope="module")
-def dated_rows(sample):
-    return query(sample, DATED_ROWS)
+def dated_rows(data_dir):
+    return query(data_dir, DATED_ROWS)
 
 
 def outcomes(rows):
@@ -76,20 +103,17 @@ def share_right(data_dir, answers) -> float:
 
 
 @pytest.mark.parametrize(
-    ("plan", "evidence", "threshold", "least_accuracy"),
+    ("plan", "evidence", "threshold"),
     [
-        (models.forest_pair_predictions, "probability", 0.5, 0.72),
-        (models.decision_tree_pair_predictions, "probability", 0.5, 0.72),
-        (models.linear_svm_pair_predictions, "margin", 0, 0.62),
+        (models.forest_pair_predictions, "probability", 0.5),
+        (models.decision_tree_pair_predictions, "probability", 0.5),
+        (models.linear_svm_pair_predictions, "margin", 0),
     ],
 )
-def test_pair_predictions(result, dated_rows, plan, evidence, threshold, least_accuracy):
+def test_pair_predictions(result, dated_rows, plan, evidence, threshold):
     assert_same_table(result(plan).select(dated_rows.schema.names), dated_rows)
     rows = result(plan).to_pandas()
-    held_out = rows[rows.pair_role == "test"]
-    assert len(held_out) / len(rows) == pytest.approx(0.6, abs=0.03)
     assert (rows.prediction == (rows[evidence] > threshold)).all()
-    assert (held_out.prediction == held_out.label).mean() >= least_accuracy
 
 
 def test_a_leaf_predicts_the_share_of_links_among_its_training_rows(result):
@@ -115,29 +139,12 @@ def test_scaled_features_are_stored_as_a_vector_too(spark, result, output):
         assert list(row.features.toArray()) == [row[name] for name in CONTENT_FEATURES]
 
 
-@pytest.mark.parametrize(
-    ("plan", "least_f1"),
-    [
-        (
-            models.classifier_comparison,
-            {"forest_3": 0.7, "forest_10": 0.7, "decision_tree": 0.7, "linear_svm": 0.6},
-        ),
-        (models.feature_set_comparison, {"content": 0.7, "graph": 0.7, "both": 0.8}),
-        (models.scaler_comparison, {"none": 0.75, "l1": 0.75, "minmax": 0.75}),
-    ],
-)
-def test_comparisons_share_one_split(result, dated_rows, plan, least_f1):
+@pytest.mark.parametrize("plan", LEAST_F1)
+def test_comparisons_share_one_split(result, dated_rows, plan):
     rows = result(plan).to_pandas()
-    f1 = dict(zip(rows.iloc[:, 0], rows.weighted_f1))
+    assert sorted(rows.iloc[:, 0]) == sorted(LEAST_F1[plan])
     assert set(rows.pairs) == set(outcomes(rows) + rows.train_pairs) == {dated_rows.num_rows}
     assert rows.train_pairs.nunique() == (rows.tp + rows.fn).nunique() == 1
-    assert set(f1) == set(least_f1)
-    assert all(f1[name] >= least for name, least in least_f1.items()), f1
-
-
-def test_content_and_graph_together_beat_either(result):
-    rows = result(models.feature_set_comparison).to_pandas()
-    assert rows.feature_set[rows.weighted_f1.idxmax()] == "both"
 
 
 def test_cross_validation_tests_every_pair_once(result, dated_rows):
@@ -145,19 +152,17 @@ def test_cross_validation_tests_every_pair_once(result, dated_rows):
     assert outcomes(rows).groupby(rows.trees).sum().to_dict() == dict.fromkeys(
         (3, 10), dated_rows.num_rows
     )
-    assert (outcomes(rows) / rows.pairs).between(0.18, 0.22).all()
-    assert rows.weighted_f1.min() >= 0.7
     assert (rows.chosen == (rows.trees == rows.groupby("trees").weighted_f1.mean().idxmax())).all()
 
 
-def test_backtest_trains_on_earlier_years_only(result, sample):
+def test_backtest_trains_on_earlier_years_only(result, data_dir):
     citing = f"SELECT (SELECT max(pub_year) FROM papers WHERE paper_id = src_id) {DATED_ROWS}"
-    years = np.array(query(sample, citing)[0])
+    years = np.array(query(data_dir, citing)[0])
     rows = result(models.recent_years_backtest).to_pandas().sort_values("test_year")
     assert list(rows.test_year) == list(np.unique(years)[-3:])
     assert list(rows.train_pairs) == [(years < year).sum() for year in rows.test_year]
     assert list(rows.test_pairs) == [(years == year).sum() for year in rows.test_year]
-    assert (outcomes(rows) == rows.test_pairs).all() and rows.weighted_f1.min() >= 0.68
+    assert (outcomes(rows) == rows.test_pairs).all()
 
 
 def test_importances_are_shares_in_falling_order(result):
@@ -166,43 +171,40 @@ def test_importances_are_shares_in_falling_order(result):
     assert rows.importance.sum() == pytest.approx(1) and rows.importance.is_monotonic_decreasing
 
 
-def test_every_request_is_answered_from_the_saved_model(result, sample):
-    expected = query(sample, REQUEST_STATUS)
+def test_every_request_is_answered_from_the_saved_model(result, data_dir):
+    expected = query(data_dir, REQUEST_STATUS)
     assert_same_table(result(models.score_requested_pairs).select(expected.schema.names), expected)
     rows = result(models.score_requested_pairs).to_pandas()
     assert (rows.probability.notna() == (rows.status == "scored")).all()
-    assert share_right(sample, rows[rows.status == "scored"]) >= 0.72
 
 
-def test_true_labels_are_attached_once_to_each_scored_request(result, sample):
+def test_true_labels_are_attached_once_to_each_scored_request(result, data_dir):
     answers = result(models.score_requested_pairs).to_pandas().dropna()
     labeled = result(models.attach_true_labels).to_pandas()
     assert sorted(labeled.request_id) == sorted(answers.request_id)
-    assert (labeled.label == labeled.prediction).mean() == share_right(sample, answers)
+    assert (labeled.label == labeled.prediction).mean() == share_right(data_dir, answers)
 
 
-def test_streamed_requests_get_the_content_features_and_good_answers(result, sample):
-    answers = result(streams.stream_request_scores)
+def test_streamed_requests_get_the_content_features(result, data_dir):
+    answers = result(streams.stream_request_scores).drop_columns(["probability", "prediction"])
     expected = f"""
         WITH labeled_pairs AS (
             SELECT request_id, src_id, dst_id, 1 AS label FROM ({REQUEST_STATUS}))
         SELECT * EXCLUDE (label) {DATED_ROWS}"""
-    assert_same_table(answers.drop_columns(["probability", "prediction"]), query(sample, expected))
-    assert share_right(sample, answers.to_pandas()) >= 0.7
+    assert_same_table(answers, query(data_dir, expected))
 
 
-def test_missing_links_are_ranked(result, sample):
+def test_missing_links_are_ranked(result, data_dir):
     unlabeled = f"""SELECT src_id, dst_id, distance FROM ({TITLE_LINK_CANDIDATES})
                     ANTI JOIN labeled_pairs USING (src_id, dst_id)"""
     ranked = result(models.rank_missing_links)
-    assert_same_table(ranked.select(["src_id", "dst_id", "distance"]), query(sample, unlabeled))
+    assert_same_table(ranked.select(["src_id", "dst_id", "distance"]), query(data_dir, unlabeled))
     rows = ranked.to_pandas().sort_values(["probability", "dst_id"], ascending=[False, True])
     assert (rows.place == rows.groupby("src_id").cumcount() + 1).all()
-    assert rows.probability.mean() > 0.6 and rows.probability.nunique() > 1
 
 
-def test_bin_edges_are_quantiles(result, sample):
-    content = query(sample, CONTENT_PAIR_FEATURES).to_pandas()
+def test_bin_edges_are_quantiles(result, data_dir):
+    content = query(data_dir, CONTENT_PAIR_FEATURES).to_pandas()
     edges = tuples(result(evaluation.feature_bin_edges))
     assert [e[:2] for e in edges] == sorted(product(CONTENT_FEATURES, range(1, 32)))
     for feature, edge_no, count, edge in edges:
@@ -212,6 +214,49 @@ def test_bin_edges_are_quantiles(result, sample):
         assert (values <= edge + 1e-9).sum() >= (edge_no / 32 - 0.001) * count - 1
 
 
+@pytest.mark.parametrize(
+    ("plan", "least_accuracy"),
+    [
+        (models.forest_pair_predictions, 0.72),
+        (models.decision_tree_pair_predictions, 0.72),
+        (models.linear_svm_pair_predictions, 0.62),
+    ],
+)
+def test_held_out_accuracy(on_sample, plan, least_accuracy):
+    rows = on_sample(plan)
+    held_out = rows[rows.pair_role == "test"]
+    assert len(held_out) / len(rows) == pytest.approx(0.6, abs=0.03)
+    assert (held_out.prediction == held_out.label).mean() >= least_accuracy
+
+
+@pytest.mark.parametrize("plan", LEAST_F1)
+def test_held_out_f1_of_the_comparisons(on_sample, plan):
+    rows = on_sample(plan)
+    assert (rows.weighted_f1 >= rows.iloc[:, 0].map(LEAST_F1[plan])).all()
+
+
+def test_content_and_graph_together_beat_either(on_sample):
+    rows = on_sample(models.feature_set_comparison)
+    assert rows.feature_set[rows.weighted_f1.idxmax()] == "both"
+
+
+def test_held_out_f1_of_folds_and_later_years(on_sample):
+    folds = on_sample(models.forest_cross_validation)
+    assert (outcomes(folds) / folds.pairs).between(0.18, 0.22).all()
+    assert folds.weighted_f1.min() >= 0.7
+    assert on_sample(models.recent_years_backtest).weighted_f1.min() >= 0.68
+
+
+def test_answers_to_requests_are_mostly_right(on_sample, sample):
+    assert share_right(sample, on_sample(models.score_requested_pairs).dropna()) >= 0.72
+    assert share_right(sample, on_sample(streams.stream_request_scores)) >= 0.7
+
+
+def test_similar_titles_are_likely_links(on_sample):
+    probability = on_sample(models.rank_missing_links).probability
+    assert probability.mean() > 0.6 and probability.nunique() > 1
+
+
 def test_test_labels_and_row_order_affect_no_prediction(spark, awkward, tmp_path):
     flip = F.when(pair_role(0.4) == "test", 1 - F.col("label")).otherwise(F.col("label"))
     flipped = write_catalog(
