@@ -138,9 +138,11 @@ def with_prior_citations(pairs: DataFrame, papers: DataFrame, edges: DataFrame)
     ``prior_citations`` counts all of them and ``prior_journal_citations`` those in the journal of
     the ``src_id`` paper. Both are null if that paper has no year. ``edges`` are distinct.
     """
+    # Inside an array, a missing journal is a join key like any other.
     citers = papers.selectExpr("paper_id AS src_id", "pub_year", "array(journal) AS journal")
     asked = materialize(lookup(pairs, citers, ["src_id"]))
     moment = ["dst_id", "pub_year", "journal"]
+    # Each question enters as a citation of weight 0, so that its moment gets a running total.
     events = (
         lookup(edges, citers, ["src_id"])
         .selectExpr(*moment, "1 AS citations")

@@ -50,7 +50,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = f"{shared_folder(spark)}/citeweave-scratch/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    # Dictionaries could shrink repetitive rows without limit and make them look fit to broadcast.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     files, location = _locate(spark, path)
     files.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)

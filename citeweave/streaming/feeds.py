@@ -24,13 +24,13 @@ def read_feed(
 def replay(
     spark: SparkSession, data_dir: str, table: str, folder: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A catalog table as a stream of about ``batches`` batches, to backfill a streaming job."""
+    """A catalog table as a stream of ``batches`` batches or so, to backfill a streaming job."""
     rows, landing = read_table(spark, data_dir, table), f"{folder}/{table}"
     if not is_complete(spark, landing):
         rows_per_file = math.ceil(rows.count() / batches)
         rows.write.option("maxRecordsPerFile", rows_per_file).mode("overwrite").parquet(landing)
     files = len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
-    return read_feed(spark, landing, table, max(1, math.ceil(files / batches)))
+    return read_feed(spark, landing, table, max(1, files // batches))
 
 
 def catch_up(
