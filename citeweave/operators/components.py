@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citeweave.operators.pairs import both_ways, join_ends
 from citeweave.operators.skew import lookup
-from citeweave.sources.storage import materialize
+from citeweave.sources.storage import materialize, release, scratch_scope
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,15 +16,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes is logarithmic however long the chains are. Direction is ignored.
     """
     levels = []
-    while not levels or not edges.isEmpty():
-        levels.append(_tree_roots(edges))
-        between_trees = join_ends(edges, levels[-1]).where("src_group_id != dst_group_id")
-        contracted = between_trees.selectExpr(
-            "least(src_group_id, dst_group_id) AS src_id",
-            "greatest(src_group_id, dst_group_id) AS dst_id",
-        )
-        edges = materialize(contracted.distinct())
-    return flatten_levels(levels)
+    edges = edges.select("src_id", "dst_id")
+    with scratch_scope() as keep:
+        while not levels or not edges.isEmpty():
+            levels.append(_tree_roots(edges))
+            between_trees = join_ends(edges, levels[-1]).where("src_group_id != dst_group_id")
+            contracted = between_trees.selectExpr(
+                "least(src_group_id, dst_group_id) AS src_id",
+                "greatest(src_group_id, dst_group_id) AS dst_id",
+            )
+            superseded, edges = edges, materialize(contracted.distinct())
+            release(superseded)
+        return keep(materialize(flatten_levels(levels)))
 
 
 def flatten_levels(levels: list[DataFrame]) -> DataFrame:
@@ -72,6 +75,7 @@ def _tree_roots(edges: DataFrame) -> DataFrame:
                 "lowest < group_id AS improved",
             )
         )
-        pointers = jumped.drop("improved")
-        if jumped.where("improved").isEmpty():
-            return pointers.drop("target")
+        release(pointers)
+        pointers = jumped
+        if pointers.where("improved").isEmpty():
+            return pointers.select("paper_id", "group_id")

@@ -1,11 +1,18 @@
 """Starting a Spark session, and keeping it busy with independent steps."""
 
+import io
+import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from pathlib import Path
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from citeweave.sources.storage import scratch_file
+
 CONCURRENT_STEPS = 4
 
 SETTINGS = {
@@ -27,17 +34,33 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_has_package: WeakSet[SparkContext] = WeakSet()
+
 
 def build_session(name: str = "citeweave", extra: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Results never depend on these settings; any session will do."""
     return SparkSession.builder.appName(name).config(map=SETTINGS | dict(extra or {})).getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package, whether or not the executors have it installed."""
+    package = Path(__file__).parent
+    if spark.sparkContext in _has_package or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    spark.sparkContext.addPyFile(scratch_file(spark, content.getvalue(), ".zip"))
+    _has_package.add(spark.sparkContext)
+
+
 def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps side by side and return their results in order.
 
     A single step leaves most executors idle between its stages and while a model is fitted.
     """
     with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        in_thread = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_thread(step)) for step in steps]
         return [step.result() for step in running]

@@ -3,6 +3,10 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +15,10 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
+# The folder of every table that ``materialize`` wrote. No other path is ever removed.
+_scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch tables of the innermost scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -46,15 +54,68 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute ``rows`` once into a scratch table, and read that with ``spark`` if given.
 
     Unlike a cache, the table outlives lost executors, cuts the lineage, and gives the planner a
-    measured size to choose joins by. It is removed when the application ends.
+    measured size to choose joins by. It is removed by ``release``, at the end of the enclosing
+    ``scratch_scope``, or else when the application ends.
     """
     spark = spark or rows.sparkSession
-    path = f"{shared_folder(spark)}/citeweave-scratch/{uuid.uuid4().hex}"
+    path = _new_scratch_path(spark)
     # Dictionaries could shrink repetitive rows without limit and make them look fit to broadcast.
     rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return _track(spark.read.schema(rows.schema).parquet(path), path)
+
+
+def materialize_by(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, but bucketed and sorted, so that no join on ``key`` shuffles it."""
+    spark = rows.sparkSession
+    path, name = _new_scratch_path(spark), f"citeweave_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.option("parquet.enable.dictionary", "false").saveAsTable(name, "parquet", path=path)
+    table = spark.table(name)
+    # The resolved table remembers its buckets, so the catalog entry is no longer needed.
+    spark.sql(f"DROP TABLE {name}")
+    return _track(table, path)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if path := _scratch_paths.pop(table, None):
+            files, location = _locate(table.sparkSession, path)
+            files.cancelDeleteOnExit(location)
+            files.delete(location, True)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the scratch tables made in a block, except those passed to the yielded function."""
+    outer, made = _scope.get([]), []
+
+    def keep(table: DataFrame) -> DataFrame:
+        if table in made:
+            made.remove(table)
+            outer.append(table)
+        return table
+
+    token = _scope.set(made)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        release(*made)
+
+
+def scratch_file(spark: SparkSession, content: bytes, suffix: str) -> str:
+    """Write a new file in the shared folder that lasts until the application ends."""
+    path = _new_scratch_path(spark) + suffix
     files, location = _locate(spark, path)
+    stream = files.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
     files.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    return files.makeQualified(location).toUri().toString()
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -80,6 +141,18 @@ def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFram
     return table if rows else table.limit(0)
 
 
+def _new_scratch_path(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/citeweave-scratch/{uuid.uuid4().hex}"
+
+
+def _track(table: DataFrame, path: str) -> DataFrame:
+    files, location = _locate(table.sparkSession, path)
+    files.deleteOnExit(location)
+    _scratch_paths[table] = path
+    _scope.get([]).append(table)
+    return table
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
