@@ -9,7 +9,7 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from citeweave.jobs import ingest, link_prediction, scoring
+from citeweave.jobs import ingest, pipelines, scoring
 from citeweave.plans import (
     clusters,
     delivery,
@@ -43,10 +43,10 @@ JOBS = (
     ingest.ingest_papers,
     ingest.ingest_pairs,
     ingest.ingest_citations,
-    link_prediction.run_content_job,
-    link_prediction.run_similarity_job,
-    link_prediction.run_graph_job,
-    link_prediction.run_report,
+    pipelines.run_content_job,
+    pipelines.run_similarity_job,
+    pipelines.run_graph_job,
+    pipelines.run_report,
     scoring.train_model,
     scoring.score_requests,
 )

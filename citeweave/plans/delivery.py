@@ -5,7 +5,7 @@ Each plan unpacks the files that it needs into its output folder and hands them
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeweave.jobs import ingest, link_prediction
+from citeweave.jobs import ingest, pipelines
 from citeweave.sources.catalog import read_table
 from citeweave.sources.delivery import unpack_lines
 from citeweave.sources.storage import output_folder
@@ -45,7 +45,7 @@ def content_link_job(
 ) -> DataFrame:
     """From files to held-out F1: a small forest on text and metadata features."""
     folders = _folders(spark, data_dir, output_dir, PAPERS, PAIRS)
-    return link_prediction.run_content_job(spark, *folders)
+    return pipelines.run_content_job(spark, *folders)
 
 
 def similarity_link_job(
@@ -53,13 +53,13 @@ def similarity_link_job(
 ) -> DataFrame:
     """From files to precision and recall: links between similar titles of one era."""
     folders = _folders(spark, data_dir, output_dir, PAPERS, CITATIONS)
-    return link_prediction.run_similarity_job(spark, *folders)
+    return pipelines.run_similarity_job(spark, *folders)
 
 
 def graph_link_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From files to F1 on the training pairs: a forest on text, embedding and graph features."""
     folders = _folders(spark, data_dir, output_dir, PAPERS, PAIRS)
-    return link_prediction.run_graph_job(spark, *folders)
+    return pipelines.run_graph_job(spark, *folders)
 
 
 def graph_link_holdout_job(
@@ -67,13 +67,13 @@ def graph_link_holdout_job(
 ) -> DataFrame:
     """The graph job, scored on pairs that are kept out of both the graph and the training."""
     folders = _folders(spark, data_dir, output_dir, PAPERS, PAIRS)
-    return link_prediction.run_graph_job(spark, *folders, link_prediction.GraphJob(holdout=True))
+    return pipelines.run_graph_job(spark, *folders, pipelines.GraphJob(holdout=True))
 
 
 def metrics_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The figures of all three jobs in one table; jobs that have finished are not run again."""
     folders = _folders(spark, data_dir, output_dir, PAPERS, PAIRS, CITATIONS)
-    return link_prediction.run_report(spark, *folders)
+    return pipelines.run_report(spark, *folders)
 
 
 def _folders(spark: SparkSession, data_dir: str, output_dir: str | None, *tables: str) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from citeweave import cli
 from citeweave.functions.sampling import pair_role
-from citeweave.jobs import link_prediction
+from citeweave.jobs import pipelines
 from citeweave.operators.evaluation import confusion
 from citeweave.plans import delivery, delivery_sql
 from citeweave.sources.delivery import unpack_lines
@@ -74,7 +74,7 @@ def test_the_report_resumes_without_repeating_finished_jobs(spark, tiny, tmp_pat
         raise ConnectionError
 
     def break_job(patch, name):
-        patch.setitem(link_prediction.REPORTED, name, (SimpleNamespace(run=stop), [], ""))
+        patch.setitem(pipelines.REPORTED, name, (SimpleNamespace(run=stop), [], ""))
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         break_job(patch, "graph")
