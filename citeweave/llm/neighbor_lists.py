@@ -7,7 +7,9 @@ A table of lists has a row per ``vertex``: its ``code``, its ``neighbors`` and t
 closest first, and for each neighbor whether it is ``fresh`` from the last merge.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +38,7 @@ TIE_BITS = 18
 # Proposals are reduced to the best few per vertex whenever a task has gathered this many.
 PROPOSALS_AT_ONCE = 1 << 19
 CODE_BYTES_AT_ONCE = 1 << 18
+ENTRIES_PER_BLOCK = 1 << 12
 
 
 class Entries(NamedTuple):
@@ -78,8 +81,10 @@ def improved(
 ) -> DataFrame:
     """Store the best ``size`` of each list and of what ``propose`` finds in rows with ``codes``.
 
-    Both sides of the shuffle reduce as they go, so a vertex may get any number of proposals.
+    Proposals for one small block of vertices travel in one row. Both sides of the shuffle reduce
+    as they go, so a vertex may get any number of proposals.
     """
+    blocks = max(1, lists.count() * size // ENTRIES_PER_BLOCK)
 
     def proposals(batches: Batches) -> Batches:
         gathered, count = [], 0
@@ -87,23 +92,24 @@ def improved(
             gathered.append(propose(part))
             count += len(gathered[-1].vertex)
             if count >= PROPOSALS_AT_ONCE:
-                yield _as_proposals(gathered, size)
+                yield _as_proposals(gathered, size, blocks)
                 gathered, count = [], 0
         if count:
-            yield _as_proposals(gathered, size)
+            yield _as_proposals(gathered, size, blocks)
 
     def merged(batches: Batches) -> Batches:
-        unfinished = []
-        for batch in filter(len, batches):
-            best = _merge(pa.concat_batches([*unfinished, batch]), size).cast(batch.schema)
-            yield best[:-1]
-            unfinished = [best[-1:]]
-        yield from unfinished
+        for _, parts in groupby(_by_block(batches), key=itemgetter(0)):
+            best = []
+            for _, part in parts:
+                best = [_merge(pa.concat_batches([*best, part]), size).cast(part.schema)]
+            yield from best
 
     known = lists.withColumn("fresh", F.array_repeat(F.lit(False), F.size("neighbors")))
-    both = known.unionByName(map_partitions(rows, proposals, LISTS))
-    by_vertex = both.repartition("vertex").sortWithinPartitions("vertex", F.col("code").isNull())
-    return stored(map_partitions(by_vertex, merged, LISTS))
+    known = known.select(F.pmod("vertex", F.lit(blocks)), F.array(F.struct("*")))
+    proposed = map_partitions(rows, proposals, f"block long, lists array<struct<{LISTS}>>")
+    known_first = F.col("lists")[0]["code"].isNull()
+    by_block = proposed.union(known).repartition("block").sortWithinPartitions("block", known_first)
+    return stored(map_partitions(by_block, merged, LISTS))
 
 
 def decode(codes: pa.Array, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,20 +124,31 @@ def closeness(cosines: np.ndarray) -> np.ndarray:
     return ((cosines + np.float32(1.01)) * np.float32(2**CLOSENESS_BITS / 2.02)).astype(np.int32)
 
 
-def _as_proposals(gathered: list[Entries], size: int) -> pa.RecordBatch:
+def _as_proposals(gathered: list[Entries], size: int, blocks: int) -> pa.RecordBatch:
     entries = Entries(*map(np.concatenate, zip(*gathered)))
     owner, vertices = pd.factorize(entries.vertex)
     heads = {"vertex": vertices, "code": pa.nulls(len(vertices), pa.binary())}
-    return _best(heads, entries._replace(vertex=owner), np.ones(len(owner), bool), size)
+    lists = _best(heads, entries._replace(vertex=owner), np.ones(len(owner), bool), size)
+    numbers, counts = np.unique(vertices % blocks, return_counts=True)
+    in_order = lists.take(np.argsort(vertices % blocks)).to_struct_array()
+    return pa.record_batch({"block": numbers, "lists": to_lists(in_order, offsets_of(counts))})
+
+
+def _by_block(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The unpacked lists of each run of rows of one block, with its number."""
+    for batch in filter(len, batches):
+        block = batch["block"].to_numpy()
+        for start, stop in pairwise([0, *(np.flatnonzero(np.diff(block)) + 1), len(block)]):
+            lists = batch["lists"][start:stop].flatten()
+            yield block[start], pa.RecordBatch.from_struct_array(lists)
 
 
 def _merge(rows: pa.RecordBatch, size: int) -> pa.RecordBatch:
-    """One list for each run of rows of one vertex, the first of which has the code."""
-    vertices = rows["vertex"].to_numpy()
-    opens = np.r_[True, vertices[1:] != vertices[:-1]]
+    """One list for each vertex. Its known list has the code and comes before all proposals."""
+    owner, vertices = pd.factorize(rows["vertex"].to_numpy())
     neighbors, row = from_lists(rows["neighbors"])
-    entries = Entries((opens.cumsum() - 1)[row], neighbors, rows["closeness"].flatten().to_numpy())
-    heads = {"vertex": vertices[opens], "code": rows["code"].filter(opens)}
+    entries = Entries(owner[row], neighbors, rows["closeness"].flatten().to_numpy())
+    heads = {"vertex": vertices, "code": rows["code"].drop_null()}
     return _best(heads, entries, rows["fresh"].flatten().to_numpy(zero_copy_only=False), size)
 
 
