@@ -6,7 +6,6 @@ shuffled by key. Otherwise the hot keys are found and salted. Either way the res
 plain join.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegralType
 
 from citeweave.session import together
-from citeweave.sources.storage import small_table
+from citeweave.sources.storage import materialize, small_table
 
 # A key is salted once it has more rows than this setting.
 HOT_KEY_ROWS = "spark.citeweave.hotKeyRows"
@@ -27,6 +26,9 @@ MAX_HOT_KEYS = 1_000
 SIGHTINGS = 100
 # Spark gives every core a part of a scan once there is this much for each.
 BYTES_PER_TASK = 4 << 20
+REMEMBERED_TABLES = 256
+
+_counted: dict[tuple, dict[int, int]] = {}
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -51,22 +53,19 @@ def widen(rows: DataFrame) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], fanout: int = 1) -> dict[int, int]:
-    """The number of salts that each hot key needs, by the hash of the key."""
+    """The number of salts that each of the hottest keys needs, by the hash of the key.
+
+    A table is counted once for all its joins. An outdated answer could cost time but never a row.
+    """
     spark = rows.sparkSession
-    rows_per_salt = max(1, int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS))) // fanout)
-    seen_per_salt = min(SIGHTINGS, rows_per_salt)
-    frequent = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(seen_per_salt / rows_per_salt, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .where(F.col("count") > seen_per_salt)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
-    most = 8 * shuffle_partitions(spark)
-    return {key_hash: min(most, math.ceil(seen / seen_per_salt)) for key_hash, seen in frequent}
+    limits = spark.conf.get(HOT_KEY_ROWS, None), shuffle_partitions(spark), fanout
+    known_as = rows.select(*keys).semanticHash(), *limits
+    if (hot := _counted.get(known_as)) is None:
+        hottest = _salt_counts(rows, keys, fanout).orderBy(F.desc("seen")).take(MAX_HOT_KEYS)
+        if len(_counted) >= REMEMBERED_TABLES:
+            _counted.clear()
+        hot = _counted[known_as] = {key_hash: count for key_hash, count, _ in hottest}
+    return hot
 
 
 def salted_join(
@@ -111,8 +110,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     """
     hot_left, hot_right = together(
         left.sparkSession,
-        lambda: hot_keys(left, keys, FANOUT_FACTOR),
-        lambda: hot_keys(right, keys, FANOUT_FACTOR),
+        lambda: _all_hot_keys(left, keys),
+        lambda: _all_hot_keys(right, keys),
     )
     left, right, tile_row = _salt(left, right, keys, hot_left, "_tile_row")
     right, left, tile_column = _salt(right, left, keys, hot_right, "_tile_column")
@@ -122,23 +121,57 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return left.join(right.hint("merge"), on).drop(*tile_row, *tile_column)
 
 
+def _salt_counts(rows: DataFrame, keys: Sequence[str], fanout: int) -> DataFrame:
+    spark = rows.sparkSession
+    rows_per_salt = max(1, int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS))) // fanout)
+    seen_per_salt = min(SIGHTINGS, rows_per_salt)
+    # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+    salts = F.least(F.lit(8 * shuffle_partitions(spark)), F.ceil(F.col("seen") / seen_per_salt))
+    return (
+        rows.select(F.xxhash64(*keys).alias("_key_hash"))
+        .sample(seen_per_salt / rows_per_salt, seed=0)
+        .groupBy("_key_hash")
+        .agg(F.count("*").alias("seen"))
+        .where(F.col("seen") > seen_per_salt)
+        .select("_key_hash", salts.cast("int").alias("_salts"), "seen")
+    )
+
+
+def _all_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int] | DataFrame:
+    """Every key of a many-to-many join that needs salts; as a table if there are very many.
+
+    Such a key costs the square of its rows, so even a small share of the rows can be too much.
+    """
+    hot = hot_keys(rows, keys, FANOUT_FACTOR)
+    if len(hot) < MAX_HOT_KEYS:
+        return hot
+    return materialize(_salt_counts(rows, keys, FANOUT_FACTOR).drop("seen"))
+
+
 def _salt(
-    split: DataFrame, copied: DataFrame, keys: Sequence[str], hot: dict[int, int], name: str
+    split: DataFrame,
+    copied: DataFrame,
+    keys: Sequence[str],
+    hot: dict[int, int] | DataFrame,
+    name: str,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Deal each hot key's rows in ``split`` to its salts, and copy those in ``copied`` to all.
 
     A salt comes from the row's ids and its input partition. That also spreads exact copies, and
     unlike a random number it is the same when a lost task runs again.
     """
-    if not hot:
+    if hot == {}:
         return split, copied, []
-    salts = small_table(split.sparkSession, list(hot.items()), "_key_hash bigint, _salts int")
+    listed, schema = isinstance(hot, dict), "_key_hash bigint, _salts int"
+    salts = F.broadcast(small_table(split.sparkSession, [*hot.items()], schema)) if listed else hot
     key_hash = F.xxhash64(*(F.col(key).cast(split.schema[key].dataType) for key in keys))
     ids = [f.name for f in split.schema if isinstance(f.dataType, (IntegralType, BinaryType))]
-    count = F.coalesce("_salts", F.lit(1))
+    on, count = [f"{name}_key"], F.coalesce(f"{name}_count", F.lit(1))
+    salts = salts.toDF(*on, f"{name}_count")
 
     def with_salt(rows: DataFrame, salt) -> DataFrame:
-        counted = rows.join(F.broadcast(salts), key_hash == F.col("_key_hash"), "left")
+        hashed = rows.withColumn(*on, key_hash)
+        counted = hashed.join(salts, on, "left") if listed else lookup(hashed, salts, on, "left")
         return counted.select(*rows.columns, salt.alias(name))
 
     return (

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from citeweave.operators import skew
 from citeweave.operators.ranking import running_totals, top_k
 from citeweave.operators.skew import fanout_join, hot_keys, lookup
 from tests.support import assert_same_table, settings
@@ -62,6 +63,18 @@ def test_fanout_join_spreads_a_key_that_is_hot_on_both_sides(skewed, as_if_huge,
     assert largest_task_share(joined) < 0.3
 
 
+def test_tiles_cover_more_hot_keys_than_are_ever_listed(skewed, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
+    left = skewed.selectExpr("id", "id % 50 AS key")
+    right = left.where("id < 400").withColumnRenamed("id", "other_id")
+    assert skew._all_hot_keys(left, ["key"]).count() == 50
+    assert_same_table(skew.tiled_join(left, right, ["key"]), left.join(right, "key"))
+
+
+def test_a_table_is_counted_once_for_all_its_joins(skewed, as_if_huge):
+    assert hot_keys(skewed, ["key"]) is hot_keys(skewed, ["key"])
+
+
 def test_top_k_limits_groups_before_the_shuffle(skewed, capsys):
     plan = physical_plan(top_k(skewed, ["key"], ["id"], 3), capsys)
     assert "3, Partial" in plan[plan.index("Exchange") :]
