@@ -5,11 +5,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from citeweave.operators import embeddings
 from citeweave.plans import features, features_sql, similarity, text, text_sql
-from citeweave.sources.storage import small_table
-from tests.support import assert_same_table, query, tuples, unit_abstracts
+from citeweave.sources.catalog import read_papers
+from tests.support import AS_IF_HUGE, assert_same_table, query, settings, tuples, unit_abstracts
 
 
 def title_tokens(data_dir) -> dict[int, list[str]]:
@@ -43,16 +44,22 @@ def test_an_embedding_is_the_mean_of_the_stored_word_vectors(spark, awkward, tmp
         assert embedding == pytest.approx(np.mean(words, axis=0))
 
 
-@pytest.mark.parametrize("max_trained_words", [0, 2])
-def test_words_beyond_the_training_limit_still_get_vectors(spark, max_trained_words):
-    titles = [(1, ["a", "b", "a"]), (2, ["b", "a", "rare"]), (3, ["alone"]), (4, [])]
-    texts = small_table(spark, titles, "paper_id bigint, tokens array<string>")
-    rows = tuples(embeddings.learn_word_vectors(texts, max_trained_words=max_trained_words))
-    vector = {token: np.array(values) for token, _, values in rows}
-    assert set(vector) == {"a", "b", "rare", "alone"}
-    assert all(len(values) == 20 and values.any() for values in vector.values())
-    if max_trained_words:
-        assert vector["rare"] == pytest.approx((vector["a"] + vector["b"]) / 2)
+def test_every_word_of_a_huge_vocabulary_is_trained(spark):
+    once = "transform(sequence(1, 5), n -> concat(id, '-', n))"
+    texts = spark.range(102_000).selectExpr("id AS paper_id", f"array_append({once}, 'a') AS tokens")
+    learned = embeddings.learn_word_vectors(texts, size=2)
+    start = embeddings._random_state(2, embeddings.SEED)
+    moved = F.col("vector")[0] != start[0] + start[2]
+    assert tuple(learned.agg(F.count("*"), F.count_if(moved)).first()) == (510_001, 510_001)
+
+
+def test_two_fits_on_several_shards_agree(spark, large_sample):
+    titles = embeddings.sentences(read_papers(spark, large_sample, "title"))
+    first = tuples(embeddings.learn_word_vectors(titles, tokens_per_shard=10_000))
+    with settings(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": "3"}):
+        second = tuples(embeddings.learn_word_vectors(titles.repartition(5), tokens_per_shard=10_000))
+    assert [row[:2] for row in first] == [row[:2] for row in second]
+    assert np.allclose([row[2] for row in first], [row[2] for row in second], rtol=0, atol=1e-9)
 
 
 def test_graph_features(spark, awkward):
@@ -67,8 +74,15 @@ def test_graph_features(spark, awkward):
         assert value == pytest.approx(a @ b / ((a @ a) * (b @ b) or 1))
 
 
-def test_nearest_papers_are_related_even_without_a_shared_word(spark, sample):
+def test_nearest_papers_are_related_even_without_a_shared_word(spark, sample, monkeypatch):
+    embed, embedded = embeddings.embed, []
+    monkeypatch.setattr(embeddings, "embed", lambda *a: embedded.append(embed(*a)) or embedded[0])
     found = tuples(similarity.embedding_nearest_papers(spark, sample))
+    ids, _, points = zip(*tuples(embedded[0]))
+    points = np.array([direction(point) for point in points])
+    fifth_best = dict(zip(ids, np.sort(points @ points.T)[:, -6]))
+    assert np.mean([row[2] >= fifth_best[row[0]] - 1e-9 for row in found]) > 0.9
+
     titles = {key: set(title) - {""} for key, title in title_tokens(sample).items()}
     assert Counter(row[0] for row in found) == {key: 5 for key, words in titles.items() if words}
     assert [row[4] for row in found] == [len(titles[a] & titles[b]) for a, b, *_ in found]
