@@ -168,13 +168,14 @@ class LinkGraph:
         # far_loops, so those rows take a harmless key of their own instead of all meeting there.
         probe_id = F.expr("IF(neighbor_id = far_id, near_id, far_id)")
         on_far_list = F.expr("IF(neighbor_id = far_id, far_loops, coalesce(far_multiplicity, 0))")
-        return (
+        probes = (
             fanout_join(oriented, near_lists, ["near_id"])
             .where(f"neighbor_id = far_id OR (far_mask & {_NEIGHBOR_BIT}) != 0")
             .withColumn("probe_id", probe_id)
-            .join(far_lists, ["probe_id", "neighbor_id"], "left")
-            .withColumn("shared", F.least("multiplicity", on_far_list))
         )
+        # All papers that cite two hubs ask for one on the list of the other, which is a hot key.
+        answered = lookup(probes, far_lists, ["probe_id", "neighbor_id"], "left")
+        return answered.withColumn("shared", F.least("multiplicity", on_far_list))
 
 
 def split_with_graph_features(pairs: DataFrame, train_share: float) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeweave.functions.vectors import fingerprint
 from citeweave.operators.pairs import join_ends
 from citeweave.operators.ranking import top_k
 from citeweave.operators.skew import fanout_join, lookup
@@ -13,15 +14,17 @@ from citeweave.sources.storage import materialize
 
 MAX_HOPS = 4
 LONG_LIST = 500
+CIRCLE_PAIR = ["circle", "dst_id"]
 
 
 def two_hop_candidates(edges: DataFrame, k: int = 10, long_list: int = LONG_LIST) -> DataFrame:
     """For each paper, the ``k`` papers that it does not cite but most of its references do.
 
-    A much-cited paper with a huge reference list would multiply the two. So an ordinary paper does
-    not walk the longest of its references' lists if that has over ``long_list`` entries. It takes
-    the lowest few ids from it, and otherwise only looks up there what it has found in other ways.
-    The result is exact: what it never sees has a single path and loses the tie to ``k`` lower ids.
+    A much-cited paper with a huge reference list would multiply the two. So an ordinary paper walks
+    no list of over ``long_list`` entries. All papers that cite the same long lists form a *circle*,
+    for which those lists are added up and ranked once. A paper takes the first few of that ranking,
+    and otherwise only looks up there what it has found in other ways. The result is exact: what it
+    never sees has no other path and ranks behind ``k`` candidates that it does see.
     """
     lengths = materialize(edges.groupBy(F.col("src_id").alias("paper_id")).count())
     first_steps = edges.selectExpr("src_id", "dst_id AS via_id")
@@ -31,25 +34,29 @@ def two_hop_candidates(edges: DataFrame, k: int = 10, long_list: int = LONG_LIST
     if long_lists.isEmpty():
         return best(_sum_paths(fanout_join(first_steps, onward, ["via_id"]), edges))
 
-    skipped = materialize(
-        join_ends(edges, lengths)
-        .where(f"dst_count > {long_list} AND src_count + {k} <= {long_list}")
-        .groupBy("src_id", F.expr(f"int(src_count + {k}) AS enough"))
-        .agg(F.expr("max_by(dst_id, struct(dst_count, dst_id)) AS via_id"))
+    shared = f"dst_count > {long_list} AND src_count + {k} < {long_list}"
+    steps = materialize(join_ends(edges, lengths))
+    members = materialize(
+        steps.where(shared)
+        .groupBy("src_id", F.expr(f"int(src_count + {k + 1}) AS enough"))
+        .agg(
+            F.sort_array(F.collect_list("dst_id")).alias("lists"),
+            F.expr("max_by(dst_id, struct(dst_count, dst_id)) AS longest"),
+        )
+        .withColumn("circle", fingerprint(F.col("lists")))
     )
     listed = materialize(lookup(onward, long_lists, ["via_id"]))
-    heads = top_k(listed, ["via_id"], ["dst_id"], long_list).groupBy("via_id")
-    heads = heads.agg(F.sort_array(F.collect_list("dst_id")).alias("head"))
-    lowest = lookup(skipped, heads, ["via_id"]).selectExpr(
-        "via_id", "src_id", "explode(slice(head, 1, enough)) AS dst_id", "0 AS paths"
+    sums, heads = _rank_for_circles(members, listed, long_list)
+    leading = lookup(members, heads, ["circle"]).selectExpr(
+        "src_id", "explode(slice(head, 1, enough)) AS dst_id", "0 AS paths"
     )
-    other_steps = materialize(first_steps.join(skipped, ["src_id", "via_id"], "left_anti"))
-    walked = fanout_join(other_steps, onward, ["via_id"]).unionByName(lowest)
+    own_steps = steps.where(f"NOT ({shared})").selectExpr("src_id", "dst_id AS via_id")
+    walked = fanout_join(own_steps, onward, ["via_id"]).drop("via_id").unionByName(leading)
     seen = materialize(_sum_paths(walked, edges))
-    seen = materialize(lookup(seen, skipped.drop("enough"), ["src_id"], "left"))
-    more_paths = listed.withColumnRenamed("paths", "more")
-    looked_up = lookup(seen, more_paths, ["via_id", "dst_id"], "left")
-    return best(looked_up.selectExpr(*PAIR, "paths + coalesce(more, 0) AS paths"))
+    seen = materialize(lookup(seen, members.drop("enough", "lists"), ["src_id"], "left"))
+    seen = lookup(seen, sums.selectExpr("circle", "dst_id", "paths AS more"), CIRCLE_PAIR, "left")
+    seen = seen.selectExpr(*PAIR, "longest", "paths + coalesce(more, 0) AS paths")
+    return best(_with_longest_list(seen, listed).select(*PAIR, "paths"))
 
 
 def shortest_detours(pairs: DataFrame, edges: DataFrame) -> DataFrame:
@@ -119,6 +126,34 @@ def count_walks(pairs: DataFrame, edges: DataFrame, longest: int) -> DataFrame:
     return direct.union(solve(pairs, longest)) if longest > 1 else direct
 
 
+def _rank_for_circles(
+    members: DataFrame, listed: DataFrame, size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Per circle: the ``paths`` over all its lists but the longest, and its best ``size`` ids.
+
+    Many circles may share one longest list, so of that only the lowest ids are read.
+    """
+    circles = materialize(members.select("circle", "lists", "longest").distinct())
+    steps = circles.selectExpr("circle", "longest", "explode(lists) AS via_id")
+    lowest = materialize(top_k(listed, ["via_id"], ["dst_id"], size).drop("place"))
+    walked = fanout_join(steps.where("via_id != longest"), listed, ["via_id"])
+    begun = fanout_join(steps.where("via_id = longest"), lowest, ["via_id"])
+    sums = materialize(
+        walked.unionByName(begun.withColumn("paths", F.lit(0)))
+        .groupBy(*CIRCLE_PAIR, "longest")
+        .agg(F.sum("paths").alias("paths"))
+    )
+    first = top_k(_with_longest_list(sums, listed), ["circle"], [F.desc("paths"), "dst_id"], size)
+    head = F.expr("sort_array(collect_list(struct(place, dst_id))).dst_id AS head")
+    return sums, materialize(first.groupBy("circle").agg(head))
+
+
+def _with_longest_list(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Count one more path where ``dst_id`` stands on the list of the paper ``longest``."""
+    found = lookup(rows, listed.toDF("longest", "dst_id", "more"), ["longest", "dst_id"], "left")
+    return found.withColumn("paths", F.expr("paths + coalesce(more, 0)")).drop("more")
+
+
 def _sum_paths(walked: DataFrame, edges: DataFrame) -> DataFrame:
     """Paths per pair, for the pairs of different papers that have no edge of their own."""
     steps = walked.where("src_id != dst_id").selectExpr(*PAIR, "paths", "false AS cited")

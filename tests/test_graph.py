@@ -1,18 +1,20 @@
 """Graph algorithms against plain Python."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from functools import partial
 
 import numpy as np
 import pytest
 
+from citeweave.operators import paths
 from citeweave.operators.components import connected_components
-from citeweave.operators.paths import two_hop_candidates
+from citeweave.operators.link_graph import LinkGraph
 from citeweave.plans import graph, graph_sql, inputs
 from citeweave.plans.shared_sql import CATALOG, simple_edges
 from citeweave.sources.catalog import SCHEMAS
-from citeweave.sources.storage import small_table
+from citeweave.sources.storage import materialize, small_table
 from tests.support import (
     AS_IF_HUGE,
     assert_same_table,
@@ -119,12 +121,35 @@ def random_graph(folder, papers: int, edges: int, hubs: int) -> str:
     )
 
 
-def test_shortening_long_reference_lists_changes_no_candidate(spark, tmp_path):
-    data_dir = random_graph(tmp_path, papers=120, edges=400, hubs=2)
-    found = two_hop_candidates(inputs.citation_edges(spark, data_dir), k=10, long_list=15)
+@pytest.mark.parametrize(("hubs", "long_list"), [(2, 15), (4, 25)])
+def test_shortening_long_reference_lists_changes_no_candidate(spark, tmp_path, hubs, long_list):
+    data_dir = random_graph(tmp_path, papers=120, edges=400, hubs=hubs)
+    found = paths.two_hop_candidates(inputs.citation_edges(spark, data_dir), 10, long_list)
     assert_same_table(found, query(data_dir, graph_sql.TWO_HOP_LINK_CANDIDATES))
 
 
+def two_reviews(spark, size: int):
+    """Papers 0 and 1 are both cited by ``size`` papers, and each cites as many others."""
+    edges = [(1000 + n, hub) for n in range(size) for hub in (0, 1)]
+    edges += [(hub, 10_000 * (hub + 1) + n) for n in range(size) for hub in (0, 1)]
+    return small_table(spark, edges, SCHEMAS["citations"])
+
+
+def test_two_much_cited_reviews_do_not_multiply_the_stored_rows(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(paths, "materialize", lambda t: written.append(materialize(t)) or written[-1])
+    assert paths.two_hop_candidates(two_reviews(spark, 600)).count() == 6000
+    assert max(table.count() for table in written) <= 13 * 600
+
+
+def test_probes_for_one_hub_on_the_list_of_another_are_salted(spark, as_if_huge):
+    links = two_reviews(spark, 300).union(small_table(spark, [(0, 1)], SCHEMAS["citations"]))
+    found = LinkGraph.from_links(links).features(links.where("src_id >= 1000"))
+    assert Counter(row[2] for row in tuples(found)) == {1: 600}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(probe_id#\w+, neighbor_id#\w+, _salt", plan)
+
+
 def test_path_lengths_between_all_papers_of_a_graph_full_of_cycles(spark, tmp_path):
     data_dir = random_graph(tmp_path, papers=14, edges=42, hubs=0)
     expected = query(data_dir, graph_sql.REQUEST_PATH_LENGTHS)
