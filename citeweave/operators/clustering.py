@@ -20,28 +20,36 @@ ATTEMPTS = 3
 
 @dataclass(frozen=True)
 class Clustering:
-    """Each paper's ``cluster_id`` and ``squared_distance``, and the mean silhouette."""
+    """Each paper's ``cluster_id`` and ``squared_distance``, the mean silhouette, the centers."""
 
     papers: DataFrame
     silhouette: float
+    centers: np.ndarray
 
 
-def kmeans(papers: DataFrame, width: int, k: int, seed: int = SEED) -> Clustering:
+def kmeans(
+    papers: DataFrame, width: int, k: int, seed: int = SEED, by_center: bool = False
+) -> Clustering:
     """Cluster stored papers by their sparse ``vector`` of the given width.
 
-    Clusters are numbered in the order of their lowest ``paper_id``. Distances are to the mean of
-    the cluster's own vectors, and the silhouette uses squared Euclidean distance.
+    Clusters are numbered in the order of their lowest ``paper_id``, or ``by_center`` in that of
+    their first coordinate. Distances are to the mean of the cluster's own vectors, and the
+    silhouette uses squared Euclidean distance. Other columns of ``papers`` are kept.
     """
-    digest = F.xxhash64(F.map_entries("vector"))
-    if not papers.agg(F.min(digest) < F.max(digest)).first()[0]:
-        all_alike = papers.selectExpr("paper_id", "0 AS cluster_id", "0D AS squared_distance")
-        return Clustering(all_alike, 0.0)
-    assigned, sizes = _assign(_with_ml_vector(papers, width), k, seed)
+    digest, kept = F.xxhash64(F.map_entries("vector")), papers.drop("vector").columns
     numbers, centers = np.zeros(k, int), np.zeros((k, width))
-    numbers[list(sizes)] = range(len(sizes))
+    varied, example = papers.agg(F.min(digest) < F.max(digest), F.first("vector")).first()
+    if not varied:
+        for key, value in (example or {}).items():
+            centers[0, key] = value
+        all_alike = papers.selectExpr(*kept, "0 AS cluster_id", "0D AS squared_distance")
+        return Clustering(all_alike, 0.0, centers[:1])
+    assigned, sizes = _assign(_with_ml_vector(papers, width), k, seed)
     totals = assigned.select("prediction", F.explode("vector")).groupBy("prediction", "key")
     for prediction, key, total in totals.sum("value").take(k * width):
         centers[prediction, key] = total / sizes[prediction]
+    order = sorted(sizes, key=lambda number: centers[number, 0]) if by_center else list(sizes)
+    numbers[order] = range(len(order))
 
     cluster = F.col("prediction")
     in_own_center = F.transform_keys("vector", lambda key, _: cluster * width + key)
@@ -51,11 +59,11 @@ def kmeans(papers: DataFrame, width: int, k: int, seed: int = SEED) -> Clusterin
         + F.get(vectors.constant_array((centers**2).sum(axis=1)), cluster)
     )
     described = assigned.select(
-        "paper_id",
+        *kept,
         F.get(vectors.constant_array(numbers, "int"), cluster).alias("cluster_id"),
         F.greatest(squared_distance, F.lit(0.0)).alias("squared_distance"),
     )
-    return Clustering(described, ClusteringEvaluator().evaluate(assigned))
+    return Clustering(described, ClusteringEvaluator().evaluate(assigned), centers[order])
 
 
 def _assign(points: DataFrame, k: int, seed: int) -> tuple[DataFrame, dict[int, int]]:

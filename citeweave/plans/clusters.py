@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeweave.functions.vectors import constant_array
 from citeweave.operators.clustering import Clustering, kmeans
 from citeweave.operators.tfidf import ABSTRACT, unit_vectors
 from citeweave.operators.years import ERAS, YearHistogram, mean_silhouette
@@ -37,8 +38,12 @@ def kmeans_clusters(
 ) -> DataFrame:
     """The eras that iterative k-means settles on, to set beside the exact ``year_clusters``."""
     dated = read_papers(spark, data_dir, "pub_year").dropna()
-    points = materialize(dated.selectExpr("paper_id", "map(0, double(pub_year)) AS vector"))
-    return _reported(kmeans(points, 1, k), output_dir)
+    points = materialize(dated.selectExpr("*", "map(0, double(pub_year)) AS vector"))
+    eras = kmeans(points, 1, k, by_center=True)
+    center = F.get(constant_array(eras.centers[:, 0]), "cluster_id").alias("center")
+    return _reported(eras, output_dir).select(
+        "paper_id", "pub_year", "cluster_id", center, "squared_distance"
+    )
 
 
 def abstract_clusters(

@@ -56,14 +56,16 @@ def test_one_year_is_one_cluster(spark, tmp_path):
     one_era = [(0, 2001, 0, 2001, 0), (1, 2001, 0, 2001, 0)]
     assert tuples(clusters.year_clusters(spark, data_dir)) == one_era
     assert tuples(clusters.year_cluster_k_sweep(spark, data_dir)) == []
-    assert tuples(clusters.kmeans_clusters(spark, data_dir)) == [(0, 0, 0), (1, 0, 0)]
+    assert tuples(clusters.kmeans_clusters(spark, data_dir)) == one_era
 
 
 def test_kmeans_on_years(spark, tmp_path):
-    data_dir = catalog_of_years(tmp_path, [1992, 1993, 1993, 1995, 2001, 2003, None])
+    data_dir = catalog_of_years(tmp_path, [2003, 1992, 1993, 1993, 1995, 2001, None])
     rows = tuples(clusters.kmeans_clusters(spark, data_dir, str(tmp_path / "out")))
-    assert [row[1] for row in rows] == [0, 0, 0, 0, 1, 1]
-    assert [row[2] for row in rows] == pytest.approx([1.5625, 0.0625, 0.0625, 3.0625, 1, 1])
+    exact = tuples(clusters.year_clusters(spark, data_dir))
+    assert [row[:4] for row in rows] == [row[:4] for row in exact]
+    assert [row[2] for row in rows] == [1, 0, 0, 0, 0, 1]
+    assert [row[4] for row in rows] == pytest.approx([1, 1.5625, 0.0625, 0.0625, 3.0625, 1])
     reported = spark.read.parquet(str(tmp_path / "out/metrics")).first().silhouette
     assert reported == pytest.approx(0.950475, abs=1e-6)
 
