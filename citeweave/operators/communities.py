@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from citeweave.operators.components import flatten_levels
 from citeweave.operators.pairs import both_ways, join_ends
 from citeweave.operators.skew import lookup
-from citeweave.sources.storage import materialize
+from citeweave.sources.storage import materialize, release
 
 SWEEPS = 4
 MIN_GAIN = 0.1
@@ -32,13 +32,17 @@ def find_communities(
         if not volume:
             return groups.drop("degree")
         for sweep in range(sweeps):
-            groups = _move(weighted, groups, volume, len(levels) * sweeps + sweep)
+            moved = _move(weighted, groups, volume, len(levels) * sweeps + sweep)
+            release(groups)
+            groups = moved
         groups = groups.drop("degree")
-        weighted = materialize(
+        contracted = materialize(
             join_ends(weighted, groups)
             .groupBy(F.col("src_group_id").alias("src_id"), F.col("dst_group_id").alias("dst_id"))
             .agg(F.sum("weight").alias("weight"))
         )
+        release(weighted)
+        weighted = contracted
         before, modularity = modularity, _modularity(weighted, volume)
         if modularity > before:
             levels.append(groups)

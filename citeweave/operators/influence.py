@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from citeweave.operators.skew import fits_broadcast, hot_keys, lookup, salted_join
 from citeweave.sources.catalog import PAIR
-from citeweave.sources.storage import materialize
+from citeweave.sources.storage import materialize, release
 
 DAMPING = 0.85
 # PageRank runs in legs of this many steps. Each leg is one Spark query and is stored.
@@ -45,10 +45,12 @@ def pagerank(
             break
         moving = legs[-1].where(F.col("latest") > left_per_leg)
         if reached < active / 4 and (inner := _closed_part(shares, legs[-1])) is not None:
+            release(shares)
             shares, active = inner, reached
 
     per_paper = reduce(DataFrame.union, legs).groupBy("paper_id")
     received = materialize(per_paper.agg(F.sum("earlier").alias("total")))
+    release(shares, *legs)
     whole = received.agg(F.sum("total")).first()[0]
     return received.select("paper_id", (F.col("total") / F.lit(whole)).alias("pagerank"))
 

@@ -5,6 +5,10 @@ in ``papers``, a ``request_id``, a ``report_id`` or an ``update_id`` are taken t
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from citeweave.operators.skew import fits_broadcast, widen
+from citeweave.sources.storage import materialize
 
 PAIR = ["src_id", "dst_id"]
 PAPER_FIELDS = ["pub_year", "title", "authors", "journal", "abstract"]
@@ -36,8 +40,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_papers(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    """One row per paper with ``paper_id`` and ``fields``; no other column is read or shuffled."""
-    return read_table(spark, data_dir, "papers").select("paper_id", *fields).distinct()
+    """One row per paper with ``paper_id`` and ``fields``; no other column is read or shuffled.
+
+    Abstracts are most of a catalog, so they are compared only for the few ids that are repeated.
+    """
+    papers = read_table(spark, data_dir, "papers").select("paper_id", *fields)
+    if "abstract" not in fields:
+        return papers.distinct()
+    repeated = materialize(papers.groupBy("paper_id").count().where("count > 1").drop("count"))
+    if not fits_broadcast(repeated):
+        return papers.distinct()
+    once, copies = (papers.join(F.broadcast(repeated), "paper_id", how) for how in ("anti", "semi"))
+    return widen(once).union(copies.distinct())
 
 
 def read_labeled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
