@@ -131,7 +131,11 @@ def refresh_pair_features(pairs: DataFrame, found: DataFrame, output_dir: str) -
         .where("src_touched OR dst_touched")
         .select(*PAIR, *STRUCTURE_FEATURES)
     )
-    table.upsert_any(LinkGraph.from_links(links.union(log.read())).features(stale).subtract(stale))
+    # A pair's features need the neighbor lists of its own two papers and no others.
+    ends = stale.selectExpr("explode(array(src_id, dst_id)) AS paper_id", "true AS needed")
+    nearby = join_ends(links.union(log.read()), materialize(ends.distinct()), "left")
+    graph = LinkGraph.from_links(nearby.where("src_needed OR dst_needed"))
+    table.upsert_any(graph.features(stale).subtract(stale))
 
     old = table.read(0).toDF(*PAIR, "old_common_neighbors", "old_in_degree_gap")
     new = table.read().toDF(*PAIR, "new_common_neighbors", "new_in_degree_gap")

@@ -3,18 +3,21 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
+KEY_SLOTS = 1 << 22
+
 # The folder of every table that ``materialize`` wrote. No other path is ever removed.
 _scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[list[DataFrame]] = ContextVar("scratch tables of the innermost scope")
@@ -45,6 +48,21 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, which is built and stored only if no earlier run completed it."""
+    return spark.read.parquet(path) if is_complete(spark, path) else store(build(), path)
+
+
+def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose keys are in ``wanted``, and a few more, without a shuffle.
+
+    Keys are compared by a short hash, so at most ``KEY_SLOTS`` integers are broadcast.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS)).cast("int")
+    slots = wanted.select(slot.alias("_slot")).distinct()
+    return table.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
+
+
 def publish(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Store the one result table of a job under ``name`` in its output folder."""
     return store(rows, f"{output_folder(rows.sparkSession, output_dir)}/{name}")

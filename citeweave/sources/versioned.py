@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.sources.storage import complete_tables, materialize, small_table, store
+from citeweave.sources.storage import complete_tables, materialize, narrow_to, small_table, store
 
 
 class AppendTable:
@@ -94,17 +94,25 @@ class KeyedTable:
         if not rows.isEmpty():
             self.upsert(rows)
 
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were after commit ``up_to``."""
-        return self._resolve(up_to, up_to)
+    def read(self, up_to: int | None = None, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were after commit ``up_to``.
+
+        Given a table of ``wanted`` keys, nearly all other rows are dropped before any shuffle.
+        """
+        return self._resolve(up_to, up_to, wanted)
+
+    def _resolve(
+        self, snapshot_up_to: int | None, changes_up_to: int | None, wanted: DataFrame | None = None
+    ) -> DataFrame:
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if wanted is None else narrow_to(rows, wanted, self.keys)
 
-    def _resolve(self, snapshot_up_to: int | None, changes_up_to: int | None) -> DataFrame:
         snapshot = self.snapshots.commits(snapshot_up_to)[-1:]
-        base = self.snapshots.read_commits(snapshot).drop("commit")
+        base = narrowed(self.snapshots.read_commits(snapshot).drop("commit"))
         since = [n for n in self.changes.commits(changes_up_to) if n > max(snapshot, default=0)]
         if not since:
             return base
-        changes = self.changes.read_commits(since)
+        changes = narrowed(self.changes.read_commits(since))
         latest = changes.groupBy(self.keys).agg(
             F.max_by(F.struct(*base.columns), "commit").alias("latest")
         )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citeweave.operators.influence import in_degrees
 from citeweave.sources.catalog import PAIR, SCHEMAS
-from citeweave.sources.storage import materialize
+from citeweave.sources.storage import narrow_to, store_once
 from citeweave.sources.versioned import AppendTable, KeyedTable
 from citeweave.streaming.feeds import catch_up, utc_day
 
@@ -20,15 +20,18 @@ def track_in_degrees(reports: DataFrame, citations: DataFrame, output_dir: str)
     """Keep each paper's number of distinct citers, starting from the distinct ``citations``.
 
     A citation counts once however much later it is reported again, so the stream remembers every
-    pair that it has seen. Each batch rewrites only the papers that gained a citer.
+    pair that it has seen. The citations are stored on the first start. A batch shuffles only those
+    that it names, and rewrites only the papers that gained a citer.
     """
-    spark, known = reports.sparkSession, materialize(citations.where("src_id != dst_id"))
+    spark, path = reports.sparkSession, f"{output_dir}/static/citations"
+    known = store_once(spark, path, lambda: citations.where("src_id != dst_id"))
     degrees = KeyedTable(spark, f"{output_dir}/in_degrees", DEGREE_SCHEMA, ["paper_id"])
     degrees.seed(in_degrees(known).withColumn("gained", F.lit(0)))
 
     def add_citers(first_seen: DataFrame, commit: int) -> None:
-        gains = in_degrees(first_seen.join(known, PAIR, "left_anti")).toDF("paper_id", "gain")
-        raised = gains.join(degrees.read(commit - 1), "paper_id", "left").fillna(0)
+        new = first_seen.join(narrow_to(known, first_seen, PAIR), PAIR, "left_anti")
+        held = degrees.read(commit - 1, wanted=first_seen.selectExpr("dst_id AS paper_id"))
+        raised = in_degrees(new).toDF("paper_id", "gain").join(held, "paper_id", "left").fillna(0)
         sums = ("in_degree + gain AS in_degree", "gained + gain AS gained")
         degrees.upsert(raised.selectExpr("paper_id", *sums), commit)
 

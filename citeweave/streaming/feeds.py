@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.sources.catalog import SCHEMAS, read_table
-from citeweave.sources.storage import is_complete, materialize
+from citeweave.sources.storage import is_complete, materialize, scratch_scope
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
@@ -46,11 +46,16 @@ def catch_up(
     versioned table therefore stores every row exactly once.
     """
     spark = stream.sparkSession
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle(materialize(batch, spark), number + 1)
+
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
-        .foreachBatch(lambda batch, number: handle(materialize(batch, spark), number + 1))
+        .foreachBatch(run_batch)
         .start()
     )
     try:

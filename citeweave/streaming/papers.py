@@ -1,14 +1,17 @@
 """Jobs on the stream of paper updates."""
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import DataFrame
 
 from citeweave.jobs.maintenance import winning_updates
 from citeweave.operators.set_join import JaccardJoin, key_size_for
 from citeweave.operators.skew import fanout_join, lookup
-from citeweave.operators.tfidf import TITLE, term_counts
+from citeweave.operators.tfidf import TITLE, IdfWeights, term_counts
 from citeweave.operators.titles import TitleSets, bucket_sets
 from citeweave.sources.catalog import PAPER_FIELDS, SCHEMAS
-from citeweave.sources.storage import materialize
+from citeweave.sources.storage import materialize, narrow_to, store_once
 from citeweave.sources.versioned import AppendTable, KeyedTable
 from citeweave.streaming.feeds import catch_up
 
@@ -29,26 +32,34 @@ def track_paper_changes(updates: DataFrame, output_dir: str) -> DataFrame:
 def link_new_papers(updates: DataFrame, papers: DataFrame, output_dir: str) -> DataFrame:
     """Propose a link between every new paper and each catalog paper with a similar title.
 
-    The catalog's titles are indexed once, and every batch is joined to that index. The later paper
-    is the citing one, and in the same year it is the new one.
+    The catalog's titles are indexed and stored on the first start, and a batch shuffles only what
+    it needs of them. The later paper is the citing one, and in the same year it is the new one.
     """
-    catalog = TitleSets.of(papers.select("paper_id", "pub_year", "title"))
-    matcher = JaccardJoin(key_size=key_size_for(catalog.weights.papers))
-    index = materialize(matcher.index(catalog.sets))
-    known = materialize(papers.select("paper_id"))
-    catalog_papers = catalog.papers.selectExpr(
+
+    def static(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return store_once(updates.sparkSession, f"{output_dir}/static/{name}", build)
+
+    catalog = cache(lambda: TitleSets.of(papers.select("paper_id", "pub_year", "title")))
+    stored_weights = static("weights", lambda: catalog().weights.to_table(papers.sparkSession))
+    weights = IdfWeights.from_table(stored_weights)
+    matcher = JaccardJoin(key_size=key_size_for(weights.papers))
+    catalog_sets = static("sets", lambda: catalog().sets)
+    index = static("index", lambda: matcher.index(catalog_sets))
+    known = static("paper_ids", lambda: papers.select("paper_id"))
+    catalog_papers = static("papers", lambda: catalog().papers.drop("members")).selectExpr(
         "fingerprint AS src_id", "paper_id AS catalog_id", "pub_year AS catalog_year"
     ).dropna()
     links = AppendTable(updates.sparkSession, f"{output_dir}/proposed_links", LINK_SCHEMA)
 
     def propose(batch: DataFrame, commit: int) -> None:
-        arrivals = term_counts(lookup(batch, known, ["paper_id"], "left_anti"), [TITLE])
-        arrivals = bucket_sets(arrivals, catalog.weights)
+        unknown = lookup(batch, narrow_to(known, batch, ["paper_id"]), ["paper_id"], "left_anti")
+        arrivals = bucket_sets(term_counts(unknown, [TITLE]), weights)
         sets = arrivals.select("fingerprint", "members").distinct()
-        matches = materialize(matcher.probe(index, catalog.sets, sets))
+        matches = materialize(matcher.probe(index, catalog_sets, sets))
         new = arrivals.selectExpr("fingerprint AS dst_id", "update_id", "paper_id", "pub_year")
         matched = materialize(fanout_join(matches, new, ["dst_id"]))
-        proposed = fanout_join(matched, catalog_papers, ["src_id"]).selectExpr(
+        partners = materialize(narrow_to(catalog_papers, matches, ["src_id"]))
+        proposed = fanout_join(matched, partners, ["src_id"]).selectExpr(
             "update_id",
             "catalog_id",
             "IF(pub_year >= catalog_year, paper_id, catalog_id) AS src_id",

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from citeweave.jobs.scoring import LinkModel
 from citeweave.operators.features import content_profiles
 from citeweave.operators.pairs import with_scoring_status
+from citeweave.operators.profiles import Profiles
 from citeweave.operators.skew import lookup
 from citeweave.sources.catalog import PAIR, SCHEMAS
-from citeweave.sources.storage import materialize
+from citeweave.sources.storage import materialize, narrow_to, store_once
 from citeweave.sources.versioned import AppendTable, KeyedTable
 from citeweave.streaming.feeds import catch_up, utc_day
 
@@ -25,16 +26,23 @@ OUTCOME_SCHEMA = "request_id bigint, src_id bigint, dst_id bigint, label int, re
 def answer_requests(
     requests: DataFrame, papers: DataFrame, model_dir: str, output_dir: str
 ) -> DataFrame:
-    """Score each request once with a saved model; those it cannot judge are quarantined."""
+    """Score each request once with a saved model; those it cannot judge are quarantined.
+
+    The papers' profiles are stored once for each version of the model, and a batch shuffles only
+    those of the papers that it names.
+    """
     spark = requests.sparkSession
     model = LinkModel.load(spark, model_dir)
-    profiles = content_profiles(papers, model.weights)
+    path = f"{output_dir}/static/profiles-{LinkModel.versions(spark, model_dir)[-1]}"
+    described = store_once(spark, path, lambda: content_profiles(papers, model.weights).table)
     answers = AppendTable(spark, f"{output_dir}/answers", ANSWER_SCHEMA)
     quarantine = AppendTable(
         spark, f"{output_dir}/quarantine/requests", f"{SCHEMAS['score_requests']}, status string"
     )
 
     def answer(batch: DataFrame, commit: int) -> None:
+        named = batch.select(F.explode(F.array(*PAIR)).alias("paper_id"))
+        profiles = Profiles(materialize(narrow_to(described, named, ["paper_id"])), model.weights)
         unfit = with_scoring_status(batch, profiles.table).where("status != 'scored'")
         quarantine.append(unfit, commit)
         answers.append(model.score(batch, profiles), commit)

@@ -1,10 +1,20 @@
 """Scratch tables and versioned tables."""
 
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from citeweave.sources.storage import materialize, shared_folder, small_table
+from citeweave.sources.storage import (
+    materialize,
+    materialize_by,
+    release,
+    scratch_scope,
+    shared_folder,
+    small_table,
+    store_once,
+)
 from citeweave.sources.versioned import AppendTable, KeyedTable
 from tests.support import tuples
 
@@ -47,3 +57,35 @@ def test_an_unfinished_commit_is_invisible_and_gets_replaced(spark, tmp_path):
 
     table.append_unseen(small_table(spark, [(1, "a"), (2, "b"), (2, "b")], SCHEMA), ["key"])
     assert tuples(table.read()) == [(1, "a"), (2, "b")]
+
+
+def exists(table) -> bool:
+    return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+
+def test_only_superseded_scratch_tables_are_removed(spark, tmp_path):
+    rows = small_table(spark, [(1, "a")], SCHEMA)
+    with scratch_scope() as keep:
+        passing, kept = materialize(rows), keep(materialize(rows))
+        named = store_once(spark, str(tmp_path / "named"), lambda: rows)
+    assert [exists(table) for table in (passing, kept, named)] == [False, True, True]
+    release(kept, named)
+    assert [exists(table) for table in (kept, named)] == [False, True]
+    assert tuples(store_once(spark, str(tmp_path / "named"), pytest.fail)) == [(1, "a")]
+
+
+def test_a_bucketed_table_is_joined_without_a_shuffle(spark, as_if_huge):
+    joined = materialize_by(spark.range(50), "id").join(materialize(spark.range(20)), "id")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert joined.count() == 20
+
+
+def test_a_batch_shuffles_only_its_own_keys_of_a_large_table(spark, tmp_path, as_if_huge):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.seed(spark.range(5000).selectExpr("id AS key", "'old' AS value"))
+    table.upsert(spark.range(0, 5000, 2).selectExpr("id AS key", "'new' AS value"))
+    rows = table.read(wanted=small_table(spark, [(3,), (4,)], "key int"))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    filtered_scan = r"BroadcastHashJoin .* LeftSemi.*\n(?:.*- (?:Project|Filter) .*\n)*.*FileScan"
+    assert len(re.findall(filtered_scan, plan)) == plan.count("FileScan") == 3
+    assert tuples(rows) == [(3, "old"), (4, "new")]
