@@ -26,16 +26,12 @@ def minhash_signature(members: Column, length: int, seed: int = MINHASH_SEED) ->
     )
 
 
-def minhash_winners(members: Column, length: int, seed: int = MINHASH_SEED) -> Column:
-    """The members that supply a value of the min-hash signature, in their order in the set."""
-
-    def winner(table: Column) -> Column:
-        ranked = F.transform(
-            members, lambda m: F.struct(_member_hash(m, table, seed), m.alias("member"))
-        )
-        return F.array_min(ranked)["member"]
-
-    return F.array_intersect(members, F.transform(F.sequence(F.lit(1), F.lit(length)), winner))
+def minhash_sample(members: Column, size: int, seed: int = MINHASH_SEED) -> Column:
+    """The ``size`` members with the lowest hashes. All sets prefer the same members."""
+    ranked = F.transform(
+        members, lambda m: F.struct(_member_hash(m, F.lit(1), seed), m.alias("member"))
+    )
+    return F.slice(F.sort_array(ranked), 1, size)["member"]
 
 
 def bitmap_word(members: Column, word: int, words: int) -> Column:

@@ -45,6 +45,25 @@ def title_candidates(
     return newer_to_older(member_pairs(matches, dated))
 
 
+def title_links(
+    titles: TitleSets,
+    years: YearHistogram,
+    method: Method = "exact",
+    max_distance: Fraction = MAX_DISTANCE,
+    eras: int = ERAS,
+    max_year_gap: int | None = None,
+) -> DataFrame:
+    """The ``title_candidates`` that are ``within_eras``; titles of two eras never even meet."""
+    by_era = titles.by_era(years.cluster_id(F.col("pub_year"), eras))
+    return within_eras(title_candidates(by_era, method, max_distance), years, eras, max_year_gap)
+
+
+def dated_candidates(matches: DataFrame, papers: DataFrame) -> DataFrame:
+    """Turn any matches ``id_a``, ``id_b`` and ``distance`` into links like ``title_candidates``."""
+    pairs = materialize(matches.selectExpr("id_a AS src_id", "id_b AS dst_id", "distance"))
+    return newer_to_older(join_ends(pairs, papers.selectExpr("paper_id", "pub_year AS year")))
+
+
 def same_cluster(years: YearHistogram, eras: int = ERAS) -> Column:
     """Whether ``src_year`` and ``dst_year`` belong to the same era."""
     src_era, dst_era = (years.cluster_id(year, eras) for year in both_ends("year"))
@@ -62,6 +81,22 @@ def within_eras(
     return kept.select(*PAIR, "src_year", "dst_year", cluster_id, "distance")
 
 
+def quality_by_counting(titles: TitleSets, years: YearHistogram, citations: DataFrame) -> DataFrame:
+    """The quality of the ``title_links`` for each way of ``counting``, without listing them."""
+    by_era = titles.by_era(years.cluster_id(F.col("pub_year")))
+    tallies = _tallies(by_era, citations).where(same_cluster(years))
+
+    def totals(counting: str, votes: str) -> Column:
+        sums = (F.expr(f"coalesce(sum({n} * {votes}), 0) AS {n}") for n in ("predicted", "hits"))
+        true_edges = F.lit(edges).cast("long").alias("true_edges")
+        return F.struct(F.lit(counting).alias("counting"), true_edges, *sums)
+
+    edges = citations.count()
+    both = F.array(totals("distinct", "1"), totals("per_match", "IF(src_year = dst_year, 1, 2)"))
+    counted = tallies.where(F.col("tenths") < int(MAX_DISTANCE * 10)).agg(both.alias("totals"))
+    return counted.select(F.inline("totals")).select("*", *link_scores())
+
+
 def rule_sweep(titles: TitleSets, years: YearHistogram, citations: DataFrame) -> DataFrame:
     """Link quality for every distance limit from 0.1 to 0.7 under each of the ``YEAR_RULES``.
 
@@ -69,23 +104,11 @@ def rule_sweep(titles: TitleSets, years: YearHistogram, citations: DataFrame) ->
     and hits are found by putting the distinct true ``citations`` to the rules.
     """
     limits = range(1, int(MAX_DISTANCE * 10) + 1)
-    dated = titles.papers.withColumnRenamed("pub_year", "year").where("year IS NOT NULL")
-    cohorts = materialize(dated.groupBy("fingerprint", "year").count())
-    proposals = join_members(titles.matches(), cohorts).selectExpr(
-        "*",
-        """CASE WHEN src_id != dst_id THEN src_count * dst_count * IF(src_year = dst_year, 2, 1)
-                WHEN src_year = dst_year THEN src_count * (src_count - 1)
-                WHEN src_year > dst_year THEN src_count * dst_count END AS predicted""",
-    )
-    cited = join_ends(citations.where("src_id != dst_id"), dated.drop("fingerprint"))
-    hits = with_overlap(cited.where("src_year >= dst_year")).withColumn("hits", F.lit(1))
-
     rules = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in YEAR_RULES.items())
     counts = (
-        proposals.drop("src_id", "dst_id")
-        .unionByName(hits, allowMissingColumns=True)
+        _tallies(titles, citations)
         .groupBy(
-            F.expr("10 * (union_buckets - shared_buckets) DIV union_buckets AS tenths"),
+            "tenths",
             F.expr("abs(bigint(src_year) - dst_year) AS year_gap"),
             same_cluster(years),
         )
@@ -107,3 +130,19 @@ def rule_sweep(titles: TitleSets, years: YearHistogram, citations: DataFrame) ->
         .fillna(0)
         .select("*", *link_scores())
     )
+
+
+def _tallies(titles: TitleSets, citations: DataFrame) -> DataFrame:
+    """Rows that add up to ``predicted`` and ``hits``, with both years and ``tenths`` of distance."""
+    dated = titles.papers.withColumnRenamed("pub_year", "year").where("year IS NOT NULL")
+    cohorts = materialize(dated.groupBy("fingerprint", "year").count())
+    proposals = join_members(titles.matches(), cohorts).selectExpr(
+        "*",
+        """CASE WHEN src_id != dst_id THEN src_count * dst_count * IF(src_year = dst_year, 2, 1)
+                WHEN src_year = dst_year THEN src_count * (src_count - 1)
+                WHEN src_year > dst_year THEN src_count * dst_count END AS predicted""",
+    )
+    cited = join_ends(citations.where("src_id != dst_id"), dated.drop("fingerprint"))
+    hits = with_overlap(cited.where("src_year >= dst_year")).withColumn("hits", F.lit(1))
+    both = proposals.drop("src_id", "dst_id").unionByName(hits, allowMissingColumns=True)
+    return both.selectExpr("*", "10 * (union_buckets - shared_buckets) DIV union_buckets AS tenths")

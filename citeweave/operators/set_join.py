@@ -5,6 +5,7 @@ ones first. Two sets that must share ``t`` members to match have their first ``k
 within the first ``size - t + k`` of each. So the sets are joined on the ``k``-subsets of those
 prefixes (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). A bitmap test inside the
 join (Sandes, Teodoro and Melo, "Bitmap filter", 2017) stops chance meetings from leaving it.
+If the table has a column ``era``, that is part of every key, and only sets of one era meet.
 """
 
 from collections.abc import Callable
@@ -14,14 +15,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.functions.sets import bitmap_word, minhash_winners, shared_count
+from citeweave.functions.sets import bitmap_word, minhash_sample, shared_count
 from citeweave.operators.pairs import both_ends, join_ends
 from citeweave.operators.skew import fanout_join, lookup, tiled_join, widen
 from citeweave.sources.catalog import PAIR
-from citeweave.sources.storage import materialize
+from citeweave.sources.storage import materialize, narrow_to
 
 MAX_DISTANCE = Fraction(7, 10)
-# Two of 24 min-hashes agree for 99.8% of the pairs at distance 0.7; one of 15 does for 99.5%.
 MINHASH_SAMPLES = 24
 # Two sets that both have more members than this meet on single members.
 LONG_SET = 48
@@ -55,32 +55,32 @@ class JaccardJoin:
 
     def exact(self, sets: DataFrame) -> DataFrame:
         """Every match of two different sets, once."""
-        # The smaller set of a pair can count on a partner of at least its own size.
-        smaller = self._keys(sets, "members", self._prefix("set_size"), "set_size")
-        return self._self_join(sets, smaller, self.index(sets))
+        return self._self_join(sets, "members")
 
     def minhash(self, sets: DataFrame, samples: int = MINHASH_SAMPLES) -> DataFrame:
-        """Nearly every match of two different sets, once, with keys made of min-hash winners.
+        """Nearly every match of two different sets, once, with keys from a min-hash sample.
 
-        However long a set is, it enters the join with at most ``samples`` members.
+        However long a set is, it enters the join with at most ``samples`` members. Its keys are
+        some of those of ``exact``, so it never meets more sets.
         """
-        sampled = widen(sets).withColumn("winners", minhash_winners(F.col("members"), samples))
-        keys = self._keys(materialize(sampled), "winners", "set_size", self._smallest_partner())
-        return self._self_join(sets, keys, keys)
+        sampled = sets.withColumn("sample", minhash_sample(F.col("members"), samples))
+        return self._self_join(sampled, "sample")
 
-    def index(self, sets: DataFrame) -> DataFrame:
+    def index(self, sets: DataFrame, pool: str = "members") -> DataFrame:
         """The keys under which the sets meet every partner that they match, of whatever size."""
         partner = self._smallest_partner()
-        return self._keys(sets, "members", self._prefix(partner), partner)
+        return self._keys(sets, pool, self._prefix(partner), partner)
 
     def probe(self, index: DataFrame, indexed_sets: DataFrame, sets: DataFrame) -> DataFrame:
         """Every match from ``indexed_sets`` to ``sets``, given the stored ``index`` of the former.
 
-        If the keys of ``sets`` are few enough to broadcast, the index is scanned but not shuffled.
+        The index and its sets are scanned, and only what ``sets`` may need of them is shuffled.
         """
-        met = self._meet(index, materialize(self.index(sets)), fanout_join)
+        keys = materialize(self.index(sets))
+        met = self._meet(materialize(narrow_to(index, keys, ["key"])), keys, fanout_join)
         candidates = materialize(met.select(PAIR).distinct())
         left = indexed_sets.selectExpr("fingerprint AS src_id", "members AS src_members")
+        left = narrow_to(left, candidates, ["src_id"])
         right = sets.selectExpr("fingerprint AS dst_id", "members AS dst_members")
         with_left = lookup(candidates, left, ["src_id"])
         return self._verify(lookup(with_left, right, ["dst_id"], keys_from=candidates))
@@ -100,7 +100,7 @@ class JaccardJoin:
         return f"set_size - {self._needed('set_size', partner_size)} + key_size"
 
     def _keys(self, sets: DataFrame, pool: str, prefix: str, smallest_partner: str) -> DataFrame:
-        """One row per set and subset of the first ``prefix`` elements of its column ``pool``.
+        """One row per set and subset of those of its first ``prefix`` members that ``pool`` has.
 
         Tiny sets can match on fewer members than a key has, and long ones have too many subsets.
         The smaller set of a pair therefore decides the key size, and a set gets keys of every size
@@ -110,17 +110,20 @@ class JaccardJoin:
             sequence({smallest_partner}, set_size),
             n -> IF(n > {LONG_SET}, 1, least({self.key_size}, {self._needed("n", "n")}))))"""
         described = ["fingerprint", "set_size", "low_bits", "high_bits"]
+        usable = f"array_intersect(slice(members, 1, {prefix}), pool)"
         keys = (
             widen(sets)
             .select(
                 "fingerprint",
-                pool,
+                "members",
+                F.col(pool).alias("pool"),
+                (F.col("era") if "era" in sets.columns else F.lit(0)).cast("long").alias("key"),
                 F.size("members").alias("set_size"),
                 bitmap_word(F.col("members"), 0, 2).alias("low_bits"),
                 bitmap_word(F.col("members"), 1, 2).alias("high_bits"),
             )
             .selectExpr("*", f"explode({key_sizes}) AS key_size")
-            .selectExpr(*described, "key_size", f"slice({pool}, 1, {prefix}) AS rest", "0L AS key")
+            .selectExpr(*described, "key_size", f"{usable} AS rest", "key")
         )
         for chosen in range(self.key_size):
             choices = f"posexplode(IF(key_size > {chosen}, rest, array(NULL))) AS (place, member)"
@@ -141,7 +144,10 @@ class JaccardJoin:
         needed = self._needed("src_size", "dst_size")
         return join(left, right, ["key"]).where(f"{most_shared} >= {needed}")
 
-    def _self_join(self, sets: DataFrame, smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    def _self_join(self, sets: DataFrame, pool: str) -> DataFrame:
+        # The smaller set of a pair can count on a partner of at least its own size.
+        smaller = self._keys(sets, pool, self._prefix("set_size"), "set_size")
+        larger = self.index(sets, pool)
         in_order = "src_size < dst_size OR (src_size = dst_size AND src_id < dst_id)"
         candidates = self._meet(smaller, larger, tiled_join).where(in_order).select(PAIR).distinct()
         members = sets.select("fingerprint", "members")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.functions.text import buckets, is_blank, token_hashes, tokens
-from citeweave.functions.vectors import constant_array, count_vector, unit
+from citeweave.functions.vectors import bind, constant_array, count_vector, unit
 from citeweave.sources.storage import materialize, small_table
 
 
@@ -135,8 +135,14 @@ def unit_vectors(papers: DataFrame, setting: Hashing = ABSTRACT) -> DataFrame:
     Weights come from all papers. Missing texts are left out because they all look the same.
     """
     flagged = papers.withColumn("_blank", is_blank(F.col(setting.text_field)))
-    vectors = vectorize(flagged, [setting])
-    scaled = vectors.where("NOT _blank").withColumn("vector", unit(F.col(setting.vector)))
+    counted, weights = fit_term_counts(flagged, [setting])
+    # Proportions come first, so that a text and its repetition get the very same bits.
+    proportions = bind(
+        F.array_max(F.map_values(setting.vector)),
+        lambda most: F.transform_values(setting.vector, lambda _, count: count / most),
+    )
+    weighed = counted.where("NOT _blank").withColumn("vector", weights.weigh(proportions, setting))
+    scaled = weighed.withColumn("vector", unit(F.col("vector")))
     return materialize(scaled.drop("_blank", setting.vector)).where("vector IS NOT NULL")
 
 

@@ -1,11 +1,11 @@
 """Titles as sets of hash buckets, and the papers whose sets are alike."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from typing import Literal, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.scores import ratio
@@ -58,6 +58,13 @@ class TitleSets:
         sets = members.groupBy("fingerprint", "members").agg(F.count("*").alias("copies"))
         return cls(members, materialize(sets), weights)
 
+    def by_era(self, era: Column) -> Self:
+        """Only the dated papers, with sets that match none of another ``era``."""
+        papers = self.papers.where("pub_year IS NOT NULL").withColumn("era", era)
+        papers = papers.withColumn("fingerprint", fingerprint(F.col("members"), F.col("era")))
+        sets = papers.groupBy("fingerprint", "members", "era").agg(F.count("*").alias("copies"))
+        return replace(self, papers=papers, sets=materialize(sets))
+
     def matches(self, method: Method = "exact", max_distance: Fraction = MAX_DISTANCE) -> DataFrame:
         """The pairs of sets that are alike, and each set that several papers have with itself."""
         if method == "exact":

@@ -14,6 +14,7 @@ from citeweave.operators import cosine_search
 from citeweave.operators.authorship import coauthored_pairs
 from citeweave.operators.projection import close_vector_pairs
 from citeweave.operators.set_join import JaccardJoin
+from citeweave.operators.tfidf import unit_vectors
 from citeweave.plans import similarity, text
 from citeweave.plans.similarity_sql import SHARED_AUTHOR_LINKS, TITLE_JACCARD_JOIN
 from citeweave.sources.catalog import read_papers
@@ -124,6 +125,29 @@ def test_similar_abstracts(rows_of, data_dir):
         assert places == [1, 2, 3, 4, 5][: len(places)]
 
 
+def test_abstract_buckets_are_selective_and_keep_their_recall(spark, large_sample):
+    ids, vectors = unit_abstracts(large_sample)
+    cosines = vectors[::10] @ vectors.T
+    cosines[np.arange(len(cosines)), np.arange(0, len(ids), 10)] = 0
+    papers = unit_vectors(read_papers(spark, large_sample, "abstract"))
+    limits = [(0.755, 0.99, 0.95, 0.003, 11), (0.5, 0.97, 0.9, 0.007, 30)]
+    for min_cosine, asked, least, most_pairs, most_copies in limits:
+        buckets = cosine_search.sparse_buckets(1000, min_cosine, asked)(papers)
+        keys = [set(row[1]) for row in tuples(papers.select("paper_id", buckets))]
+        met = [bool(keys[10 * i] & keys[j]) for i, j in zip(*np.nonzero(cosines > min_cosine))]
+        assert np.mean(met) >= least
+        sizes = Counter(itertools.chain(*keys))
+        assert sum(n * (n - 1) for n in sizes.values()) < most_pairs * len(ids) ** 2
+        assert max(map(len, keys)) <= most_copies
+
+
+def test_a_repeated_abstract_is_at_distance_zero(spark, tmp_path):
+    texts = ["a b b c d", " ".join(["a b b c d"] * 7), "c e", "d f g"]
+    papers = [(n, 2000, None, None, None, abstract) for n, abstract in enumerate(texts)]
+    found = similarity.abstract_euclidean_join(spark, write_catalog(tmp_path, papers=papers))
+    assert tuples(found) == [(0, 1, 0.0)]
+
+
 def test_tiles_of_a_crowded_bucket_lose_no_pair(spark, as_if_huge):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((150, 4))
