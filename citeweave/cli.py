@@ -9,7 +9,7 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from citeweave.jobs import ingest, pipelines, scoring
+from citeweave.jobs import comparisons, ingest, pipelines, scoring
 from citeweave.plans import (
     clusters,
     delivery,
@@ -47,6 +47,8 @@ JOBS = (
     pipelines.run_similarity_job,
     pipelines.run_graph_job,
     pipelines.run_report,
+    comparisons.compare_graph_features,
+    comparisons.compare_matchers,
     scoring.train_model,
     scoring.score_requests,
 )

@@ -1,7 +1,8 @@
 """Loading delivered text files into typed tables.
 
 Every job here reads a folder of files and writes a table and a quarantine table into its output
-folder. Running it again replaces both, whether or not the last run finished.
+folder. Running it again replaces both, whether or not the last run finished. With ``crlf``, lines
+may also end with a carriage return and a line feed.
 """
 
 from dataclasses import dataclass
@@ -18,9 +19,11 @@ from citeweave.sources.catalog import PAIR
 from citeweave.sources.storage import materialize, store
 
 
-def ingest_papers(spark: SparkSession, paper_dir: str, output_dir: str) -> DataFrame:
+def ingest_papers(
+    spark: SparkSession, paper_dir: str, output_dir: str, crlf: bool = False
+) -> DataFrame:
     """Load the paper files into ``papers``. Of several lines with one id, the longest wins."""
-    parsed = delivery.parse_papers(widen(delivery.read_lines(spark, paper_dir)))
+    parsed = delivery.parse_papers(widen(delivery.read_lines(spark, paper_dir, crlf)))
     lines = materialize(parsed.withColumn("line_no", F.monotonically_increasing_id()))
     records = lines.where("outcome = 'ok'")
 
@@ -39,27 +42,31 @@ def ingest_papers(spark: SparkSession, paper_dir: str, output_dir: str) -> DataF
     return store(accepted.select(delivery.PAPER_COLUMNS), f"{output_dir}/papers")
 
 
-def ingest_pairs(spark: SparkSession, pair_dir: str, output_dir: str) -> DataFrame:
+def ingest_pairs(
+    spark: SparkSession, pair_dir: str, output_dir: str, crlf: bool = False
+) -> DataFrame:
     """Load the pair files into ``labeled_pairs``, one row per good line."""
-    lines = delivery.parse_pairs(delivery.read_lines(spark, pair_dir))
+    lines = delivery.parse_pairs(delivery.read_lines(spark, pair_dir, crlf))
     accepted = _set_aside(materialize(lines), f"{output_dir}/quarantine/pair_lines")
     return store(accepted.select(*delivery.PAIR_COLUMNS, pair_key()), f"{output_dir}/labeled_pairs")
 
 
-def ingest_citations(spark: SparkSession, citation_dir: str, output_dir: str) -> DataFrame:
+def ingest_citations(
+    spark: SparkSession, citation_dir: str, output_dir: str, crlf: bool = False
+) -> DataFrame:
     """Load the citation files into ``citations``: distinct edges with their ``copies``."""
-    lines = delivery.parse_citations(delivery.read_lines(spark, citation_dir))
+    lines = delivery.parse_citations(delivery.read_lines(spark, citation_dir, crlf))
     accepted = _set_aside(materialize(lines), f"{output_dir}/quarantine/citation_lines")
     edges = accepted.groupBy(PAIR).agg(F.count("*").alias("copies"))
     return store(edges, f"{output_dir}/citations")
 
 
 def check_delivery(
-    spark: SparkSession, paper_dir: str, pair_dir: str, citation_dir: str
+    spark: SparkSession, paper_dir: str, pair_dir: str, citation_dir: str, crlf: bool = False
 ) -> DataFrame:
     """Count what would become of every line of a delivery, without loading it."""
     folders = (paper_dir, pair_dir, citation_dir)
-    return account_for_lines(*(delivery.read_lines(spark, folder) for folder in folders))
+    return account_for_lines(*(delivery.read_lines(spark, folder, crlf) for folder in folders))
 
 
 def account_for_lines(
@@ -106,13 +113,15 @@ class Delivery:
         paper_dir: str,
         pair_dir: str | None = None,
         citation_dir: str | None = None,
+        crlf: bool = False,
     ) -> Self:
         """Ingest the papers, and the pairs and citations if their folders are given."""
-        steps = {"papers": lambda: ingest_papers(spark, paper_dir, output_dir)}
+        common = output_dir, crlf
+        steps = {"papers": lambda: ingest_papers(spark, paper_dir, *common)}
         if pair_dir:
-            steps["pairs"] = lambda: ingest_pairs(spark, pair_dir, output_dir).drop("pair_key")
+            steps["pairs"] = lambda: ingest_pairs(spark, pair_dir, *common).drop("pair_key")
         if citation_dir:
-            steps["citations"] = lambda: ingest_citations(spark, citation_dir, output_dir)
+            steps["citations"] = lambda: ingest_citations(spark, citation_dir, *common)
         return cls(spark, **dict(zip(steps, together(spark, *steps.values()))))
 
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from threading import Lock
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,20 +17,24 @@ from pyspark.sql import functions as F
 from citeweave.functions.sampling import pair_role
 from citeweave.jobs.ingest import Delivery
 from citeweave.operators import features, models
+from citeweave.operators.cosine_search import close_unit_pairs
 from citeweave.operators.embeddings import embed, learn_word_vectors, sentences
 from citeweave.operators.evaluation import confusion, link_quality
 from citeweave.operators.link_graph import LinkGraph, split_with_graph_features
-from citeweave.operators.links import title_candidates, within_eras
+from citeweave.operators.links import dated_candidates, title_links, within_eras
 from citeweave.operators.pairs import with_scoring_status
+from citeweave.operators.projection import close_vector_pairs
 from citeweave.operators.scaling import Scaler, scaled
 from citeweave.operators.set_join import MAX_DISTANCE
-from citeweave.operators.tfidf import TEXT_FIELDS, TITLE, WIDE_ABSTRACT, Hashing
+from citeweave.operators.tfidf import TEXT_FIELDS, TITLE, WIDE_ABSTRACT, Hashing, unit_vectors
 from citeweave.operators.titles import Method, TitleSets
 from citeweave.operators.years import ERAS, YearHistogram, mean_silhouette
 from citeweave.session import together
 from citeweave.sources.storage import materialize, store
 from citeweave.sources.versioned import KeyedTable
 
+Matcher = Literal[Method, "title_euclidean", "abstract_euclidean"]
+
 
 @dataclass(frozen=True)
 class ContentJob:
@@ -60,9 +65,11 @@ class GraphJob:
 
     Without ``holdout`` the model predicts the very pairs that it and the graph were built from,
     which measures fit. With it, only ``train_share`` of them are used, which measures foresight.
+    With ``metadata``, shared authors and the journal are features too.
     """
 
     holdout: bool = False
+    metadata: bool = False
     classifier: models.Kind = "forest"
     trees: int = models.GRAPH_TREES
     scaler: Scaler = "l1"
@@ -71,6 +78,12 @@ class GraphJob:
 
     def run(self, delivery: Delivery, output_dir: str) -> DataFrame:
         """Store the word vectors and the predictions, and return the stored metrics."""
+        names = features.GRAPH_FEATURES + (features.METADATA_FEATURES if self.metadata else [])
+        rows = self.feature_rows(delivery, output_dir)
+        return _fit_and_report(self, rows, names, delivery, output_dir)
+
+    def feature_rows(self, delivery: Delivery, output_dir: str) -> DataFrame:
+        """The usable pairs with their unscaled features."""
 
         def structure() -> DataFrame:
             triaged = _triage(delivery, output_dir)
@@ -86,14 +99,21 @@ class GraphJob:
         profiles = partial(features.graph_profiles, delivery.papers, self.width)
         parts = together(delivery.spark, structure, profiles, embeddings)
         rows = features.with_graph_features(*parts)
-        return _fit_and_report(self, rows, features.GRAPH_FEATURES, delivery, output_dir)
+        if not self.metadata:
+            return rows
+        papers = delivery.papers.select("paper_id", "pub_year", "authors", "journal")
+        return features.with_metadata_features(materialize(rows.drop("year_gap")), papers)
 
 
 @dataclass(frozen=True)
 class SimilarityJob:
-    """Links papers of one era that have similar titles. True citations serve only to score it."""
+    """Links papers of one era that have similar texts. True citations serve only to score it.
 
-    method: Method = "exact"
+    The methods ``exact`` and ``minhash`` compare titles as sets. The other two take the Euclidean
+    distance between title vectors, or between abstract vectors at length 1.
+    """
+
+    method: Matcher = "exact"
     max_distance: Fraction = MAX_DISTANCE
     eras: int = ERAS
     max_year_gap: int | None = None
@@ -101,23 +121,35 @@ class SimilarityJob:
 
     def run(self, delivery: Delivery, output_dir: str) -> DataFrame:
         """Store the proposed links and return the stored metrics."""
-        papers = delivery.papers.select("paper_id", "pub_year", "title")
-        years, titles = YearHistogram.of(papers), TitleSets.of(papers, Hashing("title", self.width))
-        candidates = title_candidates(titles, self.method, self.max_distance)
-        links = within_eras(candidates, years, self.eras, self.max_year_gap)
+        years = YearHistogram.of(delivery.papers)
+        links = self.propose(delivery.papers, years)
         cut_year, silhouette = (
             years.describe(delivery.spark, self.eras)
             .agg(F.expr("max(pub_year) FILTER (WHERE cluster_id = 0)"), mean_silhouette())
             .first()
         )
         metrics = link_quality(store(links, f"{output_dir}/links"), delivery.citations).select(
-            F.lit(titles.weights.papers).cast("long").alias("papers"),
+            F.lit(delivery.papers.count()).cast("long").alias("papers"),
             F.lit(cut_year).cast("int").alias("cut_year"),
             F.lit(silhouette).cast("double").alias("silhouette"),
             "*",
         )
         return store(metrics, f"{output_dir}/metrics")
 
+    def propose(self, papers: DataFrame, years: YearHistogram) -> DataFrame:
+        """The links between ``papers``, with both years, their era and their distance."""
+        field = "abstract" if self.method == "abstract_euclidean" else "title"
+        setting, limit = Hashing(field, self.width), float(self.max_distance)
+        texts, year_rule = papers.select("paper_id", field), (self.eras, self.max_year_gap)
+        if self.method == "title_euclidean":
+            matches = close_vector_pairs(texts, setting, limit)
+        elif self.method == "abstract_euclidean":
+            matches = close_unit_pairs(unit_vectors(texts, setting), self.width, limit)
+        else:
+            titles = TitleSets.of(papers.select("paper_id", "pub_year", "title"), setting)
+            return title_links(titles, years, self.method, self.max_distance, *year_rule)
+        return within_eras(dated_candidates(matches, papers), years, *year_rule)
+
 
 # For each job of the report: its settings, the figures it reports and its measure of input size.
 REPORTED = {
@@ -133,16 +165,22 @@ def run_content_job(
     pair_dir: str,
     output_dir: str,
     job: ContentJob = ContentJob(),
+    crlf: bool = False,
 ) -> DataFrame:
     """Load paper and pair files, learn citations from text and metadata, and report the F1."""
-    return job.run(Delivery.load(spark, output_dir, paper_dir, pair_dir), output_dir)
+    return job.run(Delivery.load(spark, output_dir, paper_dir, pair_dir, crlf=crlf), output_dir)
 
 
 def run_graph_job(
-    spark: SparkSession, paper_dir: str, pair_dir: str, output_dir: str, job: GraphJob = GraphJob()
+    spark: SparkSession,
+    paper_dir: str,
+    pair_dir: str,
+    output_dir: str,
+    job: GraphJob = GraphJob(),
+    crlf: bool = False,
 ) -> DataFrame:
     """Load paper and pair files, learn citations from text and the graph, and report the F1."""
-    return job.run(Delivery.load(spark, output_dir, paper_dir, pair_dir), output_dir)
+    return job.run(Delivery.load(spark, output_dir, paper_dir, pair_dir, crlf=crlf), output_dir)
 
 
 def run_similarity_job(
@@ -151,9 +189,10 @@ def run_similarity_job(
     citation_dir: str,
     output_dir: str,
     job: SimilarityJob = SimilarityJob(),
+    crlf: bool = False,
 ) -> DataFrame:
     """Load paper and citation files, link similar titles, and report precision and recall."""
-    delivery = Delivery.load(spark, output_dir, paper_dir, citation_dir=citation_dir)
+    delivery = Delivery.load(spark, output_dir, paper_dir, citation_dir=citation_dir, crlf=crlf)
     return job.run(delivery, output_dir)
 
 
@@ -164,6 +203,7 @@ def run_report(
     citation_dir: str,
     output_dir: str,
     jobs: Sequence[str] = tuple(REPORTED),
+    crlf: bool = False,
 ) -> DataFrame:
     """Run any or all of the three jobs on one delivery and keep their figures in one table.
 
@@ -178,7 +218,8 @@ def run_report(
     if not pending:
         return report.read()
 
-    delivery = Delivery.load(spark, f"{output_dir}/loaded", paper_dir, pair_dir, citation_dir)
+    folders = paper_dir, pair_dir, citation_dir
+    delivery = Delivery.load(spark, f"{output_dir}/loaded", *folders, crlf=crlf)
     one_writer = Lock()
 
     def run_and_record(name: str) -> None:

@@ -61,7 +61,7 @@ class LinkModel:
 
 
 def fit_catalog(
-    spark: SparkSession, data_dir: str, use_graph: bool = True
+    spark: SparkSession, data_dir: str, use_graph: bool = True, allow_empty: bool = True
 ) -> tuple[LinkModel, Profiles]:
     """A model of every labeled pair of dated papers, and the profiles that it was trained on."""
 
@@ -78,14 +78,25 @@ def fit_catalog(
         spark, pairs_and_graph, lambda: features.content_profiles(papers)
     )
     rows = materialize(features.with_content_features(pairs, profiles.dated()))
+    if not allow_empty and rows.isEmpty():
+        raise ValueError(f"{data_dir} has no labeled pair of two dated papers to learn from.")
     names = features.COMBINED_FEATURES if use_graph else features.CONTENT_FEATURES
     forest = models.random_forest(models.GRAPH_TREES if use_graph else models.CONTENT_TREES)
     return LinkModel(models.train(rows, names, forest), profiles.weights, graph), profiles
 
 
-def train_model(spark: SparkSession, data_dir: str, model_dir: str, use_graph: bool = True) -> None:
-    """Train on all labeled pairs of a catalog and save the model."""
-    model, _ = fit_catalog(spark, data_dir, use_graph)
+def train_model(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    use_graph: bool = True,
+    allow_empty: bool = False,
+) -> None:
+    """Train on all labeled pairs of a catalog and save the model.
+
+    Without a usable pair this is an error, unless a model that predicts no link is acceptable.
+    """
+    model, _ = fit_catalog(spark, data_dir, use_graph, allow_empty)
     model.save(spark, model_dir)
 
 

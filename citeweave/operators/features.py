@@ -24,6 +24,7 @@ GRAPH_FEATURES = [
     "title_similarity",
     "in_degree_gap",
 ]
+METADATA_FEATURES = ["shared_authors", "same_journal"]
 COMBINED_FEATURES = CONTENT_FEATURES + STRUCTURE_FEATURES
 
 

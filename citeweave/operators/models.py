@@ -1,5 +1,6 @@
 """Training MLlib classifiers on pair features and applying them."""
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -22,6 +23,8 @@ from citeweave.session import together
 from citeweave.sources.catalog import PAIR
 from citeweave.sources.storage import small_table
 
+log = logging.getLogger(__name__)
+
 # Forest size and share of training pairs, for models without and with graph features.
 CONTENT_TREES = 3
 CONTENT_TRAIN_SHARE = 0.4
@@ -69,7 +72,7 @@ def train(rows: DataFrame, features: Sequence[str], classifier: Estimator) -> Pi
 
     Copies of a row become one weighted row. The rows are then laid out by their content alone,
     because MLlib's sampling follows the layout: the same rows give the same model on any cluster.
-    Without any row, the model predicts no link.
+    Without any row it warns, and the model predicts no link.
     """
     columns = [*PAIR, "label", *features]
     if size := rows.count():
@@ -78,6 +81,7 @@ def train(rows: DataFrame, features: Sequence[str], classifier: Estimator) -> Pi
         weighted = rows.groupBy(columns).agg(F.count("*").alias("copies"))
         examples = weighted.repartition(partitions, *PAIR).sortWithinPartitions(columns)
     else:
+        log.warning("There is no pair to learn from, so the model will predict no link.")
         zeros = (f"0 AS {name}" for name in columns)
         examples = rows.sparkSession.range(1).selectExpr(*zeros, "1 AS copies")
     two_labels = {"ml_attr": {"type": "nominal", "num_vals": 2}}

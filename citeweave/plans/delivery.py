@@ -5,7 +5,7 @@ Each plan unpacks the files that it needs into its output folder and hands them
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeweave.jobs import ingest, pipelines
+from citeweave.jobs import comparisons, ingest, pipelines
 from citeweave.sources.catalog import read_table
 from citeweave.sources.delivery import unpack_lines
 from citeweave.sources.storage import output_folder
@@ -70,6 +70,22 @@ def graph_link_holdout_job(
     return pipelines.run_graph_job(spark, *folders, pipelines.GraphJob(holdout=True))
 
 
+def graph_metadata_link_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The graph model's verdict on every pair, with and without shared authors and journal."""
+    folders = _folders(spark, data_dir, output_dir, PAPERS, PAIRS)
+    return comparisons.compare_graph_features(spark, *folders)
+
+
+def matcher_comparison_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Precision and recall of the links from each way of matching texts, and from all together."""
+    folders = _folders(spark, data_dir, output_dir, PAPERS, CITATIONS)
+    return comparisons.compare_matchers(spark, *folders)
+
+
 def metrics_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The figures of all three jobs in one table; jobs that have finished are not run again."""
     folders = _folders(spark, data_dir, output_dir, PAPERS, PAIRS, CITATIONS)

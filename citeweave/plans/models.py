@@ -153,7 +153,7 @@ def score_requested_pairs(
 ) -> DataFrame:
     """Train and save the scoring forest, then answer every request from the saved model."""
     output = output_folder(spark, output_dir)
-    scoring.train_model(spark, data_dir, f"{output}/model")
+    scoring.train_model(spark, data_dir, f"{output}/model", allow_empty=True)
     return scoring.score_requests(spark, data_dir, f"{output}/model", output)
 
 

@@ -54,7 +54,7 @@ def stream_request_scores(
     output, arriving = _open(spark, data_dir, output_dir, feed_dir, "score_requests")
     model_dir = f"{output}/model"
     if not LinkModel.versions(spark, model_dir):
-        train_model(spark, data_dir, model_dir, use_graph=False)
+        train_model(spark, data_dir, model_dir, use_graph=False, allow_empty=True)
     catalog = read_papers(spark, data_dir, *PAPER_FIELDS)
     return requests.answer_requests(arriving, catalog, model_dir, output)
 

@@ -31,9 +31,14 @@ _NUMBER_FORMATS = {
 _CSV_FIELD = r'(?s:"(?:[^"\\]++|\\.)*+"|(?!")[^,]*+)'
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``line_text`` of the files in ``folder``, with its ``file_name``."""
+def read_lines(spark: SparkSession, folder: str, crlf: bool = False) -> DataFrame:
+    """Every ``line_text`` of the files in ``folder``, with its ``file_name``.
+
+    Lines end with a line feed. With ``crlf``, a carriage return before it belongs to the line end.
+    """
     lines = spark.read.text(folder, lineSep="\n")
+    if crlf:
+        lines = lines.withColumn("value", F.regexp_replace("value", r"\r\z", ""))
     name = F.col("file_name" if "file_name" in lines.columns else "_metadata.file_name")
     return lines.select(name.cast("string").alias("file_name"), F.col("value").alias("line_text"))
 
