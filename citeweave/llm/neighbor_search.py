@@ -105,8 +105,8 @@ def _walk(index: GraphIndex, queries: DataFrame, width: int, settings: Search) -
     draws = [F.hash("vertex", F.lit(draw)) for draw in range(ENTRIES_PER_QUERY)]
     ahead = F.array("vertex", *(F.get(points, F.pmod(draw, F.size(points))) for draw in draws))
     for _ in range(settings.max_hops):
-        walkers = beams.select(F.col("vertex").alias("query"), "code", bar(width), ahead.alias("to"))
-        visits = walkers.select("query", "code", "bar", F.explode("to").alias("vertex"))
+        walkers = beams.select("vertex", "code", bar(width), ahead.alias("ahead"))
+        visits = walkers.selectExpr("vertex AS query", "code", "bar", "explode(ahead) AS vertex")
         visited = visits.join(index.graph.hint("merge"), "vertex")
         superseded, beams = beams, improved(beams, visited, _look_around, width)
         release(superseded)

@@ -74,7 +74,7 @@ def classify(
 
 
 def preference_pairs(labels: DataFrame, count: int) -> DataFrame:
-    """``count`` repeatable draws of a ``better_id`` with label 1 and a ``worse_id`` with label 0."""
+    """``count`` repeatable draws of a ``better_id`` labeled 1 and a ``worse_id`` labeled 0."""
     random = np.random.default_rng(0)
 
     def draw(label: int) -> list[int]:

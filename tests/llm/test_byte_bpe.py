@@ -26,7 +26,7 @@ TRICKY = "ab'sltre 1.\n\t\r\x1c\x85\xa0é語😀\N{EM SPACE}\N{IDEOGRAPHIC SPACE
 def merging() -> tiktoken.Encoding:
     with open(RANK_FILE, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def packed(text: str | None) -> bytes:

@@ -84,7 +84,7 @@ def test_words_share_the_probability_of_their_symbol(spark, monkeypatch):
     text = prose(1, 30) + " unheard"
     tokens = [word.encode() for word in lower_words(text)] + [END]
     symbols = model.symbols.of(pa.array(tokens))
-    shares = [(count.get(token, 0) + 1) / model.symbols.mass[s] for token, s in zip(tokens, symbols)]
+    shares = [count.get(token, 0) + 1 for token in tokens] / model.symbols.mass[symbols]
     network = model.network.log_likelihoods(symbols, np.array([len(tokens)]))[0] / math.log(10)
     (scored,) = records(language_model.score(documents(spark, [(1, text, None)]), model))
     assert scored["score"] == pytest.approx(network + np.log10(shares).sum())

@@ -22,7 +22,7 @@ def spoiled(seed: int, share: float) -> str:
 
 
 def test_held_out_accuracy(spark, sample):
-    label = {r["doc_id"]: r["quality"] for r in pq.read_table(f"{sample}/labels.parquet").to_pylist()}
+    label = dict(tuples(pq.read_table(f"{sample}/labels.parquet", columns=["doc_id", "quality"])))
     rows = records(queries.quality_scores(spark, sample))
     assert all(r["held_out"] == (zlib.crc32(b"%d" % r["doc_id"]) % 3 == 1) for r in rows)
     assert all(0 <= r["score"] <= 1 and r["predicted"] == (r["score"] >= 0.5) for r in rows)

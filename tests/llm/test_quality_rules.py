@@ -28,7 +28,8 @@ def measures(text: str | None) -> tuple:
 def test_measures_of_odd_rows_match_brute_force(spark):
     rows = odd_rows() + [(20, "a # b\n\n \na # b\na # b \n \n<i>", None), (21, "a a a a", None)]
     judged = quality_rules.judge_documents(documents(spark, rows))
-    assert Counter(tuples(judged.select(MEASURED))) == Counter((r[0], *measures(r[1])) for r in rows)
+    expected = Counter((row[0], *measures(row[1])) for row in rows)
+    assert Counter(tuples(judged.select(MEASURED))) == expected
 
 
 def test_verdicts_match_their_sql(spark, sample):

@@ -1,4 +1,4 @@
-"""Findings, their spread over owners, and masking. All credentials here are made up for the test."""
+"""Findings, their spread over owners, and masking. All credentials are made up for the test."""
 
 import hashlib
 import random
