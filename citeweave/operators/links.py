@@ -133,7 +133,7 @@ def rule_sweep(titles: TitleSets, years: YearHistogram, citations: DataFrame) ->
 
 
 def _tallies(titles: TitleSets, citations: DataFrame) -> DataFrame:
-    """Rows that add up to ``predicted`` and ``hits``, with both years and ``tenths`` of distance."""
+    """Rows that add up to ``predicted`` and ``hits``, with years and ``tenths`` of distance."""
     dated = titles.papers.withColumnRenamed("pub_year", "year").where("year IS NOT NULL")
     cohorts = materialize(dated.groupBy("fingerprint", "year").count())
     proposals = join_members(titles.matches(), cohorts).selectExpr(

@@ -51,7 +51,8 @@ def test_authors_and_journal_change_some_verdicts(spark, sample, delivered, tmp_
     assert tuples(rows.select(plain)) == tuples(query(delivered, expected).select(plain))
     assert not rows.where("prediction != base_prediction").isEmpty()
 
-    reported = dict(tuples(spark.read.parquet(f"{tmp_path}/metrics").select("model", "weighted_f1")))
+    metrics = spark.read.parquet(f"{tmp_path}/metrics")
+    reported = dict(tuples(metrics.select("model", "weighted_f1")))
     for verdict in ("base_prediction", "prediction"):
         tested = rows.where("pair_role = 'test'").selectExpr("label", f"{verdict} AS prediction")
         assert reported[verdict] == confusion(tested).first().weighted_f1 >= 0.75

@@ -45,8 +45,8 @@ def test_an_embedding_is_the_mean_of_the_stored_word_vectors(spark, awkward, tmp
 
 
 def test_every_word_of_a_huge_vocabulary_is_trained(spark):
-    once = "transform(sequence(1, 5), n -> concat(id, '-', n))"
-    texts = spark.range(102_000).selectExpr("id AS paper_id", f"array_append({once}, 'a') AS tokens")
+    tokens = "array_append(transform(sequence(1, 5), n -> concat(id, '-', n)), 'a') AS tokens"
+    texts = spark.range(102_000).selectExpr("id AS paper_id", tokens)
     learned = embeddings.learn_word_vectors(texts, size=2)
     start = embeddings._random_state(2, embeddings.SEED)
     moved = F.col("vector")[0] != start[0] + start[2]
@@ -57,7 +57,8 @@ def test_two_fits_on_several_shards_agree(spark, large_sample):
     titles = embeddings.sentences(read_papers(spark, large_sample, "title"))
     first = tuples(embeddings.learn_word_vectors(titles, tokens_per_shard=10_000))
     with settings(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": "3"}):
-        second = tuples(embeddings.learn_word_vectors(titles.repartition(5), tokens_per_shard=10_000))
+        reordered = titles.repartition(5)
+        second = tuples(embeddings.learn_word_vectors(reordered, tokens_per_shard=10_000))
     assert [row[:2] for row in first] == [row[:2] for row in second]
     assert np.allclose([row[2] for row in first], [row[2] for row in second], rtol=0, atol=1e-9)
 

@@ -137,7 +137,12 @@ def two_reviews(spark, size: int):
 
 def test_two_much_cited_reviews_do_not_multiply_the_stored_rows(spark, monkeypatch):
     written = []
-    monkeypatch.setattr(paths, "materialize", lambda t: written.append(materialize(t)) or written[-1])
+
+    def record(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr(paths, "materialize", record)
     assert paths.two_hop_candidates(two_reviews(spark, 600)).count() == 6000
     assert max(table.count() for table in written) <= 13 * 600
 

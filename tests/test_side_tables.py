@@ -36,7 +36,7 @@ def stored_by(spark, catalog, tmp_path):
 
     def run(plan):
         plan(spark, catalog, str(tmp_path))
-        return lambda name, *fields: tuples(spark.read.parquet(f"{tmp_path}/{name}").select(*fields))
+        return lambda name, *cols: tuples(spark.read.parquet(f"{tmp_path}/{name}").select(*cols))
 
     return run
 
@@ -100,5 +100,5 @@ def test_files_with_carriage_returns_load_on_request(spark, tmp_path):
 
 def test_no_model_is_saved_without_training_pairs(spark, tmp_path):
     with pytest.raises(ValueError, match="no labeled pair"):
-        scoring.train_model(spark, write_catalog(tmp_path), str(tmp_path / "model"), use_graph=False)
+        scoring.train_model(spark, write_catalog(tmp_path), f"{tmp_path}/model", use_graph=False)
     assert not (tmp_path / "model").exists()
