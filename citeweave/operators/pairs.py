@@ -89,3 +89,15 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     others = [name for name in pairs.columns if name not in PAIR]
     swap = "inline(array(struct(src_id, dst_id), struct(dst_id AS src_id, src_id AS dst_id)))"
     return pairs.selectExpr(swap, *others)
+
+
+def undirected(pairs: DataFrame) -> DataFrame:
+    """Each pair of two different papers once, whatever its direction, with the lower id first."""
+    ordered = ("least(src_id, dst_id) AS src_id", "greatest(src_id, dst_id) AS dst_id")
+    return pairs.where("src_id != dst_id").selectExpr(*ordered).distinct()
+
+
+def neighbor_counts(links: DataFrame) -> DataFrame:
+    """The ``degree`` of each ``paper_id`` that has any of the ``undirected`` links."""
+    ends = links.select(F.explode(F.array(*PAIR)).alias("paper_id"))
+    return ends.groupBy("paper_id").agg(F.count("*").alias("degree"))

@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citeweave.operators import influence, paths
+from citeweave.functions.scores import ratio
+from citeweave.operators import influence, paths, spectral
 from citeweave.operators.communities import find_communities
 from citeweave.operators.components import connected_components, name_groups
+from citeweave.operators.cycles import strong_components
 from citeweave.operators.link_graph import LinkGraph
 from citeweave.operators.links import same_cluster
 from citeweave.operators.pairs import join_ends
 from citeweave.operators.ranking import top_k
+from citeweave.operators.skew import lookup
+from citeweave.operators.triangles import triangle_counts
 from citeweave.operators.years import YearHistogram
 from citeweave.plans import inputs
 from citeweave.sources.catalog import PAIR, read_papers, read_table
-from citeweave.sources.storage import materialize
+from citeweave.sources.storage import materialize, publish
 
 
 def citation_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +45,57 @@ def citation_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_groups(read_papers(spark, data_dir), groups, "component")
 
 
+def citation_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The papers that cite each other in a circle, which no order from newer to older explains.
+
+    Each comes with its group's lowest id, size, inner citations and span of known years.
+    """
+    edges = inputs.citation_edges(spark, data_dir)
+    members = strong_components(edges)
+    inner_edges = (
+        join_ends(edges, members.select("paper_id", "group_id"))
+        .where("src_group_id = dst_group_id")
+        .groupBy(F.col("src_group_id").alias("group_id"))
+        .agg(F.count("*").alias("group_edges"))
+    )
+    spans = (
+        members.join(read_papers(spark, data_dir, "pub_year"), "paper_id")
+        .groupBy("group_id")
+        .agg(F.expr("bigint(max(pub_year)) - min(pub_year) AS year_span"))
+    )
+    described = lookup(members, materialize(inner_edges.join(spans, "group_id")), ["group_id"])
+    return described.select(*members.columns, "group_edges", "year_span")
+
+
+def citation_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The triangles around every paper: only their sides can be revealed by a common neighbor.
+
+    ``closed_edges`` counts the paper's links that are such a side, and ``clustering`` is the share
+    of the pairs of its neighbors that are linked. Direction is ignored.
+    """
+    counts = triangle_counts(inputs.citation_edges(spark, data_dir))
+    papers = read_papers(spark, data_dir).join(counts, "paper_id", "left").fillna(0)
+    neighbor_pairs = F.expr("degree / 2 * (degree - 1)")
+    return papers.withColumn("clustering", ratio(F.col("triangles"), neighbor_pairs))
+
+
+def graph_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    size: int = spectral.VECTOR_SIZE,
+    rounds: int = spectral.ROUNDS,
+) -> DataFrame:
+    """Learn and store a vector of length 1 for every paper from the labeled links alone.
+
+    A high cosine hints at a citation even without a common neighbor. Unlinked papers get zeros.
+    """
+    vectors = spectral.embed_graph(inputs.labeled_links(spark, data_dir), size, rounds)
+    papers = read_papers(spark, data_dir).join(vectors, "paper_id", "left").fillna({"degree": 0})
+    embedding = F.coalesce("embedding", F.array_repeat(F.lit(0.0), size))
+    return publish(papers.withColumn("embedding", embedding), output_dir, "graph_embeddings")
+
+
 def citation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paper's community: a group that cites itself far more than chance would have it."""
     groups = find_communities(inputs.citation_edges(spark, data_dir))

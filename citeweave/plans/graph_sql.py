@@ -25,6 +25,35 @@ lowest(paper_id, component_id) USING KEY (paper_id) AS (
     WHERE changed.component_id < held.component_id GROUP BY dst_id)
 SELECT *, count(*) OVER (PARTITION BY component_id) AS component_size FROM lowest"""
 
+CITATION_CYCLES = f"""
+WITH RECURSIVE {_CITATION_GRAPH},
+reaches(src_id, dst_id) AS (
+    FROM edges UNION SELECT r.src_id, e.dst_id FROM reaches r JOIN edges e ON r.dst_id = e.src_id),
+members AS (
+    SELECT src_id AS paper_id, min(dst_id) AS group_id, count(*) AS group_size
+    FROM (FROM reaches INTERSECT SELECT dst_id, src_id FROM reaches) GROUP BY ALL),
+inner_edges AS (
+    SELECT s.group_id, count(*) AS group_edges
+    FROM edges JOIN members s ON s.paper_id = src_id JOIN members d ON d.paper_id = dst_id
+    WHERE s.group_id = d.group_id GROUP BY ALL)
+SELECT members.*, group_edges,
+       max(pub_year::BIGINT) OVER whole_group - min(pub_year) OVER whole_group AS year_span
+FROM members JOIN inner_edges USING (group_id) JOIN catalog USING (paper_id)
+WINDOW whole_group AS (PARTITION BY group_id)"""
+
+CITATION_TRIANGLES = f"""
+WITH {_CITATION_GRAPH},
+undirected AS (FROM edges UNION SELECT dst_id, src_id FROM edges),
+corners AS (
+    SELECT a.src_id AS paper_id, count(*) // 2 AS corners, count(DISTINCT a.dst_id) AS sides
+    FROM undirected a JOIN undirected b ON a.dst_id = b.src_id
+    JOIN undirected c ON b.dst_id = c.src_id AND c.dst_id = a.src_id GROUP BY ALL),
+counted AS (
+    SELECT paper_id, (SELECT count(*) FROM undirected WHERE src_id = paper_id) AS degree,
+           coalesce(corners, 0) AS triangles, coalesce(sides, 0) AS closed_edges
+    FROM catalog LEFT JOIN corners USING (paper_id))
+SELECT *, {ratio("2 * triangles", "degree * (degree - 1)")} AS clustering FROM counted"""
+
 MOST_CITED_PER_YEAR = f"""
 WITH {_CITATION_GRAPH}
 SELECT pub_year,
