@@ -62,6 +62,43 @@ def feature_auc(rows: DataFrame, features: Sequence[str], decimals: int = 6) ->
     )
 
 
+def feature_drift(rows: DataFrame, features: Sequence[str], decimals: int = 6) -> DataFrame:
+    """How each feature differs between the rows whose ``pair_role`` is ``'train'`` and the rest.
+
+    ``ks_distance`` is the exact Kolmogorov-Smirnov distance of the rounded values. It is null if
+    either side is empty, and so is the mean of that side.
+    """
+    spark, training = rows.sparkSession, F.col("pair_role") == "train"
+    train_pairs, request_pairs = rows.agg(F.count_if(training), F.count_if(~training)).first()
+    levels = (
+        feature_values(rows, features, "pair_role")
+        .groupBy("feature", F.round("value", decimals).alias("value"))
+        .agg(F.count_if(training).alias("train"), F.count_if(~training).alias("request"))
+    )
+    so_far = {"train_so_far": F.col("train"), "request_so_far": F.col("request")}
+
+    def per_row(train_total: str, request_total: str) -> tuple[Column, Column]:
+        return (
+            F.try_divide(F.expr(train_total), F.lit(train_pairs)),
+            F.try_divide(F.expr(request_total), F.lit(request_pairs)),
+        )
+
+    train_mean, request_mean = per_row("sum(value * train)", "sum(value * request)")
+    train_share, request_share = per_row(*so_far)
+    drift = (
+        running_totals(levels, ["feature"], ["value"], so_far)
+        .groupBy("feature")
+        .agg(
+            train_mean.alias("train_mean"),
+            request_mean.alias("request_mean"),
+            F.max(F.abs(train_share - request_share)).alias("ks_distance"),
+        )
+    )
+    sizes = [(name, train_pairs, request_pairs) for name in features]
+    schema = "feature string, train_pairs bigint, request_pairs bigint"
+    return small_table(spark, sizes, schema).join(drift, "feature", "left")
+
+
 def feature_profile(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Gaps, zeros, range, mean and spread of every feature, for each label."""
     return (

@@ -6,10 +6,18 @@ from pyspark.sql import functions as F
 from citeweave.functions import scores
 from citeweave.operators import evaluation, features
 from citeweave.operators.link_graph import LinkGraph
+from citeweave.operators.pairs import stack_roles
 from citeweave.operators.tfidf import WIDE_ABSTRACT
 from citeweave.plans import inputs
 from citeweave.plans.features import leak_free_graph_features
-from citeweave.sources.catalog import PAIR, read_labeled_pairs, read_papers, read_table
+from citeweave.session import together
+from citeweave.sources.catalog import (
+    PAIR,
+    read_labeled_pairs,
+    read_papers,
+    read_requests,
+    read_table,
+)
 from citeweave.sources.storage import materialize, publish, small_table
 
 # Each rule predicts a link where its condition holds.
@@ -62,6 +70,22 @@ def feature_profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.feature_profile(rows, features.COMBINED_FEATURES)
 
 
+def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the pairs to score look like those that the model learns from, feature by feature.
+
+    Both sides hold only pairs of dated papers, and the graph comes from the labeled pairs alone.
+    """
+
+    def structure() -> DataFrame:
+        labeled = inputs.usable_pairs(spark, data_dir)
+        pairs = stack_roles(labeled.select(PAIR), read_requests(spark, data_dir).select(PAIR))
+        return LinkGraph.from_labels(labeled).with_features(materialize(pairs), leak_free=True)
+
+    pairs, profiles = together(spark, structure, lambda: inputs.content_profiles(spark, data_dir))
+    rows = materialize(features.with_content_features(pairs, profiles.dated()))
+    return evaluation.feature_drift(rows, features.COMBINED_FEATURES)
+
+
 def feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of 32 equally filled bins of each content feature, where trees can cut it."""
     return evaluation.bin_edges(inputs.content_rows(spark, data_dir), features.CONTENT_FEATURES)

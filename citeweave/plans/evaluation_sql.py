@@ -8,13 +8,14 @@ _PAIRS = f"{shared.CATALOG}, {shared.USABLE_PAIRS}"
 _COMBINED = f"""{_PAIRS}, {shared.CONTENT}, {LEAK_FREE},
 combined AS (SELECT * FROM content JOIN hidden USING (src_id, dst_id))"""
 
+_FEATURE_NAMES = """['abstract_dot', 'title_dot', 'shared_authors', 'same_journal', 'year_gap',
+    'common_neighbors', 'in_degree_gap']"""
+_FEATURES = """[abstract_dot, title_dot, shared_authors, same_journal, year_gap,
+    common_neighbors, in_degree_gap]"""
+
 _FEATURE_VALUES = f"""{_COMBINED},
 feature_values AS (
-    SELECT label,
-           unnest(['abstract_dot', 'title_dot', 'shared_authors', 'same_journal', 'year_gap',
-                   'common_neighbors', 'in_degree_gap']) AS feature,
-           unnest([abstract_dot, title_dot, shared_authors, same_journal, year_gap,
-                   common_neighbors, in_degree_gap]) AS value
+    SELECT label, unnest({_FEATURE_NAMES}) AS feature, unnest({_FEATURES}) AS value
     FROM combined)"""
 
 _OUTCOMES = """
@@ -62,9 +63,7 @@ SELECT feature, count(value) FILTER (label = 1) AS positives,
        count(value) FILTER (label = 0) AS negatives,
        (sum(mean_rank) FILTER (label = 1 AND value IS NOT NULL) - positives * (positives + 1) / 2)
            / nullif(positives * negatives, 0) AS auc
-FROM unnest(['abstract_dot', 'title_dot', 'shared_authors', 'same_journal', 'year_gap',
-             'common_neighbors', 'in_degree_gap']) f(feature)
-LEFT JOIN ranked USING (feature) GROUP BY feature"""
+FROM unnest({_FEATURE_NAMES}) f(feature) LEFT JOIN ranked USING (feature) GROUP BY feature"""
 
 FEATURE_PROFILE_BY_LABEL = f"""
 WITH {_FEATURE_VALUES}
@@ -73,6 +72,33 @@ SELECT feature, label, count(*) AS pairs, count(*) - count(value) AS null_pairs,
        avg(value) AS mean_value, stddev_pop(value) AS stddev_value
 FROM feature_values GROUP BY ALL"""
 
+# The requests join the usable pairs without a label, so they get features but are no links.
+REQUEST_FEATURE_DRIFT = f"""
+WITH {shared.CATALOG},
+usable AS (
+    FROM (FROM labeled_pairs WHERE label IN (0, 1)
+          UNION ALL SELECT src_id, dst_id, NULL FROM (SELECT DISTINCT * FROM score_requests))
+    WHERE src_id IN (SELECT paper_id FROM catalog) AND dst_id IN (SELECT paper_id FROM catalog)),
+links AS (SELECT src_id, dst_id FROM usable WHERE label = 1),
+{shared.CONTENT}, {LEAK_FREE},
+levels AS (
+    SELECT feature, round(value, 6) AS level, count(label) AS train,
+           count(*) - count(label) AS request
+    FROM (SELECT label, unnest({_FEATURE_NAMES}) AS feature, unnest({_FEATURES}) AS value
+          FROM content JOIN hidden USING (src_id, dst_id) WHERE year_gap IS NOT NULL)
+    GROUP BY ALL),
+gaps AS (
+    SELECT *, sum(train) OVER up_to / nullif(sum(train) OVER whole, 0)
+              - sum(request) OVER up_to / nullif(sum(request) OVER whole, 0) AS gap
+    FROM levels
+    WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY level))
+SELECT feature, coalesce(sum(train), 0)::BIGINT AS train_pairs,
+       coalesce(sum(request), 0)::BIGINT AS request_pairs,
+       sum(level * train) / nullif(train_pairs, 0) AS train_mean,
+       sum(level * request) / nullif(request_pairs, 0) AS request_mean,
+       max(abs(gap)) AS ks_distance
+FROM unnest({_FEATURE_NAMES}) f(feature) LEFT JOIN gaps USING (feature) GROUP BY feature"""
+
 SIMILARITY_THRESHOLD_CURVE = f"""
 WITH {_PAIRS}, {shared.COSINES},
 counted AS (
