@@ -43,6 +43,7 @@ JOBS = (
     ingest.ingest_papers,
     ingest.ingest_pairs,
     ingest.ingest_citations,
+    ingest.load_delivery,
     pipelines.run_content_job,
     pipelines.run_similarity_job,
     pipelines.run_graph_job,

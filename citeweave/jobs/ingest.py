@@ -5,7 +5,9 @@ folder. Running it again replaces both, whether or not the last run finished. Wi
 may also end with a carriage return and a line feed.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,49 +18,52 @@ from citeweave.operators.skew import lookup, widen
 from citeweave.session import together
 from citeweave.sources import delivery
 from citeweave.sources.catalog import PAIR
-from citeweave.sources.storage import materialize, store
+from citeweave.sources.storage import materialize, scratch_scope, store
 
 
 def ingest_papers(
     spark: SparkSession, paper_dir: str, output_dir: str, crlf: bool = False
 ) -> DataFrame:
     """Load the paper files into ``papers``. Of several lines with one id, the longest wins."""
-    parsed = delivery.parse_papers(widen(delivery.read_lines(spark, paper_dir, crlf)))
-    lines = materialize(parsed.withColumn("line_no", F.monotonically_increasing_id()))
-    records = lines.where("outcome = 'ok'")
-
-    # Only the few ids that come more than once need their texts compared.
-    repeated = records.groupBy("paper_id").count().where("count > 1").drop("count")
-    winners = (
-        lookup(records, repeated, ["paper_id"])
-        .groupBy("paper_id")
-        .agg(F.expr("max(struct(length(line_text), line_text, file_name, line_no)).line_no winner"))
-    )
-    judged = lookup(lines, materialize(winners), ["paper_id"], "left").withColumn(
-        "outcome", F.expr("IF(outcome = 'ok' AND line_no != winner, 'superseded', outcome)")
-    )
-
-    accepted = _set_aside(judged, f"{output_dir}/quarantine/paper_lines")
-    return store(accepted.select(delivery.PAPER_COLUMNS), f"{output_dir}/papers")
+    return _store_papers(_paper_lines(spark, paper_dir, crlf), output_dir)
 
 
 def ingest_pairs(
     spark: SparkSession, pair_dir: str, output_dir: str, crlf: bool = False
 ) -> DataFrame:
     """Load the pair files into ``labeled_pairs``, one row per good line."""
-    lines = delivery.parse_pairs(delivery.read_lines(spark, pair_dir, crlf))
-    accepted = _set_aside(materialize(lines), f"{output_dir}/quarantine/pair_lines")
-    return store(accepted.select(*delivery.PAIR_COLUMNS, pair_key()), f"{output_dir}/labeled_pairs")
+    return _store_pairs(_pair_lines(spark, pair_dir, crlf), output_dir)
 
 
 def ingest_citations(
     spark: SparkSession, citation_dir: str, output_dir: str, crlf: bool = False
 ) -> DataFrame:
     """Load the citation files into ``citations``: distinct edges with their ``copies``."""
-    lines = delivery.parse_citations(delivery.read_lines(spark, citation_dir, crlf))
-    accepted = _set_aside(materialize(lines), f"{output_dir}/quarantine/citation_lines")
-    edges = accepted.groupBy(PAIR).agg(F.count("*").alias("copies"))
-    return store(edges, f"{output_dir}/citations")
+    return _store_citations(_citation_lines(spark, citation_dir, crlf), output_dir)
+
+
+def load_delivery(
+    spark: SparkSession, paper_dir: str, pair_dir: str, citation_dir: str, output_dir: str
+) -> DataFrame:
+    """Load all three kinds of file, with LF or CRLF line ends in any mix, and account for each.
+
+    The returned ``file_counts`` are stored last. For every file that has a line they give the lines
+    that were skipped, rejected and accepted; repeated and superseded lines count as accepted.
+    """
+
+    def load(kind: str, folder: str, read: Callable, write: Callable) -> DataFrame:
+        lines = read(spark, folder, crlf=True)
+        write(lines, output_dir)
+        return _count_per_file(lines).select(F.lit(kind).alias("file_kind"), "*")
+
+    with scratch_scope():
+        counts = together(
+            spark,
+            lambda: load("papers", paper_dir, _paper_lines, _store_papers),
+            lambda: load("pairs", pair_dir, _pair_lines, _store_pairs),
+            lambda: load("citations", citation_dir, _citation_lines, _store_citations),
+        )
+        return store(reduce(DataFrame.union, counts), f"{output_dir}/file_counts")
 
 
 def check_delivery(
@@ -125,6 +130,59 @@ class Delivery:
         return cls(spark, **dict(zip(steps, together(spark, *steps.values()))))
 
 
+def _paper_lines(spark: SparkSession, folder: str, crlf: bool) -> DataFrame:
+    parsed = delivery.parse_papers(widen(delivery.read_lines(spark, folder, crlf)))
+    return materialize(parsed.withColumn("line_no", F.monotonically_increasing_id()))
+
+
+def _pair_lines(spark: SparkSession, folder: str, crlf: bool) -> DataFrame:
+    return materialize(delivery.parse_pairs(delivery.read_lines(spark, folder, crlf)))
+
+
+def _citation_lines(spark: SparkSession, folder: str, crlf: bool) -> DataFrame:
+    return materialize(delivery.parse_citations(delivery.read_lines(spark, folder, crlf)))
+
+
+def _store_papers(lines: DataFrame, output_dir: str) -> DataFrame:
+    records = lines.where("outcome = 'ok'")
+
+    # Only the few ids that come more than once need their texts compared.
+    repeated = records.groupBy("paper_id").count().where("count > 1").drop("count")
+    winners = (
+        lookup(records, repeated, ["paper_id"])
+        .groupBy("paper_id")
+        .agg(F.expr("max(struct(length(line_text), line_text, file_name, line_no)).line_no winner"))
+    )
+    judged = lookup(lines, materialize(winners), ["paper_id"], "left").withColumn(
+        "outcome", F.expr("IF(outcome = 'ok' AND line_no != winner, 'superseded', outcome)")
+    )
+
+    accepted = _set_aside(judged, f"{output_dir}/quarantine/paper_lines")
+    return store(accepted.select(delivery.PAPER_COLUMNS), f"{output_dir}/papers")
+
+
+def _store_pairs(lines: DataFrame, output_dir: str) -> DataFrame:
+    accepted = _set_aside(lines, f"{output_dir}/quarantine/pair_lines")
+    return store(accepted.select(*delivery.PAIR_COLUMNS, pair_key()), f"{output_dir}/labeled_pairs")
+
+
+def _store_citations(lines: DataFrame, output_dir: str) -> DataFrame:
+    accepted = _set_aside(lines, f"{output_dir}/quarantine/citation_lines")
+    edges = accepted.groupBy(PAIR).agg(F.count("*").alias("copies"))
+    return store(edges, f"{output_dir}/citations")
+
+
+def _count_per_file(lines: DataFrame) -> DataFrame:
+    skipped, accepted = F.col("outcome").isin(delivery.SKIPPED), F.col("outcome") == "ok"
+    return lines.groupBy("file_name").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(skipped).alias("skipped"),
+        F.count_if(~skipped & ~accepted).alias("rejected"),
+        F.count_if(accepted).alias("accepted"),
+        F.sum(F.when(accepted, F.length("line_text")).otherwise(0)).alias("accepted_chars"),
+    )
+
+
 def _set_aside(lines: DataFrame, path: str) -> DataFrame:
     """Store the faulty lines with their file and reason, and return the good ones."""
     faulty = lines.where(~F.col("outcome").isin("ok", *delivery.SKIPPED))

@@ -37,18 +37,26 @@ def read_lines(spark: SparkSession, folder: str, crlf: bool = False) -> DataFram
     Lines end with a line feed. With ``crlf``, a carriage return before it belongs to the line end.
     """
     lines = spark.read.text(folder, lineSep="\n")
-    if crlf:
-        lines = lines.withColumn("value", F.regexp_replace("value", r"\r\z", ""))
-    name = F.col("file_name" if "file_name" in lines.columns else "_metadata.file_name")
-    return lines.select(name.cast("string").alias("file_name"), F.col("value").alias("line_text"))
+    if "file_name" in lines.columns:
+        # Without a schema, Spark would read the sub-folder of a file named 007 as the number 7.
+        lines = spark.read.schema("value string, file_name string").text(folder, lineSep="\n")
+        name = F.expr("coalesce(file_name, '')")
+    else:
+        name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    text = F.regexp_replace("value", r"\r\z", "") if crlf else F.col("value")
+    return lines.select(name.alias("file_name"), text.alias("line_text"))
 
 
 def unpack_lines(spark: SparkSession, data_dir: str, table: str, folder: str) -> str:
-    """Turn a catalog table of delivered lines back into text files, and return their folder.
+    """Turn a catalog table of delivered lines back into text files, and return their folder."""
+    return write_lines(read_table(spark, data_dir, table), f"{folder}/{table}")
+
+
+def write_lines(lines: DataFrame, path: str) -> str:
+    """Write every ``line_text`` under its ``file_name`` into ``path``, and return that folder.
 
     Each file becomes a sub-folder of parts, so that a large one is written and read in parallel.
     """
-    path, lines = f"{folder}/{table}", read_table(spark, data_dir, table)
     lines.write.mode("overwrite").partitionBy("file_name").text(path, lineSep="\n")
     return path
 

@@ -99,3 +99,31 @@ def test_checking_a_delivery_from_the_command_line(spark, tmp_path, capsys):
     report = tuples(spark.read.parquet(str(tmp_path / "report")))
     lines = Counter(kind for kind, _, count in report for _ in range(count))
     assert lines == {"papers": 3, "pairs": 4, "citations": 3}
+
+
+def test_loading_a_delivery_with_mixed_line_ends_accounts_for_every_file(spark, tmp_path):
+    folders = (
+        write_files(tmp_path / "p", **{"a +%": ["1,1999,é\r", "\r"], "b": ['1,1999,"long"', "x"]}),
+        write_files(tmp_path / "l", crlf=["1 2 1\r", "1 2\r"], lf=["1 2 1"]),
+        write_files(tmp_path / "c", crlf=["# note\r", "2\t1\r"], lf=["2 1"]),
+    )
+    output = str(tmp_path / "out")
+    for _ in range(2):
+        assert tuples(ingest.load_delivery(spark, *folders, output)) == [
+            ("citations", "crlf.txt", 2, 1, 0, 1, 3),
+            ("citations", "lf.txt", 1, 0, 1, 0, 0),
+            ("pairs", "crlf.txt", 2, 0, 1, 1, 5),
+            ("pairs", "lf.txt", 1, 0, 0, 1, 5),
+            ("papers", "a +%.txt", 2, 1, 0, 1, 8),
+            ("papers", "b.txt", 2, 0, 1, 1, 13),
+        ]
+    expected = {
+        "papers": [(1, 1999, "long", None, None, None)],
+        "labeled_pairs": [(1, 2, 1, "1 2")] * 2,
+        "citations": [(2, 1, 1)],
+        "quarantine/paper_lines": [
+            ("a +%.txt", "1,1999,é", "superseded"),
+            ("b.txt", "x", "bad_id"),
+        ],
+    }
+    assert {name: tuples(spark.read.parquet(f"{output}/{name}")) for name in expected} == expected
