@@ -2,8 +2,10 @@
 
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import chain
 from typing import Literal, NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -68,7 +70,14 @@ def classifier_of(kind: Kind, trees: int) -> Estimator:
 
 
 def train(rows: DataFrame, features: Sequence[str], classifier: Estimator) -> PipelineModel:
-    """Learn ``label`` from the named columns of stored pair rows.
+    """Learn ``label`` from the named columns of stored pair rows."""
+    return train_several(rows, features, [classifier])[0]
+
+
+def train_several(
+    rows: DataFrame, features: Sequence[str], classifiers: Sequence[Estimator]
+) -> list[PipelineModel]:
+    """``train`` each of the classifiers, side by side, on rows that are prepared only once.
 
     Copies of a row become one weighted row. The rows are then laid out by their content alone,
     because MLlib's sampling follows the layout: the same rows give the same model on any cluster.
@@ -86,8 +95,9 @@ def train(rows: DataFrame, features: Sequence[str], classifier: Estimator) -> Pi
         examples = rows.sparkSession.range(1).selectExpr(*zeros, "1 AS copies")
     two_labels = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     examples = examples.withMetadata("label", two_labels).persist()
+    pipelines = [Pipeline(stages=[assembler(features), classifier]) for classifier in classifiers]
     try:
-        return Pipeline(stages=[assembler(features), classifier]).fit(examples)
+        return together(rows.sparkSession, *(partial(each.fit, examples) for each in pipelines))
     finally:
         examples.unpersist()
 
@@ -121,13 +131,18 @@ def by_role(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def run_trials(spark: SparkSession, trials: Mapping[tuple, Trial], key_schema: str) -> DataFrame:
     """One row per trial: its key, ``pairs``, ``train_pairs``, its test outcomes and their F1."""
-
-    def run(key: tuple) -> tuple:
-        classifier, features, train_rows, test_rows = trials[key]
-        tested = predict(train(train_rows, features, classifier), test_rows)
-        train_pairs, outcomes = train_rows.count(), tested.agg(*outcome_counts()).first()
-        return (*key, train_pairs + sum(outcomes), train_pairs, *outcomes)
-
-    rows = together(spark, *(partial(run, key) for key in trials))
+    sharing = defaultdict(list)
+    for key, trial in trials.items():
+        sharing[trial.train_rows, tuple(trial.features)].append(key)
+
+    def run(train_rows: DataFrame, features: tuple[str, ...]) -> list[tuple]:
+        keys, train_pairs, results = sharing[train_rows, features], train_rows.count(), []
+        fitted = train_several(train_rows, features, [trials[key].classifier for key in keys])
+        for key, model in zip(keys, fitted):
+            outcomes = predict(model, trials[key].test_rows).agg(*outcome_counts()).first()
+            results.append((*key, train_pairs + sum(outcomes), train_pairs, *outcomes))
+        return results
+
+    rows = list(chain(*together(spark, *(partial(run, *training) for training in sharing))))
     counts = ", ".join(f"{name} bigint" for name in ("pairs", "train_pairs", *OUTCOMES))
     return small_table(spark, rows, f"{key_schema}, {counts}").select("*", weighted_f1())
