@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.sampling import pair_fold, pair_role
 from citeweave.functions.scores import OUTCOMES, accuracy
-from citeweave.jobs import scoring
+from citeweave.jobs import scoring, suggestions
 from citeweave.operators import features, models, scaling
 from citeweave.operators.embeddings import embed_titles
 from citeweave.operators.evaluation import confusion
@@ -22,7 +22,13 @@ from citeweave.operators.skew import lookup
 from citeweave.operators.titles import TitleSets
 from citeweave.plans import inputs
 from citeweave.session import together
-from citeweave.sources.catalog import PAIR, read_labeled_pairs, read_papers, read_table
+from citeweave.sources.catalog import (
+    PAIR,
+    read_citations,
+    read_labeled_pairs,
+    read_papers,
+    read_table,
+)
 from citeweave.sources.storage import materialize, output_folder, small_table, store
 
 
@@ -101,15 +107,11 @@ def scaler_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Cross-validate both forest sizes on content features; ``chosen`` marks the better one."""
     rows = inputs.dated_content_rows(spark, data_dir).withColumn("fold", pair_fold(folds))
+    splits = [(rows.where(f"fold != {n}"), rows.where(f"fold = {n}")) for n in range(folds)]
     trials = {
-        (trees, fold): Trial(
-            random_forest(trees),
-            CONTENT_FEATURES,
-            rows.where(f"fold != {fold}"),
-            rows.where(f"fold = {fold}"),
-        )
+        (trees, fold): Trial(random_forest(trees), CONTENT_FEATURES, *split)
         for trees in (CONTENT_TREES, GRAPH_TREES)
-        for fold in range(folds)
+        for fold, split in enumerate(splits)
     }
     outcomes = models.run_trials(spark, trials, "trees int, fold int").drop("train_pairs")
     means = outcomes.groupBy("trees").agg(F.round(F.avg("weighted_f1"), 12).alias("mean"))
@@ -180,6 +182,28 @@ def rank_missing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.withColumn("place", F.col("place").cast("int"))
 
 
+def reference_suggestion_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = suggestions.SUGGESTIONS,
+) -> DataFrame:
+    """Suggest references for every new paper, from related catalog papers and what they cite.
+
+    The suggestions are stored, and so is the share of them that the citation feed confirms.
+    """
+    papers = materialize(read_papers(spark, data_dir, "pub_year", "title", "authors"))
+    new = suggestions.new_papers(read_table(spark, data_dir, "paper_updates"), papers)
+    (model, profiles), votes = together(
+        spark,
+        lambda: scoring.fit_catalog(spark, data_dir, use_graph=False),
+        lambda: suggestions.count_votes(new, papers, read_citations(spark, data_dir)),
+    )
+    ranked = suggestions.rank_candidates(votes, new, model, profiles, k)
+    feed = read_table(spark, data_dir, "citation_feed")
+    return suggestions.publish_suggestions(ranked, feed, output_folder(spark, output_dir))
+
+
 def _split_content_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = inputs.dated_content_rows(spark, data_dir)
     return rows.withColumn("pair_role", pair_role(models.CONTENT_TRAIN_SHARE))
