@@ -1,5 +1,7 @@
 """From titles and abstracts to tokens, weights, vectors and sketches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from citeweave.operators.titles import HASH_TABLES, bucket_sets
 from citeweave.sources.catalog import read_papers, read_table
 from citeweave.sources.storage import publish, small_table
 
-COMPARED_WIDTHS = [10, 1000, 2000, 262144]
+COMPARED_WIDTHS = (10, 1000, 2000, 262144)
 
 
 def paper_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,23 +38,25 @@ def paper_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_papers(spark, data_dir, *TEXT_FIELDS).select("paper_id", *lists)
 
 
-def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_vocabulary(spark: SparkSession, data_dir: str, width: int = TITLE.width) -> DataFrame:
     """Every token with its counts and its bucket, to trace hashed features back to words."""
-    bucket = F.pmod("token_hash", F.lit(TITLE.width)).alias("bucket")
+    bucket = F.pmod("token_hash", F.lit(width)).alias("bucket")
     return tfidf.vocabulary(read_papers(spark, data_dir, *TEXT_FIELDS)).select(
         "text_field", "token", "token_hash", bucket, "occurrences", "papers"
     )
 
 
-def hash_width_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def hash_width_collisions(
+    spark: SparkSession, data_dir: str, widths: Sequence[int] = COMPARED_WIDTHS
+) -> DataFrame:
     """How many tokens share a bucket at each hash width, to choose one for a collection."""
     per_bucket = (
         tfidf.vocabulary(read_papers(spark, data_dir, *TEXT_FIELDS))
-        .withColumn("width", F.explode(F.lit(COMPARED_WIDTHS)))
+        .withColumn("width", F.explode(F.lit(sorted(set(widths)))))
         .groupBy("text_field", "width", F.pmod("token_hash", "width").alias("bucket"))
         .agg(F.expr("count(*) AS tokens"), F.expr("sum(occurrences) - max(occurrences) AS masked"))
     )
-    settings = [(field, width) for field in TEXT_FIELDS for width in COMPARED_WIDTHS]
+    settings = [(field, width) for field in TEXT_FIELDS for width in widths]
     return (
         small_table(spark, settings, "text_field string, width int")
         .unionByName(per_bucket, allowMissingColumns=True)
@@ -75,9 +79,11 @@ def idf_weights(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return publish(weights.to_table(spark), output_dir, "idf_weights").drop("papers")
 
 
-def tfidf_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tfidf_vectors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = TITLE.width
+) -> DataFrame:
     """Store the TF-IDF vector of every title and abstract, as one row per bucket in use."""
-    settings = [TITLE, ABSTRACT]
+    settings = [tfidf.Hashing(field, width) for field in TEXT_FIELDS]
     counted, weights = tfidf.fit_term_counts(read_papers(spark, data_dir, *TEXT_FIELDS), settings)
     titles, abstracts = (
         counted.select(
@@ -106,18 +112,23 @@ def title_embeddings(
     return embed(titles, publish(learn_word_vectors(titles), output_dir, "word_vectors"))
 
 
-def title_minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_minhash_signatures(
+    spark: SparkSession, data_dir: str, width: int = TITLE.width
+) -> DataFrame:
     """Every title's bucket set as 15 min-hashes; similar titles agree in many of them."""
-    papers = widen(read_papers(spark, data_dir, "title"))
-    return bucket_sets(*tfidf.fit_term_counts(papers, [TITLE])).select(
+    papers, setting = widen(read_papers(spark, data_dir, "title")), tfidf.Hashing("title", width)
+    return bucket_sets(*tfidf.fit_term_counts(papers, [setting]), setting).select(
         "paper_id",
         F.size("members").alias("set_size"),
         minhash_signature(F.col("members"), HASH_TABLES).alias("signature"),
     )
 
 
-def title_projection_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_projection_buckets(
+    spark: SparkSession, data_dir: str, width: int = TITLE.width
+) -> DataFrame:
     """Every title vector's length and its bucket along one random direction."""
-    titles = tfidf.vectorize(widen(read_papers(spark, data_dir, "title")), [TITLE])
-    norm = F.sqrt(squared_norm(F.col(TITLE.vector))).alias("norm")
-    return with_projection(titles, TITLE).select("paper_id", norm, "projection", "bucket")
+    setting = tfidf.Hashing("title", width)
+    titles = tfidf.vectorize(widen(read_papers(spark, data_dir, "title")), [setting])
+    norm = F.sqrt(squared_norm(F.col(setting.vector))).alias("norm")
+    return with_projection(titles, setting).select("paper_id", norm, "projection", "bucket")
