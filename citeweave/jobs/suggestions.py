@@ -22,6 +22,7 @@ from citeweave.operators.skew import fanout_join, lookup
 from citeweave.operators.tfidf import TITLE, term_counts
 from citeweave.operators.titles import TitleSets, bucket_sets
 from citeweave.sources.catalog import PAIR, PAPER_FIELDS
+from citeweave.sources.static import StaticTable
 from citeweave.sources.storage import materialize, narrow_to, store
 
 SUGGESTIONS = 10
@@ -87,7 +88,8 @@ def _similar_titles(new: DataFrame, papers: DataFrame) -> DataFrame:
     arrivals = bucket_sets(term_counts(new.select("paper_id", "title"), [TITLE]), known.weights)
     matcher = JaccardJoin(key_size=key_size_for(known.weights.papers))
     sets = arrivals.select("fingerprint", "members").distinct()
-    matches = matcher.probe(matcher.index(known.sets), known.sets, sets)
+    index = StaticTable(matcher.index(known.sets), ["key"])
+    matches = matcher.probe(index, StaticTable(known.sets, ["fingerprint"]), sets)
     matches = materialize(matches.selectExpr("src_id AS known_set", "dst_id AS new_set"))
     asking = arrivals.selectExpr("fingerprint AS new_set", "paper_id AS src_id")
     holders = known.papers.selectExpr("fingerprint AS known_set", "paper_id AS relative_id")

@@ -19,7 +19,8 @@ from citeweave.functions.sets import bitmap_word, minhash_sample, shared_count
 from citeweave.operators.pairs import both_ends, join_ends
 from citeweave.operators.skew import fanout_join, lookup, tiled_join, widen
 from citeweave.sources.catalog import PAIR
-from citeweave.sources.storage import materialize, narrow_to
+from citeweave.sources.static import StaticTable
+from citeweave.sources.storage import materialize
 
 MAX_DISTANCE = Fraction(7, 10)
 MINHASH_SAMPLES = 24
@@ -71,16 +72,16 @@ class JaccardJoin:
         partner = self._smallest_partner()
         return self._keys(sets, pool, self._prefix(partner), partner)
 
-    def probe(self, index: DataFrame, indexed_sets: DataFrame, sets: DataFrame) -> DataFrame:
+    def probe(self, index: StaticTable, indexed_sets: StaticTable, sets: DataFrame) -> DataFrame:
         """Every match from ``indexed_sets`` to ``sets``, given the stored ``index`` of the former.
 
-        The index and its sets are scanned, and only what ``sets`` may need of them is shuffled.
+        Their keys are ``key`` and ``fingerprint``, and only what ``sets`` may need is shuffled.
         """
         keys = materialize(self.index(sets))
-        met = self._meet(materialize(narrow_to(index, keys, ["key"])), keys, fanout_join)
+        met = self._meet(materialize(index.read(wanted=keys)), keys, fanout_join)
         candidates = materialize(met.select(PAIR).distinct())
-        left = indexed_sets.selectExpr("fingerprint AS src_id", "members AS src_members")
-        left = narrow_to(left, candidates, ["src_id"])
+        left = indexed_sets.read(wanted=candidates.selectExpr("src_id AS fingerprint"))
+        left = left.selectExpr("fingerprint AS src_id", "members AS src_members")
         right = sets.selectExpr("fingerprint AS dst_id", "members AS dst_members")
         with_left = lookup(candidates, left, ["src_id"])
         return self._verify(lookup(with_left, right, ["dst_id"], keys_from=candidates))

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,10 +40,10 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or f"{shared_folder(spark)}/citeweave-output/{uuid.uuid4().hex}"
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write ``rows`` as the table at ``path``, in place of any earlier one, and read it back."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("overwrite").parquet(path)
+    writer.mode("overwrite").parquet(path, partitionBy=partition_by)
     log.info("Stored %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -53,12 +53,18 @@ def store_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -
     return spark.read.parquet(path) if is_complete(spark, path) else store(build(), path)
 
 
+def key_slot(table: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of ``keys`` below ``KEY_SLOTS``. The keys are first given their types in ``table``."""
+    typed = (F.col(key).try_cast(table.schema[key].dataType) for key in keys)
+    return F.pmod(F.xxhash64(*typed), F.lit(KEY_SLOTS)).cast("int")
+
+
 def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``table`` whose keys are in ``wanted``, and a few more, without a shuffle.
 
     Keys are compared by a short hash, so at most ``KEY_SLOTS`` integers are broadcast.
     """
-    slot = F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS)).cast("int")
+    slot = key_slot(table, keys)
     slots = wanted.select(slot.alias("_slot")).distinct()
     return table.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
 

@@ -33,7 +33,8 @@ class AppendTable:
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add, as the next commit, the distinct ``rows`` whose key the table lacks, if any."""
         distinct = rows.select(self.empty.columns).distinct()
-        unseen = materialize(distinct.join(self.read(), list(keys), "left_anti"))
+        held = narrow_to(self.read(), rows, keys)
+        unseen = materialize(distinct.join(held, list(keys), "left_anti"))
         if not unseen.isEmpty():
             self.append(unseen, max(self.commits(), default=0) + 1)
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from citeweave.operators.influence import in_degrees
 from citeweave.sources.catalog import PAIR, SCHEMAS
-from citeweave.sources.storage import narrow_to, store_once
+from citeweave.sources.static import StaticTable
+from citeweave.sources.storage import narrow_to
 from citeweave.sources.versioned import AppendTable, KeyedTable
 from citeweave.streaming.feeds import catch_up, utc_day
 
@@ -24,12 +25,12 @@ def track_in_degrees(reports: DataFrame, citations: DataFrame, output_dir: str)
     that it names, and rewrites only the papers that gained a citer.
     """
     spark, path = reports.sparkSession, f"{output_dir}/static/citations"
-    known = store_once(spark, path, lambda: citations.where("src_id != dst_id"))
+    known = StaticTable.at(spark, path, PAIR, lambda: citations.where("src_id != dst_id"))
     degrees = KeyedTable(spark, f"{output_dir}/in_degrees", DEGREE_SCHEMA, ["paper_id"])
-    degrees.seed(in_degrees(known).withColumn("gained", F.lit(0)))
+    degrees.seed(in_degrees(known.read()).withColumn("gained", F.lit(0)))
 
     def add_citers(first_seen: DataFrame, commit: int) -> None:
-        new = first_seen.join(narrow_to(known, first_seen, PAIR), PAIR, "left_anti")
+        new = first_seen.join(known.read(wanted=first_seen), PAIR, "left_anti")
         held = degrees.read(commit - 1, wanted=first_seen.selectExpr("dst_id AS paper_id"))
         raised = in_degrees(new).toDF("paper_id", "gain").join(held, "paper_id", "left").fillna(0)
         sums = ("in_degree + gain AS in_degree", "gained + gain AS gained")
@@ -64,9 +65,9 @@ def count_daily_citations(
         on_time = batch.where("reason IS NULL").groupBy(utc_day("found_at"), "dst_id", "src_id")
         fresh = sightings.append(on_time.agg(F.count("*").alias("reports")), commit)
         first_day, last_day = fresh.agg(F.min("day"), F.max("day")).first()
+        nearby = sightings.read(commit).where(F.col("day").between(first_day, last_day))
         counts = (
-            sightings.read(commit)
-            .where(F.col("day").between(first_day, last_day))
+            narrow_to(nearby, fresh, ["day", "dst_id"])
             .groupBy("day", "dst_id")
             .agg(
                 F.sum("reports").alias("reports"), F.count_distinct("src_id").alias("citing_papers")

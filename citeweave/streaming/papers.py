@@ -11,7 +11,8 @@ from citeweave.operators.skew import fanout_join, lookup
 from citeweave.operators.tfidf import TITLE, IdfWeights, term_counts
 from citeweave.operators.titles import TitleSets, bucket_sets
 from citeweave.sources.catalog import PAPER_FIELDS, SCHEMAS
-from citeweave.sources.storage import materialize, narrow_to, store_once
+from citeweave.sources.static import StaticTable
+from citeweave.sources.storage import materialize, store_once
 from citeweave.sources.versioned import AppendTable, KeyedTable
 from citeweave.streaming.feeds import catch_up
 
@@ -35,31 +36,33 @@ def link_new_papers(updates: DataFrame, papers: DataFrame, output_dir: str) -> D
     The catalog's titles are indexed and stored on the first start, and a batch shuffles only what
     it needs of them. The later paper is the citing one, and in the same year it is the new one.
     """
+    spark, folder = updates.sparkSession, f"{output_dir}/static"
 
-    def static(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return store_once(updates.sparkSession, f"{output_dir}/static/{name}", build)
+    def static(name: str, key: str, build: Callable[[], DataFrame]) -> StaticTable:
+        return StaticTable.at(spark, f"{folder}/{name}", [key], build)
 
     catalog = cache(lambda: TitleSets.of(papers.select("paper_id", "pub_year", "title")))
-    stored_weights = static("weights", lambda: catalog().weights.to_table(papers.sparkSession))
-    weights = IdfWeights.from_table(stored_weights)
+    weights = IdfWeights.from_table(
+        store_once(spark, f"{folder}/weights", lambda: catalog().weights.to_table(spark))
+    )
     matcher = JaccardJoin(key_size=key_size_for(weights.papers))
-    catalog_sets = static("sets", lambda: catalog().sets)
-    index = static("index", lambda: matcher.index(catalog_sets))
-    known = static("paper_ids", lambda: papers.select("paper_id"))
-    catalog_papers = static("papers", lambda: catalog().papers.drop("members")).selectExpr(
-        "fingerprint AS src_id", "paper_id AS catalog_id", "pub_year AS catalog_year"
-    ).dropna()
-    links = AppendTable(updates.sparkSession, f"{output_dir}/proposed_links", LINK_SCHEMA)
+    catalog_sets = static("sets", "fingerprint", lambda: catalog().sets)
+    index = static("index", "key", lambda: matcher.index(catalog_sets.read()))
+    known = static("paper_ids", "paper_id", lambda: papers.select("paper_id"))
+    catalog_papers = static("papers", "fingerprint", lambda: catalog().papers.drop("members"))
+    links = AppendTable(spark, f"{output_dir}/proposed_links", LINK_SCHEMA)
 
     def propose(batch: DataFrame, commit: int) -> None:
-        unknown = lookup(batch, narrow_to(known, batch, ["paper_id"]), ["paper_id"], "left_anti")
+        unknown = lookup(batch, known.read(wanted=batch), ["paper_id"], "left_anti")
         arrivals = bucket_sets(term_counts(unknown, [TITLE]), weights)
         sets = arrivals.select("fingerprint", "members").distinct()
         matches = materialize(matcher.probe(index, catalog_sets, sets))
         new = arrivals.selectExpr("fingerprint AS dst_id", "update_id", "paper_id", "pub_year")
         matched = materialize(fanout_join(matches, new, ["dst_id"]))
-        partners = materialize(narrow_to(catalog_papers, matches, ["src_id"]))
-        proposed = fanout_join(matched, partners, ["src_id"]).selectExpr(
+        partners = catalog_papers.read(matches.selectExpr("src_id AS fingerprint")).selectExpr(
+            "fingerprint AS src_id", "paper_id AS catalog_id", "pub_year AS catalog_year"
+        )
+        proposed = fanout_join(matched, materialize(partners.dropna()), ["src_id"]).selectExpr(
             "update_id",
             "catalog_id",
             "IF(pub_year >= catalog_year, paper_id, catalog_id) AS src_id",

@@ -9,7 +9,8 @@ from citeweave.operators.pairs import with_scoring_status
 from citeweave.operators.profiles import Profiles
 from citeweave.operators.skew import lookup
 from citeweave.sources.catalog import PAIR, SCHEMAS
-from citeweave.sources.storage import materialize, narrow_to, store_once
+from citeweave.sources.static import StaticTable
+from citeweave.sources.storage import materialize, narrow_to
 from citeweave.sources.versioned import AppendTable, KeyedTable
 from citeweave.streaming.feeds import catch_up, utc_day
 
@@ -34,7 +35,9 @@ def answer_requests(
     spark = requests.sparkSession
     model = LinkModel.load(spark, model_dir)
     path = f"{output_dir}/static/profiles-{LinkModel.versions(spark, model_dir)[-1]}"
-    described = store_once(spark, path, lambda: content_profiles(papers, model.weights).table)
+    described = StaticTable.at(
+        spark, path, ["paper_id"], lambda: content_profiles(papers, model.weights).table
+    )
     answers = AppendTable(spark, f"{output_dir}/answers", ANSWER_SCHEMA)
     quarantine = AppendTable(
         spark, f"{output_dir}/quarantine/requests", f"{SCHEMAS['score_requests']}, status string"
@@ -42,7 +45,7 @@ def answer_requests(
 
     def answer(batch: DataFrame, commit: int) -> None:
         named = batch.select(F.explode(F.array(*PAIR)).alias("paper_id"))
-        profiles = Profiles(materialize(narrow_to(described, named, ["paper_id"])), model.weights)
+        profiles = Profiles(materialize(described.read(wanted=named)), model.weights)
         unfit = with_scoring_status(batch, profiles.table).where("status != 'scored'")
         quarantine.append(unfit, commit)
         answers.append(model.score(batch, profiles), commit)
@@ -75,6 +78,7 @@ def track_outcomes(
         nearby = log.read(commit).where(
             F.col("day").between(first_day - patience_days, last_day + horizon)
         )
+        nearby = narrow_to(nearby, fresh, PAIR)
         affected = materialize(lookup(nearby, fresh.select(PAIR).distinct(), PAIR).distinct())
         outcomes.upsert(first_confirmations(affected, patience_days), commit)
 
