@@ -66,10 +66,15 @@ def plans() -> list[Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser for all jobs and plans."""
+    return parser_for((*JOBS, *plans()), "citeweave", "Citation link prediction on Spark.")
+
+
+def parser_for(functions: Sequence[Callable], name: str, purpose: str) -> argparse.ArgumentParser:
     """A parser whose commands and help texts come from the functions themselves."""
-    parser = argparse.ArgumentParser("citeweave", description="Citation link prediction on Spark.")
+    parser = argparse.ArgumentParser(name, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function in (*JOBS, *plans()):
+    for function in functions:
         about = inspect.getdoc(function)
         command = commands.add_parser(
             function.__name__.replace("_", "-"), help=about.splitlines()[0], description=about
@@ -81,9 +86,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one command and show the first rows of its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars((parser or build_parser()).parse_args(argv))
     function, save_as = options.pop("function"), options.pop("save_as")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("citeweave").setLevel(logging.INFO)
