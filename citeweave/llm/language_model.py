@@ -12,13 +12,13 @@ an empty result.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.llm.batches import (
@@ -34,6 +34,7 @@ from citeweave.llm.gru import Gru
 from citeweave.llm.lexicon import SLICE_BYTES, Symbols, commonest, count_tokens, tokenize
 from citeweave.llm.tables import stored
 from citeweave.operators.skew import lookup
+from citeweave.sources.storage import small_table
 
 # Texts are dealt to 16 lots. Small early phases let the tasks start the large one well aligned.
 PHASE_BORDERS = (0, 1, 4, 16)
@@ -42,6 +43,7 @@ BROADCAST_TOKENS = 1 << 18
 # No task averages more networks than this.
 FAN_IN = 64
 WEIGHTED_SUM = "tokens long, weighted array<double>"
+NETWORK = "parameters array<float>, hidden int"
 
 
 @dataclass(frozen=True)
@@ -69,21 +71,30 @@ class LanguageModel:
 
 def train(docs: DataFrame, settings: Training = Training()) -> LanguageModel:
     """Count all tokens of ``docs`` and train the network on all of them."""
-    counts = stored(count_tokens(docs))
-    endings = counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect()
-    total, distinct = sum(row[1] for row in endings), sum(row[2] for row in endings)
-    common = commonest(counts, total, BROADCAST_TOKENS)
-    symbols = Symbols(common, {ending: uses + tokens for ending, uses, tokens in endings})
-
-    network = Gru.untrained(symbols.mass, settings.hidden, symbols.end, settings.seed)
+    model = _untrained(stored(count_tokens(docs)), settings)
     draw = F.xxhash64("doc_id", "text", F.lit(settings.seed))
     texts = docs.select(draw.alias("draw"), utf8().alias("text"))
     lots = PHASE_BORDERS[-1]
     for first, stop in pairwise(PHASE_BORDERS):
         share = texts.where(F.pmod("draw", F.lit(lots)).between(first, stop - 1))
-        tasks = max(1, math.ceil(total * (stop - first) / lots / settings.tokens_per_task))
-        network = _train_phase(network, symbols, share, tasks, settings)
-    return LanguageModel(network, symbols, counts, common, total, distinct)
+        tasks = max(1, math.ceil(model.total * (stop - first) / lots / settings.tokens_per_task))
+        network = _train_phase(model.network, model.symbols, share, tasks, settings)
+        model = replace(model, network=network)
+    return model
+
+
+def save(model: LanguageModel, path: str) -> None:
+    """Write a model to a new folder, so that it outlasts the application that trained it."""
+    model.counts.write.parquet(f"{path}/counts")
+    network = model.network.parameters.tolist(), model.network.hidden
+    small_table(model.counts.sparkSession, [network], NETWORK).write.parquet(f"{path}/network")
+
+
+def load(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that ``save`` wrote. The network is written last, so half a model fails to load."""
+    parameters, hidden = spark.read.parquet(f"{path}/network").first()
+    model = _untrained(spark.read.parquet(f"{path}/counts"), Training(hidden))
+    return replace(model, network=model.network._replace(parameters=np.float32(parameters)))
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -121,6 +132,16 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _untrained(counts: DataFrame, settings: Training) -> LanguageModel:
+    """A model that knows only the token ``counts``. Equal counts always give equal symbols."""
+    endings = counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect()
+    total, distinct = sum(row[1] for row in endings), sum(row[2] for row in endings)
+    common = commonest(counts, total, BROADCAST_TOKENS)
+    symbols = Symbols(common, {ending: uses + tokens for ending, uses, tokens in endings})
+    network = Gru.untrained(symbols.mass, settings.hidden, symbols.end, settings.seed)
+    return LanguageModel(network, symbols, counts, common, total, distinct)
+
+
 def _score_texts(texts: pa.BinaryArray, network: Gru, symbols: Symbols, common: pa.Table) -> dict:
     """All of the score but the counts of rare words, which are listed to be looked up."""
     vocabulary, ids, sizes = tokenize(texts)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.llm.batches import from_lists
@@ -31,13 +31,14 @@ from citeweave.llm.nn_descent import Descent, build_graph
 from citeweave.llm.tables import stored
 from citeweave.operators.ranking import top_k
 from citeweave.operators.skew import lookup
-from citeweave.sources.storage import materialize_by, release, scratch_scope
+from citeweave.sources.storage import materialize_by, release, scratch_scope, small_table
 
 # Each query starts at a few of so many random vertices, and at its own vector if that is indexed.
 ENTRY_POINTS = 1024
 ENTRIES_PER_QUERY = 2
 # For each wanted neighbor, so many vertices are scored on their original vectors.
 RESCORED = 4
+HEADER = "entry_points array<long>, dimensions int"
 
 
 @dataclass(frozen=True)
@@ -71,6 +72,24 @@ def build_index(vectors: DataFrame, settings: Descent = Descent()) -> GraphIndex
     return GraphIndex(rows, graph, [row.vertex for row in entry_points], dimensions)
 
 
+def save_index(index: GraphIndex, path: str) -> None:
+    """Write an index to a new folder, so that it outlasts the application that built it."""
+    index.rows.write.parquet(f"{path}/rows")
+    index.graph.write.parquet(f"{path}/graph")
+    header = small_table(index.rows.sparkSession, [(index.entry_points, index.dimensions)], HEADER)
+    header.write.parquet(f"{path}/header")
+
+
+def load_index(spark: SparkSession, path: str) -> GraphIndex:
+    """The index that ``save_index`` wrote, with its graph put into buckets once for all searches.
+
+    The header is written last, so half an index fails to load.
+    """
+    entry_points, dimensions = spark.read.parquet(f"{path}/header").first()
+    graph = materialize_by(spark.read.parquet(f"{path}/graph"), "vertex")
+    return GraphIndex(spark.read.parquet(f"{path}/rows"), graph, entry_points, dimensions)
+
+
 def nearest(
     index: GraphIndex, queries: DataFrame, k: int, settings: Search = Search()
 ) -> DataFrame:

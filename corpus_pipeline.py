@@ -5,8 +5,12 @@ columns they came with; the last returns the place of every piece in the sequenc
 in ``citeweave.llm`` say what becomes of nulls, empty texts and repeated rows.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from citeweave import cli
 from citeweave.llm import near_dedup, quality_rules, repeats, secret_scan
 from citeweave.llm.queries import packing_layout, read_table
 from citeweave.llm.tables import stored
@@ -68,3 +72,23 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             superseded, docs = docs, keep(store(result, path) if output_dir else stored(result))
         release(superseded)
     return docs
+
+
+def stage_sizes(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """The documents and bytes of text in the input, and after each stage before the packing."""
+    tables = [("input", read_table(spark, sf_dir))]
+    tables += [(name, spark.read.parquet(f"{output_dir}/{name}")) for name, _ in STAGES[:-1]]
+    sizes = (
+        docs.select(
+            F.lit(step).alias("step"),
+            F.lit(name).alias("stage"),
+            F.count("*").alias("n_docs"),
+            F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n_bytes"),
+        )
+        for step, (name, docs) in enumerate(tables)
+    )
+    return reduce(DataFrame.unionByName, sizes).orderBy("step")
+
+
+if __name__ == "__main__":
+    cli.main(parser=cli.parser_for([run, stage_sizes], "corpus_pipeline", __doc__))

@@ -36,6 +36,9 @@ def test_every_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path, monk
     assert (final[202], final[203]) == (prose(202, 80) + "<>", prose(203, 80) + "[]")
     assert final[204] == texts[204].replace(secret, "<SECRET>")
     assert {row[0] for row in layout} == set(kept)
+    sizes = records(corpus_pipeline.stage_sizes(spark, folder, output))
+    assert [row["n_docs"] for row in sizes] == list(map(len, (rows, ruled, single, cut, masked)))
+    assert sizes[-1]["n_bytes"] == sum(len(row["text"].encode()) for row in masked)
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, None) for n, _ in corpus_pipeline.STAGES])
     assert tuples(corpus_pipeline.run(spark, folder, output)) == layout
