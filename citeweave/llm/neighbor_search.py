@@ -4,12 +4,19 @@ All queries walk the graph together. Each keeps a *beam* of the closest vertices
 joins the beam's new vertices to their neighborhoods, which are stored in buckets and never shuffled
 again, and merges their members into the beam. The best of each beam are then scored exactly.
 
+How wide a beam must be depends on the size and the shape of the data, so recall is measured: a
+bounded sample of the queries, the *probes*, is compared with every row. The beams are doubled until
+the probes find enough of their true neighbors. If no practical width does, all queries are compared
+with every row.
+
 Rows whose id is null, or whose vector is null, zero, of another length than most, or holds a null
 or non-finite component, take no part. Equal vectors are one vertex, so any number of copies costs
 nothing, and ties go to the smaller id. An id with several rows counts once, with its best score.
 Other columns play no part, whatever their names, and an empty table gives an empty result.
 """
 
+import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,27 +34,43 @@ from citeweave.llm.neighbor_lists import (
     fresh_share,
     improved,
 )
+from citeweave.llm.neighbor_scan import SCORE_NOISE, in_blocks, scan
 from citeweave.llm.nn_descent import Descent, build_graph
 from citeweave.llm.tables import stored
 from citeweave.operators.ranking import top_k
 from citeweave.operators.skew import lookup
 from citeweave.sources.storage import materialize_by, release, scratch_scope, small_table
 
+log = logging.getLogger(__name__)
+
 # Each query starts at a few of so many random vertices, and at its own vector if that is indexed.
 ENTRY_POINTS = 1024
 ENTRIES_PER_QUERY = 2
 # For each wanted neighbor, so many vertices are scored on their original vectors.
 RESCORED = 4
+# A walk reads a neighborhood for each place in a beam, so with fewer rows a place a scan is cheaper.
+ROWS_PER_PLACE = 64
+# A beam is one row of a table, so a scan also takes over from beams that would be wider than this.
+WIDEST_BEAM = 1 << 14
 HEADER = "entry_points array<long>, dimensions int"
 
 
 @dataclass(frozen=True)
 class Search:
-    """The width of the beams. The walk ends when less than ``settled_share`` of them is new."""
+    """The first width of the beams, and the ``recall`` that so many ``probes`` must reach.
+
+    A walk at one width ends when less than ``settled_share`` of the beams is new.
+    """
 
     beam: int = 192
     settled_share: float = 0.05
     max_hops: int = 32
+    recall: float = 0.95
+    probes: int = 400
+
+    def __post_init__(self) -> None:
+        if self.probes < 1:
+            raise ValueError("Recall cannot be measured without probes.")
 
 
 @dataclass(frozen=True)
@@ -97,32 +120,70 @@ def nearest(
 
     ``queries`` has the columns of the indexed table. A query never finds its own id.
     """
-    queries = stored(_usable(queries).where(F.size("vector") == index.dimensions))
-    shortlist = RESCORED * (k + 1)
-    beams = _walk(index, queries, max(settings.beam, shortlist), settings)
+    with scratch_scope() as keep:
+        queries = stored(_usable(queries).where(F.size("vector") == index.dimensions))
+        # Of many rows with one vector only the first can win, and one may be the query's own.
+        firsts = stored(top_k(index.rows, ["vertex"], ["vec_id"], k + 1).drop("place"))
+        blocks = in_blocks(firsts)
+        truth = stored(_ranked(scan(blocks, _probes(queries, settings.probes), k), k))
+
+        beams = stored(empty_lists(queries.dropDuplicates(["vertex"])))
+        for width in _widths(max(settings.beam, RESCORED * (k + 1)), firsts.count()):
+            beams = _walk(index, beams, width, settings)
+            found = stored(_ranked(_rescored(queries, beams, firsts, k), k))
+            recall = _recall(found, truth)
+            log.info("Beams of %d reach a recall of %.3f", width, recall)
+            if recall >= settings.recall:
+                return keep(found)
+            release(found)
+        log.info("Comparing all queries with every row")
+        return keep(stored(_ranked(scan(blocks, queries, k), k)))
+
+
+def _probes(queries: DataFrame, count: int) -> DataFrame:
+    """All rows of ``count`` evenly drawn query ids."""
+    drawn = queries.select("vec_id").distinct().orderBy(F.xxhash64("vec_id")).limit(count)
+    return stored(queries.join(F.broadcast(drawn), "vec_id", "left_semi"))
+
+
+def _widths(width: int, rows: int) -> Iterator[int]:
+    """``width`` and its doubles, as long as a walk is better than a scan of so many ``rows``."""
+    yield width
+    while (width := 2 * width) <= min(WIDEST_BEAM, rows // ROWS_PER_PLACE):
+        yield width
+
+
+def _recall(found: DataFrame, truth: DataFrame) -> float:
+    """The share of the true neighbors that were found. One that ties with them is as good."""
+    least = truth.groupBy("query_id").agg(F.min("score").alias("least"))
+    probed = found.join(F.broadcast(least), "query_id")
+    hits = probed.where(F.col("score") >= F.col("least") - SCORE_NOISE)
+    return hits.count() / wanted if (wanted := truth.count()) else 1.0
+
+
+def _rescored(queries: DataFrame, beams: DataFrame, rows: DataFrame, k: int) -> DataFrame:
+    """The exact score of the best of each query's beam."""
     found = lookup(queries, beams.select("vertex", "neighbors"), ["vertex"]).select(
         F.col("vec_id").alias("query_id"),
         F.col("vector").alias("query"),
-        F.explode(F.slice("neighbors", 1, shortlist)).alias("vertex"),
-    )
-    # Of many rows with one vector only the first can win, and one of those may be the query's own.
-    firsts = top_k(index.rows, ["vertex"], ["vec_id"], k + 1)
-    scored = (
-        lookup(found, firsts, ["vertex"])
-        .where("query_id != vec_id")
-        .groupBy("query_id", "vec_id")
-        .agg(F.max(_cosine("query", "vector")).alias("score"))
+        F.explode(F.slice("neighbors", 1, RESCORED * (k + 1))).alias("vertex"),
     )
+    pairs = lookup(found, rows, ["vertex"]).where("query_id != vec_id")
+    return pairs.select("query_id", "vec_id", _cosine("query", "vector").alias("score"))
+
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    scored = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = top_k(scored, ["query_id"], [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
-def _walk(index: GraphIndex, queries: DataFrame, width: int, settings: Search) -> DataFrame:
-    """The final beam of every distinct query vector."""
-    beams = stored(empty_lists(queries.dropDuplicates(["vertex"])))
+def _walk(index: GraphIndex, beams: DataFrame, width: int, settings: Search) -> DataFrame:
+    """Replace stored ``beams``, which are empty or narrower, by settled ones of ``width``."""
     points = F.lit(np.array(index.entry_points or [0]))
     draws = [F.hash("vertex", F.lit(draw)) for draw in range(ENTRIES_PER_QUERY)]
-    ahead = F.array("vertex", *(F.get(points, F.pmod(draw, F.size(points))) for draw in draws))
+    starts = F.array("vertex", *(F.get(points, F.pmod(draw, F.size(points))) for draw in draws))
+    ahead = F.array_union(starts, "neighbors")
     for _ in range(settings.max_hops):
         walkers = beams.select("vertex", "code", bar(width), ahead.alias("ahead"))
         visits = walkers.selectExpr("vertex AS query", "code", "bar", "explode(ahead) AS vertex")

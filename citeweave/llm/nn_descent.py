@@ -30,8 +30,8 @@ class Descent:
 
     degree: int = 32
     proposals: int = 4
-    settled_share: float = 0.5
-    max_passes: int = 12
+    settled_share: float = 0.05
+    max_passes: int = 100
 
 
 def build_graph(lists: DataFrame, settings: Descent = Descent()) -> DataFrame:

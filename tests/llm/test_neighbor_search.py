@@ -50,6 +50,18 @@ def test_a_sparse_graph_serves_copies_and_a_tight_cluster(spark, as_if_huge):
     assert_recall(tuples(found), range(1500), vectors, range(0, 1500, 7), 0.95)
 
 
+@pytest.mark.parametrize("degree, scanned", [(12, False), (2, True)])
+def test_too_narrow_beams_still_reach_the_recall(spark, caplog, degree, scanned):
+    """Wider beams make up for a sparse graph, and a scan for one that falls apart."""
+    vectors = np.random.default_rng(1).normal(size=(13_000, 32))
+    table = small_table(spark, list(enumerate(vectors.tolist())), VECTORS)
+    index = neighbor_search.build_index(table, Descent(degree=degree))
+    with caplog.at_level("INFO", neighbor_search.__name__):
+        found = neighbor_search.nearest(index, table.where("vec_id % 200 = 0"), 5, Search(beam=24))
+    assert_recall(tuples(found), range(13_000), vectors, range(0, 13_000, 200), 0.95)
+    assert ("every row" in caplog.text) == scanned
+
+
 def test_odd_rows_take_no_part(spark):
     usable = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [2.0, 0.0]), (4, [-1.0, 1.0])]
     odd = [(5, None), (6, []), (7, [0.0, 0.0]), (8, [1.0, None]), (9, [np.nan, 1.0])]
