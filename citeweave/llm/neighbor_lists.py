@@ -34,6 +34,8 @@ LISTS = (
     "vertex long, code binary, neighbors array<long>, closeness array<int>, fresh array<boolean>"
 )
 CLOSENESS_BITS = 24
+CLOSENESS_SHIFT = 1.01
+CLOSENESS_SCALE = 2**CLOSENESS_BITS / (2 * CLOSENESS_SHIFT)
 TIE_BITS = 18
 # Proposals are reduced to the best few per vertex whenever a task has gathered this many.
 PROPOSALS_AT_ONCE = 1 << 19
@@ -54,9 +56,8 @@ def empty_lists(vectors: DataFrame) -> DataFrame:
 
     def task(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            values = from_lists(batch["vector"])[0].reshape(len(batch), -1)
-            codes = np.rint(values / np.abs(values).max(axis=1, keepdims=True) * 127)
-            offsets = np.arange(len(batch) + 1) * values.shape[1]
+            codes = np.rint(_scaled(batch["vector"]))
+            offsets = np.arange(len(batch) + 1) * codes.shape[1]
             code = from_bytes(codes.astype(np.int8).ravel(), offsets)
             yield pa.record_batch({"vertex": batch["vertex"], "code": code})
 
@@ -65,6 +66,31 @@ def empty_lists(vectors: DataFrame) -> DataFrame:
     return coded.withColumns({n: F.array().cast(f"array<{kind}>") for n, kind in kinds.items()})
 
 
+def rounding_angle(vectors: DataFrame) -> float:
+    """A bound on the angle between any ``vector`` of the table and its code."""
+
+    def task(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            values = _scaled(batch["vector"])
+            errors = np.linalg.norm(values - np.rint(values), axis=1)
+            sine = (errors / np.linalg.norm(values, axis=1)).max()
+            yield pa.record_batch({"angle": [np.arcsin(sine)]})
+
+    angles = map_partitions(vectors.select("vector"), task, "angle double")
+    return angles.agg(F.max("angle")).first()[0] or 0.0
+
+
+def least_rival(close: Column, error: float, dimensions: int) -> Column:
+    """The lowest closeness of a pair that may in truth be as close as a pair with ``close``.
+
+    ``error`` bounds how far rounding to codes moves the angle of either pair.
+    """
+    noise = (dimensions + 8) * float(np.finfo(np.float32).eps)
+    cosine = close / CLOSENESS_SCALE - CLOSENESS_SHIFT - noise
+    angle = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine))) + 2 * error
+    return F.floor((F.cos(F.least(angle, F.pi())) - noise + CLOSENESS_SHIFT) * CLOSENESS_SCALE)
+
+
 def bar(size: int) -> Column:
     """The closeness that a proposal must exceed to get onto a list of ``size``."""
     return F.coalesce(F.get("closeness", size - 1), F.lit(-1)).alias("bar")
@@ -121,7 +147,12 @@ def decode(codes: pa.Array, count: int) -> tuple[np.ndarray, np.ndarray]:
 
 def closeness(cosines: np.ndarray) -> np.ndarray:
     """Cosines as non-negative integers of ``CLOSENESS_BITS`` bits, with room for rounding."""
-    return ((cosines + np.float32(1.01)) * np.float32(2**CLOSENESS_BITS / 2.02)).astype(np.int32)
+    return ((cosines + np.float32(CLOSENESS_SHIFT)) * np.float32(CLOSENESS_SCALE)).astype(np.int32)
+
+
+def _scaled(vectors: pa.ListArray) -> np.ndarray:
+    values = from_lists(vectors)[0].reshape(len(vectors), -1)
+    return values / np.abs(values).max(axis=1, keepdims=True) * 127
 
 
 def _as_proposals(gathered: list[Entries], size: int, blocks: int) -> pa.RecordBatch:

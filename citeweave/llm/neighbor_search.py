@@ -2,7 +2,11 @@
 
 All queries walk the graph together. Each keeps a *beam* of the closest vertices it has seen. A hop
 joins the beam's new vertices to their neighborhoods, which are stored in buckets and never shuffled
-again, and merges their members into the beam. The best of each beam are then scored exactly.
+again, and merges their members into the beam.
+
+The walk compares rounded codes, so every vertex that rounding could have kept from a beam's first
+places is then scored exactly. Among many near copies that is the whole beam. The graph, built from
+the same codes, cannot tell them apart either, so such a query is compared with every row.
 
 How wide a beam must be depends on the size and the shape of the data, so recall is measured: a
 bounded sample of the queries, the *probes*, is compared with every row. The beams are doubled until
@@ -33,6 +37,8 @@ from citeweave.llm.neighbor_lists import (
     empty_lists,
     fresh_share,
     improved,
+    least_rival,
+    rounding_angle,
 )
 from citeweave.llm.neighbor_scan import SCORE_NOISE, in_blocks, scan
 from citeweave.llm.nn_descent import Descent, build_graph
@@ -46,9 +52,9 @@ log = logging.getLogger(__name__)
 # Each query starts at a few of so many random vertices, and at its own vector if that is indexed.
 ENTRY_POINTS = 1024
 ENTRIES_PER_QUERY = 2
-# For each wanted neighbor, so many vertices are scored on their original vectors.
-RESCORED = 4
-# A walk reads a neighborhood for each place in a beam, so with fewer rows a place a scan is cheaper.
+# A beam has at least so many places for each wanted neighbor.
+PLACES_PER_NEIGHBOR = 4
+# A walk reads a neighborhood for each place in a beam. With fewer rows a place, a scan is cheaper.
 ROWS_PER_PLACE = 64
 # A beam is one row of a table, so a scan also takes over from beams that would be wider than this.
 WIDEST_BEAM = 1 << 14
@@ -126,15 +132,22 @@ def nearest(
         firsts = stored(top_k(index.rows, ["vertex"], ["vec_id"], k + 1).drop("place"))
         blocks = in_blocks(firsts)
         truth = stored(_ranked(scan(blocks, _probes(queries, settings.probes), k), k))
+        error = rounding_angle(firsts) + rounding_angle(queries)
+        # One of the first places of a beam may go to the query's own vector.
+        least = least_rival(bar(k + 1), error, index.dimensions)
 
         beams = stored(empty_lists(queries.dropDuplicates(["vertex"])))
-        for width in _widths(max(settings.beam, RESCORED * (k + 1)), firsts.count()):
+        for width in _widths(max(settings.beam, PLACES_PER_NEIGHBOR * (k + 1)), firsts.count()):
             beams = _walk(index, beams, width, settings)
-            found = stored(_ranked(_rescored(queries, beams, firsts, k), k))
+            found = stored(_rescored(queries, _shortlists(beams, least), firsts, k))
             recall = _recall(found, truth)
             log.info("Beams of %d reach a recall of %.3f", width, recall)
             if recall >= settings.recall:
-                return keep(found)
+                answered = found.where("rank = 1").selectExpr("query_id AS vec_id")
+                rest = stored(queries.join(answered, "vec_id", "left_anti"))
+                if rest.isEmpty():
+                    return keep(found)
+                return keep(stored(found.union(_ranked(scan(blocks, rest, k), k))))
             release(found)
         log.info("Comparing all queries with every row")
         return keep(stored(_ranked(scan(blocks, queries, k), k)))
@@ -154,22 +167,43 @@ def _widths(width: int, rows: int) -> Iterator[int]:
 
 
 def _recall(found: DataFrame, truth: DataFrame) -> float:
-    """The share of the true neighbors that were found. One that ties with them is as good."""
+    """The share of true neighbors among those found for probes. One that ties is as good."""
     least = truth.groupBy("query_id").agg(F.min("score").alias("least"))
+    hit = (F.col("score") >= F.col("least") - SCORE_NOISE).cast("int")
     probed = found.join(F.broadcast(least), "query_id")
-    hits = probed.where(F.col("score") >= F.col("least") - SCORE_NOISE)
-    return hits.count() / wanted if (wanted := truth.count()) else 1.0
+    return probed.agg(F.coalesce(F.avg(hit), F.lit(1.0))).first()[0]
+
+
+def _shortlists(beams: DataFrame, least: Column) -> DataFrame:
+    """Each beam down to a closeness of ``least``, and whether it is ``crowded`` up to its end."""
+    size = F.size(F.filter("closeness", lambda close: close >= F.col("least")))
+    return beams.withColumn("least", least).select(
+        "vertex",
+        F.slice("neighbors", 1, size).alias("shortlist"),
+        (size == F.size("neighbors")).alias("crowded"),
+    )
+
 
+def _rescored(queries: DataFrame, shortlists: DataFrame, rows: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` by exact score, for the queries whose shortlists are sure to suffice.
 
-def _rescored(queries: DataFrame, beams: DataFrame, rows: DataFrame, k: int) -> DataFrame:
-    """The exact score of the best of each query's beam."""
-    found = lookup(queries, beams.select("vertex", "neighbors"), ["vertex"]).select(
+    None of such a query's beams is crowded, and the first ``k + 1`` places of each hold ``k`` other
+    ids, which no vertex after the shortlist can beat.
+    """
+    asking = lookup(queries, shortlists.where("NOT crowded"), ["vertex"]).select(
         F.col("vec_id").alias("query_id"),
+        F.col("vertex").alias("beam"),
         F.col("vector").alias("query"),
-        F.explode(F.slice("neighbors", 1, RESCORED * (k + 1))).alias("vertex"),
+        F.posexplode("shortlist").alias("place", "vertex"),
     )
-    pairs = lookup(found, rows, ["vertex"]).where("query_id != vec_id")
-    return pairs.select("query_id", "vec_id", _cosine("query", "vector").alias("score"))
+    pairs = lookup(asking, rows, ["vertex"]).where("query_id != vec_id")
+    score = _cosine("query", "vector").alias("score")
+    pairs = stored(pairs.select("query_id", "beam", "place", "vec_id", score))
+    leading = pairs.where(F.col("place") <= k).groupBy("query_id", "beam")
+    sure = leading.agg(F.count_distinct("vec_id").alias("ids")).where(F.col("ids") >= k)
+    asked = queries.selectExpr("vec_id AS query_id", "vertex AS beam")
+    unsure = asked.join(sure, ["query_id", "beam"], "left_anti")
+    return _ranked(pairs.join(unsure, "query_id", "left_anti"), k)
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:

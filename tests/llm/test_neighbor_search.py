@@ -62,6 +62,27 @@ def test_too_narrow_beams_still_reach_the_recall(spark, caplog, degree, scanned)
     assert ("every row" in caplog.text) == scanned
 
 
+def test_near_copies_are_told_apart(spark):
+    """One group of near copies fits into a beam, and the other is wider than it."""
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(900, 64))
+    vectors[:100] = vectors[0] + random.normal(0, 0.003, (100, 64))
+    vectors[100:600] = vectors[100] + random.normal(0, 0.003, (500, 64))
+    table = small_table(spark, list(enumerate(vectors.tolist())), VECTORS)
+    index = neighbor_search.build_index(table)
+    found = neighbor_search.nearest(index, table.where("vec_id % 10 = 0"), 5)
+    assert_recall(tuples(found), range(900), vectors, range(0, 900, 10), 1)
+
+
+def test_an_id_with_many_rows_leaves_room_for_others(spark):
+    angles = [(0, 0.0), *((1, n / 100) for n in range(1, 41)), *((n, n / 2) for n in range(2, 6))]
+    rows = [(vec_id, [np.cos(angle), np.sin(angle)]) for vec_id, angle in angles]
+    table = small_table(spark, rows, VECTORS)
+    index = neighbor_search.build_index(table)
+    found = neighbor_search.nearest(index, table.where("vec_id = 0"), 3)
+    assert tuples(found.select("rank", "vec_id")) == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_odd_rows_take_no_part(spark):
     usable = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [2.0, 0.0]), (4, [-1.0, 1.0])]
     odd = [(5, None), (6, []), (7, [0.0, 0.0]), (8, [1.0, None]), (9, [np.nan, 1.0])]
