@@ -134,6 +134,11 @@ def unit_vectors(papers: DataFrame, setting: Hashing = ABSTRACT) -> DataFrame:
 
     Weights come from all papers. Missing texts are left out because they all look the same.
     """
+    return fit_unit_vectors(papers, setting)[0]
+
+
+def fit_unit_vectors(papers: DataFrame, setting: Hashing) -> tuple[DataFrame, np.ndarray]:
+    """The ``unit_vectors`` of the papers, and the IDF weight of every bucket."""
     flagged = papers.withColumn("_blank", is_blank(F.col(setting.text_field)))
     counted, weights = fit_term_counts(flagged, [setting])
     # Proportions come first, so that a text and its repetition get the very same bits.
@@ -143,7 +148,8 @@ def unit_vectors(papers: DataFrame, setting: Hashing = ABSTRACT) -> DataFrame:
     )
     weighed = counted.where("NOT _blank").withColumn("vector", weights.weigh(proportions, setting))
     scaled = weighed.withColumn("vector", unit(F.col("vector")))
-    return materialize(scaled.drop("_blank", setting.vector)).where("vector IS NOT NULL")
+    stored = materialize(scaled.drop("_blank", setting.vector))
+    return stored.where("vector IS NOT NULL"), weights.idf(setting)
 
 
 def vocabulary(papers: DataFrame, text_fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:

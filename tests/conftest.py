@@ -1,6 +1,9 @@
 """Fixtures: one local Spark session, the sample catalogs and a catalog of awkward cases."""
 
 import os
+from collections.abc import Callable
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 
@@ -10,11 +13,12 @@ from tests.support import AS_IF_HUGE, settings, write_catalog
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "citeweave tests",
         {
             "spark.master": "local[*]",
+            "spark.local.dir": str(tmp_path_factory.mktemp("spark")),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # The tables are tiny, so starting up quickly matters more than running at full speed.
@@ -67,3 +71,19 @@ def as_if_huge(spark):
     """Make the operators take their paths for large data."""
     with settings(spark, AS_IF_HUGE):
         yield
+
+
+@pytest.fixture
+def shuffled_bytes(spark) -> Callable[[], int]:
+    """Tells the size of the shuffle files that the test has written so far."""
+    folder, pattern = Path(spark.conf.get("spark.local.dir")), "blockmgr-*/*/shuffle_*.data"
+    earlier = set(folder.glob(pattern))
+
+    def total() -> int:
+        size = 0
+        for file in set(folder.glob(pattern)) - earlier:
+            with suppress(FileNotFoundError):
+                size += file.stat().st_size
+        return size
+
+    return total
