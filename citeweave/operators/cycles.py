@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.operators.pairs import between_papers, join_ends
-from citeweave.operators.skew import lookup
+from citeweave.operators.skew import fits_broadcast, lookup
 from citeweave.session import ship_package
 from citeweave.sources.catalog import PAIR
-from citeweave.sources.storage import materialize, release, scratch_scope
+from citeweave.sources.storage import materialize, narrow_to, release, scratch_scope
 
 # Dead ends are trimmed until a pass leaves more than this share of the edges.
 TRIM_UNTIL = 0.8
@@ -77,7 +77,8 @@ def _pivots(edges: DataFrame) -> DataFrame:
     """The lowest id ``upstream`` and ``downstream`` of each ``paper_id``, its own included.
 
     A paper takes over the findings of its neighbors, and also those of the paper that it has found
-    so far. That shortcut lets an id cross a long chain in few steps.
+    so far. That shortcut lets an id cross a long chain in few steps. Only the findings that have
+    just improved are passed on, so most edges are not shuffled in most steps.
     """
     arcs = edges.selectExpr(
         "stack(2, src_id, dst_id, true, dst_id, src_id, false) AS (asked_id, paper_id, forward)"
@@ -88,13 +89,16 @@ def _pivots(edges: DataFrame) -> DataFrame:
     )
     search, lowest = ["paper_id", "forward"], F.min("lowest").alias("lowest")
     found = materialize(nearby.groupBy(search).agg(lowest, F.lit(True).alias("improved")))
+    asked = ["asked_id", "forward"]
+    improved = F.expr("min(lowest) < min(lowest) FILTER (WHERE known) AS improved")
     while not found.where("improved").isEmpty():
         questions = arcs.union(found.select("lowest", *search))
-        answers = found.selectExpr("paper_id AS asked_id", "forward", "lowest")
-        # The lowest id that a paper asks is the one that it had found before.
-        improved = F.expr("min(lowest) < min(asked_id) AS improved")
-        heard = lookup(questions, answers, ["asked_id", "forward"])
-        superseded, found = found, materialize(heard.groupBy(search).agg(lowest, improved))
+        news = found.where("improved").selectExpr("paper_id AS asked_id", "forward", "lowest")
+        answered = questions if fits_broadcast(news) else narrow_to(questions, news, asked)
+        heard = lookup(answered, news, asked, "inner", questions)
+        known = found.selectExpr(*search, "lowest", "true AS known")
+        offers = known.union(heard.selectExpr(*search, "lowest", "false"))
+        superseded, found = found, materialize(offers.groupBy(search).agg(lowest, improved))
         release(superseded)
     pivots = materialize(
         found.groupBy("paper_id").agg(
