@@ -3,29 +3,36 @@
 A table of sets has a ``fingerprint`` and ``members``, which all sets list in the same order, rare
 ones first. Two sets that must share ``t`` members to match have their first ``k`` shared members
 within the first ``size - t + k`` of each. So the sets are joined on the ``k``-subsets of those
-prefixes (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). A bitmap test inside the
-join (Sandes, Teodoro and Melo, "Bitmap filter", 2017) stops chance meetings from leaving it.
-If the table has a column ``era``, that is part of every key, and only sets of one era meet.
+prefixes (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). If the table has a column
+``era``, that is part of every key, and only sets of one era meet.
+
+A set is shuffled once for each *head*, a member with which its keys begin, and the keys are spelled
+out only after that. Sets that meet are compared on the spot, first by bitmaps (Sandes, Teodoro and
+Melo, "Bitmap filter", 2017) and then in full. Chance meetings grow with the square of the sets, but
+none of them is ever shuffled or stored.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.sets import bitmap_word, minhash_sample, shared_count
-from citeweave.operators.pairs import both_ends, join_ends
-from citeweave.operators.skew import fanout_join, lookup, tiled_join, widen
+from citeweave.operators.pairs import both_ends
+from citeweave.operators.skew import hot_key_rows, sort_partitions, tile_counts, widen, with_tiles
 from citeweave.sources.catalog import PAIR
 from citeweave.sources.static import StaticTable
-from citeweave.sources.storage import materialize
+from citeweave.sources.storage import materialize, narrow_to
 
 MAX_DISTANCE = Fraction(7, 10)
 MINHASH_SAMPLES = 24
 # Two sets that both have more members than this meet on single members.
 LONG_SET = 48
+# Spark holds all matches that come from one row, so a row compares only this many sets with others.
+STRIP_SETS = 16
+# The size of a row with a key, without its members.
+ROW_BYTES = 150
 
 
 def with_overlap(pairs: DataFrame) -> DataFrame:
@@ -69,22 +76,19 @@ class JaccardJoin:
 
     def index(self, sets: DataFrame, pool: str = "members") -> DataFrame:
         """The keys under which the sets meet every partner that they match, of whatever size."""
-        partner = self._smallest_partner()
-        return self._keys(sets, pool, self._prefix(partner), partner)
+        return self._keys(self._heads(sets, pool)).select("key", "fingerprint")
 
     def probe(self, index: StaticTable, indexed_sets: StaticTable, sets: DataFrame) -> DataFrame:
         """Every match from ``indexed_sets`` to ``sets``, given the stored ``index`` of the former.
 
-        Their keys are ``key`` and ``fingerprint``, and only what ``sets`` may need is shuffled.
+        Their keys are ``key`` and ``fingerprint``. The index names the sets that may be needed, and
+        only those are shuffled.
         """
-        keys = materialize(self.index(sets))
-        met = self._meet(materialize(index.read(wanted=keys)), keys, fanout_join)
-        candidates = materialize(met.select(PAIR).distinct())
-        left = indexed_sets.read(wanted=candidates.selectExpr("src_id AS fingerprint"))
-        left = left.selectExpr("fingerprint AS src_id", "members AS src_members")
-        right = sets.selectExpr("fingerprint AS dst_id", "members AS dst_members")
-        with_left = lookup(candidates, left, ["src_id"])
-        return self._verify(lookup(with_left, right, ["dst_id"], keys_from=candidates))
+        asking = materialize(self._heads(sets))
+        needed = materialize(indexed_sets.read(wanted=index.read(wanted=self._keys(asking))))
+        known = narrow_to(self._heads(needed), asking, ["head", "key_size"])
+        src = known.withColumns({"src_places": F.size("prefix"), "is_dst": F.lit(False)})
+        return self._matches(src.unionByName(asking.withColumn("src_places", F.lit(0))))
 
     def _needed(self, size: str, other_size: str) -> str:
         """SQL for the fewest members that sets of these sizes must share."""
@@ -100,59 +104,104 @@ class JaccardJoin:
         """SQL for how many first members hold a key shared with any match of that size or more."""
         return f"set_size - {self._needed('set_size', partner_size)} + key_size"
 
-    def _keys(self, sets: DataFrame, pool: str, prefix: str, smallest_partner: str) -> DataFrame:
-        """One row per set and subset of those of its first ``prefix`` members that ``pool`` has.
+    def _key_size(self, size: str) -> str:
+        """SQL for the members per key of a pair whose smaller set has this size.
 
         Tiny sets can match on fewer members than a key has, and long ones have too many subsets.
-        The smaller set of a pair therefore decides the key size, and a set gets keys of every size
-        that it may have to use.
         """
-        key_sizes = f"""array_distinct(transform(
-            sequence({smallest_partner}, set_size),
-            n -> IF(n > {LONG_SET}, 1, least({self.key_size}, {self._needed("n", "n")}))))"""
-        described = ["fingerprint", "set_size", "low_bits", "high_bits"]
-        usable = f"array_intersect(slice(members, 1, {prefix}), pool)"
-        keys = (
+        return f"IF({size} > {LONG_SET}, 1, least({self.key_size}, {self._needed(size, size)}))"
+
+    def _heads(self, sets: DataFrame, pool: str = "members") -> DataFrame:
+        """One row per set, ``key_size`` that it may have to use, and ``head`` of such keys.
+
+        Keys are made of the ``prefix``, those first members that ``pool`` has. The smaller set of a
+        pair has a partner of at least its own size, so it needs only the first ``src_places``.
+        """
+
+        def usable(partner_size: str) -> str:
+            return f"array_intersect(slice(members, 1, {self._prefix(partner_size)}), pool)"
+
+        partner = self._smallest_partner()
+        key_sizes = f"transform(sequence({partner}, set_size), n -> {self._key_size('n')})"
+        prefixes = f"{usable(partner)} AS prefix", f"size({usable('set_size')}) AS src_places"
+        return (
             widen(sets)
             .select(
                 "fingerprint",
                 "members",
                 F.col(pool).alias("pool"),
-                (F.col("era") if "era" in sets.columns else F.lit(0)).cast("long").alias("key"),
+                (F.col("era") if "era" in sets.columns else F.lit(0)).cast("long").alias("era"),
                 F.size("members").alias("set_size"),
-                bitmap_word(F.col("members"), 0, 2).alias("low_bits"),
-                bitmap_word(F.col("members"), 1, 2).alias("high_bits"),
+                bitmap_word(F.col("members"), 0, 2).alias("low"),
+                bitmap_word(F.col("members"), 1, 2).alias("high"),
             )
-            .selectExpr("*", f"explode({key_sizes}) AS key_size")
-            .selectExpr(*described, "key_size", f"{usable} AS rest", "key")
+            .selectExpr("*", f"explode(array_distinct({key_sizes})) AS key_size")
+            .selectExpr("*", *prefixes, "true AS is_dst")
+            .selectExpr("*", "posexplode(prefix) AS (place, member)")
+            .where("place + key_size <= size(prefix)")
+            .withColumn("head", F.xxhash64("era", "member"))
+            .drop("pool", "era", "member")
+        )
+
+    def _keys(self, heads: DataFrame) -> DataFrame:
+        """Every ``key`` that begins with a row's head, with the ``place`` of its last member."""
+        keys = heads.withColumn("key", F.col("head"))
+        for chosen in range(1, self.key_size):
+            later = f"sequence(place + 1, size(prefix) - key_size + {chosen})"
+            place = F.expr(f"explode(IF(key_size > {chosen}, {later}, array(place)))")
+            key = F.expr(f"xxhash64(key, IF(key_size > {chosen}, prefix[place], NULL))")
+            keys = keys.withColumn("place", place).withColumn("key", key)
+        return keys
+
+    def _cells(self, heads: DataFrame) -> DataFrame:
+        """Shuffle the rows by head. A head with a hot key has a ``cell`` for every two tiles."""
+        spark, keys, group = heads.sparkSession, self._keys(heads), ["head", "key_size"]
+        hot = tile_counts(keys, [*group, "key"], hot_key_rows(spark))
+        crowded = hot.groupBy(group).agg(F.max("tiles").alias("tiles"))
+        size = keys.selectExpr(f"coalesce(sum({ROW_BYTES} + 8 * set_size), 0)").first()[0]
+        cells = "array_distinct(array(tile * tiles + other_tile, other_tile * tiles + tile))"
+        return (
+            with_tiles(heads, crowded, "fingerprint")
+            .selectExpr("*", f"explode({cells}) AS cell")
+            .withColumn("src_places", F.expr("IF(cell DIV tiles = tile, src_places, 0)"))
+            .withColumn("is_dst", F.expr("is_dst AND cell % tiles = tile"))
+            .where("place < src_places OR is_dst")
+            .select(*heads.columns, "cell")
+            .repartition(sort_partitions(spark, size), *group, "cell")
         )
-        for chosen in range(self.key_size):
-            choices = f"posexplode(IF(key_size > {chosen}, rest, array(NULL))) AS (place, member)"
-            keys = keys.selectExpr("*", choices).selectExpr(
-                *described,
-                "key_size",
-                "slice(rest, place + 2, set_size) AS rest",
-                "xxhash64(key, member) AS key",
-            )
-        return keys.select("key", *described)
 
-    def _meet(self, left: DataFrame, right: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
-        """Pairs that share a key and whose sizes and bitmaps leave room for a match."""
-        left = left.toDF("key", "src_id", "src_size", "src_low", "src_high")
-        right = right.toDF("key", "dst_id", "dst_size", "dst_low", "dst_high")
+    def _matches(self, heads: DataFrame, wanted: str = "true") -> DataFrame:
+        """The ``wanted`` matches, each from the first key that its two sets share."""
+
+        def listed(end: str, condition: str) -> Column:
+            names = ("low", "high", "members", "prefix", "place")
+            fields = ", ".join(f"{name} AS {end}_{name}" for name in names)
+            entry = f"struct(fingerprint AS {end}_id, set_size AS {end}_size, {fields})"
+            return F.expr(f"collect_list({entry}) FILTER (WHERE {condition}) AS {end}_sets")
+
+        starts = f"sequence(1, size(src_sets), {STRIP_SETS})"
+        strips = f"transform({starts}, start -> slice(src_sets, start, {STRIP_SETS}))"
         differing = "bit_count(src_low ^ dst_low) + bit_count(src_high ^ dst_high)"
         most_shared = f"least(src_size, dst_size, (src_size + dst_size - ({differing})) DIV 2)"
-        needed = self._needed("src_size", "dst_size")
-        return join(left, right, ["key"]).where(f"{most_shared} >= {needed}")
+        shared_so_far = "size(array_intersect(slice(src_prefix, 1, src_place + 1), dst_prefix))"
+        candidates = (
+            self._keys(self._cells(heads))
+            .groupBy("key", "head", "key_size", "cell")
+            .agg(listed("src", "place < src_places"), listed("dst", "is_dst"))
+            .where("size(src_sets) > 0 AND size(dst_sets) > 0")
+            .selectExpr("key_size", "dst_sets", f"explode({strips}) AS strip")
+            .selectExpr("key_size", "dst_sets", "inline(strip)")
+            .selectExpr("*", "inline(dst_sets)")
+            .where(f"{most_shared} >= {self._needed('src_size', 'dst_size')}")
+            .where(wanted)
+            .where(f"key_size = {self._key_size('least(src_size, dst_size)')}")
+            .where(f"key_size = {shared_so_far}")
+        )
+        return self._verify(candidates.select(*PAIR, *both_ends("members")))
 
     def _self_join(self, sets: DataFrame, pool: str) -> DataFrame:
-        # The smaller set of a pair can count on a partner of at least its own size.
-        smaller = self._keys(sets, pool, self._prefix("set_size"), "set_size")
-        larger = self.index(sets, pool)
         in_order = "src_size < dst_size OR (src_size = dst_size AND src_id < dst_id)"
-        candidates = self._meet(smaller, larger, tiled_join).where(in_order).select(PAIR).distinct()
-        members = sets.select("fingerprint", "members")
-        return self._verify(join_ends(materialize(candidates), members, key="fingerprint"))
+        return self._matches(self._heads(sets, pool), in_order)
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         shared, union = (1 - self.max_distance).as_integer_ratio()
