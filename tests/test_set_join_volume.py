@@ -1,9 +1,10 @@
 """Sets that meet by chance are compared where they meet, and never shuffled as pairs."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 from citeweave.operators.set_join import JaccardJoin
+from citeweave.sources.static import StaticTable
 from citeweave.sources.storage import materialize, small_table
 from tests.support import tuples
 
@@ -34,3 +35,12 @@ def test_the_tiles_of_a_hot_key_give_each_match_once(spark, as_if_huge):
     sets = [{0, 1, *random.Random(n).sample(range(2, 30), n % 9)} for n in range(200)]
     found = unordered(JaccardJoin().exact(table(spark, sets, range(200))))
     assert found == matching(sets, combinations(range(200), 2))
+
+
+def test_a_probe_shuffles_no_chance_meeting(spark, shuffled_bytes):
+    join, known, new = JaccardJoin(), range(1000), range(1000, 2000)
+    sets = StaticTable(table(spark, SETS, known), ["fingerprint"])
+    index = StaticTable(join.index(sets.read()), ["key"])
+    found = tuples(join.probe(index, sets, table(spark, SETS, new)).select("src_id", "dst_id"))
+    assert shuffled_bytes() < 900 * len(SETS)
+    assert found == matching(SETS, product(known, new))
