@@ -26,7 +26,7 @@ from citeweave.operators.pairs import with_scoring_status
 from citeweave.operators.projection import close_vector_pairs
 from citeweave.operators.scaling import Scaler, scaled
 from citeweave.operators.set_join import MAX_DISTANCE
-from citeweave.operators.tfidf import TEXT_FIELDS, TITLE, WIDE_ABSTRACT, Hashing, unit_vectors
+from citeweave.operators.tfidf import TEXT_FIELDS, TITLE, WIDE_ABSTRACT, Hashing, fit_unit_vectors
 from citeweave.operators.titles import Method, TitleSets
 from citeweave.operators.years import ERAS, YearHistogram, mean_silhouette
 from citeweave.session import together
@@ -144,7 +144,8 @@ class SimilarityJob:
         if self.method == "title_euclidean":
             matches = close_vector_pairs(texts, setting, limit)
         elif self.method == "abstract_euclidean":
-            matches = close_unit_pairs(unit_vectors(texts, setting), self.width, limit)
+            abstracts, idf = fit_unit_vectors(texts, setting)
+            matches = close_unit_pairs(abstracts, self.width, limit, idf=idf)
         else:
             titles = TitleSets.of(papers.select("paper_id", "pub_year", "title"), setting)
             return title_links(titles, years, self.method, self.max_distance, *year_rule)
