@@ -77,8 +77,8 @@ def _pivots(edges: DataFrame) -> DataFrame:
     """The lowest id ``upstream`` and ``downstream`` of each ``paper_id``, its own included.
 
     A paper takes over the findings of its neighbors, and also those of the paper that it has found
-    so far. That shortcut lets an id cross a long chain in few steps. Only the findings that have
-    just improved are passed on, so most edges are not shuffled in most steps.
+    so far. That shortcut lets an id cross a long chain in few steps. A paper is asked again only
+    if its finding has improved, so most edges are not shuffled in most steps.
     """
     arcs = edges.selectExpr(
         "stack(2, src_id, dst_id, true, dst_id, src_id, false) AS (asked_id, paper_id, forward)"
@@ -92,10 +92,13 @@ def _pivots(edges: DataFrame) -> DataFrame:
     asked = ["asked_id", "forward"]
     improved = F.expr("min(lowest) < min(lowest) FILTER (WHERE known) AS improved")
     while not found.where("improved").isEmpty():
-        questions = arcs.union(found.select("lowest", *search))
-        news = found.where("improved").selectExpr("paper_id AS asked_id", "forward", "lowest")
-        answered = questions if fits_broadcast(news) else narrow_to(questions, news, asked)
-        heard = lookup(answered, news, asked, "inner", questions)
+        questions = answered = arcs.union(found.select("lowest", *search))
+        answers = found.selectExpr("paper_id AS asked_id", "forward", "lowest")
+        if not fits_broadcast(answers):
+            news = found.where("improved")
+            outdated = narrow_to(questions, news.withColumnRenamed("paper_id", "asked_id"), asked)
+            answered = outdated.union(news.select("lowest", *search))
+        heard = lookup(answered, answers, asked, "inner", questions)
         known = found.selectExpr(*search, "lowest", "true AS known")
         offers = known.union(heard.selectExpr(*search, "lowest", "false"))
         superseded, found = found, materialize(offers.groupBy(search).agg(lowest, improved))
