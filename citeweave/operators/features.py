@@ -38,8 +38,8 @@ def content_profiles(
     Pass the ``weights`` of a trained model to describe papers the way that the model saw them.
     """
     if weights is None:
-        return Profiles.fit(_count_authors(papers), settings)
-    return Profiles.with_weights(_count_authors(papers), weights)
+        return Profiles.fit(papers, settings)
+    return Profiles.with_weights(papers, weights)
 
 
 def with_content_features(pairs: DataFrame, profiles: Profiles) -> DataFrame:
@@ -57,7 +57,7 @@ def with_content_features(pairs: DataFrame, profiles: Profiles) -> DataFrame:
 
 def with_metadata_features(pairs: DataFrame, papers: DataFrame) -> DataFrame:
     """The pairs of known papers with the three content features that need no text."""
-    return join_ends(pairs, _count_authors(papers)).select(*pairs.columns, *_metadata_features())
+    return join_ends(pairs, papers).select(*pairs.columns, *_metadata_features())
 
 
 def graph_profiles(papers: DataFrame, width: int = WIDE_ABSTRACT.width) -> Profiles:
@@ -106,7 +106,7 @@ def with_euclidean_distances(
     pairs: DataFrame, papers: DataFrame, settings: Sequence[Hashing] = (WIDE_ABSTRACT, TITLE)
 ) -> DataFrame:
     """Add the Euclidean ``<field>_distance`` of the TF-IDF vectors for each setting."""
-    profiles = Profiles.fit(papers, settings).with_squares()
+    profiles = Profiles.fit(papers, settings)
     distances = (profiles.distance(field).alias(f"{field}_distance") for field, _ in settings)
     return profiles.attach(pairs).select(*pairs.columns, *distances)
 
@@ -171,13 +171,18 @@ def with_prior_citations(pairs: DataFrame, papers: DataFrame, edges: DataFrame)
     )
 
 
-def _count_authors(papers: DataFrame) -> DataFrame:
-    return papers.withColumn("authors", vectors.count_vector(listed_authors(F.col("authors"))))
+def _shared_authors() -> Column:
+    """The lists travel as text, and are counted only for the pairs that have a name in common."""
+    lists = both_ends("authors")
+    counts = F.array(*(vectors.count_vector(listed_authors(names)) for names in lists))
+    shared = vectors.bind(counts, lambda both: vectors.dot(both[0], both[1]))
+    any_shared = F.arrays_overlap(*(F.split(names, ",") for names in lists))
+    return F.when(any_shared, shared).otherwise(0).cast("long").alias("shared_authors")
 
 
 def _metadata_features() -> list[Column]:
     return [
-        vectors.dot(*both_ends("authors")).cast("long").alias("shared_authors"),
+        _shared_authors(),
         F.expr("IF(src_journal = dst_journal, 1, 0) AS same_journal"),
         _year_gap(),
     ]

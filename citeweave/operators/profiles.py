@@ -1,23 +1,29 @@
 """Everything that is known per paper, in a form that is cheap to copy onto its pairs.
 
 Carrying one paper's profile to the other is the largest shuffle of the feature jobs. So a text does
-not travel as TF-IDF weights but as its list of buckets and the counts of the few that it repeats,
-which halves that shuffle. Weights are applied only to the buckets that a pair shares.
+not travel as TF-IDF weights but as one of the ``term_codes``, at less than a byte for each word of
+an abstract. Weights are applied only where the two texts of a pair have met.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.functions.vectors import bind, constant_array
+from citeweave.functions.text import buckets, token_hashes
+from citeweave.operators import term_codes
 from citeweave.operators.pairs import both_ends, join_ends
 from citeweave.operators.skew import widen
-from citeweave.operators.tfidf import Hashing, IdfWeights, term_counts
+from citeweave.operators.tfidf import Hashing, IdfWeights
+from citeweave.session import ship_package
 from citeweave.sources.storage import materialize
 
+# So many codes are spelled out at a time, which keeps them in the processor's cache.
+ROWS_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class Profiles:
@@ -34,7 +40,8 @@ class Profiles:
     def fit(cls, papers: DataFrame, settings: Sequence[Hashing]) -> Self:
         """Hash one text field for each setting and fit its weights. Other columns are kept."""
         table = _pack(papers, settings)
-        used = {s: F.col(f"{s.text_field}_buckets") for s in settings}
+        used_buckets = F.arrow_udf(term_codes.used_buckets, "array<int>")
+        used = {s: used_buckets(f"{s.text_field}_code") for s in settings}
         return cls(table, IdfWeights.count(table, used))
 
     @classmethod
@@ -48,11 +55,10 @@ class Profiles:
 
     def with_squares(self) -> Self:
         """Add each vector's squared length as ``<field>_square``."""
-        squares = {}
-        for field, _ in self.weights.doc_freq:
-            buckets, repeats = F.col(f"{field}_buckets"), F.col(f"{field}_repeats")
-            with_itself = _count_product(repeats, repeats)
-            squares[f"{field}_square"] = self._weighted_sum(field, buckets, with_itself)
+        squares = {
+            f"{field}_square": self._weighted_sum(field, term_codes.squares, F.col(f"{field}_code"))
+            for field, _ in self.weights.doc_freq
+        }
         return replace(self, table=self.table.withColumns(squares))
 
     def joined(self, more: DataFrame) -> Self:
@@ -65,54 +71,32 @@ class Profiles:
 
     def dot(self, field: str) -> Column:
         """The dot product."""
-        shared = F.array_intersect(*both_ends(f"{field}_buckets"))
-        return self._weighted_sum(field, shared, _count_product(*both_ends(f"{field}_repeats")))
+        return self._weighted_sum(field, term_codes.products, *both_ends(f"{field}_code"))
 
     def distance(self, field: str) -> Column:
-        """The Euclidean distance; it needs ``with_squares``.
-
-        It follows from the dot product, unless the vectors are so close that most digits would
-        cancel. For those few pairs the differences are summed one by one.
-        """
-        buckets, repeats = both_ends(f"{field}_buckets"), both_ends(f"{field}_repeats")
-
-        def squared_gap(bucket: Column) -> Column:
-            src, dst = (
-                F.coalesce(counts[bucket], F.array_contains(used, bucket).cast("int"))
-                for used, counts in zip(buckets, repeats)
-            )
-            return F.pow(src - dst, 2)
-
-        squares = F.col(f"src_{field}_square") + F.col(f"dst_{field}_square")
-        careful = self._weighted_sum(field, F.sort_array(F.array_union(*buckets)), squared_gap)
-        return bind(
-            squares - 2 * self.dot(field),
-            lambda quick: F.sqrt(F.when(quick > squares / 100, quick).otherwise(careful)),
-        )
-
-    def _weighted_sum(
-        self, field: str, buckets: Column, term: Callable[[Column], Column]
-    ) -> Column:
-        """The sum over ``buckets`` of ``term(bucket)`` times the bucket's squared weight."""
+        """The Euclidean distance, summed from differences so that nothing cancels."""
+        codes = both_ends(f"{field}_code")
+        return F.sqrt(self._weighted_sum(field, term_codes.squared_gaps, *codes))
+
+    def _weighted_sum(self, field: str, total: Callable[..., pa.Array], *codes: Column) -> Column:
+        """One of the sums of ``term_codes``, with the squared IDF as each bucket's weight."""
         [setting] = (s for s in self.weights.doc_freq if s.text_field == field)
-        squared_idf = constant_array(self.weights.idf(setting) ** 2)
-        return F.aggregate(
-            buckets, F.lit(0.0), lambda total, key: total + term(key) * F.get(squared_idf, key)
-        )
+        squared_idf, step = self.weights.idf(setting) ** 2, ROWS_AT_ONCE
+        ship_package(self.table.sparkSession)
+
+        @F.arrow_udf("double")
+        def weighted_sum(*texts: pa.Array) -> pa.Array:
+            pieces = ([t.slice(at, step) for t in texts] for at in range(0, len(texts[0]), step))
+            return pa.concat_arrays([total(*piece, weights=squared_idf) for piece in pieces])
+
+        return weighted_sum(*codes)
 
 
 def _pack(papers: DataFrame, settings: Sequence[Hashing]) -> DataFrame:
-    packed = {}
-    for setting in settings:
-        field, key_type = setting.text_field, "smallint" if setting.width <= 2**15 else "int"
-        repeats = F.map_filter(setting.vector, lambda _, count: count > 1)
-        packed[f"{field}_buckets"] = F.map_keys(setting.vector).cast(f"array<{key_type}>")
-        packed[f"{field}_repeats"] = repeats.cast(f"map<{key_type}, int>")
-    counted = term_counts(papers, settings).withColumns(packed)
-    return materialize(counted.drop(*(setting.vector for setting in settings)))
-
-
-def _count_product(left: Column, right: Column) -> Callable[[Column], Column]:
-    """For two maps of repeats, the product of the counts of a bucket that both texts use."""
-    once = F.lit(1.0)
-    return lambda bucket: F.coalesce(left[bucket], once) * F.coalesce(right[bucket], once)
+    ship_package(papers.sparkSession)
+    encode = F.arrow_udf(term_codes.encode, "binary")
+    codes = {
+        f"{field}_code": encode(F.sort_array(buckets(token_hashes(F.col(field)), width)))
+        for field, width in settings
+    }
+    return materialize(papers.withColumns(codes).drop(*(field for field, _ in settings)))

@@ -34,7 +34,7 @@ def answer_requests(
     """
     spark = requests.sparkSession
     model = LinkModel.load(spark, model_dir)
-    path = f"{output_dir}/static/profiles-{LinkModel.versions(spark, model_dir)[-1]}"
+    path = f"{output_dir}/static/profiles-coded-{LinkModel.versions(spark, model_dir)[-1]}"
     described = StaticTable.at(
         spark, path, ["paper_id"], lambda: content_profiles(papers, model.weights).table
     )
