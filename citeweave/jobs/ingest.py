@@ -18,7 +18,7 @@ from citeweave.operators.skew import lookup, widen
 from citeweave.session import together
 from citeweave.sources import delivery
 from citeweave.sources.catalog import PAIR
-from citeweave.sources.storage import materialize, scratch_scope, store
+from citeweave.sources.storage import mark_keys, materialize, scratch_scope, store
 
 
 def ingest_papers(
@@ -52,7 +52,7 @@ def load_delivery(
     """
 
     def load(kind: str, folder: str, read: Callable, write: Callable) -> DataFrame:
-        lines = read(spark, folder, crlf=True)
+        lines = materialize(read(spark, folder, crlf=True))
         write(lines, output_dir)
         return _count_per_file(lines).select(F.lit(kind).alias("file_kind"), "*")
 
@@ -131,8 +131,7 @@ class Delivery:
 
 
 def _paper_lines(spark: SparkSession, folder: str, crlf: bool) -> DataFrame:
-    parsed = delivery.parse_papers(widen(delivery.read_lines(spark, folder, crlf)))
-    return materialize(parsed.withColumn("line_no", F.monotonically_increasing_id()))
+    return delivery.parse_papers(widen(delivery.read_lines(spark, folder, crlf)))
 
 
 def _pair_lines(spark: SparkSession, folder: str, crlf: bool) -> DataFrame:
@@ -144,20 +143,26 @@ def _citation_lines(spark: SparkSession, folder: str, crlf: bool) -> DataFrame:
 
 
 def _store_papers(lines: DataFrame, output_dir: str) -> DataFrame:
-    records = lines.where("outcome = 'ok'")
+    # Only the few ids that come more than once need their texts compared. All other good lines go
+    # from their files straight into the table.
+    ids = lines.select(delivery.leading_id().alias("paper_id")).dropna()
+    repeated = materialize(ids.groupBy("paper_id").count().where("count > 1").drop("count"))
+    marked = mark_keys(lines, repeated, ["paper_id"], "may_repeat")
+    is_plain = F.expr("outcome = 'ok' AND NOT may_repeat")
+    line_no = F.monotonically_increasing_id()
+    others = materialize(marked.where(~is_plain).withColumn("line_no", line_no))
 
-    # Only the few ids that come more than once need their texts compared.
-    repeated = records.groupBy("paper_id").count().where("count > 1").drop("count")
     winners = (
-        lookup(records, repeated, ["paper_id"])
+        others.where("outcome = 'ok'")
         .groupBy("paper_id")
         .agg(F.expr("max(struct(length(line_text), line_text, file_name, line_no)).line_no winner"))
     )
-    judged = lookup(lines, materialize(winners), ["paper_id"], "left").withColumn(
+    judged = lookup(others, materialize(winners), ["paper_id"], "left").withColumn(
         "outcome", F.expr("IF(outcome = 'ok' AND line_no != winner, 'superseded', outcome)")
     )
 
-    accepted = _set_aside(judged, f"{output_dir}/quarantine/paper_lines")
+    chosen = _set_aside(judged, f"{output_dir}/quarantine/paper_lines")
+    accepted = marked.where(is_plain).unionByName(chosen.select(marked.columns))
     return store(accepted.select(delivery.PAPER_COLUMNS), f"{output_dir}/papers")
 
 

@@ -76,7 +76,7 @@ def parse_papers(lines: DataFrame) -> DataFrame:
 
     outcome = """CASE WHEN line_text = '' THEN 'blank' WHEN NOT whole THEN 'bad_quotes'
                       WHEN paper_id IS NULL THEN 'bad_id' ELSE 'ok' END"""
-    split = lines.withColumn("fields", raw_fields).withColumns(
+    split = _computed_once(lines, {"fields": raw_fields}).withColumns(
         {
             "whole": F.array_join("fields", ",") == F.col("line_text"),
             "fields": F.transform("fields", unquoted),
@@ -85,6 +85,11 @@ def parse_papers(lines: DataFrame) -> DataFrame:
     return _typed(split, PAPER_COLUMNS, outcome).drop("whole")
 
 
+def leading_id() -> Column:
+    """The number that a paper line starts with. If the line is good, that is its ``paper_id``."""
+    return F.regexp_extract("line_text", r'\A"?([0-9]+)', 1).try_cast("bigint")
+
+
 def parse_pairs(lines: DataFrame) -> DataFrame:
     """Read lines of citing id, cited id and label, separated by single spaces."""
     outcome = """CASE WHEN line_text = '' THEN 'blank'
@@ -111,4 +116,10 @@ def _typed(lines: DataFrame, columns: list[str], outcome: str) -> DataFrame:
         return F.when(text.rlike(rf"\A{form}\z"), text.try_cast(data_type))
 
     values = {name: value(place, name) for place, name in enumerate(columns)}
-    return lines.withColumns(values).withColumn("outcome", F.expr(outcome)).drop("fields")
+    return _computed_once(lines, values).withColumn("outcome", F.expr(outcome)).drop("fields")
+
+
+def _computed_once(lines: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Add columns through a generator, so that a filter on them does not parse the line again."""
+    record = F.struct(*(value.alias(name) for name, value in values.items()))
+    return lines.select("*", F.inline(F.array(record)))
