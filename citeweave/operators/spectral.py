@@ -6,7 +6,7 @@ degree to every degree keeps small isolated groups from using up those direction
 "Regularized spectral clustering under the degree-corrected stochastic blockmodel", 2013).
 
 A step is one join and one sum over the links. The vectors stay in a table with a column for each
-coordinate, and only their small matrix of inner products is collected.
+coordinate, which is stored only where their small matrix of inner products has to be collected.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.vectors import constant_array, dense_dot, sum_of_squares
 from citeweave.operators.pairs import both_ways, join_ends, neighbor_counts, undirected
-from citeweave.operators.skew import lookup
+from citeweave.operators.skew import hot_keys, lookup, shuffle_partitions
 from citeweave.sources.storage import materialize, release, scratch_scope
 
 VECTOR_SIZE = 20
@@ -39,12 +39,17 @@ def embed_graph(edges: DataFrame, size: int = VECTOR_SIZE, rounds: int = ROUNDS)
         links = materialize(undirected(edges))
         degrees = materialize(neighbor_counts(links))
         weights = _link_weights(links, degrees)
-        start = (f"xxhash64(paper_id, '{x}') / pow(2, 63) AS {x}" for x in coordinates)
-        vectors = materialize(degrees.selectExpr("paper_id", *start))
-        for _ in range(rounds):
-            for _ in range(STEPS_PER_ROUND):
-                vectors = _supersede(vectors, _averaged(vectors, weights, coordinates))
-            vectors = _supersede(vectors, _orthogonal(vectors, coordinates))
+        vectors = stored = degrees.selectExpr("paper_id", *_start("paper_id", coordinates))
+        for step in range(1, rounds * STEPS_PER_ROUND + 1):
+            if step == 1:
+                # The start follows from the ids, so it is worked out where it is summed.
+                sent = _by_receiver(weights).selectExpr("*", *_start("src_id", coordinates))
+            else:
+                sent = lookup(weights, vectors.withColumnRenamed("paper_id", "src_id"), ["src_id"])
+            vectors = _averaged(sent, coordinates)
+            if step % STEPS_PER_ROUND == 0:
+                stored = _supersede(stored, vectors)
+                vectors = _orthogonal(stored, coordinates)
 
         length = F.sqrt(sum_of_squares(F.array(*coordinates)))
         unit = F.array(*(F.col(x) / F.col("length") for x in coordinates)).alias("embedding")
@@ -61,8 +66,18 @@ def _link_weights(links: DataFrame, degrees: DataFrame) -> DataFrame:
     return materialize(weighted.selectExpr(*arcs.columns, "src_scale * dst_scale AS weight"))
 
 
-def _averaged(vectors: DataFrame, weights: DataFrame, coordinates: Sequence[str]) -> DataFrame:
-    sent = lookup(weights, vectors.withColumnRenamed("paper_id", "src_id"), ["src_id"])
+def _start(paper_id: str, coordinates: Sequence[str]) -> list[str]:
+    return [f"xxhash64({paper_id}, '{x}') / pow(2, 63) AS {x}" for x in coordinates]
+
+
+def _by_receiver(weights: DataFrame) -> DataFrame:
+    """The links to one paper in one partition, but those to a hub spread over all."""
+    to_hub = F.xxhash64("dst_id").isin(list(hot_keys(weights, ["dst_id"])))
+    place = F.when(to_hub, F.col("src_id")).otherwise(F.col("dst_id"))
+    return weights.repartition(shuffle_partitions(weights.sparkSession), place)
+
+
+def _averaged(sent: DataFrame, coordinates: Sequence[str]) -> DataFrame:
     sums = (F.expr(f"sum(weight * {x}) AS {x}") for x in coordinates)
     return sent.groupBy(F.col("dst_id").alias("paper_id")).agg(*sums)
 
