@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.scores import OUTCOMES, outcome_counts, ratio, weighted_f1
 from citeweave.operators.scaling import assembler
+from citeweave.operators.skew import hot_keys
 from citeweave.session import together
 from citeweave.sources.catalog import PAIR
 from citeweave.sources.storage import small_table
@@ -87,8 +88,7 @@ def train_several(
     if size := rows.count():
         # Both the number of partitions and their size grow with the square root of the rows.
         partitions = math.ceil(math.sqrt(size) / 50)
-        weighted = rows.groupBy(columns).agg(F.count("*").alias("copies"))
-        examples = weighted.repartition(partitions, *PAIR).sortWithinPartitions(columns)
+        examples = _weighted_rows(rows.select(columns), partitions).sortWithinPartitions(columns)
     else:
         log.warning("There is no pair to learn from, so the model will predict no link.")
         zeros = (f"0 AS {name}" for name in columns)
@@ -146,3 +146,14 @@ def run_trials(spark: SparkSession, trials: Mapping[tuple, Trial], key_schema: s
     rows = list(chain(*together(spark, *(partial(run, *training) for training in sharing))))
     counts = ", ".join(f"{name} bigint" for name in ("pairs", "train_pairs", *OUTCOMES))
     return small_table(spark, rows, f"{key_schema}, {counts}").select("*", weighted_f1())
+
+
+def _weighted_rows(rows: DataFrame, partitions: int) -> DataFrame:
+    """The distinct rows with their ``copies``, partitioned by pair.
+
+    That takes one shuffle, unless a pair has so many copies that they must shrink before they meet.
+    """
+    copies = F.count("*").alias("copies")
+    if hot_keys(rows, PAIR):
+        return rows.groupBy(rows.columns).agg(copies).repartition(partitions, *PAIR)
+    return rows.repartition(partitions, *PAIR).groupBy(rows.columns).agg(copies)
