@@ -132,8 +132,6 @@ class JaccardJoin:
                 F.col(pool).alias("pool"),
                 (F.col("era") if "era" in sets.columns else F.lit(0)).cast("long").alias("era"),
                 F.size("members").alias("set_size"),
-                bitmap_word(F.col("members"), 0, 2).alias("low"),
-                bitmap_word(F.col("members"), 1, 2).alias("high"),
             )
             .selectExpr("*", f"explode(array_distinct({key_sizes})) AS key_size")
             .selectExpr("*", *prefixes, "true AS is_dst")
@@ -158,7 +156,11 @@ class JaccardJoin:
         spark, keys, group = heads.sparkSession, self._keys(heads), ["head", "key_size"]
         hot = tile_counts(keys, [*group, "key"], hot_key_rows(spark))
         crowded = hot.groupBy(group).agg(F.max("tiles").alias("tiles"))
-        size = keys.selectExpr(f"coalesce(sum({ROW_BYTES} + 8 * set_size), 0)").first()[0]
+        row_bytes = f"({ROW_BYTES} + 8 * set_size)"
+        size, largest = keys.selectExpr(f"sum({row_bytes})", "max(array_max(members))").first()
+        if (largest or 0) < 2**15:
+            short = {name: F.col(name).cast("array<smallint>") for name in ("members", "prefix")}
+            heads = heads.withColumns(short)
         cells = "array_distinct(array(tile * tiles + other_tile, other_tile * tiles + tile))"
         return (
             with_tiles(heads, crowded, "fingerprint")
@@ -167,7 +169,7 @@ class JaccardJoin:
             .withColumn("is_dst", F.expr("is_dst AND cell % tiles = tile"))
             .where("place < src_places OR is_dst")
             .select(*heads.columns, "cell")
-            .repartition(sort_partitions(spark, size), *group, "cell")
+            .repartition(sort_partitions(spark, size or 0), *group, "cell")
         )
 
     def _matches(self, heads: DataFrame, wanted: str = "true") -> DataFrame:
@@ -185,7 +187,7 @@ class JaccardJoin:
         most_shared = f"least(src_size, dst_size, (src_size + dst_size - ({differing})) DIV 2)"
         shared_so_far = "size(array_intersect(slice(src_prefix, 1, src_place + 1), dst_prefix))"
         candidates = (
-            self._keys(self._cells(heads))
+            self._keys(_with_bitmaps(self._cells(heads)))
             .groupBy("key", "head", "key_size", "cell")
             .agg(listed("src", "place < src_places"), listed("dst", "is_dst"))
             .where("size(src_sets) > 0 AND size(dst_sets) > 0")
@@ -206,3 +208,8 @@ class JaccardJoin:
     def _verify(self, pairs: DataFrame) -> DataFrame:
         shared, union = (1 - self.max_distance).as_integer_ratio()
         return with_overlap(pairs).where(f"{union} * shared_buckets > {shared} * union_buckets")
+
+
+def _with_bitmaps(sets: DataFrame) -> DataFrame:
+    low, high = (bitmap_word(F.col("members"), word, 2) for word in range(2))
+    return sets.withColumns({"low": low, "high": high})

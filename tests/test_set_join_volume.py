@@ -44,3 +44,18 @@ def test_a_probe_shuffles_no_chance_meeting(spark, shuffled_bytes):
     found = tuples(join.probe(index, sets, table(spark, SETS, new)).select("src_id", "dst_id"))
     assert shuffled_bytes() < 900 * len(SETS)
     assert found == matching(SETS, product(known, new))
+
+
+def test_a_probe_shuffles_short_members_and_no_bitmaps(spark, shuffled_bytes):
+    sets = [set(random.Random(n % 1900).sample(range(1000), 30)) for n in range(2000)]
+    join, known, new = JaccardJoin(), range(1800), range(1800, 2000)
+    stored = StaticTable(table(spark, sets, known), ["fingerprint"])
+    index = StaticTable(join.index(stored.read()), ["key"])
+    found = tuples(join.probe(index, stored, table(spark, sets, new)).select("src_id", "dst_id"))
+    assert shuffled_bytes() < 1350 * len(sets)
+    assert found == matching(sets, product(known, new))
+
+
+def test_members_beyond_sixteen_bits_stay_apart(spark):
+    sets = [{1, 2, 3}, {1, 2, 4}, {2**16 + 1, 2**16 + 2, 2**16 + 3}, {2**16 + 1, 2**16 + 2}]
+    assert unordered(JaccardJoin().exact(table(spark, sets, range(4)))) == [(0, 1), (2, 3)]
