@@ -96,13 +96,9 @@ class GraphJob:
             titles = sentences(delivery.papers)
             return embed(titles, store(learn_word_vectors(titles), f"{output_dir}/word_vectors"))
 
-        profiles = partial(features.graph_profiles, delivery.papers, self.width)
+        profiles = partial(features.graph_profiles, delivery.papers, self.width, self.metadata)
         parts = together(delivery.spark, structure, profiles, embeddings)
-        rows = features.with_graph_features(*parts)
-        if not self.metadata:
-            return rows
-        papers = delivery.papers.select("paper_id", "pub_year", "authors", "journal")
-        return features.with_metadata_features(materialize(rows.drop("year_gap")), papers)
+        return features.with_graph_features(*parts)
 
 
 @dataclass(frozen=True)

@@ -60,9 +60,12 @@ def with_metadata_features(pairs: DataFrame, papers: DataFrame) -> DataFrame:
     return join_ends(pairs, papers).select(*pairs.columns, *_metadata_features())
 
 
-def graph_profiles(papers: DataFrame, width: int = WIDE_ABSTRACT.width) -> Profiles:
-    """The profiles for ``with_graph_features``."""
-    abstracts = papers.select("paper_id", "pub_year", "abstract")
+def graph_profiles(
+    papers: DataFrame, width: int = WIDE_ABSTRACT.width, metadata: bool = False
+) -> Profiles:
+    """The profiles for ``with_graph_features``; with ``metadata`` they hold authors and journal."""
+    more = ["authors", "journal"] if metadata else []
+    abstracts = papers.select("paper_id", "pub_year", "abstract", *more)
     return Profiles.fit(abstracts, [Hashing("abstract", width)]).with_squares()
 
 
@@ -73,7 +76,7 @@ def with_graph_features(
 
     The two similarities divide a dot product by both *squared* lengths, so they favor short
     texts; ``with_cosines`` gives measures that do not. Without title ``embeddings`` there is no
-    ``title_similarity``.
+    ``title_similarity``. Profiles with metadata also give the ``METADATA_FEATURES``.
     """
     added = {
         "abstract_similarity": ratio(profiles.dot("abstract"), _both_squares("abstract")),
@@ -86,7 +89,10 @@ def with_graph_features(
         added["title_similarity"] = ratio(title_dot, _both_squares("title"))
     rows = profiles.attach(structure).withColumns(added)
     others = [name for name in structure.columns if name not in GRAPH_FEATURES]
-    return rows.select(*others, *(name for name in GRAPH_FEATURES if name in rows.columns))
+    names = [name for name in GRAPH_FEATURES if name in rows.columns]
+    if "authors" in profiles.table.columns:
+        names = [*(name for name in names if name != "year_gap"), *_metadata_features()]
+    return rows.select(*others, *names)
 
 
 def with_cosines(
