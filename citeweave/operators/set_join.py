@@ -14,13 +14,14 @@ none of them is ever shuffled or stored.
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.sets import bitmap_word, minhash_sample, shared_count
 from citeweave.operators.pairs import both_ends
-from citeweave.operators.skew import hot_key_rows, sort_partitions, tile_counts, widen, with_tiles
+from citeweave.operators.skew import hot_key_rows, sort_partitions, tile_counts, widen
 from citeweave.sources.catalog import PAIR
 from citeweave.sources.static import StaticTable
 from citeweave.sources.storage import materialize, narrow_to
@@ -33,6 +34,7 @@ LONG_SET = 48
 STRIP_SETS = 16
 # The size of a row with a key, without its members.
 ROW_BYTES = 150
+KEY = ["key", "head", "key_size"]
 
 
 def with_overlap(pairs: DataFrame) -> DataFrame:
@@ -151,30 +153,43 @@ class JaccardJoin:
             keys = keys.withColumn("place", place).withColumn("key", key)
         return keys
 
-    def _cells(self, heads: DataFrame) -> DataFrame:
-        """Shuffle the rows by head. A head with a hot key has a ``cell`` for every two tiles."""
-        spark, keys, group = heads.sparkSession, self._keys(heads), ["head", "key_size"]
-        hot = tile_counts(keys, [*group, "key"], hot_key_rows(spark))
-        crowded = hot.groupBy(group).agg(F.max("tiles").alias("tiles"))
+    def _cells(self, heads: DataFrame) -> list[DataFrame]:
+        """The keys, shuffled so that those of one ``cell`` lie together.
+
+        A hot key has a cell for every two of its tiles. The others have one, and travel by head.
+        """
+        spark, keys = heads.sparkSession, self._keys(heads)
+        hot = materialize(tile_counts(keys, KEY, hot_key_rows(spark)))
         row_bytes = f"({ROW_BYTES} + 8 * set_size)"
         size, largest = keys.selectExpr(f"sum({row_bytes})", "max(array_max(members))").first()
         if (largest or 0) < 2**15:
             short = {name: F.col(name).cast("array<smallint>") for name in ("members", "prefix")}
             heads = heads.withColumns(short)
+
+        by_head = heads.repartition(sort_partitions(spark, size or 0), "head", "key_size")
+        whole = self._keys(_with_bitmaps(by_head)).withColumn("cell", F.lit(0))
+        if hot.isEmpty():
+            return [whole]
+        crowded = self._keys(heads).join(F.broadcast(hot), KEY)
+        size = crowded.selectExpr(f"sum(2 * tiles * {row_bytes})").first()[0]
         cells = "array_distinct(array(tile * tiles + other_tile, other_tile * tiles + tile))"
-        return (
-            with_tiles(heads, crowded, "fingerprint")
+        tiled = (
+            crowded.withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
+            .selectExpr("*", "explode(sequence(0, tiles - 1)) AS other_tile")
             .selectExpr("*", f"explode({cells}) AS cell")
             .withColumn("src_places", F.expr("IF(cell DIV tiles = tile, src_places, 0)"))
             .withColumn("is_dst", F.expr("is_dst AND cell % tiles = tile"))
             .where("place < src_places OR is_dst")
-            .select(*heads.columns, "cell")
-            .repartition(sort_partitions(spark, size or 0), *group, "cell")
+            .select(*keys.columns, "cell")
+            .repartition(sort_partitions(spark, size), *KEY, "cell")
         )
+        return [whole.join(F.broadcast(hot), KEY, "left_anti"), _with_bitmaps(tiled)]
 
     def _matches(self, heads: DataFrame, wanted: str = "true") -> DataFrame:
         """The ``wanted`` matches, each from the first key that its two sets share."""
+        return reduce(DataFrame.union, (self._compare(keys, wanted) for keys in self._cells(heads)))
 
+    def _compare(self, keys: DataFrame, wanted: str) -> DataFrame:
         def listed(end: str, condition: str) -> Column:
             names = ("low", "high", "members", "prefix", "place")
             fields = ", ".join(f"{name} AS {end}_{name}" for name in names)
@@ -187,8 +202,7 @@ class JaccardJoin:
         most_shared = f"least(src_size, dst_size, (src_size + dst_size - ({differing})) DIV 2)"
         shared_so_far = "size(array_intersect(slice(src_prefix, 1, src_place + 1), dst_prefix))"
         candidates = (
-            self._keys(_with_bitmaps(self._cells(heads)))
-            .groupBy("key", "head", "key_size", "cell")
+            keys.groupBy(*KEY, "cell")
             .agg(listed("src", "place < src_places"), listed("dst", "is_dst"))
             .where("size(src_sets) > 0 AND size(dst_sets) > 0")
             .selectExpr("key_size", "dst_sets", f"explode({strips}) AS strip")

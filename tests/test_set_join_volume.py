@@ -59,3 +59,11 @@ def test_a_probe_shuffles_short_members_and_no_bitmaps(spark, shuffled_bytes):
 def test_members_beyond_sixteen_bits_stay_apart(spark):
     sets = [{1, 2, 3}, {1, 2, 4}, {2**16 + 1, 2**16 + 2, 2**16 + 3}, {2**16 + 1, 2**16 + 2}]
     assert unordered(JaccardJoin().exact(table(spark, sets, range(4)))) == [(0, 1), (2, 3)]
+
+
+def test_a_hot_key_does_not_copy_the_other_sets_of_its_head(spark, as_if_huge, shuffled_bytes):
+    own = [random.Random(n).sample(range(2, 30_000), 8) for n in range(4000)]
+    sets = [{0, *own[n], *([1] if n < 800 else [])} for n in range(4000)]
+    found = unordered(JaccardJoin().exact(table(spark, sets, range(4000))))
+    assert shuffled_bytes() < 900 * len(sets)
+    assert found == matching(sets, combinations(range(800), 2))
