@@ -135,11 +135,11 @@ def _paper_lines(spark: SparkSession, folder: str, crlf: bool) -> DataFrame:
 
 
 def _pair_lines(spark: SparkSession, folder: str, crlf: bool) -> DataFrame:
-    return materialize(delivery.parse_pairs(delivery.read_lines(spark, folder, crlf)))
+    return delivery.parse_pairs(delivery.read_lines(spark, folder, crlf))
 
 
 def _citation_lines(spark: SparkSession, folder: str, crlf: bool) -> DataFrame:
-    return materialize(delivery.parse_citations(delivery.read_lines(spark, folder, crlf)))
+    return delivery.parse_citations(delivery.read_lines(spark, folder, crlf))
 
 
 def _store_papers(lines: DataFrame, output_dir: str) -> DataFrame:

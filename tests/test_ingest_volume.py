@@ -22,3 +22,15 @@ def test_only_lines_with_a_repeated_id_are_shuffled(
     ]
     faulty = spark.read.parquet(str(tmp_path / "out/quarantine/paper_lines")).drop("file_name")
     assert tuples(faulty) == [(lines[7], "superseded"), (lines[-1], "bad_quotes")]
+
+
+def test_pair_and_citation_lines_need_no_scratch_table(spark, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ingest, "materialize", lambda rows: stored.append(rows) or rows)
+    (tmp_path / "pairs.txt").write_text("1 2 1\n3 4 0\n")
+    (tmp_path / "citations.txt").write_text("1\t2\n1\t2\n")
+    pairs = ingest.ingest_pairs(spark, str(tmp_path / "pairs.txt"), str(tmp_path / "out"))
+    cited = ingest.ingest_citations(spark, str(tmp_path / "citations.txt"), str(tmp_path / "out"))
+    assert tuples(pairs) == [(1, 2, 1, "1 2"), (3, 4, 0, "3 4")]
+    assert tuples(cited) == [(1, 2, 2)]
+    assert not stored
