@@ -20,6 +20,7 @@ from citeweave.sources.storage import materialize
 STRUCTURE_FEATURES = ["common_neighbors", "in_degree_gap"]
 
 _NEIGHBOR_BIT = "shiftleft(1L, pmod(hash(neighbor_id), 64))"
+_SRC_IS_NEAR = "src_distinct_neighbors <= dst_distinct_neighbors"
 
 
 def neighbor_rows(links: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ class LinkGraph:
         return ends.join(sums, PAIR, "left").selectExpr(
             *PAIR,
             "coalesce(common, 0) AS common_neighbors",
-            "abs(src_in_degree - dst_in_degree) AS in_degree_gap",
+            "abs(src_lead) AS in_degree_gap",
         )
 
     def leak_free_features(self, pairs: DataFrame) -> DataFrame:
@@ -91,22 +92,20 @@ class LinkGraph:
         """
         ends = self._ends(pairs)
         third_party = "neighbor_id NOT IN (src_id, dst_id)"
-        toward_src = "IF(near_id = src_id, 1, -1) * (2 * incoming - multiplicity)"
         sums = (
             self._compare_lists(ends)
-            .where("shared > 0 OR neighbor_id = far_id")
             .groupBy(PAIR)
             .agg(
                 F.expr(f"sum(shared) FILTER (WHERE {third_party}) AS common"),
                 F.expr(f"count_if({third_party}) AS common_papers"),
-                F.expr(f"sum({toward_src}) FILTER (WHERE neighbor_id = far_id) AS own_gap"),
+                F.expr("sum(own_lead) AS own_lead"),
             )
         )
         return ends.join(sums, PAIR, "left").selectExpr(
             *PAIR,
             "coalesce(common, 0) AS common_neighbors",
             "coalesce(common_papers, 0) AS distinct_common_neighbors",
-            "abs(src_in_degree - dst_in_degree - coalesce(own_gap, 0)) AS in_degree_gap",
+            "abs(src_lead - coalesce(own_lead, 0)) AS in_degree_gap",
         )
 
     def with_features(self, pairs: DataFrame, *, leak_free: bool) -> DataFrame:
@@ -141,41 +140,66 @@ class LinkGraph:
         )
 
     def _ends(self, pairs: DataFrame) -> DataFrame:
-        """The distinct pairs with the degrees of both papers, 0 for a paper without links."""
-        ends = join_ends(pairs.select(PAIR).dropna(), self.degrees, "left")
-        return materialize(ends.fillna(0).distinct())
+        """The distinct pairs with what is needed of both papers' degrees, 0 for one without links.
+
+        ``src_lead`` is the in-degree of the first paper less that of the second.
+        """
+        distinct = pairs.select(PAIR).dropna().distinct()
+        ends = join_ends(distinct, self.degrees, "left", keys_from=pairs).fillna(0)
+        needed = ends.selectExpr(
+            *PAIR,
+            "src_distinct_neighbors",
+            "dst_distinct_neighbors",
+            "src_in_degree - dst_in_degree AS src_lead",
+            f"IF({_SRC_IS_NEAR}, dst_loops, src_loops) AS far_loops",
+            f"IF({_SRC_IS_NEAR}, dst_mask, src_mask) AS far_mask",
+        )
+        return materialize(needed)
 
     def _compare_lists(self, ends: DataFrame) -> DataFrame:
         """For each pair, neighbors of its near end and how often both ends have them.
 
         The near end is the one with the shorter list, so a pair costs the smaller of its two
         degrees and a hub's list is only ever probed, by paper and neighbor together. A neighbor
-        that the far end's mask rules out is dropped before that shuffle.
+        that the far end's mask rules out is dropped before that shuffle. If the far end is itself
+        a neighbor, ``own_lead`` is the part of ``src_lead`` that the links between the two make.
         """
-        src_is_near = "src_distinct_neighbors <= dst_distinct_neighbors"
         oriented = ends.selectExpr(
-            *PAIR,
-            f"IF({src_is_near}, src_id, dst_id) AS near_id",
-            f"IF({src_is_near}, dst_id, src_id) AS far_id",
-            f"IF({src_is_near}, dst_loops, src_loops) AS far_loops",
-            f"IF({src_is_near}, dst_mask, src_mask) AS far_mask",
+            f"{_SRC_IS_NEAR} AS src_is_near",
+            f"IF({_SRC_IS_NEAR}, src_id, dst_id) AS near_id",
+            f"IF({_SRC_IS_NEAR}, dst_id, src_id) AS far_id",
+            "far_loops",
+            "far_mask",
         )
         near_lists = self.neighbors.withColumnRenamed("paper_id", "near_id")
-        far_lists = self.neighbors.selectExpr(
-            "paper_id AS probe_id", "neighbor_id", "multiplicity AS far_multiplicity"
-        )
-        # Every paper linked to a hub would probe for the hub on the hub's own list. The answer is
-        # far_loops, so those rows take a harmless key of their own instead of all meeting there.
-        probe_id = F.expr("IF(neighbor_id = far_id, near_id, far_id)")
-        on_far_list = F.expr("IF(neighbor_id = far_id, far_loops, coalesce(far_multiplicity, 0))")
-        probes = (
+        is_own = "neighbor_id = far_id"
+        toward_src = "IF(src_is_near, 1, -1) * (2 * incoming - multiplicity)"
+        listed = materialize(
             fanout_join(oriented, near_lists, ["near_id"])
-            .where(f"neighbor_id = far_id OR (far_mask & {_NEIGHBOR_BIT}) != 0")
-            .withColumn("probe_id", probe_id)
+            .where(f"{is_own} OR (far_mask & {_NEIGHBOR_BIT}) != 0")
+            .selectExpr(
+                "src_is_near",
+                f"IF({is_own}, least(multiplicity, far_loops), multiplicity) AS shared",
+                "near_id",
+                "far_id AS probe_id",
+                "nullif(neighbor_id, far_id) AS neighbor_id",
+                f"IF({is_own}, {toward_src}, NULL) AS own_lead",
+            )
         )
+        # The far end's loops say how often it stands on its own list, so that needs no probe.
+        own = listed.where("own_lead IS NOT NULL").withColumn("neighbor_id", F.col("probe_id"))
+        probes = listed.where("own_lead IS NULL").drop("own_lead")
+        far_lists = self.neighbors.selectExpr("paper_id AS probe_id", "neighbor_id", "multiplicity")
         # All papers that cite two hubs ask for one on the list of the other, which is a hot key.
-        answered = lookup(probes, far_lists, ["probe_id", "neighbor_id"], "left")
-        return answered.withColumn("shared", F.least("multiplicity", on_far_list))
+        found = lookup(probes, far_lists, ["probe_id", "neighbor_id"])
+        answered = found.withColumn("shared", F.least("shared", "multiplicity"))
+        return answered.unionByName(own, allowMissingColumns=True).selectExpr(
+            "IF(src_is_near, near_id, probe_id) AS src_id",
+            "IF(src_is_near, probe_id, near_id) AS dst_id",
+            "neighbor_id",
+            "shared",
+            "own_lead",
+        )
 
 
 def split_with_graph_features(pairs: DataFrame, train_share: float) -> DataFrame:
