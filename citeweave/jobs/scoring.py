@@ -69,8 +69,9 @@ def fit_catalog(
         pairs = read_labeled_pairs(spark, data_dir)
         if not use_graph:
             return pairs, None
-        pairs = materialize(between_papers(pairs, read_papers(spark, data_dir)))
-        graph = LinkGraph.from_labels(pairs)
+        # Pairs of unknown papers find no profile below, so only the links need a check here.
+        links = between_papers(pairs.where("label = 1"), read_papers(spark, data_dir))
+        graph = LinkGraph.from_links(links)
         return graph.with_features(pairs, leak_free=True), graph
 
     papers = read_papers(spark, data_dir, *PAPER_FIELDS)

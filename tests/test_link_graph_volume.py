@@ -3,9 +3,11 @@
 import random
 from collections import Counter, defaultdict
 
+from citeweave.jobs import scoring
 from citeweave.operators.link_graph import LinkGraph
+from citeweave.operators.pairs import between_papers
 from citeweave.sources.storage import materialize, small_table
-from tests.support import settings, tuples
+from tests.support import settings, tuples, write_catalog
 
 
 def test_a_pair_does_not_probe_for_its_own_link(spark, shuffled_bytes):
@@ -23,3 +25,18 @@ def test_a_pair_does_not_probe_for_its_own_link(spark, shuffled_bytes):
         neighbors[b].add(a)
     common = (len(neighbors[a] & neighbors[b]) for a, b in edges)
     assert found == [(a, b, n, n, abs(cited[a] - cited[b] + 1)) for (a, b), n in zip(edges, common)]
+
+
+def test_training_checks_only_the_links_against_the_catalog(spark, tmp_path, monkeypatch):
+    checked = []
+
+    def record(pairs, papers):
+        checked.extend(tuples(pairs))
+        return between_papers(pairs, papers)
+
+    monkeypatch.setattr(scoring, "between_papers", record)
+    pairs = [(1, 2, 1), (1, 9, 1), (2, 3, 0), (9, 3, 0)]
+    catalog = write_catalog(tmp_path, papers=[(n, 2000) for n in (1, 2, 3)], labeled_pairs=pairs)
+    model, _ = scoring.fit_catalog(spark, catalog)
+    assert checked == pairs[:2]
+    assert tuples(model.graph.neighbors) == [(1, 2, 1, 0), (2, 1, 1, 1)]
