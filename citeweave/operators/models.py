@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from citeweave.functions.scores import OUTCOMES, outcome_counts, ratio, weighted_f1
 from citeweave.operators.scaling import assembler
 from citeweave.operators.skew import hot_keys
-from citeweave.session import together
+from citeweave.session import CONCURRENT_STEPS, together
 from citeweave.sources.catalog import PAIR
 from citeweave.sources.storage import small_table
 
@@ -44,6 +44,9 @@ TREE_SETTINGS = {
     "probabilityCol": "",
 }
 
+# MLlib holds a copy of its rows for every fit. Fits run side by side up to this many rows in all.
+ROWS_IN_TRAINING = 10_000_000
+
 Kind = Literal["forest", "tree", "svm"]
 
 
@@ -78,7 +81,7 @@ def train(rows: DataFrame, features: Sequence[str], classifier: Estimator) -> Pi
 def train_several(
     rows: DataFrame, features: Sequence[str], classifiers: Sequence[Estimator]
 ) -> list[PipelineModel]:
-    """``train`` each of the classifiers, side by side, on rows that are prepared only once.
+    """``train`` each of the classifiers on rows that are prepared only once.
 
     Copies of a row become one weighted row. The rows are then laid out by their content alone,
     because MLlib's sampling follows the layout: the same rows give the same model on any cluster.
@@ -97,7 +100,8 @@ def train_several(
     examples = examples.withMetadata("label", two_labels).persist()
     pipelines = [Pipeline(stages=[assembler(features), classifier]) for classifier in classifiers]
     try:
-        return together(rows.sparkSession, *(partial(each.fit, examples) for each in pipelines))
+        fits = (partial(each.fit, examples) for each in pipelines)
+        return together(rows.sparkSession, *fits, at_once=_fits_at_once(size))
     finally:
         examples.unpersist()
 
@@ -134,16 +138,19 @@ def run_trials(spark: SparkSession, trials: Mapping[tuple, Trial], key_schema: s
     sharing = defaultdict(list)
     for key, trial in trials.items():
         sharing[trial.train_rows, tuple(trial.features)].append(key)
+    sizes = {train_rows: train_rows.count() for train_rows, _ in sharing}
 
     def run(train_rows: DataFrame, features: tuple[str, ...]) -> list[tuple]:
-        keys, train_pairs, results = sharing[train_rows, features], train_rows.count(), []
+        keys, train_pairs, results = sharing[train_rows, features], sizes[train_rows], []
         fitted = train_several(train_rows, features, [trials[key].classifier for key in keys])
         for key, model in zip(keys, fitted):
             outcomes = predict(model, trials[key].test_rows).agg(*outcome_counts()).first()
             results.append((*key, train_pairs + sum(outcomes), train_pairs, *outcomes))
         return results
 
-    rows = list(chain(*together(spark, *(partial(run, *training) for training in sharing))))
+    held = max((sizes[rows] * len(keys) for (rows, _), keys in sharing.items()), default=0)
+    runs = (partial(run, *training) for training in sharing)
+    rows = list(chain(*together(spark, *runs, at_once=_fits_at_once(held))))
     counts = ", ".join(f"{name} bigint" for name in ("pairs", "train_pairs", *OUTCOMES))
     return small_table(spark, rows, f"{key_schema}, {counts}").select("*", weighted_f1())
 
@@ -157,3 +164,7 @@ def _weighted_rows(rows: DataFrame, partitions: int) -> DataFrame:
     if hot_keys(rows, PAIR):
         return rows.groupBy(rows.columns).agg(copies).repartition(partitions, *PAIR)
     return rows.repartition(partitions, *PAIR).groupBy(rows.columns).agg(copies)
+
+
+def _fits_at_once(rows_each: int) -> int:
+    return max(1, min(CONCURRENT_STEPS, ROWS_IN_TRAINING // max(1, rows_each)))

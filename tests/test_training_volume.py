@@ -1,4 +1,9 @@
-"""Training shuffles its rows once."""
+"""Training shuffles its rows once, and holds only a few copies of them at a time."""
+
+import time
+
+from pyspark.ml import Estimator
+from pyspark.ml.feature import VectorAssembler
 
 from citeweave.operators import models
 from citeweave.sources.storage import materialize
@@ -26,3 +31,21 @@ def test_shrinking_the_copies_of_a_hot_pair_first_gives_the_same_forest(spark):
     plain = trees()
     with settings(spark, AS_IF_HUGE):
         assert trees() == plain
+
+
+def test_large_training_sets_are_fitted_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_IN_TRAINING", 150, raising=False)
+    running, seen = [], []
+
+    class Watched(Estimator):
+        def _fit(self, _):
+            running.append(self)
+            time.sleep(0.5)
+            seen.append(len(running))
+            running.remove(self)
+            return VectorAssembler(inputCols=["x", "x"], outputCol="rawPrediction")
+
+    tables = [examples(spark, 100), examples(spark, 101)]
+    trials = {(n,): models.Trial(Watched(), ["x"], tables[n % 2], tables[0]) for n in range(4)}
+    assert models.run_trials(spark, trials, "trial int").count() == 4
+    assert seen == [1, 1, 1, 1]
