@@ -8,7 +8,8 @@ from functools import partial
 from itertools import chain
 from typing import Literal, NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LinearSVC,
@@ -16,7 +17,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.functions.scores import OUTCOMES, outcome_counts, ratio, weighted_f1
@@ -79,31 +80,35 @@ def train(rows: DataFrame, features: Sequence[str], classifier: Estimator) -> Pi
 
 
 def train_several(
-    rows: DataFrame, features: Sequence[str], classifiers: Sequence[Estimator]
+    rows: DataFrame,
+    features: Sequence[str],
+    classifiers: Sequence[Estimator],
+    conditions: Sequence[str] | None = None,
 ) -> list[PipelineModel]:
     """``train`` each of the classifiers on rows that are prepared only once.
 
+    With ``conditions``, each classifier learns only from the rows that meet its SQL condition.
+
     Copies of a row become one weighted row. The rows are then laid out by their content alone,
     because MLlib's sampling follows the layout: the same rows give the same model on any cluster.
     Without any row it warns, and the model predicts no link.
     """
-    columns = [*PAIR, "label", *features]
-    if size := rows.count():
+    conditions = conditions or ["true"] * len(classifiers)
+    sizes, layouts, fitted = _counts(rows, conditions), defaultdict(list), {}
+    for number, size in enumerate(sizes):
         # Both the number of partitions and their size grow with the square root of the rows.
-        partitions = math.ceil(math.sqrt(size) / 50)
-        examples = _weighted_rows(rows.select(columns), partitions).sortWithinPartitions(columns)
-    else:
-        log.warning("There is no pair to learn from, so the model will predict no link.")
-        zeros = (f"0 AS {name}" for name in columns)
-        examples = rows.sparkSession.range(1).selectExpr(*zeros, "1 AS copies")
-    two_labels = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    examples = examples.withMetadata("label", two_labels).persist()
-    pipelines = [Pipeline(stages=[assembler(features), classifier]) for classifier in classifiers]
-    try:
-        fits = (partial(each.fit, examples) for each in pipelines)
-        return together(rows.sparkSession, *fits, at_once=_fits_at_once(size))
-    finally:
-        examples.unpersist()
+        layouts[math.ceil(math.sqrt(size) / 50)].append(number)
+    for partitions, numbers in layouts.items():
+        flags = {f"_teaches_{n}": F.expr(conditions[n]) for n in numbers}
+        # The executors' memory is left to MLlib, which reads its own copy for every tree level.
+        examples = _examples(rows, features, flags, partitions).persist(StorageLevel.DISK_ONLY)
+        try:
+            fits = (partial(classifiers[n].fit, examples.where(f)) for n, f in zip(numbers, flags))
+            at_once = _fits_at_once(max(sizes[n] for n in numbers))
+            fitted.update(zip(numbers, together(rows.sparkSession, *fits, at_once=at_once)))
+        finally:
+            examples.unpersist()
+    return [PipelineModel([assembler(features), fitted[n]]) for n in range(len(classifiers))]
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -120,12 +125,17 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 class Trial(NamedTuple):
-    """A classifier with the features and rows that it learns from, and the rows that test it."""
+    """A classifier with the features and rows that it learns from, and the rows that test it.
+
+    Trials that learn from overlapping parts of one table should name it as ``train_rows`` and their
+    part as the SQL condition ``train_where``. The table is then prepared once for all of them.
+    """
 
     classifier: Estimator
     features: Sequence[str]
     train_rows: DataFrame
     test_rows: DataFrame
+    train_where: str = "true"
 
 
 def by_role(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -138,23 +148,53 @@ def run_trials(spark: SparkSession, trials: Mapping[tuple, Trial], key_schema: s
     sharing = defaultdict(list)
     for key, trial in trials.items():
         sharing[trial.train_rows, tuple(trial.features)].append(key)
-    sizes = {train_rows: train_rows.count() for train_rows, _ in sharing}
+    sizes = {}
+    for (train_rows, _), keys in sharing.items():
+        sizes.update(zip(keys, _counts(train_rows, [trials[key].train_where for key in keys])))
+
+    def test(key: tuple, model: PipelineModel) -> tuple:
+        outcomes = predict(model, trials[key].test_rows).agg(*outcome_counts()).first()
+        return *key, sizes[key] + sum(outcomes), sizes[key], *outcomes
 
     def run(train_rows: DataFrame, features: tuple[str, ...]) -> list[tuple]:
-        keys, train_pairs, results = sharing[train_rows, features], sizes[train_rows], []
-        fitted = train_several(train_rows, features, [trials[key].classifier for key in keys])
-        for key, model in zip(keys, fitted):
-            outcomes = predict(model, trials[key].test_rows).agg(*outcome_counts()).first()
-            results.append((*key, train_pairs + sum(outcomes), train_pairs, *outcomes))
-        return results
-
-    held = max((sizes[rows] * len(keys) for (rows, _), keys in sharing.items()), default=0)
+        keys = sharing[train_rows, features]
+        classifiers = [trials[key].classifier for key in keys]
+        conditions = [trials[key].train_where for key in keys]
+        fitted = train_several(train_rows, features, classifiers, conditions)
+        return together(spark, *(partial(test, *each) for each in zip(keys, fitted)))
+
+    held = max((sum(sizes[key] for key in keys) for keys in sharing.values()), default=0)
     runs = (partial(run, *training) for training in sharing)
     rows = list(chain(*together(spark, *runs, at_once=_fits_at_once(held))))
     counts = ", ".join(f"{name} bigint" for name in ("pairs", "train_pairs", *OUTCOMES))
     return small_table(spark, rows, f"{key_schema}, {counts}").select("*", weighted_f1())
 
 
+def _counts(rows: DataFrame, conditions: Sequence[str]) -> list[int]:
+    """How many rows meet each condition."""
+    return list(rows.select([F.count_if(F.expr(each)) for each in conditions]).first() or ())
+
+
+def _examples(
+    rows: DataFrame, features: Sequence[str], flags: dict[str, Column], partitions: int
+) -> DataFrame:
+    """``label``, ``copies``, ``features`` and the ``flags`` of the rows that have any flag.
+
+    The vectors are built here, since every fit would otherwise build them in each of its passes.
+    """
+    columns = [*PAIR, "label", *features]
+    if partitions:
+        flagged = rows.withColumns(flags).where(" OR ".join(flags)).select(*columns, *flags)
+        examples = _weighted_rows(flagged, partitions).sortWithinPartitions(flagged.columns)
+    else:
+        log.warning("There is no pair to learn from, so the model will predict no link.")
+        values = [*(f"0 AS {name}" for name in columns), *(f"true AS {name}" for name in flags)]
+        examples = rows.sparkSession.range(1).selectExpr(*values, "1 AS copies")
+    two_labels = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    packed = assembler(features).transform(examples.withMetadata("label", two_labels))
+    return packed.select("label", "copies", "features", *flags)
+
+
 def _weighted_rows(rows: DataFrame, partitions: int) -> DataFrame:
     """The distinct rows with their ``copies``, partitioned by pair.
 

@@ -107,11 +107,12 @@ def scaler_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Cross-validate both forest sizes on content features; ``chosen`` marks the better one."""
     rows = inputs.dated_content_rows(spark, data_dir).withColumn("fold", pair_fold(folds))
-    splits = [(rows.where(f"fold != {n}"), rows.where(f"fold = {n}")) for n in range(folds)]
     trials = {
-        (trees, fold): Trial(random_forest(trees), CONTENT_FEATURES, *split)
+        (trees, n): Trial(
+            random_forest(trees), CONTENT_FEATURES, rows, rows.where(f"fold = {n}"), f"fold != {n}"
+        )
         for trees in (CONTENT_TREES, GRAPH_TREES)
-        for fold, split in enumerate(splits)
+        for n in range(folds)
     }
     outcomes = models.run_trials(spark, trials, "trees int, fold int").drop("train_pairs")
     means = outcomes.groupBy("trees").agg(F.round(F.avg("weighted_f1"), 12).alias("mean"))

@@ -49,3 +49,40 @@ def test_large_training_sets_are_fitted_one_at_a_time(spark, monkeypatch):
     trials = {(n,): models.Trial(Watched(), ["x"], tables[n % 2], tables[0]) for n in range(4)}
     assert models.run_trials(spark, trials, "trial int").count() == 4
     assert seen == [1, 1, 1, 1]
+
+
+def test_folds_share_one_shuffle(spark, shuffled_bytes):
+    rows, svm = examples(spark, 40_000), models.linear_svm(iterations=1)
+    trials = {
+        (n,): models.Trial(svm.copy(), ["x"], rows, rows.limit(0), f"dst_id % 5 != {n}")
+        for n in range(5)
+    }
+    outcomes = models.run_trials(spark, trials, "fold int").collect()
+    assert shuffled_bytes() < 45 * 40_000
+    assert [row.train_pairs for row in outcomes] == [32_000] * 5
+
+
+def test_a_part_of_shared_rows_gives_the_forest_that_it_gives_alone(spark):
+    rows = examples(spark, 4000)
+    rows = materialize(rows.union(rows.where("dst_id < 300")))
+    parts = ["dst_id % 5 != 0", "dst_id % 5 != 1", "dst_id < 700", "dst_id < 0"]
+
+    def trees(model) -> list[str]:
+        return model.stages[-1].toDebugString.splitlines()[1:]
+
+    shared = models.train_several(rows, ["x"], [models.random_forest(3) for _ in parts], parts)
+    alone = [models.train(rows.where(part), ["x"], models.random_forest(3)) for part in parts]
+    assert list(map(trees, shared)) == list(map(trees, alone))
+
+
+def test_a_fit_reads_finished_vectors(spark):
+    stored_columns = []
+
+    class Watched(Estimator):
+        def _fit(self, rows):
+            source = rows._jdf.queryExecution().optimizedPlan().collectLeaves().head()
+            stored_columns.extend(source.schema().fieldNames())
+            return VectorAssembler()
+
+    models.train(examples(spark, 100), ["x"], Watched())
+    assert "features" in stored_columns
