@@ -34,18 +34,5 @@ def minhash_sample(members: Column, size: int, seed: int = MINHASH_SEED) -> Colu
     return F.slice(F.sort_array(ranked), 1, size)["member"]
 
 
-def bitmap_word(members: Column, word: int, words: int) -> Column:
-    """One 64-bit word of a bitmap of ``words`` words in which every member sets one bit.
-
-    Two sets differ in at least as many members as their bitmaps differ in bits.
-    """
-    one = F.lit(1).cast("long")
-    return F.aggregate(
-        F.filter(members, lambda member: F.shiftright(member, 6) % words == word),
-        F.lit(0).cast("long"),
-        lambda bits, member: bits.bitwiseOR(F.call_function("shiftleft", one, member % 64)),
-    )
-
-
 def _member_hash(member: Column, table: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), table, member.cast("long"))

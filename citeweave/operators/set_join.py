@@ -6,22 +6,24 @@ within the first ``size - t + k`` of each. So the sets are joined on the ``k``-s
 prefixes (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). If the table has a column
 ``era``, that is part of every key, and only sets of one era meet.
 
-A set is shuffled once for each *head*, a member with which its keys begin, and the keys are spelled
-out only after that. Sets that meet are compared on the spot, first by bitmaps (Sandes, Teodoro and
-Melo, "Bitmap filter", 2017) and then in full. Chance meetings grow with the square of the sets, but
-none of them is ever shuffled or stored.
+A set is shuffled once for each *head*, a member with which its keys begin. ``set_kernels`` spells
+the keys out inside the task, so Spark neither sorts nor spills a row for each. Sets that meet are
+compared on the spot, first by bitmaps (Sandes, Teodoro and Melo, "Bitmap filter", 2017) and then in
+full. Chance meetings grow with the square of the sets, but none of them is ever shuffled or stored.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.functions.sets import bitmap_word, minhash_sample, shared_count
-from citeweave.operators.pairs import both_ends
-from citeweave.operators.skew import hot_key_rows, sort_partitions, tile_counts, widen
+from citeweave.functions.sets import minhash_sample, shared_count
+from citeweave.operators import set_kernels
+from citeweave.operators.pairs import ENDS, both_ends
+from citeweave.operators.skew import SIGHTINGS, hot_key_rows, sort_partitions, tile_counts, widen
+from citeweave.session import ship_package
 from citeweave.sources.catalog import PAIR
 from citeweave.sources.static import StaticTable
 from citeweave.sources.storage import materialize, narrow_to
@@ -30,11 +32,12 @@ MAX_DISTANCE = Fraction(7, 10)
 MINHASH_SAMPLES = 24
 # Two sets that both have more members than this meet on single members.
 LONG_SET = 48
-# Spark holds all matches that come from one row, so a row compares only this many sets with others.
-STRIP_SETS = 16
+# A task holds all sets of a head, unless they are this many times as many as make a key hot.
+HEAD_FACTOR = 16
 # The size of a row with a key, without its members.
 ROW_BYTES = 150
-KEY = ["key", "head", "key_size"]
+HEAD = ["head", "key_size"]
+KEY = ["key", *HEAD]
 
 
 def with_overlap(pairs: DataFrame) -> DataFrame:
@@ -88,7 +91,7 @@ class JaccardJoin:
         """
         asking = materialize(self._heads(sets))
         needed = materialize(indexed_sets.read(wanted=index.read(wanted=self._keys(asking))))
-        known = narrow_to(self._heads(needed), asking, ["head", "key_size"])
+        known = narrow_to(self._heads(needed), asking, HEAD)
         src = known.withColumns({"src_places": F.size("prefix"), "is_dst": F.lit(False)})
         return self._matches(src.unionByName(asking.withColumn("src_places", F.lit(0))))
 
@@ -117,7 +120,8 @@ class JaccardJoin:
         """One row per set, ``key_size`` that it may have to use, and ``head`` of such keys.
 
         Keys are made of the ``prefix``, those first members that ``pool`` has. The smaller set of a
-        pair has a partner of at least its own size, so it needs only the first ``src_places``.
+        pair has a partner of at least its own size, so it needs only the first ``src_places``,
+        and only for the key size that its own size calls for.
         """
 
         def usable(partner_size: str) -> str:
@@ -125,7 +129,8 @@ class JaccardJoin:
 
         partner = self._smallest_partner()
         key_sizes = f"transform(sequence({partner}, set_size), n -> {self._key_size('n')})"
-        prefixes = f"{usable(partner)} AS prefix", f"size({usable('set_size')}) AS src_places"
+        src_places = f"IF(key_size = {self._key_size('set_size')}, size({usable('set_size')}), 0)"
+        prefixes = f"{usable(partner)} AS prefix", f"{src_places} AS src_places"
         return (
             widen(sets)
             .select(
@@ -136,7 +141,7 @@ class JaccardJoin:
                 F.size("members").alias("set_size"),
             )
             .selectExpr("*", f"explode(array_distinct({key_sizes})) AS key_size")
-            .selectExpr("*", *prefixes, "true AS is_dst")
+            .selectExpr("*", *prefixes, "true AS is_dst", "set_size - size(pool) AS unsampled")
             .selectExpr("*", "posexplode(prefix) AS (place, member)")
             .where("place + key_size <= size(prefix)")
             .withColumn("head", F.xxhash64("era", "member"))
@@ -153,62 +158,52 @@ class JaccardJoin:
             keys = keys.withColumn("place", place).withColumn("key", key)
         return keys
 
-    def _cells(self, heads: DataFrame) -> list[DataFrame]:
-        """The keys, shuffled so that those of one ``cell`` lie together.
+    def _cells(self, heads: DataFrame) -> DataFrame:
+        """The sets, sorted into the ``cell`` where they meet, with the members ``missing`` in keys.
 
-        A hot key has a cell for every two of its tiles. The others have one, and travel by head.
+        A head is one cell, unless it is crowded: it has too many sets, or a hot key. Each of its
+        keys is then a cell, and a hot key has one for every two of its tiles.
         """
-        spark, keys = heads.sparkSession, self._keys(heads)
-        hot = materialize(tile_counts(keys, KEY, hot_key_rows(spark)))
-        row_bytes = f"({ROW_BYTES} + 8 * set_size)"
-        size, largest = keys.selectExpr(f"sum({row_bytes})", "max(array_max(members))").first()
+        spark, row_bytes = heads.sparkSession, f"({ROW_BYTES} + 8 * set_size)"
+        size, largest = heads.selectExpr(f"sum({row_bytes})", "max(array_max(members))").first()
+        seen_per_tile = min(SIGHTINGS, hot_key_rows(spark))
+        share = seen_per_tile / hot_key_rows(spark)
+        seen = materialize(heads.sample(share, seed=0))
+        hot = materialize(tile_counts(self._keys(seen), KEY, seen_per_tile))
+        large = tile_counts(seen, HEAD, HEAD_FACTOR * seen_per_tile)
+        crowded = materialize(hot.select(HEAD).union(large.select(HEAD)).distinct())
+
+        def by_key(rows: DataFrame) -> DataFrame:
+            keys = self._keys(rows.join(F.broadcast(crowded), HEAD, "left_semi"))
+            return _tiled(keys.join(F.broadcast(hot), KEY, "left").fillna({"tiles": 1}))
+
+        cells = heads.withColumns({"cell": F.xxhash64(*HEAD), "missing": F.col("key_size") - 1})
+        if not crowded.isEmpty():
+            size += (by_key(seen).selectExpr(f"sum({row_bytes})").first()[0] or 0) / share
+            whole = cells.join(F.broadcast(crowded), HEAD, "left_anti")
+            cells = whole.unionByName(by_key(heads).select(cells.columns))
         if (largest or 0) < 2**15:
             short = {name: F.col(name).cast("array<smallint>") for name in ("members", "prefix")}
-            heads = heads.withColumns(short)
-
-        by_head = heads.repartition(sort_partitions(spark, size or 0), "head", "key_size")
-        whole = self._keys(_with_bitmaps(by_head)).withColumn("cell", F.lit(0))
-        if hot.isEmpty():
-            return [whole]
-        crowded = self._keys(heads).join(F.broadcast(hot), KEY)
-        size = crowded.selectExpr(f"sum(2 * tiles * {row_bytes})").first()[0]
-        cells = "array_distinct(array(tile * tiles + other_tile, other_tile * tiles + tile))"
-        tiled = (
-            crowded.withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
-            .selectExpr("*", "explode(sequence(0, tiles - 1)) AS other_tile")
-            .selectExpr("*", f"explode({cells}) AS cell")
-            .withColumn("src_places", F.expr("IF(cell DIV tiles = tile, src_places, 0)"))
-            .withColumn("is_dst", F.expr("is_dst AND cell % tiles = tile"))
-            .where("place < src_places OR is_dst")
-            .select(*keys.columns, "cell")
-            .repartition(sort_partitions(spark, size), *KEY, "cell")
+            cells = cells.withColumns(short)
+        return (
+            cells.drop("head", "set_size")
+            .withColumnRenamed("fingerprint", "id")
+            .repartition(sort_partitions(spark, size or 0), "cell")
+            .sortWithinPartitions("cell")
         )
-        return [whole.join(F.broadcast(hot), KEY, "left_anti"), _with_bitmaps(tiled)]
 
     def _matches(self, heads: DataFrame, wanted: str = "true") -> DataFrame:
         """The ``wanted`` matches, each from the first key that its two sets share."""
-        return reduce(DataFrame.union, (self._compare(keys, wanted) for keys in self._cells(heads)))
-
-    def _compare(self, keys: DataFrame, wanted: str) -> DataFrame:
-        def listed(end: str, condition: str) -> Column:
-            names = ("low", "high", "members", "prefix", "place")
-            fields = ", ".join(f"{name} AS {end}_{name}" for name in names)
-            entry = f"struct(fingerprint AS {end}_id, set_size AS {end}_size, {fields})"
-            return F.expr(f"collect_list({entry}) FILTER (WHERE {condition}) AS {end}_sets")
-
-        starts = f"sequence(1, size(src_sets), {STRIP_SETS})"
-        strips = f"transform({starts}, start -> slice(src_sets, start, {STRIP_SETS}))"
-        differing = "bit_count(src_low ^ dst_low) + bit_count(src_high ^ dst_high)"
-        most_shared = f"least(src_size, dst_size, (src_size + dst_size - ({differing})) DIV 2)"
+        ship_package(heads.sparkSession)
+        cells = self._cells(heads)
+        types = dict(cells.dtypes)
+        fields = (f"{end}_{name} {types[name]}" for end in ENDS for name in set_kernels.FIELDS)
+        shared, union = (1 - self.max_distance).as_integer_ratio()
+        pair_up = partial(set_kernels.candidates, share=shared / (shared + union))
         shared_so_far = "size(array_intersect(slice(src_prefix, 1, src_place + 1), dst_prefix))"
         candidates = (
-            keys.groupBy(*KEY, "cell")
-            .agg(listed("src", "place < src_places"), listed("dst", "is_dst"))
-            .where("size(src_sets) > 0 AND size(dst_sets) > 0")
-            .selectExpr("key_size", "dst_sets", f"explode({strips}) AS strip")
-            .selectExpr("key_size", "dst_sets", "inline(strip)")
-            .selectExpr("*", "inline(dst_sets)")
-            .where(f"{most_shared} >= {self._needed('src_size', 'dst_size')}")
+            cells.mapInArrow(pair_up, ", ".join(["key_size int", "src_place int", *fields]))
+            .withColumns({f"{end}_size": F.size(f"{end}_members") for end in ENDS})
             .where(wanted)
             .where(f"key_size = {self._key_size('least(src_size, dst_size)')}")
             .where(f"key_size = {shared_so_far}")
@@ -224,6 +219,15 @@ class JaccardJoin:
         return with_overlap(pairs).where(f"{union} * shared_buckets > {shared} * union_buckets")
 
 
-def _with_bitmaps(sets: DataFrame) -> DataFrame:
-    low, high = (bitmap_word(F.col("members"), word, 2) for word in range(2))
-    return sets.withColumns({"low": low, "high": high})
+def _tiled(keys: DataFrame) -> DataFrame:
+    """Each row in every ``cell`` that pairs its own tile of the key with one of the ``tiles``."""
+    cells = "array_distinct(array(tile * tiles + other_tile, other_tile * tiles + tile))"
+    return (
+        keys.withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
+        .selectExpr("*", "explode(sequence(0, tiles - 1)) AS other_tile")
+        .selectExpr("*", f"explode({cells}) AS cell")
+        .withColumn("src_places", F.expr("IF(cell DIV tiles = tile, src_places, 0)"))
+        .withColumn("is_dst", F.expr("is_dst AND cell % tiles = tile"))
+        .where("place < src_places OR is_dst")
+        .withColumns({"cell": F.xxhash64(*KEY, "cell"), "missing": F.lit(0)})
+    )
