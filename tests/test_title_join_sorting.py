@@ -7,6 +7,8 @@ import pytest
 
 from citeweave.operators.set_join import JaccardJoin
 from citeweave.operators.skew import HOT_KEY_ROWS
+from citeweave.operators.titles import TitleSets, minhash_tradeoff
+from citeweave.sources.storage import small_table
 from tests.support import settings
 from tests.test_set_join_volume import matching, table, unordered
 
@@ -61,3 +63,12 @@ def test_near_copies_match_once_though_they_share_many_keys(spark, key_size):
     sets = [{n, *random.Random(n).sample(range(1000, 1012), 10)} for n in range(300)]
     found = unordered(JaccardJoin(key_size=key_size).exact(table(spark, sets, range(300))))
     assert found == list(combinations(range(300), 2))
+
+
+def test_the_table_sweep_counts_matches_without_a_row_per_key(spark):
+    papers = [(n, " ".join(f"word{member}" for member in SETS[n % 900])) for n in range(1000)]
+    titles = TitleSets.of(small_table(spark, papers, "paper_id bigint, title string"))
+    buckets = [set(row.members) for row in titles.papers.collect()]
+    assert most_rows(titles.matches()) <= 10 * len(papers)
+    exact_pairs = minhash_tradeoff(titles, [15]).first().exact_pairs
+    assert exact_pairs == len(matching(buckets, combinations(range(1000), 2)))
