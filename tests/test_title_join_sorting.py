@@ -4,7 +4,9 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from citeweave.functions.sets import minhash_sample
 from citeweave.operators.set_join import JaccardJoin
 from citeweave.operators.skew import HOT_KEY_ROWS
 from citeweave.operators.titles import TitleSets, minhash_tradeoff
@@ -72,3 +74,20 @@ def test_the_table_sweep_counts_matches_without_a_row_per_key(spark):
     assert most_rows(titles.matches()) <= 10 * len(papers)
     exact_pairs = minhash_tradeoff(titles, [15]).first().exact_pairs
     assert exact_pairs == len(matching(buckets, combinations(range(1000), 2)))
+
+
+def test_the_minhash_join_has_no_row_per_key(spark):
+    matches = JaccardJoin().minhash(table(spark, SETS, range(1000)))
+    assert most_rows(matches) <= 10 * len(SETS)
+    assert unordered(matches) == matching(SETS, combinations(range(1000), 2))
+
+
+def test_sampled_sets_keep_every_match_that_has_a_key(spark):
+    sets = [set(random.Random(n).sample(range(90), 40)) for n in range(150)]
+    stored = table(spark, sets, range(150))
+    sampled = stored.select("fingerprint", minhash_sample(F.col("members"), 8))
+    samples = {n: set(sample) for n, sample in sampled.collect()}
+    # Of 40 members, keys are made of the first 23 in the earlier set and the first 29 in the later.
+    src, dst = ([samples[n] & {*sorted(sets[n])[:size]} for n in range(150)] for size in (23, 29))
+    meeting = [(a, b) for a, b in combinations(range(150), 2) if len(src[a] & dst[b]) >= 2]
+    assert unordered(JaccardJoin().minhash(stored, samples=8)) == matching(sets, meeting) != []
