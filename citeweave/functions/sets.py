@@ -20,10 +20,21 @@ def jaccard_distance(left: Column, right: Column) -> Column:
 
 def minhash_signature(members: Column, length: int, seed: int = MINHASH_SEED) -> Column:
     """The least value that each of ``length`` independent one-to-one hashes gives to a member."""
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(length)),
-        lambda table: F.array_min(F.transform(members, lambda m: _member_hash(m, table, seed))),
-    )
+    tables = F.sequence(F.lit(1), F.lit(length))
+    return F.transform(tables, lambda table: _minhash(members, table, seed))
+
+
+def first_agreement(left: Column, right: Column, length: int, seed: int = MINHASH_SEED) -> Column:
+    """The first position, from 1, at which the signatures of two sets agree; null without one.
+
+    No later position is worked out, and similar sets agree early.
+    """
+
+    def step(found: Column, table: Column) -> Column:
+        agree = _minhash(left, table, seed) == _minhash(right, table, seed)
+        return F.coalesce(found, F.when(agree, table))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(length)), F.lit(None).cast("int"), step)
 
 
 def minhash_sample(members: Column, size: int, seed: int = MINHASH_SEED) -> Column:
@@ -34,5 +45,9 @@ def minhash_sample(members: Column, size: int, seed: int = MINHASH_SEED) -> Colu
     return F.slice(F.sort_array(ranked), 1, size)["member"]
 
 
+def _minhash(members: Column, table: Column, seed: int) -> Column:
+    return F.array_min(F.transform(members, lambda m: _member_hash(m, table, seed)))
+
+
 def _member_hash(member: Column, table: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), table, member.cast("long"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.sets import minhash_sample, shared_count
+from citeweave.functions.vectors import fingerprint
 from citeweave.operators import set_kernels
 from citeweave.operators.pairs import ENDS, both_ends
 from citeweave.operators.skew import SIGHTINGS, hot_key_rows, sort_partitions, tile_counts, widen
@@ -38,15 +39,15 @@ HEAD_FACTOR = 16
 ROW_BYTES = 150
 HEAD = ["head", "key_size"]
 KEY = ["key", *HEAD]
+MEASURES = ["shared_buckets", "union_buckets", "distance"]
 
 
 def with_overlap(pairs: DataFrame) -> DataFrame:
-    """Replace ``src_members`` and ``dst_members`` by their overlap and Jaccard ``distance``."""
+    """Add the overlap and the Jaccard ``distance`` of ``src_members`` and ``dst_members``."""
     return (
         pairs.withColumn("shared_buckets", shared_count(*both_ends("members")))
         .selectExpr("*", "size(src_members) + size(dst_members) - shared_buckets AS union_buckets")
         .selectExpr("*", "1 - shared_buckets / union_buckets AS distance")
-        .drop("src_members", "dst_members")
     )
 
 
@@ -60,11 +61,16 @@ class JaccardJoin:
     """Finds the pairs of non-empty sets whose distance is strictly below ``max_distance``.
 
     Every method returns the fingerprints as ``src_id`` and ``dst_id``, with ``shared_buckets``,
-    ``union_buckets`` and the exact ``distance``.
+    ``union_buckets`` and the exact ``distance``. A ``carried`` column ``x`` travels with its set
+    and arrives as ``src_x`` and ``dst_x``, so that the matches need not be joined back to the sets.
+    ``plain_fingerprints`` says that each is the ``fingerprint`` of the members alone. They are then
+    worked out again after the shuffle, instead of travelling with every head.
     """
 
     max_distance: Fraction = MAX_DISTANCE
     key_size: int = 2
+    carried: tuple[str, ...] = ()
+    plain_fingerprints: bool = False
 
     def exact(self, sets: DataFrame) -> DataFrame:
         """Every match of two different sets, once."""
@@ -134,8 +140,7 @@ class JaccardJoin:
         return (
             widen(sets)
             .select(
-                "fingerprint",
-                "members",
+                *dict.fromkeys(["fingerprint", "members", *self.carried]),
                 F.col(pool).alias("pool"),
                 (F.col("era") if "era" in sets.columns else F.lit(0)).cast("long").alias("era"),
                 F.size("members").alias("set_size"),
@@ -185,11 +190,16 @@ class JaccardJoin:
         if (largest or 0) < 2**15:
             short = {name: F.col(name).cast("array<smallint>") for name in ("members", "prefix")}
             cells = cells.withColumns(short)
+        set_id = F.col("fingerprint")
+        if self.plain_fingerprints:
+            set_id = fingerprint(F.col("members").cast(heads.schema["members"].dataType))
+            cells = cells.drop("fingerprint")
         return (
             cells.drop("head", "set_size")
-            .withColumnRenamed("fingerprint", "id")
             .repartition(sort_partitions(spark, size or 0), "cell")
             .sortWithinPartitions("cell")
+            .withColumn("id", set_id)
+            .drop("fingerprint")
         )
 
     def _matches(self, heads: DataFrame, wanted: str = "true") -> DataFrame:
@@ -197,9 +207,10 @@ class JaccardJoin:
         ship_package(heads.sparkSession)
         cells = self._cells(heads)
         types = dict(cells.dtypes)
-        fields = (f"{end}_{name} {types[name]}" for end in ENDS for name in set_kernels.FIELDS)
+        names = list(dict.fromkeys([*set_kernels.FIELDS, *self.carried]))
+        fields = (f"{end}_{name} {types[name]}" for end in ENDS for name in names)
         shared, union = (1 - self.max_distance).as_integer_ratio()
-        pair_up = partial(set_kernels.candidates, share=shared / (shared + union))
+        pair_up = partial(set_kernels.candidates, share=shared / (shared + union), fields=names)
         shared_so_far = "size(array_intersect(slice(src_prefix, 1, src_place + 1), dst_prefix))"
         candidates = (
             cells.mapInArrow(pair_up, ", ".join(["key_size int", "src_place int", *fields]))
@@ -208,7 +219,8 @@ class JaccardJoin:
             .where(f"key_size = {self._key_size('least(src_size, dst_size)')}")
             .where(f"key_size = {shared_so_far}")
         )
-        return self._verify(candidates.select(*PAIR, *both_ends("members")))
+        carried = (column for name in self.carried for column in both_ends(name))
+        return self._verify(candidates).select(*PAIR, *MEASURES, *carried)
 
     def _self_join(self, sets: DataFrame, pool: str) -> DataFrame:
         in_order = "src_size < dst_size OR (src_size = dst_size AND src_id < dst_id)"

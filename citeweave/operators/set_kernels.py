@@ -7,7 +7,7 @@ time, as numbers that point into the rows, so that no set is copied for a key.
 A pair is dropped only if it cannot match or meets at an earlier key. Spark verifies the others.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ BLOCK_ROWS = 4096
 # So many keys or pairs are handled at a time, which keeps them in the processor's cache.
 AT_ONCE = 1 << 15
 BITMAP_WORDS = 8
-# What a candidate tells about each of its two sets.
+# What every candidate tells about each of its two sets.
 FIELDS = ("id", "members", "prefix")
 
 Batches = Iterator[pa.RecordBatch]
@@ -34,7 +34,7 @@ class Keys(NamedTuple):
     place: np.ndarray
 
 
-def candidates(batches: Batches, share: float) -> Batches:
+def candidates(batches: Batches, share: float, fields: Sequence[str] = FIELDS) -> Batches:
     """The pairs with a common key whose overlap may exceed ``share`` of the sum of their sizes.
 
     The ``src`` of a pair is its smaller set, or the one that is no ``dst``.
@@ -44,7 +44,7 @@ def candidates(batches: Batches, share: float) -> Batches:
             sets = Sets(block.filter(pc.equal(block["missing"], missing)))
             for keys in sets.complete(sets.beginnings, missing):
                 for src, dst in sets.meetings(keys, share):
-                    yield sets.plausible(keys, src, dst, share)
+                    yield sets.plausible(keys, src, dst, share, fields)
 
 
 class Sets:
@@ -128,7 +128,7 @@ class Sets:
                 found, held = [], 0
 
     def plausible(
-        self, keys: Keys, src: np.ndarray, dst: np.ndarray, share: float
+        self, keys: Keys, src: np.ndarray, dst: np.ndarray, share: float, fields: Sequence[str]
     ) -> pa.RecordBatch:
         """Those meetings that the bitmaps of the whole sets allow, and that may be the first."""
         a, b = keys.row[src], keys.row[dst]
@@ -145,7 +145,7 @@ class Sets:
         src, dst = ends[:, np.bitwise_count(passed[0] & passed[1]) <= self.key_size[a[alike]]]
         columns = {"key_size": self.key_size[keys.row[src]], "src_place": np.int32(keys.place[src])}
         for end, row in (("src", keys.row[src]), ("dst", keys.row[dst])):
-            columns |= {f"{end}_{name}": self.rows[name].take(row) for name in FIELDS}
+            columns |= {f"{end}_{name}": self.rows[name].take(row) for name in fields}
         return pa.record_batch(columns)
 
     def _so_far(self, bits: np.ndarray) -> np.ndarray:

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.scores import ratio
-from citeweave.functions.sets import minhash_signature
+from citeweave.functions.sets import first_agreement, minhash_signature
 from citeweave.functions.vectors import constant_array, fingerprint
 from citeweave.operators.copies import paper_pairs
-from citeweave.operators.pairs import both_ends, join_ends
+from citeweave.operators.pairs import ENDS, both_ends
 from citeweave.operators.set_join import MAX_DISTANCE, JaccardJoin, key_size_for
 from citeweave.operators.skew import widen
 from citeweave.operators.tfidf import TITLE, Hashing, IdfWeights, fit_term_counts
@@ -65,12 +65,22 @@ class TitleSets:
         sets = papers.groupBy("fingerprint", "members", "era").agg(F.count("*").alias("copies"))
         return replace(self, papers=papers, sets=materialize(sets))
 
-    def matches(self, method: Method = "exact", max_distance: Fraction = MAX_DISTANCE) -> DataFrame:
-        """The pairs of sets that are alike, and each set that several papers have with itself."""
+    def matches(
+        self,
+        method: Method = "exact",
+        max_distance: Fraction = MAX_DISTANCE,
+        carried: tuple[str, ...] = (),
+    ) -> DataFrame:
+        """The pairs of sets that are alike, and each set that several papers have with itself.
+
+        A ``carried`` column ``x`` of the sets arrives as ``src_x`` and ``dst_x``.
+        """
+        plain = "era" not in self.sets.columns
+        join = JaccardJoin(max_distance, carried=carried, plain_fingerprints=plain)
         if method == "exact":
-            alike = JaccardJoin(max_distance, key_size_for(self.weights.papers)).exact(self.sets)
+            alike = replace(join, key_size=key_size_for(self.weights.papers)).exact(self.sets)
         elif method == "minhash":
-            alike = JaccardJoin(max_distance).minhash(self.sets)
+            alike = join.minhash(self.sets)
         else:
             raise ValueError(f"Unknown matching method {method!r}; use 'exact' or 'minhash'.")
         equal = self.sets.where("copies > 1").selectExpr(
@@ -79,6 +89,7 @@ class TitleSets:
             "size(members) AS shared_buckets",
             "size(members) AS union_buckets",
             "0D AS distance",
+            *(f"{name} AS {end}_{name}" for name in carried for end in ENDS),
         )
         return alike.unionByName(equal)
 
@@ -90,23 +101,21 @@ class TitleSets:
 def minhash_tradeoff(titles: TitleSets, table_counts: Sequence[int]) -> DataFrame:
     """For each number of min-hash tables, the matches they find and the collisions they cause.
 
-    Pairs of papers are counted from the sizes of their groups and never listed.
+    Pairs of papers are counted from the sizes of their groups and never listed. Matches of sets,
+    which grow with the square of the papers, are added up in the task that finds them.
     """
-    signature = minhash_signature(F.col("members"), max(table_counts)).alias("signature")
-    signed = materialize(widen(titles.sets).select("fingerprint", "copies", signature))
+    signature = minhash_signature(F.col("members"), max(table_counts))
+    signed = widen(titles.sets).select("copies", F.posexplode(signature).alias("place", "value"))
 
-    agrees = F.zip_with(*both_ends("signature"), lambda a, b: a == b)
-    matches = join_ends(materialize(titles.matches()), signed, key="fingerprint").select(
-        F.array_position(agrees, True).alias("table_no"),
+    matches = titles.matches(carried=("members", "copies")).select(
+        first_agreement(*both_ends("members"), max(table_counts)).alias("table_no"),
         F.expr(
             "IF(src_id = dst_id, src_copies * (src_copies - 1) DIV 2, src_copies * dst_copies)"
         ).alias("pairs"),
         "distance",
     )
-    collisions = (
-        signed.selectExpr("copies", "posexplode(signature) AS (place, value)")
-        .groupBy(F.expr("place + 1 AS table_no"), "value")
-        .agg(F.expr("sum(copies) * (sum(copies) - 1) DIV 2 AS collisions"))
+    collisions = signed.groupBy(F.expr("place + 1 AS table_no"), "value").agg(
+        F.expr("sum(copies) * (sum(copies) - 1) DIV 2 AS collisions")
     )
 
     def totals(tables: int):
