@@ -5,6 +5,7 @@ much as one paper. Pairs of papers are only spelled out at the end, and only if
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from citeweave.operators.pairs import ENDS
 from citeweave.operators.skew import fanout_join
@@ -15,12 +16,17 @@ from citeweave.sources.storage import materialize
 def join_members(matches: DataFrame, members: DataFrame) -> DataFrame:
     """Each match of two fingerprints, ``src_id`` and ``dst_id``, with every member of both.
 
-    A column ``x`` of ``members`` arrives as ``src_x`` and ``dst_x``.
+    A column ``x`` of ``members`` arrives as ``src_x`` and ``dst_x``. Matches may bring all those
+    columns along, with a null for an end that is no single member. A match without such a null
+    is not shuffled, and its fingerprints, which would be most of its size, become null.
     """
-    for end in ENDS:
-        names = (f"{end}_{'id' if name == 'fingerprint' else name}" for name in members.columns)
-        matches = fanout_join(materialize(matches), members.toDF(*names), [f"{end}_id"])
-    return matches
+    own = [f"{end}_{name}" for end in ENDS for name in members.columns if name != "fingerprint"]
+    if not set(own) <= set(matches.columns):
+        return _join_both_ends(matches, members)
+    lacking = F.expr(" OR ".join(f"{name} IS NULL" for name in own))
+    stored = materialize(matches.withColumns({key: F.when(lacking, F.col(key)) for key in PAIR}))
+    joined = _join_both_ends(stored.where("src_id IS NOT NULL").drop(*own), members)
+    return joined.unionByName(stored.where("src_id IS NULL"))
 
 
 def member_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
@@ -30,7 +36,7 @@ def member_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
     """
     return (
         join_members(matches, members)
-        .where("src_id != dst_id OR src_paper_id < dst_paper_id")
+        .where("src_id IS NULL OR src_id != dst_id OR src_paper_id < dst_paper_id")
         .drop(*PAIR)
         .withColumnsRenamed({"src_paper_id": "src_id", "dst_paper_id": "dst_id"})
     )
@@ -38,7 +44,15 @@ def member_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
 
 def paper_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
     """The ``member_pairs`` as ``id_a < id_b``, with the other columns of the matches."""
-    measures = [name for name in matches.columns if name not in PAIR]
-    return member_pairs(matches, members.select("fingerprint", "paper_id")).selectExpr(
+    pairs = member_pairs(matches, members.select("fingerprint", "paper_id"))
+    measures = [name for name in pairs.columns if name not in PAIR]
+    return pairs.selectExpr(
         "least(src_id, dst_id) AS id_a", "greatest(src_id, dst_id) AS id_b", *measures
     )
+
+
+def _join_both_ends(matches: DataFrame, members: DataFrame) -> DataFrame:
+    for end in ENDS:
+        names = (f"{end}_{'id' if name == 'fingerprint' else name}" for name in members.columns)
+        matches = fanout_join(materialize(matches), members.toDF(*names), [f"{end}_id"])
+    return matches

@@ -20,6 +20,7 @@ YEAR_RULES = {
     "same_cluster": "same_cluster",
     "same_cluster_close": "same_cluster AND year_gap < 4",
 }
+YEARS = {"src_pub_year": "src_year", "dst_pub_year": "dst_year"}
 
 
 def newer_to_older(pairs: DataFrame) -> DataFrame:
@@ -41,7 +42,8 @@ def title_candidates(
 ) -> DataFrame:
     """Links between dated papers with similar titles, with both years and the ``distance``."""
     dated = titles.papers.selectExpr("fingerprint", "paper_id", "pub_year AS year").dropna()
-    matches = titles.matches(method, max_distance).select(*PAIR, "distance")
+    matches = titles.matches(method, max_distance, ("paper_id", "pub_year"))
+    matches = matches.withColumnsRenamed(YEARS).drop("shared_buckets", "union_buckets")
     return newer_to_older(member_pairs(matches, dated))
 
 
@@ -136,9 +138,12 @@ def _tallies(titles: TitleSets, citations: DataFrame) -> DataFrame:
     """Rows that add up to ``predicted`` and ``hits``, with years and ``tenths`` of distance."""
     dated = titles.papers.withColumnRenamed("pub_year", "year").where("year IS NOT NULL")
     cohorts = materialize(dated.groupBy("fingerprint", "year").count())
-    proposals = join_members(titles.matches(), cohorts).selectExpr(
+    counts = {"src_copies": "src_count", "dst_copies": "dst_count"}
+    matches = titles.matches(carried=("pub_year", "copies")).withColumnsRenamed(YEARS | counts)
+    proposals = join_members(matches, cohorts).selectExpr(
         "*",
-        """CASE WHEN src_id != dst_id THEN src_count * dst_count * IF(src_year = dst_year, 2, 1)
+        """CASE WHEN src_id IS NULL OR src_id != dst_id
+                THEN src_count * dst_count * IF(src_year = dst_year, 2, 1)
                 WHEN src_year = dst_year THEN src_count * (src_count - 1)
                 WHEN src_year > dst_year THEN src_count * dst_count END AS predicted""",
     )

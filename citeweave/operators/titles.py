@@ -19,6 +19,8 @@ from citeweave.operators.tfidf import TITLE, Hashing, IdfWeights, fit_term_count
 from citeweave.sources.storage import materialize
 
 HASH_TABLES = 15
+# What a set tells about its paper, if it has only one.
+SOLE_PAPER = ("paper_id", "pub_year")
 
 Method = Literal["exact", "minhash"]
 
@@ -44,10 +46,13 @@ def bucket_sets(counted: DataFrame, weights: IdfWeights, setting: Hashing = TITL
 
 @dataclass(frozen=True)
 class TitleSets:
-    """The ``papers`` with their ``bucket_sets``, and the distinct ``sets`` with their copies."""
+    """The ``papers`` with their ``bucket_sets``, and their ``groups`` with equal sets.
+
+    A group has its number of ``copies``, and the ``SOLE_PAPER`` columns, null for several papers.
+    """
 
     papers: DataFrame
-    sets: DataFrame
+    groups: DataFrame
     weights: IdfWeights
 
     @classmethod
@@ -55,15 +60,18 @@ class TitleSets:
         """Hash the titles. Other columns of ``papers`` are kept."""
         counted, weights = fit_term_counts(widen(papers), [setting])
         members = bucket_sets(counted, weights, setting)
-        sets = members.groupBy("fingerprint", "members").agg(F.count("*").alias("copies"))
-        return cls(members, materialize(sets), weights)
+        return cls(members, _groups(members), weights)
+
+    @property
+    def sets(self) -> DataFrame:
+        """The distinct sets with their ``copies``."""
+        return self.groups.drop(*SOLE_PAPER)
 
     def by_era(self, era: Column) -> Self:
         """Only the dated papers, with sets that match none of another ``era``."""
         papers = self.papers.where("pub_year IS NOT NULL").withColumn("era", era)
         papers = papers.withColumn("fingerprint", fingerprint(F.col("members"), F.col("era")))
-        sets = papers.groupBy("fingerprint", "members", "era").agg(F.count("*").alias("copies"))
-        return replace(self, papers=papers, sets=materialize(sets))
+        return replace(self, papers=papers, groups=_groups(papers, "era"))
 
     def matches(
         self,
@@ -73,17 +81,17 @@ class TitleSets:
     ) -> DataFrame:
         """The pairs of sets that are alike, and each set that several papers have with itself.
 
-        A ``carried`` column ``x`` of the sets arrives as ``src_x`` and ``dst_x``.
+        A ``carried`` column ``x`` of the ``groups`` arrives as ``src_x`` and ``dst_x``.
         """
-        plain = "era" not in self.sets.columns
+        plain = "era" not in self.groups.columns
         join = JaccardJoin(max_distance, carried=carried, plain_fingerprints=plain)
         if method == "exact":
-            alike = replace(join, key_size=key_size_for(self.weights.papers)).exact(self.sets)
+            alike = replace(join, key_size=key_size_for(self.weights.papers)).exact(self.groups)
         elif method == "minhash":
-            alike = join.minhash(self.sets)
+            alike = join.minhash(self.groups)
         else:
             raise ValueError(f"Unknown matching method {method!r}; use 'exact' or 'minhash'.")
-        equal = self.sets.where("copies > 1").selectExpr(
+        equal = self.groups.where("copies > 1").selectExpr(
             "fingerprint AS src_id",
             "fingerprint AS dst_id",
             "size(members) AS shared_buckets",
@@ -95,7 +103,7 @@ class TitleSets:
 
     def pairs(self, method: Method = "exact", max_distance: Fraction = MAX_DISTANCE) -> DataFrame:
         """The pairs of papers, ``id_a < id_b``, whose titles are alike."""
-        return paper_pairs(self.matches(method, max_distance), self.papers)
+        return paper_pairs(self.matches(method, max_distance, ("paper_id",)), self.papers)
 
 
 def minhash_tradeoff(titles: TitleSets, table_counts: Sequence[int]) -> DataFrame:
@@ -142,3 +150,10 @@ def minhash_tradeoff(titles: TitleSets, table_counts: Sequence[int]) -> DataFram
             "collisions",
         )
     )
+
+
+def _groups(papers: DataFrame, *keys: str) -> DataFrame:
+    copies, known = F.count("*"), [name for name in SOLE_PAPER if name in papers.columns]
+    sole = (F.when(copies == 1, F.min(name)).alias(name) for name in known)
+    grouped = papers.groupBy("fingerprint", "members", *keys)
+    return materialize(grouped.agg(copies.alias("copies"), *sole))

@@ -1,10 +1,12 @@
 """Matches of titles grow with the square of the papers, so little is moved for each of them."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
+from citeweave.operators.links import title_candidates
 from citeweave.operators.titles import TitleSets, minhash_tradeoff
 from citeweave.sources.storage import small_table
 from tests.support import settings
@@ -37,8 +39,35 @@ def alike_papers(titles: TitleSets) -> list[tuple]:
     return [(rows[a], rows[b]) for a, b in alike]
 
 
+def counted(pairs) -> Counter:
+    return Counter(zip(*pairs.toArrow().to_pydict().values()))
+
+
 def test_the_table_sweep_neither_stores_nor_shuffles_its_matches(spark, moved_bytes):
     titles = title_sets(spark, PAPERS)
     (sweep,) = minhash_tradeoff(titles, [15]).collect()
     assert moved_bytes() < 1000 * len(PAPERS)
     assert sweep.exact_pairs == len(alike_papers(titles)) > 100 * len(PAPERS)
+
+
+@pytest.mark.parametrize("method", ["minhash", "exact"])
+def test_matches_of_single_papers_are_not_shuffled(spark, moved_bytes, method):
+    titles = title_sets(spark, PAPERS)
+    found = counted(titles.pairs(method).select("id_a", "id_b"))
+    assert moved_bytes() < 25 * found.total()
+    assert found == Counter((a.paper_id, b.paper_id) for a, b in alike_papers(titles))
+
+
+def test_links_of_single_papers_are_not_shuffled(spark, moved_bytes):
+    odd = [(None, 2001), (1000, None), (3, 2002), (3, 2003)]
+    papers = [(*paper, f"{PAPERS[3][2]} extra{n}") for n, paper in enumerate(odd)]
+    titles = title_sets(spark, [*PAPERS, *papers, (1001, None, PAPERS[50][2])])
+    found = counted(title_candidates(titles).select("src_id", "dst_id"))
+    assert moved_bytes() < 25 * found.total()
+    assert found == Counter(
+        (src.paper_id, dst.paper_id)
+        for a, b in alike_papers(titles)
+        if None not in (a.paper_id, b.paper_id, a.pub_year, b.pub_year)
+        for src, dst in ((a, b), (b, a))
+        if src.pub_year >= dst.pub_year
+    )
